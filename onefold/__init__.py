@@ -1 +1,37 @@
 """Entity resolution and master data management on Apache Spark."""
+
+from onefold.domains import EMPLOYEE, PATIENT
+from onefold.operators.masking import Exemption, MaskPolicy, Reader, masked_view
+from onefold.operators.resolution import Changes, State
+from onefold.plans.daily import RunOptions, run_domain, run_domains, run_from_config
+from onefold.session import build_session
+from onefold.sources.catalog import Catalog
+from onefold.sources.state import load_state
+from onefold.sources.store import TableStore
+from onefold.specs import Attribute, ConfigError, Domain, Edge, Rule, Source, Table
+
+__all__ = [
+    "EMPLOYEE",
+    "PATIENT",
+    "Attribute",
+    "Catalog",
+    "Changes",
+    "ConfigError",
+    "Domain",
+    "Edge",
+    "Exemption",
+    "MaskPolicy",
+    "Reader",
+    "Rule",
+    "RunOptions",
+    "Source",
+    "State",
+    "Table",
+    "TableStore",
+    "build_session",
+    "load_state",
+    "masked_view",
+    "run_domain",
+    "run_domains",
+    "run_from_config",
+]

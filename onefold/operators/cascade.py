@@ -6,7 +6,7 @@ n, and then for each k, seed k followed by passes k to n. Each step sees the key
 rewrote, so the steps cannot be merged into one join. Two facts keep them small:
 
 * A stored master that shares no key with the batch can never be matched, because only a match changes a
-  master. Such masters stay out of the cascade.
+  master. Such masters can stay out of the cascade.
 * After a pass, no record left in the batch matches any master under that rule. So a master only needs to
   meet a rule again if it has changed since, and it leaves the cascade when no such meeting is ahead.
 """
@@ -19,18 +19,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.execution import concurrently, materialize_measured
+from onefold.execution import concurrently, materialize, materialize_measured
 from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
-from onefold.operators.joins import key_set, lookup, update_from
-from onefold.operators.matching import apply_survivorship, choose_masters, match, seed_masters
-from onefold.operators.migration import migrate_master
-from onefold.operators.numbering import greatest_id
+from onefold.operators.groups import aggregate_within, hot_key_hashes
+from onefold.operators.joins import key_set
+from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
 from onefold.specs import Domain, Rule
 
 STORED = 0
 NEVER = -1
 
+# Up to this many masters, or as many as there are records, picking out candidates costs more than it saves.
+FEW_MASTERS = 100_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -87,37 +89,31 @@ def resolve_batch(
         reserved_ids: New masters get ids above this one, even if no stored master has it any more.
     """
     steps = cascade_steps(domain.rules) if steps is None else steps
-    values = (*domain.attribute_names, "last_modified_ts")
-    batch, last_stored_id = concurrently(
+    records = staged.selectExpr("monotonically_increasing_id() AS id", "uid", *domain.record_values)
+    (records, counts), (master_count, greatest_id) = concurrently(
         staged.sparkSession,
-        lambda: _Batch(staged.select("uid", *values), domain, one_record_per_uid),
-        lambda: max(greatest_id(master), reserved_ids),
+        lambda: materialize_measured(records, _open_counts(domain, "true")),
+        lambda: master.selectExpr("count(*)", "coalesce(max(id), 0)").first(),
     )
-    candidate_ids = _candidate_ids(master, batch.records, domain.rules)
-    candidates = master.join(candidate_ids, "id", "left_semi")
-    masters = _Masters(candidates.select("id", *values), domain, last_stored_id)
+    candidates, bystanders = master, []
+    if master_count > max(FEW_MASTERS, counts["row_count"]):
+        ids = _candidate_ids(master, records, domain.rules)
+        candidates, bystanders = master.join(ids, "id", "left_semi"), [master.join(ids, "id", "left_anti")]
 
+    pool = _Pool(domain, records, counts, one_record_per_uid, last_id=max(greatest_id, reserved_ids))
+    pool.add_masters(candidates, master_count, STORED)
     for index, step in enumerate(steps):
         if step.is_seed:
-            if batch.can_seed(step.rule):
-                masters.seed(step, batch.records)
-            continue
-        if batch.can_match(step.rule) and masters.may_match(step.rule):
-            _run_pass(step, batch, masters)
-        masters.note_pass(step, steps[index + 1 :])
-
-    versions = union_all(masters.versions)
-    final = (
-        versions.groupBy("id")
-        .agg(F.expr(f"max_by(struct({', '.join(values)}), step_no) AS latest"))
-        .select("id", "latest.*", F.lit(label).alias("last_modified_by"))
-    )
-    revised = update_from(candidates, final.where(f"id <= {last_stored_id}"), ["id"])
-    founded = migrate_master(final.where(f"id > {last_stored_id}"), domain)
+            pool.seed(step)
+        else:
+            pool.run_pass(step)
+            pool.release_masters(steps[index + 1 :])
+
+    versions = pool.versions()
     return Resolution(
-        master=union_all([master.join(candidate_ids, "id", "left_anti"), revised, founded]),
-        assignments=batch.assignments(),
-        unresolved=batch.records,
+        master=union_all([*bystanders, _with_versions(candidates, versions, domain, label)]),
+        assignments=pool.assignments(),
+        unresolved=pool.records(),
         versions=versions,
     )
 
@@ -129,89 +125,125 @@ def _candidate_ids(master: DataFrame, records: DataFrame, rules: Sequence[Rule])
     return key_set(offered.join(wanted, "key_hash", "left_semi").select("id"))
 
 
-def _run_pass(step: Step, batch: _Batch, masters: _Masters) -> None:
-    """Both halves of a pass read the state from before it, so they run side by side."""
-    records, active = batch.records, masters.active
-    concurrently(records.sparkSession, lambda: batch.link(step, active), lambda: masters.update(step, records))
+def _open_counts(domain: Domain, is_open: str) -> dict[str, str]:
+    """Aggregates that tell which steps have any record to work on."""
+    counts = {"row_count": "count(*)"}
+    for rule in domain.rules:
+        counts[f"complete_{rule.name}"] = f"count_if({is_open} AND {rule.complete})"
+        counts[f"seedable_{rule.name}"] = f"count_if({is_open} AND {rule.seedable})"
+    return counts
 
 
-class _Batch:
-    """The records that are still unlinked, and the assignments of those that have left."""
+def _with_versions(master: DataFrame, versions: DataFrame, domain: Domain, label: str) -> DataFrame:
+    """The masters with the last version of each applied; a new master takes its other columns' defaults."""
+    latest = versions.groupBy("id").agg(
+        F.expr(f"max_by(struct({', '.join(domain.record_values)}), step_no) AS latest")
+    )
+    changed, is_new = F.expr("latest IS NOT NULL"), F.expr("stored IS NULL")
+    values = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in domain.record_values}
+    defaults = {
+        column.name: F.when(is_new, F.lit(column.default).cast(column.data_type)).otherwise(F.col(column.name))
+        for column in domain.derived
+        if column.default is not None and column.name in master.columns
+    }
+    labelled = {"last_modified_by": F.when(changed, label).otherwise(F.col("last_modified_by"))}
+    merged = master.selectExpr("*", "true AS stored").join(latest, "id", "full")
+    return merged.withColumns({**values, **defaults, **labelled}).selectExpr(*master.columns)
+
+
+class _Pool:
+    """The unlinked records and the masters that they might still match, as rows of one table.
+
+    That lets a pass match records and update masters in a single shuffle. Masters have no ``uid``, and
+    ``step_no`` is the step that last wrote them. A record's ``id`` only serves to scatter rows.
+    """
 
-    def __init__(self, records: DataFrame, domain: Domain, one_record_per_uid: bool) -> None:
-        self._rules = domain.rules
+    def __init__(
+        self, domain: Domain, records: DataFrame, counts: dict[str, int], one_record_per_uid: bool, last_id: int
+    ) -> None:
+        self._domain, self._counts, self._last_id = domain, counts, last_id
         self._one_record_per_uid = one_record_per_uid
-        self._linked: list[DataFrame] = []
-        unlinked = ("cast(NULL AS bigint) AS master_id", "last_modified_ts AS link_ts")
-        self._settle(records.selectExpr("*", *unlinked), STORED)
-
-    def can_match(self, rule: Rule) -> bool:
-        return self._counts[f"complete_{rule.name}"] > 0
-
-    def can_seed(self, rule: Rule) -> bool:
-        return self._counts[f"seedable_{rule.name}"] > 0
+        self._rows = records.selectExpr("*", "int(NULL) AS step_no")
+        self._linked = [self._rows.limit(0).selectExpr("uid", "id AS master_id", "last_modified_ts", "step_no")]
+        self._versions = [self._rows.limit(0).drop("uid")]
+        self._hot_uids = [] if one_record_per_uid else hot_key_hashes(records, ["uid"], counts["row_count"])
+        self._last_change = NEVER
+        self._last_pass = dict.fromkeys(domain.rules, NEVER)
 
-    def link(self, step: Step, master: DataFrame) -> None:
-        matched = match(self.records, master, step.rule)
-        if self._one_record_per_uid:
-            self._settle(matched.selectExpr("*", "last_modified_ts AS link_ts"), step.number)
-        else:
-            chosen = choose_masters(matched).withColumnRenamed("last_modified_ts", "link_ts")
-            self._settle(lookup(self.records, chosen, ["uid"], "left"), step.number)
+    def records(self) -> DataFrame:
+        return self._rows.where("uid IS NOT NULL").drop("id", "step_no")
 
     def assignments(self) -> DataFrame:
         linked = union_all(self._linked)
         return linked if self._one_record_per_uid else linked.distinct()
 
-    def _settle(self, outcomes: DataFrame, step_no: int) -> None:
-        """Checkpoint a step's outcome, counting on the way what later steps will have to work on."""
-        counts = {}
-        for rule in self._rules:
-            counts[f"complete_{rule.name}"] = f"count_if(master_id IS NULL AND {rule.complete})"
-            counts[f"seedable_{rule.name}"] = f"count_if(master_id IS NULL AND {rule.seedable})"
-        outcomes, self._counts = materialize_measured(outcomes, counts)
-        self.records = outcomes.where("master_id IS NULL").drop("master_id", "link_ts")
-        self._linked.append(
-            outcomes.where(f"master_id IS NOT NULL AND {step_no} != {STORED}").selectExpr(
-                "uid", "master_id", "link_ts AS last_modified_ts", f"{step_no} AS step_no"
-            )
-        )
-
-
-class _Masters:
-    """The masters that a later pass could still match, and every version written so far."""
-
-    def __init__(self, candidates: DataFrame, domain: Domain, last_id: int) -> None:
-        self.active = candidates.selectExpr("*", f"{STORED} AS step_no")
-        self.versions = [self.active.limit(0)]
-        self._domain = domain
-        self._last_id = last_id
-        self._last_change = STORED
-        self._last_pass = dict.fromkeys(domain.rules, NEVER)
-
-    def may_match(self, rule: Rule) -> bool:
-        return self._last_change > self._last_pass[rule]
-
-    def seed(self, step: Step, records: DataFrame) -> None:
-        founded, self._last_id = seed_masters(records, step.rule, self._domain, self._last_id)
-        founded = founded.selectExpr("*", f"{step.number} AS step_no")
-        self.active = self.active.unionByName(founded)
-        self._record(step, founded)
-
-    def update(self, step: Step, records: DataFrame) -> None:
-        survivors = apply_survivorship(self.active, records, step.rule, self._domain)
-        stamped = survivors.withColumn("step_no", F.expr(f"if(updated, {step.number}, step_no)"))
-        stamped, measured = materialize_measured(stamped, {"updates": "count_if(updated)"})
-        self.active = stamped.drop("updated")
-        if measured["updates"]:
-            self._record(step, stamped.where("updated").drop("updated"))
+    def versions(self) -> DataFrame:
+        return union_all(self._versions)
+
+    def add_masters(self, masters: DataFrame, at_most_rows: int, step_no: int) -> DataFrame:
+        masters = masters.selectExpr("id", *self._domain.record_values, f"{step_no} AS step_no")
+        if at_most_rows:
+            self._rows = union_all([self._rows, masters])
+            self._counts["row_count"] += at_most_rows
+            self._last_change = step_no
+        return masters
+
+    def seed(self, step: Step) -> None:
+        if self._counts[f"seedable_{step.rule.name}"]:
+            before = self._last_id
+            founded, self._last_id = seed_masters(self.records(), step.rule, self._domain, before)
+            self._versions.append(self.add_masters(founded, self._last_id - before, step.number))
+
+    def run_pass(self, step: Step) -> None:
+        has_unmet_masters = self._last_change > self._last_pass[step.rule]
+        self._last_pass[step.rule] = step.number
+        if not (has_unmet_masters and self._counts[f"complete_{step.rule.name}"]):
+            return
 
-    def note_pass(self, step: Step, ahead: Sequence[Step]) -> None:
+        counts = _open_counts(self._domain, "uid IS NOT NULL AND master_id IS NULL")
+        outcome, self._counts = materialize_measured(
+            self._share_within_uids(self._match(step.rule)), {**counts, "updates": "count_if(updated)"}
+        )
+        values = self._domain.record_values
+        self._rows = outcome.where("master_id IS NULL").selectExpr(
+            "id", "uid", *values, f"if(updated, {step.number}, step_no) AS step_no"
+        )
+        this_step = f"{step.number} AS step_no"
+        linked = outcome.where("master_id IS NOT NULL")
+        self._linked.append(linked.selectExpr("uid", "master_id", "last_modified_ts", this_step))
+        if self._counts["updates"]:
+            self._versions.append(outcome.where("updated").selectExpr("id", *values, this_step))
+            self._last_change = step.number
+
+    def release_masters(self, ahead: Sequence[Step]) -> None:
         """Let go of the masters that have met every rule still ahead since their last change."""
-        self._last_pass[step.rule] = step.number
-        passes = [self._last_pass[later.rule] for later in ahead if not later.is_seed]
-        self.active = self.active.where(f"step_no > {min(passes, default=step.number)}")
+        passes = [self._last_pass[step.rule] for step in ahead if not step.is_seed]
+        if passes:
+            self._rows = self._rows.where(f"uid IS NOT NULL OR step_no > {min(passes)}")
+
+    def _match(self, rule: Rule) -> DataFrame:
+        """Give each record its lowest matching ``master_id``, and each master its surviving values."""
+        hot = hot_key_hashes(self._rows, rule.key, self._counts["row_count"])
+        aggregates = {"lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
+        met = aggregate_within(self._rows, rule.key, aggregates, hot_hashes=hot, row_id="id")
+        outdated = f"uid IS NULL AND {IS_OUTDATED}"
+        return met.selectExpr(
+            "id",
+            "uid",
+            "step_no",
+            *surviving_values(self._domain, outdated),
+            f"{outdated} AS updated",
+            "if(uid IS NULL, NULL, lowest_id) AS master_id",
+        )
 
-    def _record(self, step: Step, versions: DataFrame) -> None:
-        self.versions.append(versions)
-        self._last_change = step.number
+    def _share_within_uids(self, matched: DataFrame) -> DataFrame:
+        """Give all records of a uid the master and timestamp of its best match."""
+        if self._one_record_per_uid:
+            return matched
+        matched = materialize(matched) if self._hot_uids else matched
+        shared = aggregate_within(matched, ["uid"], {"best": BEST_MATCH}, hot_hashes=self._hot_uids, row_id="id")
+        return shared.selectExpr(
+            "* EXCEPT (master_id, last_modified_ts, best)",
+            "-best.negated_id AS master_id",
+            "if(best IS NULL, last_modified_ts, best.last_modified_ts) AS last_modified_ts",
+        )

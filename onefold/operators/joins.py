@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from onefold.execution import materialize_measured
 from onefold.functions.frames import quoted
+from onefold.operators.groups import is_hot
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
-HOT_KEY_ROWS = 100_000
-HOT_KEYS_TRACKED = 10_000
 SALTS = 1024
 
 
@@ -34,9 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.drop("_key_hash")
 
 
-def splittable(left: Column, right: Column) -> Column:
-    """Equality of two keys of one type, as a join condition that can be split like a :func:`lookup`."""
-    return (left == right) & (F.xxhash64(left) == F.xxhash64(right))
+def splittable(left: str, right: str) -> Column:
+    """Equality of two expressions of one type, as a join condition that splits like a :func:`lookup`."""
+    return F.expr(f"xxhash64({left}) = xxhash64({right}) AND {left} = {right}")
 
 
 def update_from(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -68,26 +67,16 @@ def rows_with(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(key_set(keys), keys.columns, "left_semi").select(*map(quoted, table.columns))
 
 
-def hot_key_hashes(df: DataFrame, *key: Column | str) -> list[int]:
-    """The ``xxhash64`` of each key with too many rows for one task, from one scan and a fixed-size sketch.
-
-    The list only steers how work is spread. Results never depend on it being complete.
-    """
-    sketch = f"approx_top_k(_hash, {HOT_KEYS_TRACKED}, {HOT_KEYS_TRACKED})"
-    hot = f"transform(filter({sketch}, entry -> entry.count >= {HOT_KEY_ROWS}), entry -> entry.item)"
-    return df.select(F.xxhash64(*key).alias("_hash")).selectExpr(hot).first()[0]
-
-
 def join_children(
     parents: DataFrame,
     children: DataFrame,
-    parent_key: Column,
-    child_key: Column,
+    parent_key: str,
+    child_key: str,
     *,
     hot_hashes: Sequence[int],
-    spread_by: Sequence[Column],
+    spread_by: Sequence[str],
 ) -> DataFrame:
-    """Left join in which one parent may have a large share of all children.
+    """Left join on two SQL expressions, in which one parent may have a large share of all children.
 
     Adaptive execution cannot split the optional side of an outer join. So the children of hot keys are
     salted by ``spread_by``, and their parents are repeated once for each salt that is in use.
@@ -97,11 +86,12 @@ def join_children(
     if not hot_hashes:
         return parents.join(children, same_key, "left")
 
-    is_hot = F.xxhash64(child_key).isin(list(hot_hashes))
-    salted = children.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))))
-    in_use = key_set(salted.where(is_hot).select(child_key, "_salt").toDF("_hot_key", "_parent_salt"))
+    hot = is_hot([child_key], hot_hashes)
+    salt = f"if({hot}, pmod(xxhash64({', '.join(spread_by)}), {SALTS}), NULL)"
+    salted = children.withColumn("_salt", F.expr(salt))
+    in_use = key_set(salted.where(hot).selectExpr(f"{child_key} AS _hot_key", "_salt AS _parent_salt"))
     return (
-        parents.join(in_use, parent_key == F.col("_hot_key"), "left")
-        .join(salted, same_key & F.col("_parent_salt").eqNullSafe(F.col("_salt")), "left")
+        parents.join(in_use, F.expr(f"{parent_key} = _hot_key"), "left")
+        .join(salted, same_key & F.expr("_parent_salt <=> _salt"), "left")
         .drop("_hot_key", "_parent_salt", "_salt")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.execution import concurrently, materialize
 from onefold.operators.joins import lookup, update_from
 from onefold.operators.numbering import assign_ids, greatest_id
 from onefold.specs import LINK_COLUMNS, RECORD_KEY, Domain
@@ -16,51 +17,68 @@ def _audit_label(step: str, domain: Domain) -> str:
     return f"CASE source_id {labels} END"
 
 
-def _last_change(records: DataFrame) -> DataFrame:
-    return records.groupBy(*RECORD_KEY).agg(F.expr("max(last_modified_ts) AS source_ts"))
-
+def _beside_records(links: DataFrame, records: DataFrame) -> DataFrame:
+    """Links and uids side by side, with the latest change among each uid's records and its admitted ones."""
+    per_uid = records.groupBy(*RECORD_KEY).agg(
+        F.expr("max(last_modified_ts) AS source_ts"),
+        F.expr("max(if(admitted, last_modified_ts, NULL)) AS admitted_ts"),
+        F.expr("max(admitted) AS admitted"),
+    )
+    return links.where("uid IS NOT NULL").join(per_uid, list(RECORD_KEY), "full")
 
-def discover_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
-    """A new, unresolved link for each admitted uid that has none.
 
-    Ids continue from the greatest stored one, in order of source and uid.
-    """
-    unseen = _last_change(records.where("admitted")).join(links, list(RECORD_KEY), "left_anti")
-    numbered, _ = assign_ids(unseen, RECORD_KEY, after=greatest_id(links))
+def _discovered(compared: DataFrame, domain: Domain, after: int) -> DataFrame:
+    unseen = compared.where("id IS NULL AND admitted").select(*RECORD_KEY, "admitted_ts")
+    numbered, _ = assign_ids(unseen, RECORD_KEY, after=after)
     return numbered.selectExpr(
         "id",
         "cast(NULL AS bigint) AS master_id",
         *RECORD_KEY,
-        "source_ts AS last_modified_ts",
+        "admitted_ts AS last_modified_ts",
         f"{_audit_label('links', domain)} AS last_modified_by",
         "'inserted' AS action",
     )
 
 
+def _refreshed(compared: DataFrame, domain: Domain, awaits_time: str = "false") -> DataFrame:
+    advanced = f"coalesce(source_ts > last_modified_ts, source_ts IS NOT NULL AND {awaits_time})"
+    return compared.where("id IS NOT NULL").selectExpr(
+        "id",
+        "master_id",
+        *RECORD_KEY,
+        f"if({advanced}, source_ts, last_modified_ts) AS last_modified_ts",
+        f"if({advanced}, {_audit_label('links', domain)}, last_modified_by) AS last_modified_by",
+        f"if({advanced}, 'advanced', 'kept') AS action",
+    )
+
+
+def discover_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
+    """A new, unresolved link for each admitted uid that has none.
+
+    Ids continue from the greatest stored one, in order of source and uid.
+    """
+    return _discovered(_beside_records(links, records), domain, greatest_id(links))
+
+
 def refresh_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
     """The stored links, each moved forward to its records' latest change if that is strictly later.
 
     Admission plays no part here, and a null time on either side changes nothing. A link without a uid
     names no record and is dropped.
     """
-    advanced = "source_ts > last_modified_ts"
-    return (
-        links.where("uid IS NOT NULL")
-        .join(_last_change(records), list(RECORD_KEY), "left")
-        .selectExpr(
-            "id",
-            "master_id",
-            *RECORD_KEY,
-            f"if({advanced}, source_ts, last_modified_ts) AS last_modified_ts",
-            f"if({advanced}, {_audit_label('links', domain)}, last_modified_by) AS last_modified_by",
-            f"if({advanced}, 'advanced', 'kept') AS action",
-        )
-    )
+    return _refreshed(_beside_records(links, records), domain)
+
 
+def create_links(links: DataFrame, records: DataFrame, domain: Domain, awaits_time: str = "false") -> DataFrame:
+    """:func:`refresh_links` and :func:`discover_links` from one join, materialized.
 
-def create_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
-    """The registry brought up to date; ``action`` is ``inserted``, ``advanced`` or ``kept``."""
-    return refresh_links(links, records, domain).unionByName(discover_links(links, records, domain))
+    ``action`` is ``inserted``, ``advanced`` or ``kept``. A link without a timestamp keeps none, unless it
+    meets the predicate ``awaits_time``.
+    """
+    compared, last_id = concurrently(
+        links.sparkSession, lambda: materialize(_beside_records(links, records)), lambda: greatest_id(links)
+    )
+    return _refreshed(compared, domain, awaits_time).unionByName(_discovered(compared, domain, last_id))
 
 
 def assign_links(links: DataFrame, assignments: DataFrame, domain: Domain) -> DataFrame:

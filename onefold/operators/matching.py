@@ -17,17 +17,32 @@ from onefold.operators.joins import lookup
 from onefold.operators.numbering import assign_ids
 from onefold.specs import RECORD_KEY, Domain, Rule
 
+# Aggregate over a uid's records: the lowest master that any matches, and the latest time of those that do.
+BEST_MATCH = "max(if(master_id IS NULL, NULL, struct(-master_id AS negated_id, last_modified_ts)))"
 
-def newest_per_key(records: DataFrame, rule: Rule, domain: Domain) -> DataFrame:
-    """Each complete key value, with the attributes and timestamp of its newest record in ``newest``.
+# Predicate over a master beside its ``newest`` matching record.
+IS_OUTDATED = "((newest.last_modified_ts > last_modified_ts) IS TRUE)"
+
+
+def newest_record(domain: Domain) -> str:
+    """Aggregate over the rows that have a uid: the attributes and timestamp of the newest.
 
     Ties go to the lowest uid and then to the lowest attributes; nulls come last throughout.
     """
     age = "TIMESTAMP_NTZ '1970-01-01' - last_modified_ts"
-    order = ", ".join(f"({value}) IS NULL, {value}" for value in (age, "uid", *domain.attribute_names))
-    values = ", ".join((*domain.attribute_names, "last_modified_ts"))
-    newest = F.expr(f"min_by(struct({values}), struct({order})) AS newest")
-    return records.where(rule.complete).groupBy(*rule.key).agg(newest)
+    attributes = ", ".join(f"{name} IS NULL, {name}" for name in domain.attribute_names)
+    order = f"struct(last_modified_ts IS NULL, {age}, uid, {attributes})"
+    return f"min_by(struct({', '.join(domain.record_values)}), if(uid IS NULL, NULL, {order}))"
+
+
+def surviving_values(domain: Domain, outdated: str = IS_OUTDATED) -> list[str]:
+    """A master's values: where it is ``outdated``, those of its ``newest`` record that are not null."""
+    return [f"if({outdated}, coalesce(newest.{name}, {name}), {name}) AS {name}" for name in domain.record_values]
+
+
+def newest_per_key(records: DataFrame, rule: Rule, domain: Domain) -> DataFrame:
+    """Each complete key value, with its :func:`newest_record` in ``newest``."""
+    return records.where(rule.complete).groupBy(*rule.key).agg(F.expr(f"{newest_record(domain)} AS newest"))
 
 
 def match(records: DataFrame, master: DataFrame, rule: Rule, column: str = "master_id") -> DataFrame:
@@ -37,15 +52,11 @@ def match(records: DataFrame, master: DataFrame, rule: Rule, column: str = "mast
 
 
 def choose_masters(matched: DataFrame) -> DataFrame:
-    """One assignment per uid that has a match among its records.
-
-    ``master_id`` is the lowest that any of them matches, and ``last_modified_ts`` the latest time among
-    those that match this master.
-    """
+    """One assignment, its best match, for each uid that has a match among its records."""
     return (
         matched.where("master_id IS NOT NULL")
         .groupBy("uid")
-        .agg(F.expr("max(struct(-master_id AS negated_id, last_modified_ts)) AS best"))
+        .agg(F.expr(f"{BEST_MATCH} AS best"))
         .selectExpr("uid", "-best.negated_id AS master_id", "best.last_modified_ts")
     )
 
@@ -61,14 +72,11 @@ def apply_survivorship(master: DataFrame, records: DataFrame, rule: Rule, domain
     A strictly newer record hands over its timestamp and its non-null attributes. An older or equally old
     one changes nothing, not even null attributes. One record may update many masters.
     """
-    survivors = (*domain.attribute_names, "last_modified_ts")
-    newer = "(newest.last_modified_ts > last_modified_ts) IS TRUE"
-    return lookup(master, newest_per_key(records, rule, domain), rule.key, "left").selectExpr(
-        *(
-            f"if({newer}, coalesce(newest.{name}, {name}), {name}) AS {name}" if name in survivors else name
-            for name in master.columns
-        ),
-        f"{newer} AS updated",
+    others = [column for column in master.columns if column not in domain.record_values]
+    return (
+        lookup(master, newest_per_key(records, rule, domain), rule.key, "left")
+        .selectExpr(*others, *surviving_values(domain), f"{IS_OUTDATED} AS updated")
+        .select(*master.columns, "updated")
     )
 
 
@@ -99,7 +107,7 @@ def match_rules(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) ->
 
 
 def first_match(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every record judged alone, with the first ``key_no`` that matches and that key's lowest ``master_id``.
+    """Every record taken alone, with the first ``key_no`` that matches and that key's lowest ``master_id``.
 
     Records are never aggregated, so they may be a stream.
     """

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from onefold.execution import concurrently
 from onefold.functions.frames import first_per_key, quoted, union_all
-from onefold.operators.joins import hot_key_hashes, join_children, lookup, splittable, update_from
+from onefold.operators.groups import hot_key_hashes
+from onefold.operators.joins import join_children, lookup, splittable, update_from
 from onefold.operators.migration import migrate_master
 from onefold.operators.resolution import State
 from onefold.operators.staging import uid_of
@@ -31,8 +32,8 @@ def entity_spine(state: State, root: DataFrame, source: Source) -> DataFrame:
     """A source's root rows beside their links and masters. Rows that have no master drop out."""
     links = state.links.where(f"source_id = {source.id}").alias("pl")
     return (
-        links.join(state.master.alias("pm"), splittable(F.col("pl.master_id"), F.col("pm.id")))
-        .join(root.withColumn("_uid", uid_of(source)).alias(ROOT), splittable(F.col("pl.uid"), F.col("_uid")))
+        links.join(state.master.alias("pm"), splittable("pl.master_id", "pm.id"))
+        .join(root.withColumn("_uid", uid_of(source)).alias(ROOT), splittable("pl.uid", "_uid"))
         .drop("_uid")
     )
 
@@ -48,8 +49,8 @@ def hot_edge_keys(catalog: Catalog, source: Source) -> dict[Edge, list[int]]:
     """For each edge that can fan out, the hashes of keys with very many children."""
 
     def find(edge: Edge) -> list[int]:
-        key = F.col(edge.column).cast(edge_key_type(catalog, source, edge))
-        return hot_key_hashes(catalog.table(edge.view), key)
+        key = f"cast({edge.column} AS {edge_key_type(catalog, source, edge)})"
+        return hot_key_hashes(catalog.table(edge.view), [key])
 
     edges = [edge for edge in source.joins if catalog.describe(edge.view).key != (edge.column,)]
     found = concurrently(catalog.spark, *(partial(find, edge) for edge in edges))
@@ -69,10 +70,10 @@ def join_graph(
         joined = join_children(
             joined,
             children.alias(edge.name),
-            F.expr(f"cast({edge.parent}.{edge.parent_column} AS {key_type})"),
-            F.expr(f"cast({edge.name}.{edge.column} AS {key_type})"),
+            f"cast({edge.parent}.{edge.parent_column} AS {key_type})",
+            f"cast({edge.name}.{edge.column} AS {key_type})",
             hot_hashes=hot_keys.get(edge, ()),
-            spread_by=[F.expr(f"{edge.name}.{quoted(column)}") for column in identity],
+            spread_by=[f"{edge.name}.{quoted(column)}" for column in identity],
         )
     return joined
 

@@ -16,6 +16,7 @@ from onefold.operators.cascade import Resolution, resolve_batch
 from onefold.operators.joins import lookup
 from onefold.operators.links import assign_links, create_links
 from onefold.operators.migration import migrate_master
+from onefold.operators.numbering import greatest_id
 from onefold.operators.staging import (
     changed_since,
     conform_source,
@@ -48,18 +49,22 @@ class State:
     """A domain's master table and link registry.
 
     Attributes:
-        reserved_ids: Master ids up to this one are never given out, because removed masters had them.
+        retired: The ``id`` of each master that was purged or merged away, with its ``survivor_id`` if it has
+            one. These ids are never given to another subject.
     """
 
     master: DataFrame
     links: DataFrame
-    reserved_ids: int = 0
+    retired: DataFrame | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession, domain: Domain) -> State:
         no_masters = migrate_master(literal_rows(spark, [], domain.master_schema), domain)
         return cls(no_masters, literal_rows(spark, [], LINK_SCHEMA))
 
+    def retiring(self, ids: DataFrame) -> State:
+        return replace(self, retired=ids if self.retired is None else self.retired.unionByName(ids))
+
     def links_with_masters(self) -> DataFrame:
         """Each link beside its master's columns; the two timestamps are ``link_ts`` and ``master_ts``."""
         links = self.links.withColumnsRenamed({"id": "link_id", "last_modified_ts": "link_ts"})
@@ -127,7 +132,7 @@ def resolve_source(
         domain,
         f"match:{source.name}",
         one_record_per_uid=catalog.has_one_row_per_uid(source),
-        reserved_ids=state.reserved_ids,
+        reserved_ids=0 if state.retired is None else greatest_id(state.retired),
     )
     return SourceRun(source, watermark, staged, resolution)
 
@@ -146,7 +151,7 @@ def resolve_sources(
     """
     catalog = catalog.pinned(domain.root_views)
     records = conform_sources(catalog, domain)
-    registered = materialize(create_links(before.links, records, domain))
+    registered = create_links(before.links, records, domain)
 
     master = before.master
     runs: list[SourceRun] = []

@@ -185,16 +185,7 @@ class _Run:
             master = apply_metadata(master, metadata, domain, self._options.run_time)
         finished = {name: self._stored.tables[PENDING + name] for name in (LINKS, *metadata_tables)}
         outdated = {**self._withdraw(PENDING), **self._withdraw("metadata_")}
-        return {**outdated, **finished, **self._carry_retired_ids(), MASTER: master}
-
-    def _carry_retired_ids(self) -> dict[str, Change]:
-        """Removed masters' ids stay reserved from one run to the next; a rebuild starts afresh."""
-        if not self._start.reserved_ids:
-            return {RETIRED_IDS: None}
-        earlier = TableStore(self._spark, self._previous)
-        if earlier.location == self._store.location:
-            return {}
-        return {RETIRED_IDS: earlier.snapshot().read(RETIRED_IDS)}
+        return {**outdated, **finished, MASTER: master, RETIRED_IDS: self._start.retired}
 
 
 def _assignments_table(source: Source) -> str:

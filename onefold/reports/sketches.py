@@ -1,4 +1,4 @@
-"""Estimates of distinct match-key values, for sizing a load or judging a source before matching it.
+"""Estimates of distinct match-key values, for sizing a load or assessing a source before matching it.
 
 Each source and key is summarized in a theta sketch of fixed size. Sketches combine by union and by
 intersection, so a new source is compared with the others from their stored sketches alone.

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark deletes a checkpoint once no DataFrame needs it, which keeps long-running streams tidy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # A run repeats a few hundred small stages; the default cache would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

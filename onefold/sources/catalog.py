@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from onefold.execution import concurrently, materialize
 from onefold.operators.snapshot import latest_snapshot
+from onefold.sources.store import Snapshot, TableStore
 from onefold.specs import Source, Table
 
 VIEW_PREFIX = "view_"
@@ -48,7 +49,7 @@ class Catalog:
     """The inputs of a job.
 
     Attributes:
-        location: Where tables are read from; see :func:`read_extract`.
+        location: Where tables are read from: as for :func:`read_extract`, or a store that loaders fill.
         tables: Declared tables. Others can be read too, with the schema of their files.
         views: DataFrames that stand in for the views of the same names.
         before: If set, only rows that arrived before this time are seen.
@@ -60,6 +61,10 @@ class Catalog:
     views: Mapping[str, DataFrame] = field(default_factory=dict)
     before: datetime | None = None
 
+    @cached_property
+    def _published(self) -> Snapshot:
+        return TableStore(self.spark, self.location).snapshot() if self.location else Snapshot(self.spark, "")
+
     def describe(self, name: str) -> Table:
         """The table behind a table or view name. It has a key only if the name stands for current rows."""
         table_name = name.removeprefix(VIEW_PREFIX)
@@ -71,7 +76,10 @@ class Catalog:
         if name in self.views:
             return self.views[name]
         table = self.describe(name)
-        rows = read_extract(self.spark, self.location, table)
+        if table.name in self._published:
+            rows = self._published.read(table.name)
+        else:
+            rows = read_extract(self.spark, self.location, table)
         if self.before is None:
             return rows
         return rows.where(F.col(table.arrival) < F.lit(self.before.isoformat()).cast("timestamp_ntz"))

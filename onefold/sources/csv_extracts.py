@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ def read_extract_files(spark: SparkSession, paths: list[str], table: Table) -> D
         .options(**CSV_FORMAT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNPARSED)
         # Spark also reads quoted text as null if it equals this option, so it must equal no real value.
         .option("nullValue", uuid.uuid4().hex)
-        .csv(paths)
+        .csv([_verbatim(path) for path in paths])
     )
     return rows.withColumn("status", _status(table))
 
@@ -52,7 +53,7 @@ def load_extract_files(store: TableStore, folder: str, table: Table) -> Snapshot
     A file is known by its path, which is recorded in the same commit as its rows, so it loads exactly once.
     """
     spark, stored, ledger = store.spark, store.snapshot(), f"{table.name}_files"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(folder).select("path")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(_verbatim(folder)).select("path")
     if ledger in stored:
         files = files.join(stored.read(ledger), "path", "left_anti")
     paths = [file.path for file in files.collect()]
@@ -69,6 +70,11 @@ def load_extract_files(store: TableStore, folder: str, table: Table) -> Snapshot
     )
 
 
+def _verbatim(path: str) -> str:
+    """Escape what Spark's readers would take for a file pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def _status(table: Table) -> Column:
     status = F.when(F.isnotnull(UNPARSED), "malformed")
     for column in (*table.key, table.arrival):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from onefold.operators.migration import migrate_master
-from onefold.operators.numbering import greatest_id
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog, read_extract
 from onefold.sources.store import Change, Replace, Snapshot, TableStore
@@ -27,8 +26,8 @@ def counts_table(source: Source) -> str:
 
 def published_state(snapshot: Snapshot, domain: Domain) -> State:
     """The masters and links of one commit."""
-    reserved = greatest_id(snapshot.read(RETIRED_IDS)) if RETIRED_IDS in snapshot else 0
-    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS), reserved)
+    retired = snapshot.read(RETIRED_IDS) if RETIRED_IDS in snapshot else None
+    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS), retired)
 
 
 def load_state(spark: SparkSession, location: str | None, domain: Domain) -> State:
@@ -52,6 +51,7 @@ def state_tables(state: State, domain: Domain) -> dict[str, Change]:
     return {
         MASTER: migrate_master(state.master, domain),
         LINKS: Replace(state.links.select(*LINK_COLUMNS), partition_by=("source_id",)),
+        RETIRED_IDS: state.retired,
     }
 
 

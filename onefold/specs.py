@@ -249,6 +249,11 @@ class Domain:
     def attribute_names(self) -> tuple[str, ...]:
         return tuple(attribute.name for attribute in self.attributes)
 
+    @property
+    def record_values(self) -> tuple[str, ...]:
+        """The columns that a record can hand to a master."""
+        return (*self.attribute_names, "last_modified_ts")
+
     @property
     def master_columns(self) -> tuple[Attribute, ...]:
         return (
@@ -285,6 +290,11 @@ class Domain:
         _require_known([name], by_name, f"domain {self.name} has no such source")
         return by_name[name]
 
+    def table(self, name: str) -> Table:
+        by_name = {table.name: table for table in self.tables}
+        _require_known([name], by_name, f"domain {self.name} declares no such table")
+        return by_name[name]
+
     def only(self, *names: str) -> Domain:
         """This domain with just the named sources, and the fields that they calculate."""
         sources = tuple(self.source(name) for name in names)
