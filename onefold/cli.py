@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +29,11 @@ from onefold.streaming.domain import stream_domain
 QUERY_MODULES = (runs, extracts, staging, matching, metadata, masking, activity, audit, quality, linkage)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-to-run queries, by function name."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,7 +7,7 @@ is handed; access to the stored files is the platform's to control.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,10 @@ class MaskPolicy:
         hidden_characters: What the initials mask stars out, as a regular expression.
     """
 
-    text: Exemption = field(default=Exemption(("admin",)))
-    number: Exemption = field(default=Exemption(("engineer",), session_roles=("loader",)))
-    date: Exemption = field(default=Exemption(("engineer",), session_roles=("loader",)))
-    timestamp: Exemption = field(default=Exemption(("engineer", "loader")))
+    text: Exemption = Exemption(("admin",))
+    number: Exemption = Exemption(("engineer",), session_roles=("loader",))
+    date: Exemption = Exemption(("engineer",), session_roles=("loader",))
+    timestamp: Exemption = Exemption(("engineer", "loader"))
     unknown_tags: str = "mask"
     hidden_characters: str = masks.HIDDEN_CHARACTERS
 
@@ -83,12 +83,10 @@ def column_tags(df: DataFrame) -> dict[str, str]:
 def tag_columns(df: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Attach tags as column metadata, which Parquet keeps with the table."""
     _check_tags(df, tags)
-
-    def tagged(column: T.StructField) -> T.StructField:
-        tag = {TAG_KEY: tags[column.name]} if column.name in tags else {}
-        return T.StructField(column.name, column.dataType, column.nullable, {**column.metadata, **tag})
-
-    return df.to(T.StructType([tagged(column) for column in df.schema]))
+    columns = {name: quoted(name) for name in df.columns}
+    for name, tag in tags.items():
+        columns[name] = F.expr(quoted(name)).alias(name, metadata={**df.schema[name].metadata, TAG_KEY: tag})
+    return df.select(*columns.values())
 
 
 def masked_view(

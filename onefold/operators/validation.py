@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from onefold.operators.metadata import RECORD_GRAIN, calculate, entity_spine, join_graph
 from onefold.operators.resolution import State
-from onefold.operators.staging import conform_source, drop_unmatchable
+from onefold.operators.staging import conform_source, is_unmatchable
 from onefold.sources.catalog import Catalog
 from onefold.specs import ConfigError, Domain, Source, require_name
 
@@ -27,7 +27,7 @@ def blaming(culprit: str) -> Iterator[None]:
 
 def check_mapping(catalog: Catalog, domain: Domain, source: Source) -> None:
     """Check a source's root view, mapping and filters."""
-    drop_unmatchable(conform_source(catalog.root(source), source, domain), source)
+    conform_source(catalog.root(source), source, domain).select(~is_unmatchable(source))
 
 
 def check_edges(catalog: Catalog, source: Source, state: State) -> DataFrame:

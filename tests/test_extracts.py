@@ -66,7 +66,8 @@ def test_late_and_repeated_deliveries_replace_nothing(spark, tmp_path):
 def test_history_equals_a_walk_through_each_ids_rows(spark, any_size):
     random = Random(5)
     ids = [None, 2, 3, 3, *[1] * 40]
-    rows = [(key, random.choice([None, "a", "b"]), day(random.randint(1, 2)), day(random.randint(1, 25))) for key in ids]
+    texts = [None, "a", "b"]
+    rows = [(key, random.choice(texts), day(random.randint(1, 2)), day(random.randint(1, 25))) for key in ids]
     expected = []
     for key in (1, 2, 3):
         extractions = [best_rows([r for r in rows if r[0] == key and r[3] == day(n)]) for n in range(1, 26)]
@@ -77,8 +78,9 @@ def test_history_equals_a_walk_through_each_ids_rows(spark, any_size):
 
 
 def test_constraint_violations(spark):
+    extracted = [(None, None), (1, None), (1, None), (1, day(1))]
     tables = {
-        "notes": notes(spark, [(key, None, None, time) for key, time in [(None, None), (1, None), (1, None), (1, day(1))]]),
+        "notes": notes(spark, [(key, None, None, time) for key, time in extracted]),
         "replies": literal_rows(spark, zip([1, 8, 8, None]), "note_id bigint"),
     }
     keys, foreign_keys = [UniqueKey("notes", "id", ("extract_ts",))], [ForeignKey("replies", "note_id", "notes")]

@@ -72,7 +72,8 @@ def test_similar_masters_include_all_copies_of_a_text(spark, any_size):
     unknown = {**ADA, "first_name": "Unknown"}
     people = [ADA, misspelt, {**ADA, "last_name": "OKORO"}, misspelt, ADA, stranger, unknown, unknown, {}]
     pairs = similar_masters(master_frame(spark, [{"id": n, **p} for n, p in enumerate(people)]), PATIENT)
-    assert bag(pairs) == bag((a, b, 25 / 26 if (b - a) % 2 else 1.0) for a, b in combinations(range(5), 2))
+    # Of the 25 runs of three in Ada's text, "-01" occurs twice; the misspelling adds one more.
+    assert bag(pairs) == bag((a, b, 24 / 25 if (b - a) % 2 else 1.0) for a, b in combinations(range(5), 2))
 
 
 def test_suggestions_in_a_crowded_block_equal_comparing_all_pairs(spark, any_size):
@@ -149,7 +150,8 @@ def test_scores_link_sure_matches_hold_doubtful_ones_and_let_the_rest_found_mast
         {"uid": "sibling", **ADA, "first_name": "Benedict"},
     ]
     model = MatchModel({INTERCEPT: -2.0, **levels})
-    outcome = resolve_with_scores(records_frame(spark, records), master_frame(spark, masters), PATIENT, "x", model=model)
+    batch, master = records_frame(spark, records), master_frame(spark, masters)
+    outcome = resolve_with_scores(batch, master, PATIENT, "x", model=model)
     assert dict(outcome.assignments.select("uid", "master_id").collect()) == {"exact": 1, "misspelt": 1, "sibling": 4}
     assert {row.uid for row in outcome.unresolved.collect()} == {"nameless", "other number", "two masters"}
     assert dict(outcome.master.select("id", "first_name").collect()) == {1: "Adda", 2: "Ada", 3: "Ada", 4: "Benedict"}

@@ -51,7 +51,8 @@ def test_a_lookup_refuses_keys_that_would_hash_differently(rows):
 
 def test_group_aggregates_are_balanced_and_exact(rows):
     rows = rows.withColumn("key", F.expr("if(id % 3 = 1, NULL, key)"))
-    result = aggregate_within(rows, ["key"], {"total": "sum(id)"}, hot_hashes=hot_key_hashes(rows, ["key"]), row_id="id")
+    hot = hot_key_hashes(rows, ["key"])
+    result = aggregate_within(rows, ["key"], {"total": "sum(id)"}, hot_hashes=hot, row_id="id")
     assert bag(result) == bag(rows.selectExpr("*", "if(key IS NULL, NULL, sum(id) OVER (PARTITION BY key))"))
     assert largest_share(result) < 0.15
 
