@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from types import ModuleType
@@ -42,6 +43,8 @@ def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Ca
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("onefold").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
     except ConfigError as error:

@@ -62,12 +62,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks the first by priority among itself and its neighbours, then takes that one's pick."""
-    priority = f"least(struct(xxhash64({seed}, a) AS draw, a AS id), struct(xxhash64({seed}, b) AS draw, b AS id))"
+    """Each node picks its first neighbour by priority, and is labelled with that pick or the pick's own pick.
+
+    It takes whichever of the two comes first, so a star of any size collapses at once.
+    """
     picks = (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{priority} AS first")
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr("min(first).id AS pick"))
+        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour) AS priority, neighbour)) AS pick"))
     )
-    onward = picks.selectExpr("node AS pick", "pick AS label")
-    return lookup(picks, onward, ["pick"]).select("node", "label")
+    onward = picks.selectExpr("node AS via", "pick AS next_pick")
+    two_steps = lookup(picks.selectExpr("*", "pick.neighbour AS via"), onward, ["via"])
+    return two_steps.selectExpr("node", "least(pick, next_pick).neighbour AS label")

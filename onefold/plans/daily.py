@@ -19,7 +19,7 @@ from onefold.operators.staging import conform_sources
 from onefold.operators.validation import validate_domain
 from onefold.sources.catalog import Catalog
 from onefold.sources.config import load_domain
-from onefold.sources.state import LINKS, MASTER, RETIRED_IDS, load_state, metadata_table
+from onefold.sources.state import LINKS, LINKS_LAYOUT, MASTER, RETIRED_IDS, load_state, metadata_table
 from onefold.sources.store import Change, Replace, Snapshot, TableStore
 from onefold.specs import ConfigError, Domain, Source
 
@@ -157,7 +157,7 @@ class _Run:
 
     def _register(self) -> dict[str, Change]:
         links = create_links(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
-        return {**self._withdraw(PENDING), PENDING + LINKS: Replace(links, ("source_id",))}
+        return {**self._withdraw(PENDING), PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
 
     def _resolve(self, source: Source) -> dict[str, Change]:
         run = resolve_source(self._catalog, self._domain, source, self._state, self._options.changes)
@@ -167,7 +167,7 @@ class _Run:
         per_source = (self._stored.read(_assignments_table(s)) for s in self._domain.enabled_sources)
         assignments = union_all([literal_rows(self._spark, [], ASSIGNMENT_SCHEMA), *per_source])
         links = assign_links(self._stored.read(PENDING + LINKS), assignments, self._domain)
-        return {PENDING + LINKS: Replace(links, ("source_id",))}
+        return {PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
 
     def _derive_metadata(self) -> dict[str, Change]:
         state = self._state

@@ -7,9 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from onefold.operators.snapshot import compare_delivery, latest_versions
+from onefold.operators.staging import conform_sources
+from onefold.reports.sketches import key_sketches
 from onefold.sources.catalog import Catalog, view_name
 from onefold.sources.store import TableStore, Upsert
-from onefold.specs import Table
+from onefold.specs import Domain, Table
+
+KEY_SKETCHES = "key_sketches"
 
 
 def publish_current_views(catalog: Catalog, extracts: Iterable[Table]) -> dict[str, DataFrame]:
@@ -26,10 +30,20 @@ def merge_delivery(store: TableStore, delivery: DataFrame, table: Table) -> Data
     """Merge extracted rows into the stored current rows of their table, and return those.
 
     Only rows that beat their stored version are written, so the cost of a merge follows the delivery, and
-    a late or repeated delivery replaces nothing newer.
+    a late or repeated delivery replaces nothing newer. The store can serve as the input of any job.
     """
     stored = store.snapshot()
-    if table.name not in stored:
-        return store.publish(table.name, latest_versions(delivery, table))
-    winners, _ = compare_delivery(stored.read(table.name), delivery, table)
+    if table.name in stored:
+        winners, _ = compare_delivery(stored.read(table.name), delivery, table)
+    else:
+        winners = latest_versions(delivery, table)
     return store.commit({table.name: Upsert(winners, table.key)}).read(table.name)
+
+
+def update_key_sketches(catalog: Catalog, domain: Domain, store: TableStore) -> DataFrame:
+    """Summarize the match keys of the domain's sources, and return all stored summaries.
+
+    To assess a new source, pass ``domain.only(name)``: the summaries of the others stay, and they are not read.
+    """
+    sketches = key_sketches(conform_sources(catalog, domain), domain)
+    return store.commit({KEY_SKETCHES: Upsert(sketches, ("source_id",))}).read(KEY_SKETCHES)

@@ -9,15 +9,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from onefold.functions.frames import union_all
+from onefold.operators.links import create_links
 from onefold.operators.resolution import Changes, DomainRun, State, resolve_sources
+from onefold.operators.staging import conform_sources
 from onefold.sources.catalog import Catalog
-from onefold.sources.state import publish_state
+from onefold.sources.state import LINKS, LINKS_LAYOUT, publish_state
 from onefold.sources.store import Append, TableStore
 from onefold.specs import RECORD_KEY, Domain
 
 FIRST_RESOLVED = "first_resolved"
 
 
+def register_links(catalog: Catalog, domain: Domain, links: DataFrame, store: TableStore) -> DataFrame:
+    """Publish the registry with unseen records added and changed ones advanced; ``action`` says which."""
+    registry = create_links(links, conform_sources(catalog, domain), domain)
+    return store.publish(LINKS, registry, partition_by=LINKS_LAYOUT)
+
+
 def run_resolution(
     catalog: Catalog, domain: Domain, before: State, store: TableStore, changes: Changes = Changes.WATERMARK
 ) -> DomainRun:

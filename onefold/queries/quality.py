@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains.patient import PATIENT
+from onefold.plans.extracts import update_key_sketches
 from onefold.queries.workspace import CARE_SOURCES, Workspace
 from onefold.reports import keys, profiles, sketches, state
 
@@ -40,8 +41,7 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated match-key values that two sources share, from small stored summaries."""
     work = Workspace(spark, data_dir)
-    stored = work.store.publish("key_sketches", sketches.key_sketches(work.records(), PATIENT))
-    return sketches.estimate_overlap(stored)
+    return sketches.estimate_overlap(update_key_sketches(work.catalog, PATIENT, work.store))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

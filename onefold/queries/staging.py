@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.domains.patient import PATIENT
+from onefold.domains.patient import HOSPITAL, PATIENT
 from onefold.execution import materialize
 from onefold.functions.frames import union_all
 from onefold.operators import links, staging
+from onefold.plans.resolution import register_links
 from onefold.queries.workspace import ATTRIBUTES, Workspace
 from onefold.specs import RECORD_KEY
 
 RECORD_COLUMNS = (*RECORD_KEY, "last_modified_ts", *ATTRIBUTES)
 
 
+def conform_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospital's current patients as records, and whether each is admitted to a new link."""
+    return staging.conform_source(Workspace(spark, data_dir).catalog.root(HOSPITAL), HOSPITAL, PATIENT)
+
+
 def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three patient sources, mapped onto the same attributes."""
     return Workspace(spark, data_dir).records().select(*RECORD_COLUMNS)
@@ -35,8 +41,7 @@ def refresh_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the link registry with unseen records added and changed ones advanced."""
     work = Workspace(spark, data_dir)
-    registry = links.create_links(work.state.links, work.records(), PATIENT)
-    published = work.store.publish("links", registry, partition_by=("source_id",))
+    published = register_links(work.catalog, PATIENT, work.state.links, work.store)
     return published.selectExpr(*RECORD_KEY, "id AS link_id", "master_id", "last_modified_ts", "action")
 
 

@@ -2,6 +2,8 @@
 
 from onefold.queries.workspace_sql import HAS_A_KEY, INPUTS, SIX, watermark
 
+CONFORM_SOURCE = f"{INPUTS} SELECT * FROM records WHERE source_id = 1"
+
 CONFORM_SOURCES = f"{INPUTS} SELECT * EXCLUDE (admitted) FROM records"
 
 DISCOVER_LINKS = f"{INPUTS} SELECT * EXCLUDE (action) FROM registry WHERE action = 'inserted'"

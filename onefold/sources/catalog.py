@@ -86,10 +86,16 @@ class Catalog:
 
     def view(self, name: str) -> DataFrame:
         """The current rows of extract ``x`` for ``view_x``; any other table as it is."""
+        table, rows = self.describe(name), self.table(name)
+        if self._holds_old_versions(name):
+            return latest_snapshot(rows, table)
+        return rows.drop(table.arrival) if table.key else rows
+
+    def _holds_old_versions(self, name: str) -> bool:
+        """An extract into which deliveries are merged is current as stored, and needs no shuffle to read."""
         table = self.describe(name)
-        if name in self.views or not table.key:
-            return self.table(name)
-        return latest_snapshot(self.table(name), table)
+        is_merged = table.name in self._published and self._published.tables[table.name].key == list(table.key)
+        return bool(table.key) and name not in self.views and not is_merged
 
     def root(self, source: Source) -> DataFrame:
         """A source's own rows of its root view."""
@@ -105,6 +111,6 @@ class Catalog:
 
     def pinned(self, names: Iterable[str]) -> Catalog:
         """This catalog with the named current-row views computed once, for jobs that read them often."""
-        due = sorted({name for name in names if name not in self.views and self.describe(name).key})
+        due = sorted({name for name in names if self._holds_old_versions(name)})
         views = concurrently(self.spark, *(partial(materialize, self.view(name)) for name in due))
         return self.with_views(dict(zip(due, views, strict=True)))

@@ -8,7 +8,10 @@
     ``id``, ``domain_id``, ``source_id``; ``pk_view_name`` and ``pk_column_name`` for the side already
     joined; ``fk_view_name``, ``fk_column_name`` and ``view_alias`` for the side being added; ``sort_order``.
 ``metadata_config``
-    ``id``, ``domain_id``, ``source_id``, ``field_name``, ``aggregation_method``, ``calculation``.
+    ``id``, ``domain_id``, ``source_id``, ``field_name``, ``aggregation_method``, ``calculation``. It may
+    instead have a ``metadata_field_id`` that leaves domain, name and method to a table ``metadata_field``.
+
+``name`` is accepted for ``source_name``, and ``alias`` for ``view_alias``.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from onefold.specs import ConfigError, Domain, Edge, Source
 
 EDGES_TABLE = "table_links"
 CALCULATIONS_TABLE = "metadata_config"
+FIELDS_TABLE = "metadata_field"
+SYNONYMS = {"name": "source_name", "alias": "view_alias"}
 MOST_CONFIG_ROWS = 10_000
 
 ConfigRow = dict[str, Any]
@@ -87,6 +92,10 @@ def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: b
 def _read_rows(catalog: Catalog, name: str, domain_id: int | None = None) -> list[ConfigRow]:
     with blaming(name):
         table = catalog.table(name)
+        table = table.toDF(*(SYNONYMS.get(column.lower(), column.lower()) for column in table.columns))
+        if "metadata_field_id" in table.columns:
+            fields = catalog.table(FIELDS_TABLE).withColumnRenamed("id", "metadata_field_id")
+            table = table.join(fields, "metadata_field_id")
         table = table if domain_id is None else table.where(f"domain_id = {domain_id}")
         rows = table.orderBy("id").take(MOST_CONFIG_ROWS + 1)
         if len(rows) > MOST_CONFIG_ROWS:

@@ -29,25 +29,27 @@ def quarantine_table(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def read_extract_files(spark: SparkSession, paths: list[str], table: Table) -> DataFrame:
+def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **options: str) -> DataFrame:
     """Parse files under the declared schema, and give each row a ``status``.
 
     It is ``loaded``, or else the first reason that applies: ``malformed`` (the row's text is then in
     ``unparsed_row``), ``null_<column>`` for a missing key or extraction time, or ``too_long``. Reading fails
     on a file whose header is not the declared columns. Fields may hold line breaks, so each file is read
-    by one task: deliver a large extract as many files.
+    by one task: deliver a large extract as many files. ``options`` override the format, for example
+    ``lineSep``.
     """
     rows = (
         spark.read.schema(f"{table.schema}, {UNPARSED} string")
         .options(**CSV_FORMAT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNPARSED)
         # Spark also reads quoted text as null if it equals this option, so it must equal no real value.
         .option("nullValue", uuid.uuid4().hex)
+        .options(**options)
         .csv([_verbatim(path) for path in paths])
     )
     return rows.withColumn("status", _status(table))
 
 
-def load_extract_files(store: TableStore, folder: str, table: Table) -> Snapshot:
+def load_extract_files(store: TableStore, folder: str, table: Table, **options: str) -> Snapshot:
     """Append the folder's new CSV files to the raw table, and their unusable rows to its quarantine.
 
     A file is known by its path, which is recorded in the same commit as its rows, so it loads exactly once.
@@ -60,7 +62,7 @@ def load_extract_files(store: TableStore, folder: str, table: Table) -> Snapshot
     if not paths:
         return stored
 
-    rows = materialize(read_extract_files(spark, paths, table))
+    rows = materialize(read_extract_files(spark, paths, table, **options))
     return store.commit(
         {
             table.name: Append(rows.where("status = 'loaded'").drop("status", UNPARSED)),

@@ -21,6 +21,12 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._new_path(self._path, pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

@@ -15,6 +15,9 @@ LINKS = "links"
 RETIRED_IDS = "retired_ids"
 HANDED_OVER_MASTER = "master_previous"
 
+# Jobs read the links of one source at a time.
+LINKS_LAYOUT = ("source_id",)
+
 
 def metadata_table(source: Source) -> str:
     return f"metadata_{source.name}"
@@ -27,7 +30,7 @@ def counts_table(source: Source) -> str:
 def published_state(snapshot: Snapshot, domain: Domain) -> State:
     """The masters and links of one commit."""
     retired = snapshot.read(RETIRED_IDS) if RETIRED_IDS in snapshot else None
-    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS), retired)
+    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS), retired)
 
 
 def load_state(spark: SparkSession, location: str | None, domain: Domain) -> State:
@@ -47,10 +50,10 @@ def load_state(spark: SparkSession, location: str | None, domain: Domain) -> Sta
 
 
 def state_tables(state: State, domain: Domain) -> dict[str, Change]:
-    """The changes that publish a state. Links are laid out by source, which is how jobs read them."""
+    """The changes that publish a state."""
     return {
         MASTER: migrate_master(state.master, domain),
-        LINKS: Replace(state.links.select(*LINK_COLUMNS), partition_by=("source_id",)),
+        LINKS: Replace(state.links.select(*LINK_COLUMNS), LINKS_LAYOUT),
         RETIRED_IDS: state.retired,
     }
 

@@ -13,8 +13,9 @@ a consistent view for as long as it needs one. One job writes to a location at a
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -28,6 +29,8 @@ from onefold.sources.files import Folder
 
 PATCHES_BEFORE_REWRITE = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -57,7 +60,10 @@ class Upsert:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are. Committing it under another name renames the table without copying."""
+    """Where a table's files are, and its ``key`` if it is kept by upserts.
+
+    Committing it under another name renames the table without copying.
+    """
 
     schema: dict
     folders: list[str]
@@ -69,7 +75,7 @@ class StoredTable:
 Change = DataFrame | Replace | Append | Upsert | StoredTable | None
 
 
-def upserted(table: DataFrame, rows: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:
+def upserted(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table with ``rows`` in place of its rows of the same key."""
     whole_key = F.struct(*key)
     kept = table.join(rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_anti")
@@ -142,12 +148,21 @@ class TableStore:
         steps = {**before.steps, step: before.number + 1} if step else before.steps
         commit = {"steps": steps, "tables": {name: asdict(table) for name, table in tables.items()}}
         self._commits.create_text(_commit_file(before.number + 1), json.dumps(commit))
+        _log.info("commit %d in %s (step %s): %s", before.number + 1, self.location, step, ", ".join(changes))
         return Snapshot(self.spark, self.location, before.number + 1, steps, tables)
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace one table, and return it as read back."""
         return self.commit({name: Replace(rows, partition_by)}).read(name)
 
+    def unlisted_folders(self, keep_commits: int = 1) -> list[str]:
+        """The data folders that the latest commits do not use, and that may be deleted while no job is writing."""
+        kept = map(self.snapshot, range(self._latest_commit(), 0, -1)[: max(keep_commits, 1)])
+        tables = [table for snapshot in kept for table in snapshot.tables.values()]
+        used = {folder for table in tables for folder in table.folders + table.patches}
+        found = Folder(self.spark, self.location).find("tables/*/*")
+        return [f"{self.location}/{folder}" for folder in found if folder not in used]
+
     def _latest_commit(self) -> int:
         """Commits are numbered without gaps, so a binary search spares listing them."""
         present, absent = 0, 1
@@ -168,19 +183,20 @@ class TableStore:
             return self._write(name, change)
         if isinstance(change, Replace):
             return self._write(name, change.rows, change.partition_by)
-        if name not in before:
-            return self._write(name, change.rows)
-
-        stored = before.tables[name]
+        stored = before.tables.get(name)
         if isinstance(change, Append):
-            return replace(stored, folders=stored.folders + self._write(name, change.rows).folders)
-        if len(stored.patches) >= PATCHES_BEFORE_REWRITE:
-            rows = upserted(before.read(name), change.rows, change.key)
-            return self._write(name, rows, tuple(stored.partition_by))
-        patch = self._write(name, change.rows)
-        return replace(stored, patches=stored.patches + patch.folders, key=list(change.key))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> StoredTable:
+            added = self._write(name, change.rows)
+            return replace(stored, folders=stored.folders + added.folders) if stored else added
+
+        if stored is None:
+            table = self._write(name, change.rows)
+        elif len(stored.patches) < PATCHES_BEFORE_REWRITE:
+            table = replace(stored, patches=stored.patches + self._write(name, change.rows).folders)
+        else:
+            table = self._write(name, upserted(before.read(name), change.rows, change.key), stored.partition_by)
+        return replace(table, key=list(change.key))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         return StoredTable(rows.schema.jsonValue(), [folder], list(partition_by))

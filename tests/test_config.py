@@ -42,6 +42,18 @@ def test_the_sample_configuration_describes_the_ready_made_domains(edited):
     assert (employee.sources[0].joins, employee.rollups) == (EMPLOYEE.sources[0].joins, EMPLOYEE.rollups)
 
 
+def test_fields_can_have_a_table_of_their_own(edited):
+    flat = edited()
+    calculations = flat.table("metadata_config")
+    normalized = {
+        "metadata_field": calculations.selectExpr("id + 10 AS id", "domain_id", "field_name", "aggregation_method"),
+        "metadata_config": calculations.selectExpr("id", "id + 10 AS metadata_field_id", "source_id", "calculation"),
+        "patient_sources": flat.table("patient_sources").withColumnRenamed("source_name", "NAME"),
+        "table_links": flat.table("table_links").withColumnRenamed("view_alias", "alias"),
+    }
+    assert load_domain(flat.with_views(normalized), 1) == load_domain(flat, 1)
+
+
 def test_null_settings(edited):
     changes = {1: {"priority": None, "enabled": None}, 2: {"post_code_field": None}, 3: {"priority": 2}}
     domain = load_domain(edited(patient_sources=changes), 1)

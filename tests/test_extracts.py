@@ -15,7 +15,7 @@ from onefold.operators.snapshot import compare_delivery, latest_versions, versio
 from onefold.plans.extracts import merge_delivery
 from onefold.sources.csv_extracts import CSV_FORMAT, load_extract_files
 from onefold.sources.store import upserted
-from tests.helpers import bag, day
+from tests.helpers import bag, day, executed_plan
 
 NOTES = Table(
     "notes",
@@ -62,6 +62,10 @@ def test_late_and_repeated_deliveries_replace_nothing(spark, tmp_path):
         merged = merge_delivery(store, notes(spark, delivery), NOTES)
     assert bag(merged) == bag([new[0], old[1]])
 
+    current = Catalog(spark, store.location).view("view_notes")
+    assert bag(current) == bag(merged.drop("extract_ts"))
+    assert "row_number" not in executed_plan(current)
+
 
 def test_history_equals_a_walk_through_each_ids_rows(spark, any_size):
     random = Random(5)

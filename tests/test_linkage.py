@@ -1,6 +1,7 @@
 """Transitive groups, spelling and scores against brute force, on made-up people."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from itertools import combinations, product
 from random import Random
@@ -8,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from onefold import PATIENT, Catalog, TableStore, load_state
+from onefold import PATIENT, Catalog, Source, TableStore, load_state
 from onefold.linkage.candidates import Comparison, agreement_counts, candidate_pairs
 from onefold.linkage.classifier import INTERCEPT, MatchModel, with_closeness
 from onefold.linkage.clusters import identity_clusters, overmerged_masters
@@ -17,8 +18,9 @@ from onefold.linkage.spelling import fuzzy_match_suggestions, similar_masters
 from onefold.linkage.weights import fit_unsupervised, match_probabilities, match_weights
 from onefold.operators.components import connected_components
 from onefold.operators.staging import conform_sources
+from onefold.plans.extracts import update_key_sketches
 from onefold.plans.scoring import MODEL, MODEL_QUALITY, train_match_model
-from onefold.reports.sketches import estimate_overlap, key_sketches
+from onefold.reports.sketches import estimate_overlap
 from tests import brute_force
 from tests.helpers import bag, day, master_frame, random_person, records_frame, state_of
 
@@ -172,14 +174,12 @@ def test_scored_links_agree_with_identifiers_that_were_held_out(spark, data_dir)
     assert sum(is_right for (is_right,) in checks) / len(checks) >= 0.9
 
 
-def test_a_new_source_is_compared_through_sketches_of_fixed_size(spark):
-    def sketch_of(source, first, last):
-        numbered = records_frame(spark, [{"source_id": PATIENT.source(source).id}]).withColumn(
-            "nhs_number", F.explode(F.expr(f"sequence({first}L, {last}L)"))
-        )
-        return key_sketches(numbered, PATIENT.only(source))
-
-    sketches = sketch_of("hospital", 1, 300_000).union(sketch_of("clinic", 200_001, 400_000))
+def test_a_new_source_is_compared_through_stored_sketches_of_fixed_size(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for source_id, first, last in ((1, 0, 300_000), (2, 200_000, 400_000)):
+        source = Source(source_id, "counter", "numbers", "id", "NULL", {"nhs_number": "id"})
+        catalog = Catalog(spark, None, views={"numbers": spark.range(first, last)})
+        sketches = update_key_sketches(catalog, replace(PATIENT, sources=(source,), rollups={}), store)
     assert all(len(row.sketch) < 300_000 for row in sketches.collect())
     overlap = estimate_overlap(sketches).where("key_no = 1").first()
     assert overlap.union_estimate == pytest.approx(400_000, rel=0.03)

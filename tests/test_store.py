@@ -37,6 +37,16 @@ def test_earlier_commits_stay_readable(spark, store):
     assert [store.snapshot(number).read("a").first().key for number in (1, 3, 5)] == [1, 3, 5]
 
 
+def test_folders_that_recent_commits_do_not_use_are_listed(spark, store):
+    assert store.unlisted_folders() == []
+    store.publish("a", rows(spark, (1, "first")))
+    store.publish("a", rows(spark, (1, "second")))
+    store.commit({"a": Upsert(rows(spark, (2, "patch")), ("key",))})
+    [unlisted] = store.unlisted_folders()
+    assert bag(spark.read.parquet(unlisted)) == bag([(1, "first")])
+    assert store.unlisted_folders(keep_commits=3) == []
+
+
 def test_a_named_step_is_applied_once(spark, store):
     for step in ("one", "two", "one"):
         stored = store.commit({"a": Append(rows(spark, (1, step)))}, step)
