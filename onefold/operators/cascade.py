@@ -27,6 +27,9 @@ from onefold.operators.joins import key_set
 from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
 from onefold.specs import Domain, Rule
 
+ASSIGNMENT_COLUMNS = ("uid", "master_id", "last_modified_ts", "step_no")
+
+# Stand-ins for a step number: before the first step, and not at all.
 STORED = 0
 NEVER = -1
 
@@ -81,7 +84,8 @@ def resolve_batch(
     """Run the cascade.
 
     Args:
-        staged: Records of one source, with ``uid``, ``last_modified_ts`` and the attributes.
+        staged: Records of one source, with ``uid``, ``last_modified_ts`` and the attributes. Rows without a
+            uid are no records and are ignored.
         master: The master table, in the domain's shape.
         label: Becomes ``last_modified_by`` of the masters that are founded or updated.
         steps: By default :func:`cascade_steps` of the domain's rules.
@@ -89,10 +93,12 @@ def resolve_batch(
         reserved_ids: New masters get ids above this one, even if no stored master has it any more.
     """
     steps = cascade_steps(domain.rules) if steps is None else steps
-    records = staged.selectExpr("monotonically_increasing_id() AS id", "uid", *domain.record_values)
+    records = staged.where("uid IS NOT NULL").selectExpr(
+        "monotonically_increasing_id() AS id", "uid", *domain.record_values
+    )
     (records, counts), (master_count, greatest_id) = concurrently(
         staged.sparkSession,
-        lambda: materialize_measured(records, _open_counts(domain, "true")),
+        lambda: materialize_measured(records, _open_counts(domain)),
         lambda: master.selectExpr("count(*)", "coalesce(max(id), 0)").first(),
     )
     candidates, bystanders = master, []
@@ -106,8 +112,7 @@ def resolve_batch(
         if step.is_seed:
             pool.seed(step)
         else:
-            pool.run_pass(step)
-            pool.release_masters(steps[index + 1 :])
+            pool.run_pass(step, ahead=steps[index + 1 :])
 
     versions = pool.versions()
     return Resolution(
@@ -125,9 +130,9 @@ def _candidate_ids(master: DataFrame, records: DataFrame, rules: Sequence[Rule])
     return key_set(offered.join(wanted, "key_hash", "left_semi").select("id"))
 
 
-def _open_counts(domain: Domain, is_open: str) -> dict[str, str]:
-    """Aggregates that tell which steps have any record to work on."""
-    counts = {"row_count": "count(*)"}
+def _open_counts(domain: Domain, stays: str = "true") -> dict[str, str]:
+    """Aggregates over the rows that stay in the pool, which tell the steps that have any record to work on."""
+    counts, is_open = {"row_count": f"count_if({stays})"}, f"{stays} AND uid IS NOT NULL"
     for rule in domain.rules:
         counts[f"complete_{rule.name}"] = f"count_if({is_open} AND {rule.complete})"
         counts[f"seedable_{rule.name}"] = f"count_if({is_open} AND {rule.seedable})"
@@ -137,17 +142,17 @@ def _open_counts(domain: Domain, is_open: str) -> dict[str, str]:
 def _with_versions(master: DataFrame, versions: DataFrame, domain: Domain, label: str) -> DataFrame:
     """The masters with the last version of each applied; a new master takes its other columns' defaults."""
     latest = versions.groupBy("id").agg(
-        F.expr(f"max_by(struct({', '.join(domain.record_values)}), step_no) AS latest")
+        F.expr(f"max_by(struct({', '.join(domain.record_values)}), step_no) AS _latest")
     )
-    changed, is_new = F.expr("latest IS NOT NULL"), F.expr("stored IS NULL")
-    values = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in domain.record_values}
+    changed, is_new = F.expr("_latest IS NOT NULL"), F.expr("_stored IS NULL")
+    values = {name: F.expr(f"if(_latest IS NULL, {name}, _latest.{name})") for name in domain.record_values}
     defaults = {
         column.name: F.when(is_new, F.lit(column.default).cast(column.data_type)).otherwise(F.col(column.name))
         for column in domain.derived
         if column.default is not None and column.name in master.columns
     }
     labelled = {"last_modified_by": F.when(changed, label).otherwise(F.col("last_modified_by"))}
-    merged = master.selectExpr("*", "true AS stored").join(latest, "id", "full")
+    merged = master.selectExpr("*", "true AS _stored").join(latest, "id", "full")
     return merged.withColumns({**values, **defaults, **labelled}).selectExpr(*master.columns)
 
 
@@ -164,7 +169,7 @@ class _Pool:
         self._domain, self._counts, self._last_id = domain, counts, last_id
         self._one_record_per_uid = one_record_per_uid
         self._rows = records.selectExpr("*", "int(NULL) AS step_no")
-        self._linked = [self._rows.limit(0).selectExpr("uid", "id AS master_id", "last_modified_ts", "step_no")]
+        self._linked = [self._rows.limit(0).withColumnRenamed("id", "master_id").selectExpr(*ASSIGNMENT_COLUMNS)]
         self._versions = [self._rows.limit(0).drop("uid")]
         self._hot_uids = [] if one_record_per_uid else hot_key_hashes(records, ["uid"], counts["row_count"])
         self._last_change = NEVER
@@ -194,37 +199,33 @@ class _Pool:
             founded, self._last_id = seed_masters(self.records(), step.rule, self._domain, before)
             self._versions.append(self.add_masters(founded, self._last_id - before, step.number))
 
-    def run_pass(self, step: Step) -> None:
+    def run_pass(self, step: Step, ahead: Sequence[Step]) -> None:
         has_unmet_masters = self._last_change > self._last_pass[step.rule]
         self._last_pass[step.rule] = step.number
         if not (has_unmet_masters and self._counts[f"complete_{step.rule.name}"]):
             return
 
-        counts = _open_counts(self._domain, "uid IS NOT NULL AND master_id IS NULL")
-        outcome, self._counts = materialize_measured(
-            self._share_within_uids(self._match(step.rule)), {**counts, "updates": "count_if(updated)"}
-        )
-        values = self._domain.record_values
-        self._rows = outcome.where("master_id IS NULL").selectExpr(
-            "id", "uid", *values, f"if(updated, {step.number}, step_no) AS step_no"
+        # A master stays only if it has changed since it last met one of the rules that are still ahead.
+        settled = min((self._last_pass[later.rule] for later in ahead if not later.is_seed), default=step.number)
+        stamp = f"if(updated OR master_id IS NOT NULL, {step.number}, step_no)"
+        outcome = self._share_within_uids(self._match(step.rule)).selectExpr(
+            "* EXCEPT (step_no)",
+            f"if(uid IS NULL, {stamp} > {settled}, master_id IS NULL) AS _stays",
+            f"{stamp} AS step_no",
         )
-        this_step = f"{step.number} AS step_no"
-        linked = outcome.where("master_id IS NOT NULL")
-        self._linked.append(linked.selectExpr("uid", "master_id", "last_modified_ts", this_step))
+        counts = {**_open_counts(self._domain, "_stays"), "updates": "count_if(updated)"}
+        outcome, self._counts = materialize_measured(outcome, counts)
+
+        self._rows = outcome.where("_stays").drop("_stays", "updated", "master_id")
+        self._linked.append(outcome.where("master_id IS NOT NULL").selectExpr(*ASSIGNMENT_COLUMNS))
         if self._counts["updates"]:
-            self._versions.append(outcome.where("updated").selectExpr("id", *values, this_step))
+            self._versions.append(outcome.where("updated").selectExpr("id", *self._domain.record_values, "step_no"))
             self._last_change = step.number
 
-    def release_masters(self, ahead: Sequence[Step]) -> None:
-        """Let go of the masters that have met every rule still ahead since their last change."""
-        passes = [self._last_pass[step.rule] for step in ahead if not step.is_seed]
-        if passes:
-            self._rows = self._rows.where(f"uid IS NOT NULL OR step_no > {min(passes)}")
-
     def _match(self, rule: Rule) -> DataFrame:
         """Give each record its lowest matching ``master_id``, and each master its surviving values."""
         hot = hot_key_hashes(self._rows, rule.key, self._counts["row_count"])
-        aggregates = {"lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
+        aggregates = {"_lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
         met = aggregate_within(self._rows, rule.key, aggregates, hot_hashes=hot, row_id="id")
         outdated = f"uid IS NULL AND {IS_OUTDATED}"
         return met.selectExpr(
@@ -233,7 +234,7 @@ class _Pool:
             "step_no",
             *surviving_values(self._domain, outdated),
             f"{outdated} AS updated",
-            "if(uid IS NULL, NULL, lowest_id) AS master_id",
+            "if(uid IS NULL, NULL, _lowest_id) AS master_id",
         )
 
     def _share_within_uids(self, matched: DataFrame) -> DataFrame:
@@ -241,9 +242,9 @@ class _Pool:
         if self._one_record_per_uid:
             return matched
         matched = materialize(matched) if self._hot_uids else matched
-        shared = aggregate_within(matched, ["uid"], {"best": BEST_MATCH}, hot_hashes=self._hot_uids, row_id="id")
+        shared = aggregate_within(matched, ["uid"], {"_best": BEST_MATCH}, hot_hashes=self._hot_uids, row_id="id")
         return shared.selectExpr(
-            "* EXCEPT (master_id, last_modified_ts, best)",
-            "-best.negated_id AS master_id",
-            "if(best IS NULL, last_modified_ts, best.last_modified_ts) AS last_modified_ts",
+            "* EXCEPT (master_id, last_modified_ts, _best)",
+            "-_best.negated_id AS master_id",
+            "if(_best IS NULL, last_modified_ts, _best.last_modified_ts) AS last_modified_ts",
         )

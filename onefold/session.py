@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     # A run repeats a few hundred small stages; the default cache would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

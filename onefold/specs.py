@@ -23,6 +23,9 @@ LINK_COLUMNS = {
 LINK_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LINK_COLUMNS.items())
 RECORD_KEY = ("source_id", "uid")
 
+# Columns that operators put beside a domain's own, which therefore cannot have these names.
+RESERVED_COLUMNS = (*RECORD_KEY, "master_id", "link_id", "admitted", "key_no", "key", "newest", "updated", "step_no")
+
 
 class ConfigError(ValueError):
     """The configuration is incomplete or does not fit the data."""
@@ -232,7 +235,8 @@ class Domain:
         ordered = sorted(self.sources, key=lambda s: (s.priority is None, s.priority or 0, s.id))
         object.__setattr__(self, "sources", tuple(ordered))
 
-        _require_distinct((column.name for column in self.master_columns), "master columns")
+        columns = [*RESERVED_COLUMNS, *(column.name.lower() for column in self.master_columns)]
+        _require_distinct(columns, "master columns that are reserved or")
         _require_distinct((rule.name for rule in self.rules), "rule names")
         _require_distinct((source.id for source in self.sources), "source ids")
         _require_distinct((source.name for source in self.sources), "source names")

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from onefold import EMPLOYEE, PATIENT, Catalog, ConfigError, Edge, Rule, State
+from onefold import EMPLOYEE, PATIENT, Attribute, Catalog, ConfigError, Edge, Rule, State
 from onefold.domains.patient import CLINIC, HOSPITAL
 from onefold.operators.metadata import source_metadata
 from onefold.operators.resolution import resolve_sources
@@ -129,6 +129,7 @@ def test_repeated_edges_and_edges_into_the_root_are_not_joined():
         ({"rollups": {**PATIENT.rollups, "category": "max"}}, "no source calculates"),
         ({"rules": (Rule("phone", ("phone",)),)}, "unknown attributes"),
         ({"sources": (HOSPITAL, replace(CLINIC, id=1))}, "more than once"),
+        ({"attributes": (*PATIENT.attributes, Attribute("uid", "string"))}, "reserved"),
         ({"sources": ()}, "at least one"),
     ],
 )
