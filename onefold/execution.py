@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from threading import Lock
 from typing import Any
 
@@ -52,6 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, df) for df in frames)) if frames else []
+
+
 def materialize_measured(df: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregate expressions in the same job."""
     observation = Observation()

@@ -20,6 +20,7 @@ from onefold.linkage.blocks import join_blocks, size_blocks
 from onefold.specs import Domain, Rule
 
 AGREEMENTS = ("agree", "differ", "missing")
+BLOCK = ("key_no", "key")
 
 # Up to this many rows on its smaller side, listing a block's pairs is cheaper than counting them.
 LISTED_BLOCK_ROWS = 16
@@ -48,23 +49,37 @@ class Comparison:
         return tuple(dict.fromkeys((*self.attributes, *self.blocking, self.identifier)))
 
 
-BLOCK = ("key_no", "key")
-
-
-def candidate_pairs(records: DataFrame, master: DataFrame, domain: Domain, comparison: Comparison) -> DataFrame:
+def candidate_pairs(
+    records: DataFrame, master: DataFrame, domain: Domain, comparison: Comparison, *keep: str
+) -> DataFrame:
     """Each candidate pair once, as the structs ``record`` (with ``uid``) and ``master`` (with ``id``).
 
-    ``label`` is 1 if the identifiers are equal, 0 if they differ, and null if either is missing.
+    Both hold the compared columns and those in ``keep``. ``label`` is 1 if the identifiers are equal, 0 if
+    they differ, and null if either is missing.
     """
     rules = comparison.blocking_rules
-    left = _blocked(records, domain, rules, ["uid", *comparison.columns], "record")
-    right = _blocked(master, domain, rules, ["id", *comparison.columns], "master")
+    left = _blocked(records, domain, rules, ["uid", *comparison.columns, *keep], "record")
+    right = _blocked(master, domain, rules, ["id", *comparison.columns, *keep], "master")
     holds = [" AND ".join(f"record.{column} = master.{column}" for column in rule.key) for rule in rules]
     label = f"int(record.{comparison.identifier} = master.{comparison.identifier}) AS label"
     pairs = join_blocks(*size_blocks(left, right, BLOCK), BLOCK)
     return pairs.where(_in_first_block(holds)).selectExpr("record", "master", label)
 
 
+def distinct_candidate_pairs(
+    records: DataFrame, master: DataFrame, domain: Domain, comparison: Comparison
+) -> DataFrame:
+    """:func:`candidate_pairs` in which rows that are equal in all compared columns appear once.
+
+    They go by their lowest uid or id, and ``copies`` says how many they are.
+    """
+
+    def distinct(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*comparison.columns).agg(F.min(name).alias(name), F.count("*").alias("copies"))
+
+    return candidate_pairs(distinct(records, "uid"), distinct(master, "id"), domain, comparison, "copies")
+
+
 def agreement_counts(records: DataFrame, master: DataFrame, domain: Domain, comparison: Comparison) -> DataFrame:
     """The ``pair_count`` of candidates for each combination of agree, differ and missing that occurs.
 

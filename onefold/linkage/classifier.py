@@ -51,13 +51,14 @@ class MatchModel:
     @classmethod
     def fit(cls, compared: DataFrame, comparison: Comparison) -> MatchModel:
         """Train on those rows of :func:`with_closeness` that have a ``label``."""
-        counts = sorted(compared.where("label IS NOT NULL").groupBy("label", *comparison.attributes).count().collect())
+        per_pattern = compared.where("label IS NOT NULL").groupBy("label", *comparison.attributes)
+        counts = sorted(per_pattern.agg(F.count("*").alias("pairs")).collect())
         terms = list(product(comparison.attributes, LEVELS))
         design = np.array([[True, *(row[name] == level for name, level in terms)] for row in counts], dtype=float)
         coefficients = _logistic_regression(
             design.reshape(len(counts), len(terms) + 1),
             labels=np.array([row["label"] for row in counts], dtype=float),
-            weights=np.array([row["count"] for row in counts], dtype=float),
+            weights=np.array([row["pairs"] for row in counts], dtype=float),
         )
         return cls(dict(zip([INTERCEPT, *terms], coefficients.tolist(), strict=True)))
 

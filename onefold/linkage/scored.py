@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.execution import materialize
+from onefold.functions.cleaning import without_placeholders
 from onefold.functions.frames import union_all
-from onefold.linkage.candidates import Comparison, candidate_pairs
+from onefold.linkage.candidates import Comparison, distinct_candidate_pairs
 from onefold.linkage.classifier import MatchModel, with_closeness
 from onefold.operators.cascade import Resolution, cascade_steps, resolve_batch
 from onefold.operators.joins import lookup, rows_with, update_from
@@ -39,22 +40,46 @@ class ScoredResolution(Resolution):
     decisions: DataFrame
 
 
-def weigh_candidates(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
+def weigh_candidates(
+    records: DataFrame,
+    master: DataFrame,
+    domain: Domain,
+    model: MatchModel,
+    comparison: Comparison,
+    thresholds: Thresholds,
+) -> DataFrame:
     """Per uid with a plausible master: the best ``candidate_id``, its ``score``, and whether it ``is_sure``.
 
-    It is sure if it alone reaches the threshold and no identifier of the uid contradicts it.
+    It is sure if exactly one master reaches the threshold, and reaches it with no differing identifier.
+    Equal records are weighed once.
     """
-    return (
-        scored.groupBy("record.uid", "master.id")
-        .agg(F.max("score").alias("score"), F.expr("bool_or(label = 0) IS TRUE AS contradicted"))
+    profile = f"struct({', '.join(f'record.{column}' for column in comparison.columns)}) AS profile"
+    scored = with_closeness(distinct_candidate_pairs(records, master, domain, comparison), comparison)
+    sure = f"score >= {thresholds.sure}D"
+    evidence = (
+        scored.withColumn("score", model.score())
         .where(F.col("score") >= thresholds.doubtful)
-        .groupBy("uid")
-        .agg(
-            F.expr("max_by(struct(id, score, contradicted), struct(score, -id)) AS best"),
-            F.count_if(F.col("score") >= thresholds.sure).alias("sure_candidates"),
+        .selectExpr(
+            profile,
+            "struct(score, -master.id AS negated_id) AS best",
+            f"if({sure}, master.id, NULL) AS first_sure",
+            f"if({sure}, master.id, NULL) AS last_sure",
+            f"{sure} AND (master.copies > 1 OR label <=> 0) AS disputed",
         )
+    )
+    summary = [F.max(name).alias(name) for name in ("best", "last_sure", "disputed")]
+    summary.append(F.min("first_sure").alias("first_sure"))
+
+    profiles = without_placeholders(records, domain).alias("record").selectExpr("uid", profile)
+    return (
+        lookup(profiles, evidence.groupBy("profile").agg(*summary), ["profile"])
+        .groupBy("uid")
+        .agg(*summary)
         .selectExpr(
-            "uid", "best.id AS candidate_id", "best.score", "sure_candidates = 1 AND NOT best.contradicted AS is_sure"
+            "uid",
+            "-best.negated_id AS candidate_id",
+            "best.score",
+            "(first_sure = last_sure AND NOT disputed) IS TRUE AS is_sure",
         )
     )
 
@@ -79,8 +104,7 @@ def resolve_with_scores(
     exact = resolve_batch(staged, master, domain, label, steps=opening, **cascade_options)
     master = materialize(exact.master)
 
-    pairs = with_closeness(candidate_pairs(exact.unresolved.distinct(), master, domain, comparison), comparison)
-    decisions = materialize(weigh_candidates(pairs.withColumn("score", model.score()), thresholds))
+    decisions = materialize(weigh_candidates(exact.unresolved, master, domain, model, comparison, thresholds))
     scored = _link_sure_matches(exact.unresolved, master, decisions, domain, label)
 
     rest = resolve_batch(remove_matched(exact.unresolved, decisions), scored.master, domain, label, **cascade_options)

@@ -69,16 +69,23 @@ def refresh_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataF
     return _refreshed(_beside_records(links, records), domain)
 
 
-def create_links(links: DataFrame, records: DataFrame, domain: Domain, awaits_time: str = "false") -> DataFrame:
+def create_links(
+    links: DataFrame, records: DataFrame, domain: Domain, *, last_id: int | None = None, awaits_time: str = "false"
+) -> DataFrame:
     """:func:`refresh_links` and :func:`discover_links` from one join, materialized.
 
-    ``action`` is ``inserted``, ``advanced`` or ``kept``. A link without a timestamp keeps none, unless it
-    meets the predicate ``awaits_time``.
+    Each link's ``action`` is ``inserted``, ``advanced`` or ``kept``.
+
+    Args:
+        last_id: The greatest id in use; needed if ``links`` is only a part of the registry.
+        awaits_time: Predicate for links that take a timestamp even though they have none.
     """
-    compared, last_id = concurrently(
-        links.sparkSession, lambda: materialize(_beside_records(links, records)), lambda: greatest_id(links)
+    compared, after = concurrently(
+        links.sparkSession,
+        lambda: materialize(_beside_records(links, records)),
+        lambda: greatest_id(links) if last_id is None else last_id,
     )
-    return _refreshed(compared, domain, awaits_time).unionByName(_discovered(compared, domain, last_id))
+    return _refreshed(compared, domain, awaits_time).unionByName(_discovered(compared, domain, after))
 
 
 def assign_links(links: DataFrame, assignments: DataFrame, domain: Domain) -> DataFrame:

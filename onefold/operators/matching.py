@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.execution import materialize_all
 from onefold.functions.keys import explode_keys
 from onefold.operators.joins import lookup
 from onefold.operators.numbering import assign_ids
@@ -45,10 +46,13 @@ def newest_per_key(records: DataFrame, rule: Rule, domain: Domain) -> DataFrame:
     return records.where(rule.complete).groupBy(*rule.key).agg(F.expr(f"{newest_record(domain)} AS newest"))
 
 
-def match(records: DataFrame, master: DataFrame, rule: Rule, column: str = "master_id") -> DataFrame:
-    """Every record, with the lowest id among the masters that it matches, or null."""
-    lowest = master.where(rule.complete).groupBy(*rule.key).agg(F.expr(f"min(id) AS {column}"))
-    return lookup(records, lowest, rule.key, "left")
+def _lowest_masters(master: DataFrame, rule: Rule, column: str) -> DataFrame:
+    return master.where(rule.complete).groupBy(*rule.key).agg(F.expr(f"min(id) AS {column}"))
+
+
+def match(records: DataFrame, master: DataFrame, rule: Rule) -> DataFrame:
+    """Every record, with the lowest id among the masters that it matches as ``master_id``, or null."""
+    return lookup(records, _lowest_masters(master, rule, "master_id"), rule.key, "left")
 
 
 def choose_masters(matched: DataFrame) -> DataFrame:
@@ -109,12 +113,13 @@ def match_rules(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) ->
 def first_match(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every record taken alone, with the first ``key_no`` that matches and that key's lowest ``master_id``.
 
-    Records are never aggregated, so they may be a stream.
+    The masters are indexed once and records are never aggregated, so they may be a stream.
     """
     found = [f"_master_by_{rule.name}" for rule in rules]
+    lowest = (_lowest_masters(master, rule, column) for rule, column in zip(rules, found, strict=True))
     matched = records
-    for rule, column in zip(rules, found, strict=True):
-        matched = match(matched, master, rule, column)
+    for rule, index in zip(rules, materialize_all(*lowest), strict=True):
+        matched = lookup(matched, index, rule.key, "left")
     key_numbers = (F.when(F.isnotnull(column), number) for number, column in enumerate(found, start=1))
     return matched.select(
         *records.columns, F.coalesce(*key_numbers).alias("key_no"), F.coalesce(*found).alias("master_id")

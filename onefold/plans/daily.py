@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -25,6 +26,8 @@ from onefold.specs import ConfigError, Domain, Source
 
 PENDING = "pending/"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -127,7 +130,9 @@ class _Run:
         run_id = self._options.run_id
         steps = {stage: f"{run_id}/{stage}" for stage in self._stages}
         done = [step for step in steps.values() if step in self._stored.steps]
-        if done and steps["publish"] not in done and self._stored.steps[done[-1]] != self._stored.number:
+        if steps["publish"] in done:
+            _log.warning("run %s has already finished in %s; a new run needs a new id", run_id, self._store.location)
+        elif done and self._stored.steps[done[-1]] != self._stored.number:
             raise RuntimeError(f"the output has changed since run {run_id} stopped; start a new run")
         for stage, step in steps.items():
             if step not in done:
@@ -152,12 +157,12 @@ class _Run:
             state = replace(state, master=self._stored.read(PENDING + MASTER))
         return state
 
-    def _withdraw(self, prefix: str) -> dict[str, Change]:
-        return {name: None for name in self._stored.tables if name.startswith(prefix)}
+    def _withdraw_pending(self) -> dict[str, Change]:
+        return {name: None for name in self._stored.tables if name.startswith(PENDING)}
 
     def _register(self) -> dict[str, Change]:
         links = create_links(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
-        return {**self._withdraw(PENDING), PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
+        return {**self._withdraw_pending(), PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
 
     def _resolve(self, source: Source) -> dict[str, Change]:
         run = resolve_source(self._catalog, self._domain, source, self._state, self._options.changes)
@@ -184,7 +189,7 @@ class _Run:
             metadata = per_master([self._stored.read(PENDING + name) for name in metadata_tables], domain)
             master = apply_metadata(master, metadata, domain, self._options.run_time)
         finished = {name: self._stored.tables[PENDING + name] for name in (LINKS, *metadata_tables)}
-        outdated = {**self._withdraw(PENDING), **self._withdraw("metadata_")}
+        outdated = {**self._withdraw_pending(), **dict.fromkeys(map(metadata_table, domain.sources))}
         return {**outdated, **finished, MASTER: master, RETIRED_IDS: self._start.retired}
 
 

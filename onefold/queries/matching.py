@@ -47,10 +47,10 @@ def assign_links(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = matching.choose_masters(matching.match(batch, work.state.master, NAME_DOB_POSTCODE))
     left = matching.remove_matched(batch, chosen).groupBy("uid").agg(F.count("*").alias("records_left"))
     stored = work.state.links.where(f"source_id = {CLINIC.id}")
+    assigned = links.assign_links(stored, chosen.selectExpr(f"{CLINIC.id}L AS source_id", "*"), PATIENT)
+    outcomes = union_all([chosen.selectExpr("uid", "true AS matched"), left])
     return (
-        links.assign_links(stored, chosen.selectExpr(f"{CLINIC.id}L AS source_id", "*"), PATIENT)
-        .join(chosen.selectExpr("uid", "true AS matched"), "uid", "left")
-        .join(left, "uid", "left")
+        lookup(assigned, outcomes, ["uid"], "left")
         .fillna({"matched": False, "records_left": 0})
         .selectExpr("id AS link_id", "uid", "master_id", "last_modified_ts", "matched", "records_left")
     )

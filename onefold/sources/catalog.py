@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from onefold.execution import concurrently, materialize
+from onefold.execution import materialize_all
 from onefold.operators.snapshot import latest_snapshot
 from onefold.sources.store import Snapshot, TableStore
 from onefold.specs import Source, Table
@@ -112,5 +112,4 @@ class Catalog:
     def pinned(self, names: Iterable[str]) -> Catalog:
         """This catalog with the named current-row views computed once, for jobs that read them often."""
         due = sorted({name for name in names if self._holds_old_versions(name)})
-        views = concurrently(self.spark, *(partial(materialize, self.view(name)) for name in due))
-        return self.with_views(dict(zip(due, views, strict=True)))
+        return self.with_views(dict(zip(due, materialize_all(*map(self.view, due)), strict=True)))

@@ -197,7 +197,7 @@ class TableStore:
         return replace(table, key=list(change.key))
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        folder = f"tables/{name.rpartition('/')[2]}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         return StoredTable(rows.schema.jsonValue(), [folder], list(partition_by))
 

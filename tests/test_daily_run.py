@@ -75,6 +75,9 @@ def test_first_run_founds_masters_and_links(first_run):
 
 def test_first_run_publishes_tagged_masters_with_metadata(first_run):
     assert set(first_run.tables) == {"master", "links", "metadata_hospital", "metadata_clinic"}
+    unlisted = TableStore(first_run.spark, first_run.location).unlisted_folders()
+    in_use = [path for name in first_run.tables for path in first_run.read(name).inputFiles()]
+    assert unlisted and not any(folder in path for folder in unlisted for path in in_use)
     master = first_run.read("master")
     assert len(master.columns) == 20 and column_tags(master) == PATIENT.tags
     assert bag(master.select("id", "treatment_start_date", "latest_discharge_date", "is_deceased")) == bag(

@@ -13,7 +13,7 @@ from onefold import PATIENT, Catalog, Source, TableStore, load_state
 from onefold.linkage.candidates import Comparison, agreement_counts, candidate_pairs
 from onefold.linkage.classifier import INTERCEPT, MatchModel, with_closeness
 from onefold.linkage.clusters import identity_clusters, overmerged_masters
-from onefold.linkage.scored import resolve_with_scores
+from onefold.linkage.scored import Thresholds, resolve_with_scores, weigh_candidates
 from onefold.linkage.spelling import fuzzy_match_suggestions, similar_masters
 from onefold.linkage.weights import fit_unsupervised, match_probabilities, match_weights
 from onefold.operators.components import connected_components
@@ -159,6 +159,13 @@ def test_scores_link_sure_matches_hold_doubtful_ones_and_let_the_rest_found_mast
     assert dict(outcome.master.select("id", "first_name").collect()) == {1: "Adda", 2: "Ada", 3: "Ada", 4: "Benedict"}
 
 
+def test_copies_are_scored_once(spark):
+    copies = records_frame(spark, [ADA]).withColumn("id", F.explode(F.expr("sequence(1L, 50000L)")))
+    records = copies.withColumn("uid", F.col("id").cast("string"))
+    weighed = weigh_candidates(records, copies, PATIENT, MatchModel({INTERCEPT: 5.0}), COMPARISON, Thresholds())
+    assert bag(weighed.groupBy("candidate_id", "is_sure").count()) == bag([(1, False, 50_000)])
+
+
 def test_scored_links_agree_with_identifiers_that_were_held_out(spark, data_dir):
     records = conform_sources(Catalog(spark, data_dir, PATIENT.tables), PATIENT)
     master = load_state(spark, data_dir, PATIENT).master
