@@ -13,7 +13,7 @@ from onefold.functions.frames import union_all
 from onefold.linkage.candidates import Comparison, distinct_candidate_pairs
 from onefold.linkage.classifier import MatchModel, with_closeness
 from onefold.operators.cascade import Resolution, cascade_steps, resolve_batch
-from onefold.operators.joins import lookup, rows_with, update_from
+from onefold.operators.joins import lookup, rows_with, upserted
 from onefold.operators.matching import apply_survivorship, choose_masters, remove_matched
 from onefold.specs import ConfigError, Domain, Rule
 
@@ -108,11 +108,13 @@ def resolve_with_scores(
     scored = _link_sure_matches(exact.unresolved, master, decisions, domain, label)
 
     rest = resolve_batch(remove_matched(exact.unresolved, decisions), scored.master, domain, label, **cascade_options)
+    versions = union_all(part.versions for part in (exact, scored, rest))
     return ScoredResolution(
         master=rest.master,
+        changed_masters=rest.master.join(versions, "id", "left_semi"),
         assignments=union_all(part.assignments for part in (exact, scored, rest)),
         unresolved=union_all([scored.unresolved, rest.unresolved]),
-        versions=union_all(part.versions for part in (exact, scored, rest)),
+        versions=versions,
         decisions=decisions,
     )
 
@@ -123,12 +125,14 @@ def _link_sure_matches(
     """Resolve the records that have a decision; the doubtful ones stay unresolved."""
     decided = lookup(records, decisions.selectExpr("uid", "candidate_id AS id", "is_sure"), ["uid"])
     sure = decided.where("is_sure")
-    chosen = rows_with(master, sure.select("id")).select("id", *domain.attribute_names, "last_modified_ts")
-    updates = materialize(apply_survivorship(chosen, sure, SAME_MASTER, domain).where("updated").drop("updated"))
-    step_no = F.lit(SCORED_STEP)
+    chosen = rows_with(master, sure.select("id"))
+    updated = apply_survivorship(chosen, sure, SAME_MASTER, domain).where("updated").drop("updated")
+    updated = materialize(updated.withColumn("last_modified_by", F.lit(label)))
+    step_no = F.lit(SCORED_STEP).alias("step_no")
     return Resolution(
-        master=materialize(update_from(master, updates.withColumn("last_modified_by", F.lit(label)), ["id"])),
-        assignments=choose_masters(sure.withColumnRenamed("id", "master_id")).withColumn("step_no", step_no),
+        master=materialize(upserted(master, updated, ["id"])),
+        changed_masters=updated,
+        assignments=choose_masters(sure.withColumnRenamed("id", "master_id")).select("*", step_no),
         unresolved=decided.where("NOT is_sure").select(*records.columns),
-        versions=updates.withColumn("step_no", step_no),
+        versions=updated.select("id", *domain.record_values, step_no),
     )

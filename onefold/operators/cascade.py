@@ -52,12 +52,14 @@ class Resolution:
 
     Attributes:
         master: The whole master table afterwards.
+        changed_masters: Just its rows that were founded or updated.
         assignments: ``uid``, ``master_id``, ``last_modified_ts`` and ``step_no`` of each linked uid.
         unresolved: The records of all other uids.
         versions: Each state of a master that a step wrote, with ``step_no``.
     """
 
     master: DataFrame
+    changed_masters: DataFrame
     assignments: DataFrame
     unresolved: DataFrame
     versions: DataFrame
@@ -115,8 +117,10 @@ def resolve_batch(
             pool.run_pass(step, ahead=steps[index + 1 :])
 
     versions = pool.versions()
+    revised = _with_versions(candidates, versions, domain, label)
     return Resolution(
-        master=union_all([*bystanders, _with_versions(candidates, versions, domain, label)]),
+        master=union_all([*bystanders, revised.drop("_changed")]),
+        changed_masters=revised.where("_changed").drop("_changed"),
         assignments=pool.assignments(),
         unresolved=pool.records(),
         versions=versions,
@@ -140,7 +144,7 @@ def _open_counts(domain: Domain, stays: str = "true") -> dict[str, str]:
 
 
 def _with_versions(master: DataFrame, versions: DataFrame, domain: Domain, label: str) -> DataFrame:
-    """The masters with the last version of each applied; a new master takes its other columns' defaults."""
+    """The masters with the last version of each applied, and marked if ``_changed``. New ones take defaults."""
     latest = versions.groupBy("id").agg(
         F.expr(f"max_by(struct({', '.join(domain.record_values)}), step_no) AS _latest")
     )
@@ -153,7 +157,7 @@ def _with_versions(master: DataFrame, versions: DataFrame, domain: Domain, label
     }
     labelled = {"last_modified_by": F.when(changed, label).otherwise(F.col("last_modified_by"))}
     merged = master.selectExpr("*", "true AS _stored").join(latest, "id", "full")
-    return merged.withColumns({**values, **defaults, **labelled}).selectExpr(*master.columns)
+    return merged.withColumns({**values, **defaults, **labelled}).select(*master.columns, changed.alias("_changed"))
 
 
 class _Pool:

@@ -50,6 +50,13 @@ def update_from(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> Data
     return table.join(packed, list(on), "left").selectExpr(*map(value, table.columns))
 
 
+def upserted(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table with ``rows`` in place of its rows of the same key; null equals null."""
+    whole_key = F.struct(*key)
+    kept = table.join(rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_anti")
+    return kept.unionByName(rows)
+
+
 def key_set(keys: DataFrame) -> DataFrame:
     """The distinct rows of ``keys``, materialized, for picking rows out of a much larger table.
 

@@ -21,7 +21,7 @@ from onefold.operators.validation import validate_domain
 from onefold.sources.catalog import Catalog
 from onefold.sources.config import load_domain
 from onefold.sources.state import LINKS, LINKS_LAYOUT, MASTER, RETIRED_IDS, load_state, metadata_table
-from onefold.sources.store import Change, Replace, Snapshot, TableStore
+from onefold.sources.store import Change, Replace, Snapshot, TableStore, Upsert
 from onefold.specs import ConfigError, Domain, Source
 
 PENDING = "pending/"
@@ -160,13 +160,22 @@ class _Run:
     def _withdraw_pending(self) -> dict[str, Change]:
         return {name: None for name in self._stored.tables if name.startswith(PENDING)}
 
+    def _starts_from_own_master(self) -> bool:
+        """Whether the output's published master files can serve, as they are, as the run's starting point."""
+        in_place = (self._previous or "").rstrip("/") == self._store.location and MASTER in self._stored
+        return in_place and self._stored.read(MASTER).dtypes == self._start.master.dtypes
+
     def _register(self) -> dict[str, Change]:
         links = create_links(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
-        return {**self._withdraw_pending(), PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
+        master = self._stored.tables[MASTER] if self._starts_from_own_master() else None
+        return {**self._withdraw_pending(), PENDING + LINKS: Replace(links, LINKS_LAYOUT), PENDING + MASTER: master}
 
     def _resolve(self, source: Source) -> dict[str, Change]:
+        """Once the store holds the masters, a source adds only those that it changed."""
         run = resolve_source(self._catalog, self._domain, source, self._state, self._options.changes)
-        return {PENDING + MASTER: run.resolution.master, _assignments_table(source): run.assignments}
+        patch = Upsert(run.resolution.changed_masters, ("id",))
+        master = patch if PENDING + MASTER in self._stored else run.resolution.master
+        return {PENDING + MASTER: master, _assignments_table(source): run.assignments}
 
     def _assign(self) -> dict[str, Change]:
         per_source = (self._stored.read(_assignments_table(s)) for s in self._domain.enabled_sources)

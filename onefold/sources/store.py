@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from onefold.execution import concurrently
 from onefold.functions.frames import quoted, union_all
+from onefold.operators.joins import upserted
 from onefold.sources.files import Folder
 
 PATCHES_BEFORE_REWRITE = 8
@@ -75,13 +76,6 @@ class StoredTable:
 Change = DataFrame | Replace | Append | Upsert | StoredTable | None
 
 
-def upserted(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of its rows of the same key."""
-    whole_key = F.struct(*key)
-    kept = table.join(rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_anti")
-    return kept.unionByName(rows)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """The tables as of one commit, and the commit number of each named step up to it."""

@@ -46,6 +46,7 @@ def test_tangled_batches_equal_brute_force(spark, any_size, seed, master_count,
     columns = ("id", *brute_force.VALUES)
     assert bag(outcome.assignments) == bag((uid, *link) for uid, link in linked.items())
     assert bag(outcome.master.select(*columns)) == bag([master[c] for c in columns] for master in masters)
+    assert bag(outcome.changed_masters) == bag(outcome.master.where("last_modified_by = 'test'"))
     left = [record for record in records if record["uid"] not in linked]
     assert bag(outcome.unresolved) == bag([record[c] for c in outcome.unresolved.columns] for record in left)
 

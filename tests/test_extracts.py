@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from onefold import Catalog, Table, TableStore
 from onefold.functions.frames import literal_rows
 from onefold.operators.constraints import ForeignKey, UniqueKey, check_constraints
+from onefold.operators.joins import upserted
 from onefold.operators.snapshot import compare_delivery, latest_versions, version_history
 from onefold.plans.extracts import merge_delivery
 from onefold.sources.csv_extracts import CSV_FORMAT, load_extract_files
-from onefold.sources.store import upserted
 from tests.helpers import bag, day, executed_plan
 
 NOTES = Table(
