@@ -57,16 +57,20 @@ def upserted(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     return kept.unionByName(rows)
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys``, materialized, for picking rows out of a much larger table.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Materialize ``df``, and mark it for broadcast only if its measured size allows.
 
-    If their measured size allows, they are marked for broadcast, and that table is only scanned. Beyond
-    that size the join shuffles as usual.
+    A much larger table that is joined to it is then only scanned. Beyond that size the join shuffles as usual.
     """
-    text = ", ".join(f"cast({quoted(column)} AS string)" for column in keys.columns)
+    text = ", ".join(f"cast({quoted(column)} AS string)" for column in df.columns)
     size = f"coalesce(sum(octet_length(concat_ws('', {text})) + {ROW_OVERHEAD_BYTES}), 0)"
-    distinct, measured = materialize_measured(keys.distinct(), {"size": size})
-    return F.broadcast(distinct) if measured["size"] <= BROADCAST_BYTES else distinct
+    rows, measured = materialize_measured(df, {"size": size})
+    return F.broadcast(rows) if measured["size"] <= BROADCAST_BYTES else rows
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """Distinct keys, ready for picking rows out of a much larger table."""
+    return broadcast_if_small(keys.distinct())
 
 
 def rows_with(table: DataFrame, keys: DataFrame) -> DataFrame:

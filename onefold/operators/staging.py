@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.frames import literal_rows, union_all
-from onefold.operators.joins import key_set, lookup
+from onefold.operators.joins import broadcast_if_small, lookup
 from onefold.sources.catalog import Catalog
 from onefold.specs import RECORD_KEY, Domain, Source
 
@@ -88,7 +88,7 @@ def select_changed(records: DataFrame, links: DataFrame, changed: Column) -> Dat
     scanned.
     """
     due = links.where(F.isnull("master_id") | changed).selectExpr(*RECORD_KEY, "id AS link_id")
-    return lookup(records, key_set(due), RECORD_KEY)
+    return lookup(records, broadcast_if_small(due), RECORD_KEY)
 
 
 def is_unmatchable(source: Source) -> Column:

@@ -143,7 +143,7 @@ def resolve_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     systems = [(source.id, source.name) for source in EMPLOYEE.sources]
     return (
         run.after.links_with_masters()
-        .join(literal_rows(spark, systems, "source_id bigint, system_name string"), "source_id")
+        .join(F.broadcast(literal_rows(spark, systems, "source_id bigint, system_name string")), "source_id")
         .select("system_name", "uid", "master_id", *EMPLOYEE.attribute_names, "master_ts")
     )
 

@@ -68,7 +68,7 @@ def missed_changes(run: DomainRun) -> DataFrame:
     stored = run.before.links.selectExpr("id", "last_modified_ts AS stored_ts")
     return (
         run.registered.where("action = 'advanced' AND master_id IS NOT NULL")
-        .join(watermarks, "source_id")
+        .join(F.broadcast(watermarks), "source_id")
         .where("last_modified_ts <= watermark")
         .join(stored, "id")
         .selectExpr(*RECORD_KEY, "master_id", "stored_ts", "last_modified_ts AS source_ts", "watermark")

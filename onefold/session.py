@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Checkpoints are written with this serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Counts that are observed during a job come back through this queue, which must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A run repeats a few hundred small stages; the default cache would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -142,7 +142,8 @@ class TableStore:
         steps = {**before.steps, step: before.number + 1} if step else before.steps
         commit = {"steps": steps, "tables": {name: asdict(table) for name, table in tables.items()}}
         self._commits.create_text(_commit_file(before.number + 1), json.dumps(commit))
-        _log.info("commit %d in %s (step %s): %s", before.number + 1, self.location, step, ", ".join(changes))
+        written = [name for name in changes if name in tables]
+        _log.info("commit %d in %s (step %s): %s", before.number + 1, self.location, step, ", ".join(written))
         return Snapshot(self.spark, self.location, before.number + 1, steps, tables)
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any time that passes through a zone shifts."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,6 +3,7 @@
 import importlib
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pytest
@@ -43,9 +44,19 @@ def key_values(records):
     return values
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """Futures of the selected queries. Each leaves most cores idle on small tables, so several run at once."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_equals_its_sql(spark, data_dir, duck, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_equals_its_sql(started, duck, name):
+    result = started[name].result()
     assert_equals_sql(result, duck, SQL[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
