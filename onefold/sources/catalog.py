@@ -24,17 +24,19 @@ def read_extract(spark: SparkSession, location: str | None, table: Table) -> Dat
     """Scan a table with its declared columns and types.
 
     It is read from ``<location>/<name>.parquet``, or without a location from the session's own catalog.
+    A namespace in the name stands for a subfolder or a database.
     """
     if location is None:
         stored = spark.table(table.name)
         return stored.to(StructType.fromDDL(table.schema)) if table.schema else stored
     reader = spark.read.schema(table.schema) if table.schema else spark.read
-    return reader.parquet(f"{location}/{table.name}.parquet")
+    return reader.parquet(f"{location}/{table.name.replace('.', '/')}.parquet")
 
 
 def view_name(table: Table) -> str:
     """The name under which jobs read a table: ``view_x`` for the current rows of extract ``x``."""
-    return VIEW_PREFIX + table.name if table.key else table.name
+    namespace, dot, own_name = table.name.rpartition(".")
+    return namespace + dot + VIEW_PREFIX + own_name if table.key else table.name
 
 
 def in_scope(rows: DataFrame, source: Source) -> DataFrame:
@@ -67,7 +69,8 @@ class Catalog:
 
     def describe(self, name: str) -> Table:
         """The table behind a table or view name. It has a key only if the name stands for current rows."""
-        table_name = name.removeprefix(VIEW_PREFIX)
+        namespace, dot, own_name = name.rpartition(".")
+        table_name = namespace + dot + own_name.removeprefix(VIEW_PREFIX)
         table = next((table for table in self.tables if table.name == table_name), Table(table_name))
         return replace(table, key=(table.key or DEFAULT_EXTRACT_KEY) if name != table_name else ())
 

@@ -3,7 +3,7 @@
 ``<domain>_sources``
     ``id``, ``source_name``, ``enabled``, ``priority``, ``root_view_name``, ``root_table_filter``,
     ``unmatchable_logic``, and an expression ``<name>_field`` for ``uid``, ``last_modified_ts`` and each
-    attribute.
+    attribute. An optional ``root_table_schema`` is the namespace of all the source's views.
 ``table_links``
     ``id``, ``domain_id``, ``source_id``; ``pk_view_name`` and ``pk_column_name`` for the side already
     joined; ``fk_view_name``, ``fk_column_name`` and ``view_alias`` for the side being added; ``sort_order``.
@@ -11,7 +11,8 @@
     ``id``, ``domain_id``, ``source_id``, ``field_name``, ``aggregation_method``, ``calculation``. It may
     instead have a ``metadata_field_id`` that leaves domain, name and method to a table ``metadata_field``.
 
-``name`` is accepted for ``source_name``, and ``alias`` for ``view_alias``.
+``name`` is accepted for ``source_name``, and ``alias`` for ``view_alias``. Names of views and
+namespaces that are written in capitals are read in lower case.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: b
     for row in sorted(edge_rows, key=lambda row: (row["sort_order"] is None, row["sort_order"] or 0)):
         with blaming(f"{EDGES_TABLE} row {row['id']}"):
             source = _owner(row, sources)
-            sources[source.id] = replace(source, edges=(*source.edges, _edge_from(row)))
+            sources[source.id] = replace(source, edges=(*source.edges, _edge_from(row, source)))
             joined[source.id] = check_edges(catalog, sources[source.id], state)
 
     rollups: dict[str, str] = {}
@@ -116,12 +117,16 @@ def _owner(row: ConfigRow, sources: dict[int, Source]) -> Source:
     return sources[source_id]
 
 
+def _view_name(namespace: str | None, name: str) -> str:
+    return ".".join(part.lower() if part.isupper() else part for part in (namespace, name) if part)
+
+
 def _source_from(row: ConfigRow, domain: Domain) -> Source:
     admits = re.sub(r"^\s*AND\b", "", row.get("root_table_filter") or "", flags=re.IGNORECASE).strip()
     return Source(
         id=int(row["id"]),
         name=_required(row, "source_name"),
-        view=_required(row, "root_view_name"),
+        view=_view_name(row.get("root_table_schema"), _required(row, "root_view_name")),
         uid=_required(row, "uid_field"),
         modified=_required(row, "last_modified_ts_field"),
         mapping={name: row[f"{name}_field"] for name in domain.attribute_names if row.get(f"{name}_field")},
@@ -132,11 +137,12 @@ def _source_from(row: ConfigRow, domain: Domain) -> Source:
     )
 
 
-def _edge_from(row: ConfigRow) -> Edge:
+def _edge_from(row: ConfigRow, source: Source) -> Edge:
+    namespace = source.view.rpartition(".")[0]
     return Edge(
-        parent=_required(row, "pk_view_name"),
+        parent=_view_name(namespace, _required(row, "pk_view_name")),
         parent_column=_required(row, "pk_column_name"),
-        view=_required(row, "fk_view_name"),
+        view=_view_name(namespace, _required(row, "fk_view_name")),
         column=_required(row, "fk_column_name"),
         alias=row.get("view_alias") or None,
     )

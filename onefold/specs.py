@@ -37,6 +37,11 @@ def require_name(name: str | None, what: str) -> None:
         raise ConfigError(f"{what} must be a plain identifier, got {name!r}")
 
 
+def _require_view_name(name: str | None, what: str) -> None:
+    for part in (name or "").split("."):
+        require_name(part, what)
+
+
 def _require_distinct(values: Iterable[object], what: str) -> None:
     repeated = [value for value, count in Counter(values).items() if count > 1]
     if repeated:
@@ -57,6 +62,7 @@ class Table:
     greatest ``arrival`` is current. In a table without a key, every row counts.
 
     Attributes:
+        name: May have a namespace, as in ``north.patient``; its view is then ``north.view_patient``.
         schema: Declared columns as DDL, or None to take them from the files.
         arrival: The column that says when a row became known.
         tiebreak: Columns that decide first between versions that arrived together.
@@ -132,13 +138,15 @@ class Edge:
     alias: str | None = None
 
     def __post_init__(self) -> None:
-        for name in (self.parent, self.parent_column, self.view, self.column, self.name):
-            require_name(name, "each view and column of an edge")
+        for view in (self.parent, self.view):
+            _require_view_name(view, "each view of an edge")
+        for name in (self.parent_column, self.column, self.name):
+            require_name(name, "each column and alias of an edge")
 
     @property
     def name(self) -> str:
         """What calculations call the joined view."""
-        return self.alias or self.view
+        return self.alias or self.view.rpartition(".")[2]
 
 
 @dataclass(frozen=True)
@@ -175,7 +183,7 @@ class Source:
 
     def __post_init__(self) -> None:
         require_name(self.name, "a source name")
-        require_name(self.view, f"the root view of source {self.name}")
+        _require_view_name(self.view, f"the root view of source {self.name}")
         if not self.uid or not self.modified:
             raise ConfigError(f"source {self.name} needs a uid and a last-modified expression")
         _require_distinct([ROOT, *(edge.name for edge in self.joins)], f"view names of source {self.name}")

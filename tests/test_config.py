@@ -4,8 +4,9 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from onefold import EMPLOYEE, PATIENT, Attribute, Catalog, ConfigError, Edge, Rule, State
+from onefold import EMPLOYEE, PATIENT, Attribute, Catalog, ConfigError, Edge, Rule, State, run_from_config
 from onefold.domains.patient import CLINIC, HOSPITAL
 from onefold.operators.metadata import source_metadata
 from onefold.operators.resolution import resolve_sources
@@ -113,6 +114,28 @@ def test_a_new_source_and_calculation_need_only_rows(spark, edited):
     assert bag(source_metadata(catalog, domain.sources[0], state)) == bag([(1, 4, "7", date(2024, 1, 2))])
 
 
+def test_sources_can_have_tables_of_the_same_names_in_their_own_namespaces(spark, tmp_path):
+    def write(table, **row):
+        values = spark.range(1).select(*(F.lit(value).alias(column) for column, value in row.items()))
+        values.write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+
+    mapping = {"uid_field": "ID", "last_modified_ts_field": "NULL", "nhs_number_field": "NUMBER", "enabled": True}
+    edge = {"pk_column_name": "ID", "fk_view_name": "VISIT", "fk_column_name": "PERSON_ID", "sort_order": 1}
+    field = {"field_name": "TREATMENT_START_DATE", "aggregation_method": "MIN", "calculation": "MIN(VISIT.HELD_ON)"}
+    for key, site in enumerate(("NORTH", "SOUTH"), start=1):
+        # One made-up person, known at both sites.
+        write(f"{site.lower()}/person", id=7, number=123, extract_ts=1)
+        write(f"{site.lower()}/visit", person_id=7, held_on=date(2024, 1, key))
+        root = {"root_table_schema": site, "root_view_name": "VIEW_PERSON"}
+        write("patient_sources", id=key, name=site, priority=-key, **root, **mapping)
+        write("table_links", id=key, domain_id=1, source_id=key, pk_view_name="VIEW_PERSON", **edge)
+        write("metadata_config", id=key, domain_id=1, source_id=key, **field)
+
+    _, published = run_from_config(spark, 1, str(tmp_path), str(tmp_path / "output"))
+    assert bag(published.read("links").select("source_id", "master_id")) == bag([(1, 1), (2, 1)])
+    assert bag(published.read("master").select("nhs_number", "treatment_start_date")) == bag([(123, date(2024, 1, 2))])
+
+
 def test_repeated_edges_and_edges_into_the_root_are_not_joined():
     into_root = Edge("view_appointment", "patient_id", "view_patient", "id")
     source = replace(HOSPITAL, edges=(into_root, *HOSPITAL.edges, HOSPITAL.edges[0]))

@@ -67,6 +67,13 @@ def test_late_and_repeated_deliveries_replace_nothing(spark, tmp_path):
     assert "row_number" not in executed_plan(current)
 
 
+def test_without_a_location_tables_come_from_the_session_in_their_declared_types(spark):
+    stored = notes(spark, [(1, "a", None, day(1))]).selectExpr("'x' AS extra", "* EXCEPT (id)", "int(id) AS id")
+    stored.createOrReplaceTempView("notes")
+    current = Catalog(spark, None, (NOTES,)).view("view_notes")
+    assert current.dtypes[0] == ("id", "bigint") and bag(current) == bag([(1, "a", None)])
+
+
 def test_history_equals_a_walk_through_each_ids_rows(spark, any_size):
     random = Random(5)
     ids = [None, 2, 3, 3, *[1] * 40]
