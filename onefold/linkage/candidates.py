@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.functions.cleaning import without_placeholders
+from onefold.functions.cleaning import plain_text, without_placeholders
 from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
 from onefold.linkage.blocks import join_blocks, size_blocks
@@ -54,15 +54,16 @@ def candidate_pairs(
 ) -> DataFrame:
     """Each candidate pair once, as the structs ``record`` (with ``uid``) and ``master`` (with ``id``).
 
-    Both hold the compared columns and those in ``keep``. ``label`` is 1 if the identifiers are equal, 0 if
-    they differ, and null if either is missing.
+    Both hold the compared columns, those in ``keep``, and in ``plain`` the attributes as lower-case text without
+    white space. ``label`` is 1 if the identifiers are equal, 0 if they differ, and null if either is missing.
     """
     rules = comparison.blocking_rules
     left = _blocked(records, domain, rules, ["uid", *comparison.columns, *keep], "record")
     right = _blocked(master, domain, rules, ["id", *comparison.columns, *keep], "master")
     holds = [" AND ".join(f"record.{column} = master.{column}" for column in rule.key) for rule in rules]
     label = f"int(record.{comparison.identifier} = master.{comparison.identifier}) AS label"
-    pairs = join_blocks(*size_blocks(left, right, BLOCK), BLOCK)
+    left, right = size_blocks(left, right, BLOCK)
+    pairs = join_blocks(_with_plain(left, "record", comparison), _with_plain(right, "master", comparison), BLOCK)
     return pairs.where(_in_first_block(holds)).selectExpr("record", "master", label)
 
 
@@ -120,6 +121,12 @@ def _blocked(rows: DataFrame, domain: Domain, rules: Sequence[Rule], keep: Seque
     return explode_keys(without_placeholders(rows, domain), rules, f"struct({', '.join(keep)}) AS {side}")
 
 
+def _with_plain(rows: DataFrame, side: str, comparison: Comparison) -> DataFrame:
+    """Plain forms are made once per row here, which is far cheaper than once per pair."""
+    forms = (plain_text(F.expr(f"string({side}.{name})")).alias(name) for name in comparison.attributes)
+    return rows.withColumn(side, F.col(side).withField("plain", F.struct(*forms)))
+
+
 def _in_first_block(holds: Sequence[str]) -> str:
     """Predicate that keeps a pair only under the first blocking rule that holds for it."""
     return f"key_no = array_position(array({', '.join(holds)}), true)"

@@ -29,9 +29,7 @@ def with_closeness(pairs: DataFrame, comparison: Comparison) -> DataFrame:
     """Candidate pairs with a column per attribute that holds its level of closeness."""
 
     def level(name: str) -> str:
-        ours, theirs = (
-            rf"regexp_replace(lower(string({side}.{name})), r'[\s\h]', '')" for side in ("record", "master")
-        )
+        ours, theirs = f"record.plain.{name}", f"master.plain.{name}"
         return f"""CASE
             WHEN record.{name} IS NULL OR master.{name} IS NULL THEN 'missing'
             WHEN record.{name} = master.{name} THEN 'equal'
@@ -72,10 +70,11 @@ class MatchModel:
 
     def score(self) -> Column:
         """The probability that a row of :func:`with_closeness` is one person."""
-        terms = (
-            f"{value!r}D" if (name, level) == INTERCEPT else f"if({name} = '{level}', {value!r}D, 0D)"
-            for (name, level), value in sorted(self.coefficients.items())
-        )
+        by_level: dict[str, list[str]] = {}
+        for (name, level), value in sorted(self.coefficients.items()):
+            by_level.setdefault(name, []).append(f"'{level}', {value!r}D")
+        terms = [f"{self.coefficients[INTERCEPT]!r}D"]
+        terms += [f"coalesce(map({', '.join(entries)})[{name}], 0D)" for name, entries in by_level.items() if name]
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
