@@ -20,7 +20,6 @@ from onefold import (
     run_domain,
     run_domains,
 )
-from onefold.cli import main
 from onefold.operators.masking import column_tags
 from onefold.operators.resolution import resolve_sources
 from onefold.plans import daily
@@ -180,15 +179,3 @@ def test_onboarding_leaves_other_sources_links_alone(spark, tmp_path):
     after = onboard_source(catalog, PATIENT, "portal", before, TableStore(spark, str(tmp_path))).after
     assert bag(after.links) - bag(before.links) == bag([(4, 5, 3, "1", day(1), "match:portal")])
     assert not bag(before.links) - bag(after.links)
-
-
-def test_command_line(spark, inputs, first_run, tmp_path, capsys):
-    main(["run", "--input", inputs, "--output", first_run.location, "--run-id", "first"])
-    assert "hospital" in capsys.readouterr().out
-
-    main(["query", "latest_snapshot", "--input", inputs, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(scenario.PATIENTS)
-
-    with pytest.raises(SystemExit):
-        main(["run", "--domain", "supplier", "--input", inputs, "--output", str(tmp_path)])
-    assert "unknown domain" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Publishing tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -85,8 +86,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert fresh_location(spark, "output").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def session_without_checkpoint_folder(master):
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+def test_a_single_machine_gets_a_temporary_folder():
+    assert Path(shared_folder(session_without_checkpoint_folder("local[2]"))).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_checkpoint_folder(master))
