@@ -52,6 +52,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialize`, through a Parquet table in the shared folder, which is left there.
+
+    A checkpoint keeps the size that was estimated for its plan. In a loop with many-to-many joins those estimates
+    multiply until planning stalls; a table has its true size.
+    """
+    location = fresh_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, df) for df in frames)) if frames else []

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.execution import materialize
+from onefold.execution import materialize, materialize_as_table
 from onefold.functions.cleaning import without_placeholders
 from onefold.functions.frames import union_all
 from onefold.linkage.candidates import Comparison, distinct_candidate_pairs
@@ -104,7 +104,8 @@ def resolve_with_scores(
     exact = resolve_batch(staged, master, domain, label, steps=opening, **cascade_options)
     master = materialize(exact.master)
 
-    decisions = materialize(weigh_candidates(exact.unresolved, master, domain, model, comparison, thresholds))
+    decisions = weigh_candidates(exact.unresolved, master, domain, model, comparison, thresholds)
+    decisions = materialize_as_table(decisions, "decisions")
     scored = _link_sure_matches(exact.unresolved, master, decisions, domain, label)
 
     rest = resolve_batch(remove_matched(exact.unresolved, decisions), scored.master, domain, label, **cascade_options)

@@ -47,8 +47,7 @@ def key_values(records):
 @pytest.fixture(scope="module")
 def started(request, spark, data_dir):
     """Futures of the selected queries. Each leaves most cores idle on small tables, so several run at once."""
-    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
-    names = [item.callspec.params["name"] for item in selected]
+    names = [item.callspec.params["name"] for item in request.session.items if "started" in item.fixturenames]
     pool = ThreadPoolExecutor(3)
     yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
