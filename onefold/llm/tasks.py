@@ -24,6 +24,7 @@ BATCH_BYTES = 1 << 20
 PACKAGE = Path(__file__).parents[1]
 
 Columns = Mapping[str, Any]
+Rows = Iterable[tuple]
 
 _SHIPPING = Lock()
 
@@ -50,15 +51,19 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
+def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of rows that hold at most ``batch_bytes`` besides their last text."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(opens_run(starts // batch_bytes)).tolist()
     return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
 
 
+def numpy_columns(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [rows[name].to_numpy(zero_copy_only=False) for name in names]
+
+
 def annotate(
-    docs: DataFrame, describe: Callable[..., Iterable[tuple]], schema: str, *more: Column, batch_bytes: int = BATCH_BYTES
+    docs: DataFrame, describe: Callable[..., Rows], schema: str, *more: Column, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema`` to each row, in place of any that have the same names.
 
@@ -69,8 +74,10 @@ def annotate(
     result_type = pa.struct(arrow_schema(schema))
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = (describe(*(column[rows].to_pylist() for column in columns)) for rows in _slices(columns[0], batch_bytes))
-        return pa.concat_arrays([pa.array([], result_type), *(pa.array(list(part), result_type) for part in parts)])
+        rows = []
+        for part in text_slices(columns[0], batch_bytes):
+            rows.append(pa.array(list(describe(*(column[part].to_pylist() for column in columns))), result_type))
+        return pa.chunked_array(rows, result_type).combine_chunks()
 
     described = F.arrow_udf(run, schema)(text_bytes(), *more)
     return docs.withColumns({field.name: described[field.name] for field in result_type})
@@ -85,7 +92,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"], batch_bytes):
+            for part in text_slices(batch["text"], batch_bytes):
                 yield pa.RecordBatch.from_pydict(produce(batch[part]), result_schema)
 
     return rows.mapInArrow(run, schema)
