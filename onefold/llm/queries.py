@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from onefold.llm import decontamination, licenses, packing, pii, quality, sharding
 from onefold.llm.additive_model import AdditiveModel
+from onefold.llm.embedding_dedup import group_similar_embeddings
 from onefold.llm.identifiers import IDENTIFIERS
+from onefold.llm.jaccard import group_near_duplicates
+from onefold.llm.substring_dedup import remove_repeated_passages
 from onefold.llm.tasks import text_bytes
 from onefold.llm.token_counts import count_tokens
 
@@ -68,6 +71,23 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and the group that they form."""
+    grouped = group_similar_embeddings(read_table(spark, sf_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in 100-byte strings that occurred before, with a hash of the rest."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a hash of the ids of the items concerned."""
     docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
@@ -116,3 +136,9 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)).alias("score"),
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of distinct five-word shingles, and its group at a Jaccard similarity of 0.8."""
+    grouped = group_near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
