@@ -24,6 +24,7 @@ from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
 from onefold.operators.groups import aggregate_within, hot_key_hashes
 from onefold.operators.joins import key_set
+from onefold.operators.masking import with_domain_tags
 from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
 from onefold.specs import Domain, Rule
 
@@ -48,7 +49,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Resolution:
-    """What the cascade made of a batch.
+    """What the cascade made of a batch. Its frames of masters carry the domain's personal-data tags.
 
     Attributes:
         master: The whole master table afterwards.
@@ -116,10 +117,10 @@ def resolve_batch(
         else:
             pool.run_pass(step, ahead=steps[index + 1 :])
 
-    versions = pool.versions()
-    revised = _with_versions(candidates, versions, domain, label)
+    versions = with_domain_tags(pool.versions(), domain)
+    revised = with_domain_tags(_with_versions(candidates, versions, domain, label), domain)
     return Resolution(
-        master=union_all([*bystanders, revised.drop("_changed")]),
+        master=union_all([revised.drop("_changed"), *bystanders]),
         changed_masters=revised.where("_changed").drop("_changed"),
         assignments=pool.assignments(),
         unresolved=pool.records(),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from onefold.functions import masks
 from onefold.functions.frames import quoted
-from onefold.specs import ConfigError
+from onefold.specs import ConfigError, Domain
 
 TAG_KEY = "personal_data"
 
@@ -89,6 +89,11 @@ def tag_columns(df: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     return df.select(*columns.values())
 
 
+def with_domain_tags(masters: DataFrame, domain: Domain) -> DataFrame:
+    """Put the domain's tags back on those of its columns that a computed frame of masters has."""
+    return tag_columns(masters, {name: tag for name, tag in domain.tags.items() if name in masters.columns})
+
+
 def masked_view(
     df: DataFrame,
     tags: Mapping[str, str] | None = None,
@@ -99,9 +104,11 @@ def masked_view(
     """The table as ``reader`` may see it, with the same column names and types.
 
     ``tags`` adds to the tags that the columns carry. Pass them for any computed DataFrame, because most
-    expressions drop column metadata.
+    expressions drop column metadata. A table without any tag is refused, since nothing in it would be masked.
     """
     all_tags = {**column_tags(df), **(tags or {})}
+    if not all_tags:
+        raise ConfigError("no column is tagged as personal data; pass the tags")
     _check_tags(df, all_tags)
     chosen = {name: _mask(df.schema[name], tag, reader, policy) for name, tag in all_tags.items()}
     return df.withColumns({name: mask for name, mask in chosen.items() if mask is not None})

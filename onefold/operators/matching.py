@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from onefold.execution import materialize_all
 from onefold.functions.keys import explode_keys
 from onefold.operators.joins import lookup
+from onefold.operators.masking import with_domain_tags
 from onefold.operators.numbering import assign_ids
 from onefold.specs import RECORD_KEY, Domain, Rule
 
@@ -81,6 +82,7 @@ def apply_survivorship(master: DataFrame, records: DataFrame, rule: Rule, domain
         lookup(master, newest_per_key(records, rule, domain), rule.key, "left")
         .selectExpr(*others, *surviving_values(domain), f"{IS_OUTDATED} AS updated")
         .select(*master.columns, "updated")
+        .transform(with_domain_tags, domain)
     )
 
 
@@ -90,7 +92,7 @@ def seed_masters(records: DataFrame, rule: Rule, domain: Domain, after: int) ->
     Each copies its newest record, nulls included. Ids continue from ``after`` in ascending key order.
     """
     founders = newest_per_key(records.where(rule.seeds_when), rule, domain).select("newest.*")
-    return assign_ids(founders, rule.key, after=after)
+    return assign_ids(with_domain_tags(founders, domain), rule.key, after=after)
 
 
 def match_rules(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) -> DataFrame:

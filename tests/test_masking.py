@@ -5,12 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from onefold import ConfigError, Exemption, MaskPolicy, Reader, TableStore, masked_view
+from onefold import PATIENT, ConfigError, Exemption, MaskPolicy, Reader, TableStore, masked_view
 from onefold.domains.patient import HOSPITAL
 from onefold.functions.frames import literal_rows
-from onefold.operators.masking import tag_columns
+from onefold.operators.cascade import resolve_batch
+from onefold.operators.masking import column_tags, tag_columns
+from onefold.operators.matching import apply_survivorship, seed_masters
 from onefold.plans.sharing import export_activity
-from tests.helpers import bag, catalog_of, state_of
+from tests.helpers import bag, catalog_of, day, master_frame, records_frame, state_of
 
 HIDDEN = "***MASKED***"
 
@@ -79,3 +81,22 @@ def test_an_export_replaces_the_last_and_its_files_hold_masked_values_only(spark
     [path] = export.inputFiles()
     assert "actual_year=2024" in path
     assert bag(spark.read.parquet(path)) == bag(export.drop("actual_year"))
+
+
+def test_a_table_without_any_tag_is_refused(spark):
+    with pytest.raises(ConfigError, match="no column is tagged"):
+        masked_view(literal_rows(spark, [("Ann",)], "name string"))
+
+
+def test_computed_masters_are_masked_alike_at_any_size(spark, any_size):
+    master = master_frame(spark, [{"id": n, "nhs_number": 1230 + n, "last_modified_ts": day(1)} for n in (1, 2, 3)])
+    ada = {"first_name": "Ada", "last_modified_ts": day(2)}
+    records = records_frame(spark, [{"uid": str(n), "nhs_number": 1230 + n, **ada} for n in (3, 4)])
+    outcome = resolve_batch(records, master, PATIENT, "x")
+    assert bag(masked_view(outcome.master).select("nhs_number", "first_name")) == bag(
+        (1000 + n, HIDDEN) for n in (1, 2, 3, 4)
+    )
+    rule = PATIENT.rules[0]
+    steps = [apply_survivorship(master, records, rule, PATIENT), seed_masters(records, rule, PATIENT, after=3)[0]]
+    for masters in (outcome.master, outcome.changed_masters, outcome.versions, *steps):
+        assert column_tags(masters) == PATIENT.tags
