@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from onefold.execution import concurrently, materialize, materialize_measured
 from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
-from onefold.operators.groups import aggregate_within, hot_key_hashes
-from onefold.operators.joins import key_set
+from onefold.operators.groups import aggregate_within
+from onefold.operators.joins import hot_keys, key_set
 from onefold.operators.masking import with_domain_tags
 from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
 from onefold.specs import Domain, Rule
@@ -96,9 +96,7 @@ def resolve_batch(
         reserved_ids: New masters get ids above this one, even if no stored master has it any more.
     """
     steps = cascade_steps(domain.rules) if steps is None else steps
-    records = staged.where("uid IS NOT NULL").selectExpr(
-        "monotonically_increasing_id() AS id", "uid", *domain.record_values
-    )
+    records = staged.where("uid IS NOT NULL").selectExpr("bigint(NULL) AS id", "uid", *domain.record_values)
     (records, counts), (master_count, greatest_id) = concurrently(
         staged.sparkSession,
         lambda: materialize_measured(records, _open_counts(domain)),
@@ -165,7 +163,7 @@ class _Pool:
     """The unlinked records and the masters that they might still match, as rows of one table.
 
     That lets a pass match records and update masters in a single shuffle. Masters have no ``uid``, and
-    ``step_no`` is the step that last wrote them. A record's ``id`` only serves to scatter rows.
+    ``step_no`` is the step that last wrote them. Records have no ``id``.
     """
 
     def __init__(
@@ -176,7 +174,7 @@ class _Pool:
         self._rows = records.selectExpr("*", "int(NULL) AS step_no")
         self._linked = [self._rows.limit(0).withColumnRenamed("id", "master_id").selectExpr(*ASSIGNMENT_COLUMNS)]
         self._versions = [self._rows.limit(0).drop("uid")]
-        self._hot_uids = [] if one_record_per_uid else hot_key_hashes(records, ["uid"], counts["row_count"])
+        self._hot_uids = None if one_record_per_uid else hot_keys(records, ["uid"], counts["row_count"])
         self._last_change = NEVER
         self._last_pass = dict.fromkeys(domain.rules, NEVER)
 
@@ -229,9 +227,9 @@ class _Pool:
 
     def _match(self, rule: Rule) -> DataFrame:
         """Give each record its lowest matching ``master_id``, and each master its surviving values."""
-        hot = hot_key_hashes(self._rows, rule.key, self._counts["row_count"])
+        hot = hot_keys(self._rows, rule.key, self._counts["row_count"])
         aggregates = {"_lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
-        met = aggregate_within(self._rows, rule.key, aggregates, hot_hashes=hot, row_id="id")
+        met = aggregate_within(self._rows, rule.key, aggregates, hot=hot)
         outdated = f"uid IS NULL AND {IS_OUTDATED}"
         return met.selectExpr(
             "id",
@@ -246,8 +244,8 @@ class _Pool:
         """Give all records of a uid the master and timestamp of its best match."""
         if self._one_record_per_uid:
             return matched
-        matched = materialize(matched) if self._hot_uids else matched
-        shared = aggregate_within(matched, ["uid"], {"_best": BEST_MATCH}, hot_hashes=self._hot_uids, row_id="id")
+        matched = matched if self._hot_uids is None else materialize(matched)
+        shared = aggregate_within(matched, ["uid"], {"_best": BEST_MATCH}, hot=self._hot_uids)
         return shared.selectExpr(
             "* EXCEPT (master_id, last_modified_ts, _best)",
             "-_best.negated_id AS master_id",

@@ -1,7 +1,7 @@
 """Windows that stay balanced when one group holds a large share of the rows.
 
-A window costs a single shuffle, but it puts each group in one task. So the few groups that are too large
-for that are found first, and take another way to the same result.
+A window costs a single shuffle, but it puts each group in one task. So the groups that are too large for that
+are found first, by :func:`~onefold.operators.joins.hot_keys`, and take another way to the same result.
 """
 
 from __future__ import annotations
@@ -11,62 +11,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onefold.operators.joins import broadcast_if_small, is_complete, lookup, mark_hot
 from onefold.operators.numbering import assign_ids
 
-HOT_KEY_ROWS = 100_000
-HOT_KEYS_TRACKED = 3_000
-
-
-def hot_key_hashes(df: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> list[int]:
-    """The hash of each key with too many rows for one task, from one scan and a sketch of fixed size.
-
-    ``key`` holds SQL expressions, and keys with a null are ignored. Every key with more than about a
-    thousandth of the rows is noticed. The list only steers how work is spread; no result depends on it.
-    A known bound ``at_most_rows`` can spare the scan.
-    """
-    if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
-        return []
-    sketch = f"approx_top_k({_hash(key)}, {HOT_KEYS_TRACKED}, {HOT_KEYS_TRACKED})"
-    hot = f"transform(filter({sketch}, entry -> entry.count >= {HOT_KEY_ROWS}), entry -> entry.item)"
-    return df.where(_complete(key)).selectExpr(hot).first()[0]
-
-
-def is_hot(key: Sequence[str], hot_hashes: Sequence[int]) -> str:
-    """Predicate: the row's key is one of :func:`hot_key_hashes`."""
-    listed = ", ".join(f"{value}L" for value in hot_hashes)
-    return f"({_complete(key)} AND {_hash(key)} IN ({listed}))" if hot_hashes else "false"
-
-
-def _hash(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(key)})"
-
-
-def _complete(key: Sequence[str]) -> str:
-    return " AND ".join(f"{column} IS NOT NULL" for column in key)
-
 
 def aggregate_within(
-    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, str], *, hot_hashes: Sequence[int], row_id: str
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, str], *, hot: DataFrame | None
 ) -> DataFrame:
     """Add to every row the named aggregates over all rows with its key; they are null if the key has a null.
 
-    Such rows are scattered by the number ``row_id``. Rows of hot keys are not shuffled at all: their
-    aggregates, one row per hot key, are broadcast to them.
+    Such rows are not shuffled. Nor are the rows of hot keys, as long as their aggregates are few enough to broadcast.
     """
-    complete, hot = _complete(key), is_hot(key, hot_hashes)
-    window = f"PARTITION BY _group, {', '.join(key)}"
-    ordinary = (
-        rows.where(f"NOT {hot}")
-        .selectExpr("*", f"if({complete}, {_hash(key)}, {row_id}) AS _group")
-        .selectExpr(
-            "* EXCEPT (_group)",
-            *(f"if({complete}, {sql} OVER ({window}), NULL) AS {name}" for name, sql in aggregates.items()),
-        )
+    marked, window = mark_hot(rows.where(is_complete(key)), key, hot), f"PARTITION BY {', '.join(key)}"
+    ordinary = marked.where("NOT _hot").selectExpr(
+        "* EXCEPT (_hot)", *(f"{sql} OVER ({window}) AS {name}" for name, sql in aggregates.items())
     )
-    if not hot_hashes:
-        return ordinary
-    per_key = rows.where(hot).groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    return ordinary.unionByName(rows.where(hot).join(F.broadcast(per_key), list(key)))
+    result = ordinary.unionByName(rows.where(f"NOT {is_complete(key)}"), allowMissingColumns=True)
+    if hot is None:
+        return result
+    crowded = marked.where("_hot").drop("_hot")
+    per_key = crowded.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return result.unionByName(lookup(crowded, broadcast_if_small(per_key), key))
 
 
 def sequence_within(
@@ -74,7 +39,7 @@ def sequence_within(
     key: Sequence[str],
     order: Sequence[str],
     *,
-    hot_hashes: Sequence[int],
+    hot: DataFrame | None,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
 ) -> DataFrame:
@@ -86,20 +51,19 @@ def sequence_within(
     """
     neighbours = {"previous": (-1, previous), "following": (1, following)}
     neighbours = {name: (step, F.struct(*columns)) for name, (step, columns) in neighbours.items() if columns}
-    window = Window.partitionBy(*key).orderBy(*order)
-    ordinary = rows.where(f"NOT {is_hot(key, hot_hashes)}").select(
+    marked, window = mark_hot(rows, key, hot), Window.partitionBy(*key).orderBy(*order)
+    ordinary = marked.where("NOT _hot").select(
         "*",
         F.row_number().over(window).cast("bigint").alias("position"),
         *(F.lead(values, step).over(window).alias(name) for name, (step, values) in neighbours.items()),
     )
-    if not hot_hashes:
-        return ordinary
+    if hot is None:
+        return ordinary.drop("_hot")
 
-    numbered, _ = assign_ids(rows.where(is_hot(key, hot_hashes)), [*key, *order], column="_number")
-    one_row_per_hot_key = numbered.groupBy(*key).agg(F.min("_number").alias("_first"))
-    hot = numbered.join(F.broadcast(one_row_per_hot_key), list(key))
+    numbered, _ = assign_ids(marked.where("_hot"), [*key, *order], column="_number")
+    crowded = lookup(numbered, broadcast_if_small(numbered.groupBy(*key).agg(F.min("_number").alias("_first"))), key)
     for name, (step, values) in neighbours.items():
         shifted = numbered.select(*key, (F.col("_number") - step).alias("_number"), values.alias(name))
-        hot = hot.join(shifted, [*key, "_number"], "left")
-    hot = hot.withColumn("position", F.col("_number") - F.col("_first") + 1)
-    return ordinary.unionByName(hot.drop("_number", "_first"))
+        crowded = crowded.join(shifted, [*key, "_number"], "left")
+    crowded = crowded.withColumn("position", F.col("_number") - F.col("_first") + 1)
+    return ordinary.unionByName(crowded.drop("_number", "_first")).drop("_hot")

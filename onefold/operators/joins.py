@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from onefold.execution import materialize_measured
 from onefold.functions.frames import quoted
-from onefold.operators.groups import is_hot
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
+HOT_KEY_ROWS = 100_000
+SAMPLED_PER_HOT_KEY = 100
 SALTS = 1024
 
 
@@ -78,13 +79,50 @@ def rows_with(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(key_set(keys), keys.columns, "left_semi").select(*map(quoted, table.columns))
 
 
+def is_complete(key: Sequence[str]) -> str:
+    """Predicate: none of the key's SQL expressions is null."""
+    return "(" + " AND ".join(f"{part} IS NOT NULL" for part in key) + ")"
+
+
+def hot_keys(df: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> DataFrame | None:
+    """The hashes of the complete keys that have ``HOT_KEY_ROWS`` rows or more, or None if there are none.
+
+    Keys are counted in a fixed share of the rows, so one over that budget is found in a table of any size; one
+    somewhat under it may be listed too. The list only steers how work is spread, and no result depends on it.
+    A known bound ``at_most_rows`` can spare the scan.
+    """
+    if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
+        return None
+    share = min(1.0, SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    expected = share * HOT_KEY_ROWS
+    four_standard_errors = 4 * (expected * (1 - share)) ** 0.5
+    counts = df.where(is_complete(key)).sample(share, seed=0).groupBy(F.expr(_hot_hash(key))).count()
+    found = counts.where(F.col("count") >= expected - four_standard_errors).selectExpr("_hot_hash", "true AS _hot")
+    found, measured = materialize_measured(found, {"keys": "count(*)"})
+    if not measured["keys"]:
+        return None
+    return F.broadcast(found) if measured["keys"] * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else found
+
+
+def mark_hot(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Add ``_hot``: whether the row's key is one of the :func:`hot_keys`."""
+    if hot is None:
+        return rows.withColumn("_hot", F.lit(False))
+    marked = lookup(rows.selectExpr("*", _hot_hash(key)), hot, ["_hot_hash"], "left").drop("_hot_hash")
+    return marked.withColumn("_hot", F.expr(f"_hot IS TRUE AND {is_complete(key)}"))
+
+
+def _hot_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)}) AS _hot_hash"
+
+
 def join_children(
     parents: DataFrame,
     children: DataFrame,
     parent_key: str,
     child_key: str,
     *,
-    hot_hashes: Sequence[int],
+    hot: DataFrame | None,
     spread_by: Sequence[str],
 ) -> DataFrame:
     """Left join on two SQL expressions, in which one parent may have a large share of all children.
@@ -94,15 +132,14 @@ def join_children(
     Both sides keep their aliases.
     """
     same_key = splittable(parent_key, child_key)
-    if not hot_hashes:
+    if hot is None:
         return parents.join(children, same_key, "left")
 
-    hot = is_hot([child_key], hot_hashes)
-    salt = f"if({hot}, pmod(xxhash64({', '.join(spread_by)}), {SALTS}), NULL)"
-    salted = children.withColumn("_salt", F.expr(salt))
-    in_use = key_set(salted.where(hot).selectExpr(f"{child_key} AS _hot_key", "_salt AS _parent_salt"))
+    salt = f"if(_hot, pmod(xxhash64({', '.join(spread_by)}), {SALTS}), NULL)"
+    salted = mark_hot(children, [child_key], hot).withColumn("_salt", F.expr(salt))
+    in_use = key_set(salted.where("_hot").selectExpr(f"{child_key} AS _hot_key", "_salt AS _parent_salt"))
     return (
         parents.join(in_use, F.expr(f"{parent_key} = _hot_key"), "left")
         .join(salted, same_key & F.expr("_parent_salt <=> _salt"), "left")
-        .drop("_hot_key", "_parent_salt", "_salt")
+        .drop("_hot_key", "_parent_salt", "_salt", "_hot")
     )

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from onefold.execution import concurrently
 from onefold.functions.frames import first_per_key, quoted, union_all
-from onefold.operators.groups import hot_key_hashes
-from onefold.operators.joins import join_children, lookup, splittable, update_from
+from onefold.operators.joins import hot_keys, join_children, lookup, splittable, update_from
 from onefold.operators.migration import migrate_master
 from onefold.operators.resolution import State
 from onefold.operators.staging import uid_of
@@ -45,12 +44,12 @@ def edge_key_type(catalog: Catalog, source: Source, edge: Edge) -> str:
     return parent_type if parent_type == child_type else "string"
 
 
-def hot_edge_keys(catalog: Catalog, source: Source) -> dict[Edge, list[int]]:
-    """For each edge that can fan out, the hashes of keys with very many children."""
+def hot_edge_keys(catalog: Catalog, source: Source) -> dict[Edge, DataFrame | None]:
+    """For each edge that can fan out, the keys with very many children."""
 
-    def find(edge: Edge) -> list[int]:
+    def find(edge: Edge) -> DataFrame | None:
         key = f"cast({edge.column} AS {edge_key_type(catalog, source, edge)})"
-        return hot_key_hashes(catalog.table(edge.view), [key])
+        return hot_keys(catalog.table(edge.view), [key])
 
     edges = [edge for edge in source.joins if catalog.describe(edge.view).key != (edge.column,)]
     found = concurrently(catalog.spark, *(partial(find, edge) for edge in edges))
@@ -58,10 +57,10 @@ def hot_edge_keys(catalog: Catalog, source: Source) -> dict[Edge, list[int]]:
 
 
 def join_graph(
-    spine: DataFrame, catalog: Catalog, source: Source, hot_keys: Mapping[Edge, list[int]] | None = None
+    spine: DataFrame, catalog: Catalog, source: Source, hot: Mapping[Edge, DataFrame | None] | None = None
 ) -> DataFrame:
     """Left join the source's related views to its root rows, edge by edge. Rows fan out."""
-    hot_keys = hot_edge_keys(catalog, source) if hot_keys is None else hot_keys
+    hot = hot_edge_keys(catalog, source) if hot is None else hot
     joined = spine
     for edge in source.joins:
         children = catalog.view(edge.view)
@@ -72,7 +71,7 @@ def join_graph(
             children.alias(edge.name),
             f"cast({edge.parent}.{edge.parent_column} AS {key_type})",
             f"cast({edge.name}.{edge.column} AS {key_type})",
-            hot_hashes=hot_keys.get(edge, ()),
+            hot=hot.get(edge),
             spread_by=[f"{edge.name}.{quoted(column)}" for column in identity],
         )
     return joined
@@ -107,20 +106,20 @@ def source_metadata(
     calculations = source.calculations if calculations is None else calculations
     root = catalog.root(source)
     spine = entity_spine(state, root, source)
-    hot_keys = hot_edge_keys(catalog, source)
+    hot = hot_edge_keys(catalog, source)
 
     # Records that share a join value, such as namesakes, share all its children. Unless a calculation
     # needs more of the record than that value, it is evaluated once per value instead of once per pair.
     shared = list(dict.fromkeys(edge.parent_column for edge in source.joins if edge.parent == ROOT))
     if shared and source.uid not in shared and catalog.has_one_row_per_uid(source):
         value = {"_shared": f"struct({', '.join(f'{ROOT}.{column}' for column in shared)})"}
-        joined_values = join_graph(root.select(*shared).distinct().alias(ROOT), catalog, source, hot_keys)
+        joined_values = join_graph(root.select(*shared).distinct().alias(ROOT), catalog, source, hot)
         with suppress(AnalysisException):
             per_value = calculate(joined_values, value, calculations)
             records = spine.selectExpr(*(f"{sql} AS {name}" for name, sql in (RECORD_GRAIN | value).items()))
             return lookup(records, per_value, ["_shared"]).drop("_shared")
 
-    return calculate(join_graph(spine, catalog, source, hot_keys), RECORD_GRAIN, calculations)
+    return calculate(join_graph(spine, catalog, source, hot), RECORD_GRAIN, calculations)
 
 
 def edge_counts(catalog: Catalog, source: Source, state: State) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from onefold.execution import materialize
 from onefold.functions.frames import first_per_key, quoted
-from onefold.operators.groups import hot_key_hashes, sequence_within
-from onefold.operators.joins import key_set
+from onefold.operators.groups import sequence_within
+from onefold.operators.joins import hot_keys, key_set
 from onefold.specs import Table
 
 
@@ -65,15 +65,15 @@ def version_history(extract: DataFrame, table: Table) -> DataFrame:
     key, arrival = list(table.key), table.arrival
     tracked = [column for column in extract.columns if column not in (*key, arrival, *table.tiebreak)]
     versioned = extract.dropna(subset=[*key, arrival])
-    hot = hot_key_hashes(versioned, key)
+    hot = hot_keys(versioned, key)
 
     extractions = first_per_key(versioned, [*key, arrival], _best_version_first(extract.columns, table))
     starts = (
-        sequence_within(extractions, key, [arrival], hot_hashes=hot, previous=tracked)
+        sequence_within(extractions, key, [arrival], hot=hot, previous=tracked)
         .where(~F.struct(*tracked).eqNullSafe(F.col("previous")))
         .select(*key, *tracked, arrival)
     )
-    return sequence_within(starts, key, [arrival], hot_hashes=hot, following=[arrival]).select(
+    return sequence_within(starts, key, [arrival], hot=hot, following=[arrival]).select(
         *key,
         F.col("position").cast("int").alias("version_no"),
         *tracked,

@@ -32,7 +32,7 @@ def check_mapping(catalog: Catalog, domain: Domain, source: Source) -> None:
 
 def check_edges(catalog: Catalog, source: Source, state: State) -> DataFrame:
     """Check a source's edges, and return the shape of its joined rows."""
-    return join_graph(entity_spine(state, catalog.root(source), source), catalog, source, hot_keys={})
+    return join_graph(entity_spine(state, catalog.root(source), source), catalog, source, hot={})
 
 
 def check_calculations(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onefold.execution import materialize
-from onefold.operators.groups import hot_key_hashes, sequence_within
-from onefold.operators.joins import lookup
+from onefold.operators.groups import sequence_within
+from onefold.operators.joins import hot_keys, lookup
 from onefold.operators.links import resolved_links
 from onefold.operators.resolution import State
 from onefold.specs import RECORD_KEY, Source
@@ -52,8 +52,8 @@ def master_timeline(events: DataFrame, state: State) -> DataFrame:
     order = ["event_date", "kind", "ref"]
     linked = lookup(events, resolved_links(state.links, state.master), RECORD_KEY)
     linked = materialize(linked.select("master_id", *order))
-    hot = hot_key_hashes(linked, ["master_id"])
-    return sequence_within(linked, ["master_id"], order, hot_hashes=hot, previous=["event_date"]).selectExpr(
+    hot = hot_keys(linked, ["master_id"])
+    return sequence_within(linked, ["master_id"], order, hot=hot, previous=["event_date"]).selectExpr(
         "master_id", "position AS event_no", *order, "datediff(event_date, previous.event_date) AS gap_days"
     )
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from onefold.linkage import blocks, candidates
-from onefold.operators import cascade, groups, joins
+from onefold.operators import cascade, joins
 from onefold.session import build_session
 
 
@@ -58,7 +58,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Send a few rows down the paths meant for very many: hot keys, many partitions and no broadcasts."""
-    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(cascade, "FEW_MASTERS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(blocks, "TILE_ROWS", 3)

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from onefold.operators import groups, joins
-from onefold.operators.groups import aggregate_within, hot_key_hashes, sequence_within
-from onefold.operators.joins import join_children, lookup, rows_with
+from onefold.operators import joins
+from onefold.operators.groups import aggregate_within, sequence_within
+from onefold.operators.joins import hot_keys, join_children, lookup, mark_hot, rows_with
 from onefold.operators.numbering import assign_ids
 from tests.helpers import bag, executed_plan
 
@@ -15,7 +15,7 @@ ROW_COUNT = 30_000
 
 @pytest.fixture
 def rows(spark, settings, monkeypatch):
-    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     return spark.range(ROW_COUNT, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id DIV 5) AS key")
 
@@ -25,10 +25,21 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
-def test_only_the_hot_key_is_found(spark, rows):
-    assert hot_key_hashes(rows, ["key"]) == [spark.sql("SELECT xxhash64(-1L)").first()[0]]
-    assert hot_key_hashes(rows, ["nullif(key, -1)"]) == []
-    assert hot_key_hashes(rows.limit(0), ["key"]) == []
+def keys_found_hot(rows):
+    return {row.key for row in mark_hot(rows, ["key"], hot_keys(rows, ["key"])).where("_hot").collect()}
+
+
+def test_only_the_hot_key_is_found(rows):
+    assert keys_found_hot(rows) == {-1}
+    assert hot_keys(rows, ["nullif(key, -1)"]) is None
+    assert hot_keys(rows.limit(0), ["key"]) is None
+
+
+def test_a_key_over_the_budget_is_found_and_spread_however_small_its_share(spark, rows):
+    many = spark.range(3_000_000, numPartitions=8).selectExpr("id", "if(id % 2500 = 0, -1, id) AS key")
+    assert keys_found_hot(many) == {-1}
+    result = aggregate_within(many, ["key"], {"size": "count(*)"}, hot=hot_keys(many, ["key"])).where("key = -1")
+    assert bag(result.select("size")) == {(1200,): 1200} and largest_share(result) < 0.15
 
 
 def test_a_lookup_is_split_where_a_plain_join_is_not(rows, settings):
@@ -51,15 +62,15 @@ def test_a_lookup_refuses_keys_that_would_hash_differently(rows):
 
 def test_group_aggregates_are_balanced_and_exact(rows):
     rows = rows.withColumn("key", F.expr("if(id % 3 = 1, NULL, key)"))
-    hot = hot_key_hashes(rows, ["key"])
-    result = aggregate_within(rows, ["key"], {"total": "sum(id)"}, hot_hashes=hot, row_id="id")
+    hot = hot_keys(rows, ["key"])
+    result = aggregate_within(rows, ["key"], {"total": "sum(id)"}, hot=hot)
     assert bag(result) == bag(rows.selectExpr("*", "if(key IS NULL, NULL, sum(id) OVER (PARTITION BY key))"))
     assert largest_share(result) < 0.15
 
 
 def test_sequences_are_balanced_and_exact(rows):
-    hot = hot_key_hashes(rows, ["key"])
-    result = sequence_within(rows, ["key"], ["id"], hot_hashes=hot, previous=["id"], following=["id"])
+    hot = hot_keys(rows, ["key"])
+    result = sequence_within(rows, ["key"], ["id"], hot=hot, previous=["id"], following=["id"])
     window = Window.partitionBy("key").orderBy("id")
     expected = rows.select("id", *(f.over(window) for f in (F.row_number(), F.lag("id"), F.lead("id"))))
     assert bag(result.select("id", "position", "previous.id", "following.id")) == bag(expected)
@@ -68,9 +79,9 @@ def test_sequences_are_balanced_and_exact(rows):
 
 def test_children_of_a_hot_parent_are_balanced_and_complete(spark, rows):
     parents = spark.range(-2, ROW_COUNT // 5).toDF("parent")
-    childless = spark.sql("SELECT xxhash64(-2L)").first()[0]
-    hot = [*hot_key_hashes(rows, ["key"]), childless]
-    result = join_children(parents, rows, "parent", "key", hot_hashes=hot, spread_by=["id"])
+    with_a_childless_key = rows.union(rows.withColumn("key", F.lit(-2)))
+    hot = hot_keys(with_a_childless_key, ["key"])
+    result = join_children(parents, rows, "parent", "key", hot=hot, spread_by=["id"])
     assert bag(result) == bag(parents.join(rows, F.expr("parent = key"), "left"))
     assert largest_share(result) < 0.15
 
