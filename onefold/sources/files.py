@@ -21,6 +21,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._new_path(self._path, name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,8 @@ from onefold.functions.frames import quoted, union_all
 from onefold.operators.joins import upserted
 from onefold.sources.files import Folder
 
-PATCHES_BEFORE_REWRITE = 8
+MOST_PATCHES = 8
+REWRITE_SHARE = 0.25
 
 _log = logging.getLogger(__name__)
 
@@ -94,8 +95,11 @@ class Snapshot:
             raise LookupError(f"no table {name} has been published in {self.location}")
         table = self.tables[name]
         rows = self._scan(table, table.folders)
-        if not table.patches:
-            return rows
+        return upserted(rows, self.patched_rows(name), table.key) if table.patches else rows
+
+    def patched_rows(self, name: str) -> DataFrame:
+        """The rows of a patched table that come from its patches."""
+        table = self.tables[name]
         patches = union_all(
             self._scan(table, [folder]).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(table.patches)
@@ -103,7 +107,7 @@ class Snapshot:
         if len(table.patches) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
             patches = patches.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return upserted(rows, patches.drop("_patch", "_age"), table.key)
+        return patches.drop("_patch", "_age")
 
     def _scan(self, table: StoredTable, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -128,10 +132,11 @@ class TableStore:
         tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
         return Snapshot(self.spark, self.location, number, commit["steps"], tables)
 
-    def commit(self, changes: Mapping[str, Change], step: str | None = None) -> Snapshot:
+    def commit(self, changes: Mapping[str, Change], step: str | None = None, forget: str | None = None) -> Snapshot:
         """Write the changes and publish them all at once; None withdraws a table.
 
-        A named ``step`` is applied at most once, which makes retried work harmless.
+        A named ``step`` is applied at most once, which makes retried work harmless. An earlier step that can never
+        be retried again may be named to ``forget``, so that a long series leaves only its last.
         """
         before = self.snapshot()
         if step in before.steps:
@@ -139,7 +144,9 @@ class TableStore:
         writes = [partial(self._apply, before, name, change) for name, change in changes.items()]
         changed = dict(zip(changes, concurrently(self.spark, *writes), strict=True))
         tables = {name: table for name, table in {**before.tables, **changed}.items() if table}
-        steps = {**before.steps, step: before.number + 1} if step else before.steps
+        steps = {name: number for name, number in before.steps.items() if name != forget}
+        if step:
+            steps[step] = before.number + 1
         commit = {"steps": steps, "tables": {name: asdict(table) for name, table in tables.items()}}
         self._commits.create_text(_commit_file(before.number + 1), json.dumps(commit))
         written = [name for name in changes if name in tables]
@@ -182,15 +189,23 @@ class TableStore:
         if isinstance(change, Append):
             added = self._write(name, change.rows)
             return replace(stored, folders=stored.folders + added.folders) if stored else added
-
-        if stored is None:
-            table = self._write(name, change.rows)
-        elif len(stored.patches) < PATCHES_BEFORE_REWRITE:
-            table = replace(stored, patches=stored.patches + self._write(name, change.rows).folders)
-        else:
-            table = self._write(name, upserted(before.read(name), change.rows, change.key), stored.partition_by)
+        table = self._write(name, change.rows) if stored is None else self._patch(before, name, change)
         return replace(table, key=list(change.key))
 
+    def _patch(self, before: Snapshot, name: str, change: Upsert) -> StoredTable:
+        """Many patches are folded into one, and into the table itself only once they are a fair share of it."""
+        stored, written = before.tables[name], Observation()
+        patch = self._write(name, change.rows.observe(written, F.count("*").alias("rows")))
+        if not written.get["rows"]:
+            return stored
+        table = replace(stored, patches=stored.patches + patch.folders, key=list(change.key))
+        if len(table.patches) <= MOST_PATCHES:
+            return table
+        after, size = replace(before, tables={name: table}), Folder(self.spark, self.location).size
+        if sum(map(size, table.patches)) < REWRITE_SHARE * sum(map(size, table.folders)):
+            return replace(table, patches=self._write(name, after.patched_rows(name)).folders)
+        return self._write(name, after.read(name), table.partition_by)
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
         folder = f"tables/{name.rpartition('/')[2]}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")

@@ -55,7 +55,7 @@ def test_a_named_step_is_applied_once(spark, store):
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_patches_are_folded_in(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "PATCHES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(store_module, "MOST_PATCHES", 2)
     expected = [(1, "a"), (1, "b"), (None, "a"), (2, "a")]
     store.commit({"a": Replace(rows(spark, *expected), partition_by=("value",))})
     for patch in ([(1, "c"), (1, "d"), (None, "c")], [(1, "e"), (3, "e")], [(None, "f")], []):
@@ -65,6 +65,16 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_patches_are_folded_i
         assert len(stored.tables["a"].patches) <= 2
 
 
+def test_empty_and_small_upserts_never_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_PATCHES", 2)
+    base = store.commit({"a": spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")})
+    assert store.commit({"a": Upsert(rows(spark), ("key",))}).tables["a"].patches == []
+    for key, value in ((1, "a"), (2, "b"), (1, "c")):
+        stored = store.commit({"a": Upsert(rows(spark, (key, value)), ("key",))})
+    assert stored.tables["a"].folders == base.tables["a"].folders and len(stored.tables["a"].patches) == 1
+    assert bag(stored.read("a").where("key IN (1, 2)")) == bag([(1, "c"), (2, "b")])
+
+
 def test_an_empty_partitioned_table_can_be_read(spark, store):
     assert store.publish("a", rows(spark), partition_by=("key",)).collect() == []
 
