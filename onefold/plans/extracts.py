@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from onefold.operators.snapshot import compare_delivery, latest_versions
 from onefold.operators.staging import conform_sources
 from onefold.reports.sketches import key_sketches
-from onefold.sources.catalog import Catalog, view_name
+from onefold.sources.catalog import Catalog, as_declared, current_table, view_name
 from onefold.sources.store import TableStore, Upsert
 from onefold.specs import Domain, Table
 
@@ -30,14 +30,15 @@ def merge_delivery(store: TableStore, delivery: DataFrame, table: Table) -> Data
     """Merge extracted rows into the stored current rows of their table, and return those.
 
     Only rows that beat their stored version are written, so the cost of a merge follows the delivery, and
-    a late or repeated delivery replaces nothing newer. The store can serve as the input of any job.
+    a late or repeated delivery replaces nothing newer. The store can serve as the input of any job, which sees
+    these rows together with any history that was loaded beside them.
     """
-    stored = store.snapshot()
-    if table.name in stored:
-        winners, _ = compare_delivery(stored.read(table.name), delivery, table)
+    stored, name, delivery = store.snapshot(), current_table(table), as_declared(delivery, table)
+    if name in stored:
+        winners, _ = compare_delivery(stored.read(name), delivery, table)
     else:
         winners = latest_versions(delivery, table)
-    return store.commit({table.name: Upsert(winners, table.key)}).read(table.name)
+    return store.commit({name: Upsert(winners, table.key)}).read(name)
 
 
 def update_key_sketches(catalog: Catalog, domain: Domain, store: TableStore) -> DataFrame:

@@ -12,25 +12,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from onefold.execution import materialize_all
+from onefold.functions.frames import quoted, union_all
 from onefold.operators.snapshot import latest_snapshot
+from onefold.sources.files import Folder
 from onefold.sources.store import Snapshot, TableStore
-from onefold.specs import Source, Table
+from onefold.specs import ConfigError, Source, Table
 
 VIEW_PREFIX = "view_"
 DEFAULT_EXTRACT_KEY = ("id",)
 
 
 def read_extract(spark: SparkSession, location: str | None, table: Table) -> DataFrame:
-    """Scan a table with its declared columns and types.
+    """Scan a table, cast to its declared columns and types. A table that lacks one of those columns is refused.
 
     It is read from ``<location>/<name>.parquet``, or without a location from the session's own catalog.
     A namespace in the name stands for a subfolder or a database.
     """
-    if location is None:
-        stored = spark.table(table.name)
-        return stored.to(StructType.fromDDL(table.schema)) if table.schema else stored
-    reader = spark.read.schema(table.schema) if table.schema else spark.read
-    return reader.parquet(f"{location}/{table.name.replace('.', '/')}.parquet")
+    rows = spark.table(table.name) if location is None else spark.read.parquet(f"{location}/{_file_name(table)}")
+    return as_declared(rows, table)
+
+
+def as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's declared columns in their declared types; without a schema, the rows as they are."""
+    if not table.schema:
+        return rows
+    declared, present = StructType.fromDDL(table.schema), {name.lower() for name in rows.columns}
+    if missing := [name for name in declared.names if name.lower() not in present]:
+        raise ConfigError(f"table {table.name} lacks the columns {missing}")
+    return rows.selectExpr(
+        *(f"cast({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in declared)
+    )
+
+
+def _file_name(table: Table) -> str:
+    return f"{table.name.replace('.', '/')}.parquet"
+
+
+def current_table(table: Table) -> str:
+    """Where a store keeps an extract's merged current rows, apart from any history under the table's own name."""
+    return f"{table.name}_current"
 
 
 def view_name(table: Table) -> str:
@@ -51,7 +71,7 @@ class Catalog:
     """The inputs of a job.
 
     Attributes:
-        location: Where tables are read from: as for :func:`read_extract`, or a store that loaders fill.
+        location: Where tables are read from: as for :func:`read_extract`, and as a store that loaders fill.
         tables: Declared tables. Others can be read too, with the schema of their files.
         views: DataFrames that stand in for the views of the same names.
         before: If set, only rows that arrived before this time are seen.
@@ -67,6 +87,10 @@ class Catalog:
     def _published(self) -> Snapshot:
         return TableStore(self.spark, self.location).snapshot() if self.location else Snapshot(self.spark, "")
 
+    @cached_property
+    def _scans(self) -> dict[str, dict[str, DataFrame]]:
+        return {}
+
     def describe(self, name: str) -> Table:
         """The table behind a table or view name. It has a key only if the name stands for current rows."""
         namespace, dot, own_name = name.rpartition(".")
@@ -79,14 +103,20 @@ class Catalog:
         if name in self.views:
             return self.views[name]
         table = self.describe(name)
-        if table.name in self._published:
-            rows = self._published.read(table.name)
-        else:
-            rows = read_extract(self.spark, self.location, table)
+        rows = union_all(self._parts(table).values())
         if self.before is None:
             return rows
+        if current_table(table) in self._published:
+            raise ConfigError(f"cannot see {table.name} as it was before {self.before}: merged rows have no history")
         return rows.where(F.col(table.arrival) < F.lit(self.before.isoformat()).cast("timestamp_ntz"))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view of this name."""
+        if name in self.views:
+            return True
+        table = self.describe(name)
+        return self._has_plain(table) or table.name in self._published or current_table(table) in self._published
+
     def view(self, name: str) -> DataFrame:
         """The current rows of extract ``x`` for ``view_x``; any other table as it is."""
         table, rows = self.describe(name), self.table(name)
@@ -94,11 +124,28 @@ class Catalog:
             return latest_snapshot(rows, table)
         return rows.drop(table.arrival) if table.key else rows
 
+    def _has_plain(self, table: Table) -> bool:
+        if self.location is None:
+            return self.spark.catalog.tableExists(table.name)
+        return Folder(self.spark, self.location).contains(_file_name(table))
+
+    def _parts(self, table: Table) -> dict[str, DataFrame]:
+        """A table's rows are all that the location has of it: loaded rows, merged rows and plain Parquet files."""
+        if table.name not in self._scans:
+            names = [name for name in (table.name, current_table(table)) if name in self._published]
+            parts = {name: as_declared(self._published.read(name), table) for name in names}
+            if not parts or self._has_plain(table):
+                parts[_file_name(table)] = read_extract(self.spark, self.location, table)
+            self._scans[table.name] = parts
+        return self._scans[table.name]
+
     def _holds_old_versions(self, name: str) -> bool:
-        """An extract into which deliveries are merged is current as stored, and needs no shuffle to read."""
+        """An extract that consists of merged deliveries alone is current as stored, and needs no shuffle to read."""
         table = self.describe(name)
-        is_merged = table.name in self._published and self._published.tables[table.name].key == list(table.key)
-        return bool(table.key) and name not in self.views and not is_merged
+        if not table.key or name in self.views:
+            return False
+        merged = current_table(table)
+        return list(self._parts(table)) != [merged] or self._published.tables[merged].key != list(table.key)
 
     def root(self, source: Source) -> DataFrame:
         """A source's own rows of its root view."""
@@ -110,7 +157,10 @@ class Catalog:
         return bool(key) and set(key) <= {source.uid, *source.scope}
 
     def with_views(self, views: Mapping[str, DataFrame]) -> Catalog:
-        return replace(self, views={**self.views, **views})
+        """This catalog with further stand-ins. It goes on seeing the same commit and the same files."""
+        catalog = replace(self, views={**self.views, **views})
+        vars(catalog).update(_published=self._published, _scans=self._scans)
+        return catalog
 
     def pinned(self, names: Iterable[str]) -> Catalog:
         """This catalog with the named current-row views computed once, for jobs that read them often."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.execution import materialize
-from onefold.functions.frames import literal_rows
 from onefold.sources.store import Append, Snapshot, TableStore
 from onefold.specs import Table
 
@@ -18,11 +18,15 @@ CSV_FORMAT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_NAME = r"\.(?i:csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?\z"
 UNPARSED = "unparsed_row"
+FILES_PER_COMMIT = 100_000
+IGNORED_FILES_NAMED = 10
+
+_log = logging.getLogger(__name__)
 
 
 def quarantine_table(table: Table) -> str:
@@ -35,8 +39,8 @@ def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **op
     It is ``loaded``, or else the first reason that applies: ``malformed`` (the row's text is then in
     ``unparsed_row``), ``null_<column>`` for a missing key or extraction time, or ``too_long``. Reading fails
     on a file whose header is not the declared columns. Fields may hold line breaks, so each file is read
-    by one task: deliver a large extract as many files. ``options`` override the format, for example
-    ``lineSep``.
+    by one task: deliver a large extract as many files. A file's lines end as its header does, in LF or CRLF,
+    and that line end is read as LF inside a field too. ``options`` override the format.
     """
     rows = (
         spark.read.schema(f"{table.schema}, {UNPARSED} string")
@@ -52,24 +56,31 @@ def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **op
 def load_extract_files(store: TableStore, folder: str, table: Table, **options: str) -> Snapshot:
     """Append the folder's new CSV files to the raw table, and their unusable rows to its quarantine.
 
-    A file is known by its path, which is recorded in the same commit as its rows, so it loads exactly once.
+    A file is known by its path, length and time of change, which are recorded in the same commit as its rows. So it
+    loads exactly once, and a new delivery under an old name loads too. Files whose names do not end in ``.csv``,
+    in any case and perhaps compressed, are left alone and reported. A commit takes up to ``FILES_PER_COMMIT``.
     """
     spark, stored, ledger = store.spark, store.snapshot(), f"{table.name}_files"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(_verbatim(folder)).select("path")
-    if ledger in stored:
-        files = files.join(stored.read(ledger), "path", "left_anti")
-    paths = [file.path for file in files.collect()]
-    if not paths:
-        return stored
-
-    rows = materialize(read_extract_files(spark, paths, table, **options))
-    return store.commit(
-        {
-            table.name: Append(rows.where("status = 'loaded'").drop("status", UNPARSED)),
-            quarantine_table(table): Append(rows.where("status != 'loaded'")),
-            ledger: Append(literal_rows(spark, zip(paths), "path string").coalesce(1)),
-        }
-    )
+    files = spark.read.format("binaryFile").load(_verbatim(folder)).drop("content")
+    is_csv = F.col("path").rlike(CSV_NAME)
+    if ignored := [file.path for file in files.where(~is_csv).take(IGNORED_FILES_NAMED)]:
+        _log.warning("ignoring %d files that are not CSV, such as %s", files.where(~is_csv).count(), ignored)
+
+    while True:
+        new = files.join(stored.read(ledger), files.columns, "left_anti") if ledger in stored else files
+        batch = materialize(new.where(is_csv).limit(FILES_PER_COMMIT))
+        paths = [file.path for file in batch.collect()]
+        if paths:
+            rows = materialize(read_extract_files(spark, paths, table, **options))
+            stored = store.commit(
+                {
+                    table.name: Append(rows.where("status = 'loaded'").drop("status", UNPARSED)),
+                    quarantine_table(table): Append(rows.where("status != 'loaded'")),
+                    ledger: Append(batch),
+                }
+            )
+        if len(paths) < FILES_PER_COMMIT:
+            return stored
 
 
 def _verbatim(path: str) -> str:

@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from onefold import Catalog, Table, TableStore
+from onefold import Catalog, ConfigError, Table, TableStore
 from onefold.functions.frames import literal_rows
 from onefold.operators.constraints import ForeignKey, UniqueKey, check_constraints
 from onefold.operators.joins import upserted
 from onefold.operators.snapshot import compare_delivery, latest_versions, version_history
 from onefold.plans.extracts import merge_delivery
+from onefold.sources import csv_extracts
 from onefold.sources.csv_extracts import CSV_FORMAT, load_extract_files
 from tests.helpers import bag, day, executed_plan
 
@@ -135,3 +136,44 @@ def test_a_file_that_lacks_a_declared_column_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="bad.csv"):
         load_extract_files(store, str(tmp_path), NOTES)
     assert store.snapshot().number == 0
+
+
+@pytest.mark.parametrize("order", [("load", "merge"), ("merge", "load")])
+def test_plain_loaded_and_merged_rows_are_one_table(spark, tmp_path, order):
+    raw = str(tmp_path / "raw")
+    notes(spark, [(key, "plain", None, day(2)) for key in (1, 2, 3)]).write.parquet(f"{raw}/notes.parquet")
+    (tmp_path / "notes.csv").write_text(HEADER + "1,loaded,,2024-01-03\n2,loaded,,2024-01-01\n")
+    delivery = notes(spark, [(1, "merged", None, day(1)), (2, "merged", None, day(3))])
+    for step in order:
+        if step == "merge":
+            merge_delivery(TableStore(spark, raw), delivery, NOTES)
+        else:
+            load_extract_files(TableStore(spark, raw), str(tmp_path), NOTES)
+    current = Catalog(spark, raw, (NOTES,)).view("view_notes").select("id", "text")
+    assert bag(current) == bag([(1, "loaded"), (2, "merged"), (3, "plain")])
+    with pytest.raises(ConfigError, match="no history"):
+        Catalog(spark, raw, (NOTES,), before=day(3)).view("view_notes")
+
+
+def test_files_are_chosen_by_exact_suffix_and_known_by_more_than_their_name(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(csv_extracts, "FILES_PER_COMMIT", 2)
+    store = TableStore(spark, str(tmp_path / "raw"))
+    (tmp_path / "UP.CSV").write_text(HEADER + "1,upper,,2024-01-01\n")
+    (tmp_path / "crlf.csv").write_text(HEADER + '2,"two\nlines",,2024-01-01\n', newline="\r\n")
+    (tmp_path / "daily.csv").write_text(HEADER + "3,monday,,2024-01-01\n")
+    (tmp_path / "z.csv.part").write_text(HEADER + "4,partial,,2024-01-01\n")
+    load_extract_files(store, str(tmp_path), NOTES)
+    (tmp_path / "daily.csv").write_text(HEADER + "3,tuesday,,2024-01-02\n")
+    loaded = load_extract_files(store, str(tmp_path), NOTES).read("notes")
+    assert bag(loaded.select("text")) == bag(zip(["upper", "two\nlines", "monday", "tuesday"]))
+    assert "z.csv.part" in caplog.text
+
+
+def test_files_are_cast_to_the_declared_types_and_must_have_the_declared_columns(spark, tmp_path):
+    rows = notes(spark, [(1, "a", None, day(1))])
+    rows.selectExpr("cast(id AS decimal(38, 0)) AS ID", "* EXCEPT (id)").write.parquet(f"{tmp_path}/a/notes.parquet")
+    rows.withColumnRenamed("text", "body").write.parquet(f"{tmp_path}/b/notes.parquet")
+    read = Catalog(spark, f"{tmp_path}/a", (NOTES,)).table("notes")
+    assert (read.dtypes, bag(read)) == (rows.dtypes, bag(rows))
+    with pytest.raises(ConfigError, match=r"notes lacks the columns \['text'\]"):
+        Catalog(spark, f"{tmp_path}/b", (NOTES,)).table("notes")
