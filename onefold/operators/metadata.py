@@ -99,6 +99,17 @@ def count_calculations(source: Source) -> dict[str, str]:
     return {f"{edge.name}${edge.column}": f"count({edge.name}.{edge.column})" for edge in source.joins}
 
 
+def _narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str]) -> Catalog:
+    """The catalog with the joined views cut down to the columns that an edge or a calculation might name."""
+    sql = " ".join([*calculations.values(), *(f"{edge.parent_column} {edge.column}" for edge in source.joins)]).lower()
+    if "*" in sql.replace("count(*)", ""):
+        return catalog
+    views = {}
+    for name in {edge.view for edge in source.joins}:
+        views[name] = catalog.view(name, [column for column in catalog.table(name).columns if column.lower() in sql])
+    return catalog.with_views(views)
+
+
 def source_metadata(
     catalog: Catalog, source: Source, state: State, calculations: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -106,7 +117,9 @@ def source_metadata(
     calculations = source.calculations if calculations is None else calculations
     root = catalog.root(source)
     spine = entity_spine(state, root, source)
-    hot = hot_edge_keys(catalog, source)
+    hot, catalog = concurrently(
+        catalog.spark, partial(hot_edge_keys, catalog, source), partial(_narrowed, catalog, source, calculations)
+    )
 
     # Records that share a join value, such as namesakes, share all its children. Unless a calculation
     # needs more of the record than that value, it is evaluated once per value instead of once per pair.

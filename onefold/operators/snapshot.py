@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from onefold.execution import materialize
 from onefold.functions.frames import first_per_key, quoted
@@ -13,11 +14,16 @@ from onefold.operators.groups import sequence_within
 from onefold.operators.joins import hot_keys, key_set
 from onefold.specs import Table
 
+WIDE_TYPES = (StringType, BinaryType, ArrayType, StructType)
 
-def _best_version_first(columns: Sequence[str], table: Table) -> list[str]:
+
+def _ranking_columns(columns: Sequence[str], table: Table) -> tuple[list[str], list[str]]:
     leading = [table.arrival, *(column for column in table.tiebreak if column in columns)]
-    rest = [column for column in columns if column not in (*leading, *table.key)]
-    return [f"{quoted(column)} DESC NULLS LAST" for column in (*leading, *rest)]
+    return leading, [column for column in columns if column not in (*leading, *table.key)]
+
+
+def _best_version_first(columns: Sequence[str], table: Table) -> list[str]:
+    return [f"{quoted(column)} DESC NULLS LAST" for part in _ranking_columns(columns, table) for column in part]
 
 
 def latest_versions(extract: DataFrame, table: Table) -> DataFrame:
@@ -34,6 +40,32 @@ def latest_snapshot(extract: DataFrame, table: Table) -> DataFrame:
     return latest_versions(extract, table).drop(table.arrival)
 
 
+def latest_columns(extract: DataFrame, table: Table, wanted: Collection[str]) -> DataFrame:
+    """The key and the ``wanted`` columns of :func:`latest_snapshot`, without shuffling text that nobody reads.
+
+    Any column can break a tie, but that matters only if it comes before a wanted one, and only for keys whose best
+    versions differ in a wanted column. So whole rows are fetched for those few keys alone.
+    """
+    kept = [column for column in extract.columns if column in (*table.key, *wanted) and column != table.arrival]
+    leading, rest = _ranking_columns(extract.columns, table)
+    while rest and rest[-1] not in kept:
+        rest.pop()
+    rows = extract.select(*map(quoted, dict.fromkeys((*table.key, *leading, *rest))))
+    if not any(isinstance(rows.schema[column].dataType, WIDE_TYPES) for column in rest if column not in kept):
+        return latest_versions(rows, table).select(*map(quoted, kept))
+
+    times, values = ", ".join(map(quoted, leading)), ", ".join(map(quoted, kept))
+    variant = f"xxhash64({values}, {', '.join(f'{quoted(column)} IS NULL' for column in kept)})"
+    extremes = rows.groupBy(*table.key).agg(
+        F.expr(f"max(struct({times}, {variant} AS _variant, struct({values}) AS _row)) AS _high"),
+        F.expr(f"max(struct({times}, ~{variant} AS _variant)) AS _low"),
+    )
+    best = materialize(extremes.selectExpr("_high._row.*", "_high._variant != ~_low._variant AS _tied"))
+    whole_key = F.struct(*table.key)
+    tied = rows.join(key_set(best.where("_tied").select(whole_key.alias("_key"))), whole_key == F.col("_key"), "semi")
+    return best.where("NOT _tied").drop("_tied").union(latest_versions(tied, table).select(*map(quoted, kept)))
+
+
 def compare_delivery(current: DataFrame, delivery: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """What a delivery changes in stored current rows: the rows that win, and the rows that they displace.
 

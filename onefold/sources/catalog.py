@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from onefold.execution import materialize_all
-from onefold.functions.frames import quoted, union_all
-from onefold.operators.snapshot import latest_snapshot
+from onefold.functions.frames import literal_rows, quoted, union_all
+from onefold.operators.snapshot import latest_columns, latest_snapshot
 from onefold.sources.files import Folder
 from onefold.sources.store import Snapshot, TableStore
 from onefold.specs import ConfigError, Source, Table
@@ -117,11 +117,14 @@ class Catalog:
         table = self.describe(name)
         return self._has_plain(table) or table.name in self._published or current_table(table) in self._published
 
-    def view(self, name: str) -> DataFrame:
-        """The current rows of extract ``x`` for ``view_x``; any other table as it is."""
+    def view(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
+        """The current rows of extract ``x`` for ``view_x``; any other table as it is.
+
+        If the ``columns`` that will be read are given, others may be left out.
+        """
         table, rows = self.describe(name), self.table(name)
         if self._holds_old_versions(name):
-            return latest_snapshot(rows, table)
+            return latest_snapshot(rows, table) if columns is None else latest_columns(rows, table, columns)
         return rows.drop(table.arrival) if table.key else rows
 
     def _has_plain(self, table: Table) -> bool:
@@ -129,13 +132,16 @@ class Catalog:
             return self.spark.catalog.tableExists(table.name)
         return Folder(self.spark, self.location).contains(_file_name(table))
 
+    def _read_plain(self, table: Table) -> DataFrame:
+        return read_extract(self.spark, self.location, table)
+
     def _parts(self, table: Table) -> dict[str, DataFrame]:
         """A table's rows are all that the location has of it: loaded rows, merged rows and plain Parquet files."""
         if table.name not in self._scans:
             names = [name for name in (table.name, current_table(table)) if name in self._published]
             parts = {name: as_declared(self._published.read(name), table) for name in names}
             if not parts or self._has_plain(table):
-                parts[_file_name(table)] = read_extract(self.spark, self.location, table)
+                parts[_file_name(table)] = self._read_plain(table)
             self._scans[table.name] = parts
         return self._scans[table.name]
 
@@ -166,3 +172,17 @@ class Catalog:
         """This catalog with the named current-row views computed once, for jobs that read them often."""
         due = sorted({name for name in names if self._holds_old_versions(name)})
         return self.with_views(dict(zip(due, materialize_all(*map(self.view, due)), strict=True)))
+
+
+class LandingCatalog(Catalog):
+    """A streaming job's input, for checking configuration: beside plain tables, a folder per table that arrives.
+
+    A declared table need not have arrived yet. Any other takes its schema from the files that have.
+    """
+
+    def _read_plain(self, table: Table) -> DataFrame:
+        if table.schema:
+            return literal_rows(self.spark, [], table.schema)
+        if self._has_plain(table):
+            return super()._read_plain(table)
+        return self.spark.read.parquet(f"{self.location}/{table.name}")

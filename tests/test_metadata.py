@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from onefold import EMPLOYEE, PATIENT, ConfigError, Edge
+from onefold import EMPLOYEE, PATIENT, Catalog, ConfigError, Edge
 from onefold.domains.employee import HR
 from onefold.domains.patient import CLINIC, HOSPITAL
 from onefold.operators.metadata import (
@@ -16,7 +16,7 @@ from onefold.operators.metadata import (
     source_totals,
 )
 from tests import scenario
-from tests.helpers import bag, catalog_of, state_of
+from tests.helpers import bag, catalog_of, executed_plan, state_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,16 @@ def test_write_back_refuses_a_field_that_was_not_calculated(catalog, state):
     clinic_only = leading_metadata([source_metadata(catalog, CLINIC, state)], PATIENT)
     with pytest.raises(ConfigError, match="date_of_death"):
         apply_metadata(state.master, clinic_only, PATIENT)
+
+
+def test_notes_are_shuffled_only_for_the_ties_that_they_decide(spark, state, tmp_path):
+    tied = [{**scenario.APPOINTMENTS[2], "notes": "ba"[n - 1], "actual_date": date(2024, 1, n)} for n in (1, 2)]
+    tables = {**scenario.TABLES, "appointment": [*scenario.APPOINTMENTS, *tied]}
+    result = source_metadata(Catalog(spark, write_tables(spark, tmp_path, **tables), PATIENT.tables), HOSPITAL, state)
+    assert bag(result) == bag(source_metadata(catalog_of(spark, **tables), HOSPITAL, state))
+    assert result.where("uid = '2'").first().treatment_start_date == date(2024, 1, 1)
+
+    plan = executed_plan(result).splitlines()
+    [wide_scan] = [number for number, line in enumerate(plan) if "FileScan" in line and "notes#" in line]
+    above = [line for line in plan[:wide_scan] if "Exchange" in line or "Join" in line]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
