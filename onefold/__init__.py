@@ -4,6 +4,7 @@ from onefold.domains import EMPLOYEE, PATIENT
 from onefold.operators.masking import Exemption, MaskPolicy, Reader, masked_view
 from onefold.operators.resolution import Changes, State
 from onefold.plans.daily import RunOptions, run_domain, run_domains, run_from_config
+from onefold.plans.sharing import expose_tables
 from onefold.session import build_session
 from onefold.sources.catalog import Catalog
 from onefold.sources.state import load_state
@@ -29,6 +30,7 @@ __all__ = [
     "Table",
     "TableStore",
     "build_session",
+    "expose_tables",
     "load_state",
     "masked_view",
     "run_domain",

@@ -15,10 +15,11 @@ from onefold.domains import find_domain
 from onefold.operators.resolution import Changes
 from onefold.plans.daily import RunOptions, run_domain
 from onefold.plans.resolution import onboard_source
+from onefold.plans.sharing import expose_tables
 from onefold.queries import activity, audit, extracts, linkage, masking, matching, metadata, quality, runs, staging
 from onefold.reports.state import link_summary
 from onefold.session import build_session
-from onefold.sources.catalog import Catalog
+from onefold.sources.catalog import Catalog, LandingCatalog
 from onefold.sources.config import load_domain
 from onefold.sources.csv_extracts import load_extract_files
 from onefold.sources.state import LINKS, load_state
@@ -51,22 +52,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(2, f"onefold: {error}\n")
 
 
-def _domain(spark: SparkSession, args: argparse.Namespace) -> Domain:
-    return load_domain(Catalog(spark, args.input), args.domain) if args.from_config else find_domain(args.domain)
+def _domain(inputs: Catalog, args: argparse.Namespace) -> Domain:
+    return load_domain(inputs, args.domain) if args.from_config else find_domain(args.domain)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register and resolve a domain's records, derive metadata, and publish the result."""
-    domain = _domain(spark, args)
+    domain = _domain(Catalog(spark, args.input), args)
     options = RunOptions(args.run_id, Changes(args.changes), args.combine_sources, datetime.now(), args.stop_after)
     published = run_domain(spark, domain, args.input, args.output, args.previous, options)
+    if args.database:
+        expose_tables(published, args.database)
     if LINKS in published:
         link_summary(published.read(LINKS), domain).show(truncate=False)
 
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resolve every record of one source against the existing masters."""
-    domain = _domain(spark, args)
+    domain = _domain(Catalog(spark, args.input), args)
     catalog, before = Catalog(spark, args.input, domain.tables), load_state(spark, args.previous, domain)
     run = onboard_source(catalog, domain, args.source, before, TableStore(spark, args.output))
     link_summary(run.after.links, domain).show(truncate=False)
@@ -74,7 +77,7 @@ def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a domain current while Parquet files land in a subfolder of the input per table."""
-    domain = find_domain(args.domain)
+    domain = _domain(LandingCatalog(spark, args.input), args)
     job = StreamJob(spark, args.input, args.output, None if args.once else args.interval)
     stream_domain(job, domain, load_state(spark, args.previous, domain)).awaitTermination()
 
@@ -109,11 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     run, onboard, stream = add("run", _run), add("onboard", _onboard), add("stream", _stream)
     for subparser in (run, onboard, stream):
         subparser.add_argument("--previous", required=subparser is onboard, help="state to start from")
-    for subparser in (run, onboard):
         subparser.add_argument("--from-config", action="store_true", help="use the input's configuration tables")
     run.add_argument("--run-id", default=date.today().isoformat(), help="give it again to resume; default today")
     run.add_argument("--changes", choices=[mode.value for mode in Changes], default=Changes.WATERMARK.value)
     run.add_argument("--combine-sources", action="store_true", help="roll metadata up across sources")
+    run.add_argument("--database", help="make the published tables readable by name in this database")
     run.add_argument("--stop-after", metavar="STAGE")
     onboard.add_argument("source")
     stream.add_argument("--interval", default=DEFAULT_INTERVAL)

@@ -1,16 +1,21 @@
-"""Handing data to readers who may not see personal details. Masking always comes after any join."""
+"""Handing data to other readers, including those who may not see personal details. Masking always comes after any join."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.functions.frames import quoted
 from onefold.operators.masking import MaskPolicy, Reader, masked_view
 from onefold.operators.resolution import State
 from onefold.reports.activity import with_masters
-from onefold.sources.store import TableStore
+from onefold.sources.files import Folder
+from onefold.sources.store import Replace, Snapshot, TableStore
 from onefold.specs import Domain, Source
 
+ACTIVITY = "activity"
 ACTIVITY_TAGS = {
     "patient_id": "DEFAULT_KEEPLENGTH",
     "clinician_name": "DEFAULT_INITIAL",
@@ -19,6 +24,34 @@ ACTIVITY_TAGS = {
 }
 
 
+def expose_tables(snapshot: Snapshot, database: str) -> None:
+    """Make each published table readable as ``<database>.<table>`` with plain Spark SQL, in any session.
+
+    These are lasting views over the files of one commit, so call this again after each run. Each view switches at
+    once, but one after another. They show what is stored: grant access to unmasked tables accordingly.
+    """
+    snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for name in (name for name in snapshot.tables if "/" not in name):
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {_select(snapshot, name)}")
+
+
+def _select(snapshot: Snapshot, name: str) -> str:
+    """SQL for a stored table: its folders, and each patch in place of the earlier rows with its keys."""
+    table, rows, root = snapshot.tables[name], snapshot.read(name), Folder(snapshot.spark, snapshot.location).uri
+    columns, files = ", ".join(map(quoted, rows.columns)), rows.inputFiles()
+
+    def scan(folder: str) -> str:
+        return f"SELECT {columns} FROM parquet.{quoted(f'{root}/{folder}')}"
+
+    nulls = ", ".join(f"cast(NULL AS {data_type}) AS {quoted(column)}" for column, data_type in rows.dtypes)
+    filled = [folder for folder in table.folders if any(folder in file for file in files)]
+    sql = " UNION ALL ".join(map(scan, filled)) or f"SELECT {nulls} WHERE false"
+    same_key = " AND ".join(f"old.{quoted(column)} <=> new.{quoted(column)}" for column in table.key)
+    for patch in map(scan, table.patches):
+        sql = f"SELECT old.* FROM ({sql}) AS old ANTI JOIN ({patch}) AS new ON {same_key} UNION ALL {patch}"
+    return sql
+
+
 def publish_masked_master(
     master: DataFrame, domain: Domain, view: str, reader: Reader = Reader(), policy: MaskPolicy = MaskPolicy()
 ) -> DataFrame:
@@ -27,8 +60,13 @@ def publish_masked_master(
     return master.sparkSession.table(view)
 
 
-def export_activity(appointments: DataFrame, source: Source, state: State, store: TableStore) -> DataFrame:
-    """Publish current appointments by master, with personal data masked, in one folder per year."""
+def export_activity(
+    appointments: DataFrame, source: Source, state: State, store: TableStore, database: str | None = None
+) -> DataFrame:
+    """Publish current appointments by master, with personal data masked, in one folder per year.
+
+    With a ``database``, outside readers find the latest export, and nothing else of the store, as its ``activity``.
+    """
     activity = with_masters(appointments, "patient_id", source, state).select(
         F.col("id").alias("appointment_id"),
         "master_id",
@@ -37,4 +75,7 @@ def export_activity(appointments: DataFrame, source: Source, state: State, store
         "cancelled",
     )
     evenly_by_year = masked_view(activity, ACTIVITY_TAGS).hint("rebalance", "actual_year")
-    return store.publish("activity", evenly_by_year, partition_by=("actual_year",))
+    stored = store.commit({ACTIVITY: Replace(evenly_by_year, ("actual_year",))})
+    if database:
+        expose_tables(replace(stored, tables={ACTIVITY: stored.tables[ACTIVITY]}), database)
+    return stored.read(ACTIVITY)

@@ -1,5 +1,13 @@
-"""Sources, edges and calculations from configuration tables, so that a new one needs rows but no code.
-
+"""Domains, sources, edges and calculations from configuration tables, so that a new one needs rows but no code.
+
+``domains`` (optional)
+    ``id`` and ``name`` of each domain that is not ready-made.
+``domain_attributes`` (optional)
+    ``id``, ``domain_id``, ``name``, ``data_type``, the personal-data ``tag``, and whether the column is ``derived``
+    instead of supplied by sources. They add to the columns of a ready-made domain.
+``match_rules`` (optional)
+    ``id``, ``domain_id``, ``name``, the comma-separated ``key_columns`` and ``seeds_when``. They are tried in order
+    of id, after the rules of a ready-made domain.
 ``<domain>_sources``
     ``id``, ``source_name``, ``enabled``, ``priority``, ``root_view_name``, ``root_table_filter``,
     ``unmatchable_logic``, and an expression ``<name>_field`` for ``uid``, ``last_modified_ts`` and each
@@ -18,51 +26,51 @@ namespaces that are written in capitals are read in lower case.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from onefold.domains import find_domain
+from onefold.domains import DOMAINS, find_domain
 from onefold.execution import concurrently
+from onefold.operators.masking import masked_view
 from onefold.operators.resolution import State
 from onefold.operators.validation import blaming, check_calculations, check_edges, check_mapping
 from onefold.sources.catalog import Catalog
-from onefold.specs import ConfigError, Domain, Edge, Source
+from onefold.specs import Attribute, ConfigError, Domain, Edge, Rule, Source
 
+DOMAINS_TABLE = "domains"
+ATTRIBUTES_TABLE = "domain_attributes"
+RULES_TABLE = "match_rules"
 EDGES_TABLE = "table_links"
 CALCULATIONS_TABLE = "metadata_config"
 FIELDS_TABLE = "metadata_field"
 SYNONYMS = {"name": "source_name", "alias": "view_alias"}
-MOST_CONFIG_ROWS = 10_000
+FIELD_SUFFIX = "_field"
 
 ConfigRow = dict[str, Any]
 
 
 def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: bool = False) -> Domain:
-    """A domain with its sources, edges and calculations as the catalog's configuration tables give them.
+    """A domain as the catalog's configuration tables give it.
 
-    Attributes and match rules stay those of ``domain``; so do the sources themselves with
-    ``keep_sources``. Each row is checked against the data, and a :class:`ConfigError` names the faulty one.
+    ``domain`` is a spec, or the name or id of a ready-made or configured one. With ``keep_sources`` its sources stay,
+    and only their edges and calculations are read. Tables that it does not declare are declared as they are found.
+    Each row is checked against the data, and a :class:`ConfigError` names the faulty one.
     """
-    domain = find_domain(domain)
+    domain, source_rows = _outline(catalog, domain, keep_sources)
     catalog = replace(catalog, tables=(*catalog.tables, *domain.tables))
-    sources_table = f"{domain.name}_sources"
-    source_rows, edge_rows, calculation_rows = concurrently(
+    edge_rows, calculation_rows = concurrently(
         catalog.spark,
-        lambda: [] if keep_sources else _read_rows(catalog, sources_table),
-        lambda: _read_rows(catalog, EDGES_TABLE, domain.id),
-        lambda: _read_rows(catalog, CALCULATIONS_TABLE, domain.id),
+        lambda: _of_domain(_read_rows(catalog, EDGES_TABLE), EDGES_TABLE, domain.id),
+        lambda: _calculation_rows(catalog, domain.id),
     )
 
-    sources = {s.id: replace(s, edges=(), calculations={}) for s in domain.sources if keep_sources}
+    sources = {source.id: source for source in domain.sources}
     for row in source_rows:
-        with blaming(f"{sources_table} row {row['id']}"):
-            source = _source_from(row, domain)
-            if any(source.name == other.name for other in sources.values()):
-                raise ConfigError(f"source name {source.name} is taken")
-            check_mapping(catalog, domain, source)
-            sources[source.id] = source
+        with blaming(f"{domain.name}_sources row {row['id']}"):
+            check_mapping(catalog, domain, sources[row["id"]])
 
     state = State.empty(catalog.spark, domain)
     joined: dict[int, DataFrame] = {}
@@ -87,21 +95,94 @@ def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: b
             check_calculations(joined[source.id], domain, calculation, rollups)
             sources[source.id] = replace(source, calculations={**source.calculations, **calculation})
 
-    return replace(domain, sources=tuple(sources.values()), rollups=rollups)
+    declared = {table.name: table for table in domain.tables}
+    for view in (view for source in sources.values() for view in source.views.values()):
+        table = catalog.describe(view)
+        declared.setdefault(table.name, replace(table, schema=catalog.table(view).schema.toDDL()))
+    return replace(domain, sources=tuple(sources.values()), tables=tuple(declared.values()), rollups=rollups)
+
+
+def _outline(catalog: Catalog, wanted: Domain | str | int, keep_sources: bool) -> tuple[Domain, list[ConfigRow]]:
+    """The domain with its columns, rules and sources, but without edges and calculations; and its sources' rows."""
+    parts = _starting_point(catalog, wanted)
+
+    def optional_rows(table: str) -> list[ConfigRow]:
+        return _of_domain(_read_rows(catalog, table), table, parts["id"]) if catalog.has(table) else []
+
+    for row in optional_rows(ATTRIBUTES_TABLE):
+        with blaming(f"{ATTRIBUTES_TABLE} row {row['id']}"):
+            attribute = Attribute(_required(row, "name").lower(), _required(row, "data_type"), row.get("tag") or None)
+            column = catalog.spark.sql(f"SELECT cast(NULL AS {attribute.data_type}) AS {attribute.name}")
+            if attribute.tag:
+                masked_view(column, {attribute.name: attribute.tag})
+            parts["derived" if row.get("derived") else "attributes"] += (attribute,)
+    for row in optional_rows(RULES_TABLE):
+        with blaming(f"{RULES_TABLE} row {row['id']}"):
+            key = tuple(column.strip().lower() for column in _required(row, "key_columns").split(","))
+            _require_attributes(key, parts["attributes"])
+            parts["rules"] += (Rule(_required(row, "name"), key, row.get("seeds_when") or "true"),)
+
+    sources_table = f"{parts['name']}_sources"
+    source_rows = [] if keep_sources else _read_rows(catalog, sources_table)
+    sources = [replace(source, edges=(), calculations={}) for source in parts["sources"] if keep_sources]
+    for row in source_rows:
+        with blaming(f"{sources_table} row {row['id']}"):
+            source = _source_from(row)
+            _require_attributes(source.mapping, parts["attributes"])
+            if any(source.name == other.name for other in sources):
+                raise ConfigError(f"source name {source.name} is taken")
+            sources.append(source)
+    return Domain(**parts | {"sources": tuple(sources), "rollups": {}}), source_rows
+
+
+def _starting_point(catalog: Catalog, wanted: Domain | str | int) -> dict[str, Any]:
+    """The settings of a spec or ready-made domain, or those of an empty one that the domains table lists."""
+    if not isinstance(wanted, Domain) and catalog.has(DOMAINS_TABLE):
+        for row in _read_rows(catalog, DOMAINS_TABLE):
+            with blaming(f"{DOMAINS_TABLE} row {row['id']}"):
+                identity = {"id": int(row["id"]), "name": _required(row, "name").lower()}
+            if wanted in identity.values():
+                empty = dict.fromkeys(("attributes", "derived", "rules", "sources"), ())
+                return next((vars(known) for known in DOMAINS if known.name == identity["name"]), empty) | identity
+    return dict(vars(find_domain(wanted)))
 
 
-def _read_rows(catalog: Catalog, name: str, domain_id: int | None = None) -> list[ConfigRow]:
+def _read_rows(catalog: Catalog, name: str) -> list[ConfigRow]:
+    """A configuration table's rows in order of id, with their column names in lower case."""
     with blaming(name):
         table = catalog.table(name)
-        table = table.toDF(*(SYNONYMS.get(column.lower(), column.lower()) for column in table.columns))
-        if "metadata_field_id" in table.columns:
-            fields = catalog.table(FIELDS_TABLE).withColumnRenamed("id", "metadata_field_id")
-            table = table.join(fields, "metadata_field_id")
-        table = table if domain_id is None else table.where(f"domain_id = {domain_id}")
-        rows = table.orderBy("id").take(MOST_CONFIG_ROWS + 1)
-        if len(rows) > MOST_CONFIG_ROWS:
-            raise ConfigError(f"more than {MOST_CONFIG_ROWS} rows; is this a configuration table?")
-    return [row.asDict() for row in rows]
+        rows = [row.asDict() for row in table.toDF(*map(str.lower, table.columns)).collect()]
+        rows = [{SYNONYMS[column]: row[column] for column in SYNONYMS if column in row} | row for row in rows]
+        return sorted(rows, key=lambda row: _required(row, "id"))
+
+
+def _of_domain(rows: list[ConfigRow], table: str, domain_id: int) -> list[ConfigRow]:
+    """One domain's rows. A row that names no domain might be one of them, so it is refused."""
+    for row in rows:
+        with blaming(f"{table} row {row['id']}"):
+            _required(row, "domain_id")
+    return [row for row in rows if row["domain_id"] == domain_id]
+
+
+def _calculation_rows(catalog: Catalog, domain_id: int) -> list[ConfigRow]:
+    """One domain's calculations, each with its field's columns if fields have a table of their own."""
+    rows = _read_rows(catalog, CALCULATIONS_TABLE)
+    if "metadata_field_id" not in map(str.lower, catalog.table(CALCULATIONS_TABLE).columns):
+        return _of_domain(rows, CALCULATIONS_TABLE, domain_id)
+
+    fields = _read_rows(catalog, FIELDS_TABLE)
+    known, own = {field["id"] for field in fields}, {f["id"]: f for f in _of_domain(fields, FIELDS_TABLE, domain_id)}
+    for row in rows:
+        if row["metadata_field_id"] not in known:
+            raise ConfigError(f"{CALCULATIONS_TABLE} row {row['id']}: there is no field {row['metadata_field_id']}")
+    if idle := own.keys() - {row["metadata_field_id"] for row in rows}:
+        raise ConfigError(f"{FIELDS_TABLE} row {min(idle)}: no source calculates this field")
+    return [row | own[row["metadata_field_id"]] | {"id": row["id"]} for row in rows if row["metadata_field_id"] in own]
+
+
+def _require_attributes(names: Iterable[str], attributes: Iterable[Attribute]) -> None:
+    if unknown := sorted(set(names) - {attribute.name for attribute in attributes}):
+        raise ConfigError(f"{unknown} are not attributes of the domain; add them to {ATTRIBUTES_TABLE}")
 
 
 def _required(row: ConfigRow, column: str) -> Any:
@@ -121,7 +202,8 @@ def _view_name(namespace: str | None, name: str) -> str:
     return ".".join(part.lower() if part.isupper() else part for part in (namespace, name) if part)
 
 
-def _source_from(row: ConfigRow, domain: Domain) -> Source:
+def _source_from(row: ConfigRow) -> Source:
+    fields = {name.removesuffix(FIELD_SUFFIX): sql for name, sql in row.items() if name.endswith(FIELD_SUFFIX) and sql}
     admits = re.sub(r"^\s*AND\b", "", row.get("root_table_filter") or "", flags=re.IGNORECASE).strip()
     return Source(
         id=int(row["id"]),
@@ -129,7 +211,7 @@ def _source_from(row: ConfigRow, domain: Domain) -> Source:
         view=_view_name(row.get("root_table_schema"), _required(row, "root_view_name")),
         uid=_required(row, "uid_field"),
         modified=_required(row, "last_modified_ts_field"),
-        mapping={name: row[f"{name}_field"] for name in domain.attribute_names if row.get(f"{name}_field")},
+        mapping={name: sql for name, sql in fields.items() if name not in ("uid", "last_modified_ts")},
         priority=row.get("priority"),
         enabled=row.get("enabled") is True,
         admits=admits or None,

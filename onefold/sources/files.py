@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's location, whatever the reader's working directory and default file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def ensure_exists(self) -> None:
         self._files.mkdirs(self._path)
 

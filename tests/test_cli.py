@@ -1,8 +1,9 @@
 """Each command of the command line, on the made-up scenario."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from onefold import TableStore
+from onefold import TableStore, expose_tables
 from onefold.cli import main
 from onefold.domains.employee import EMPLOYEE_EXTRACT
 from tests import scenario
@@ -53,6 +54,34 @@ def test_stream_what_has_landed(spark, output, tmp_path):
     assert published_links(spark, output) == bag([(1, "1", 1), (2, "1", 1)])
 
 
+def test_a_third_domain_runs_from_rows_in_batch_and_stream_and_is_read_by_name(spark, output, tmp_path):
+    raw = str(tmp_path / "raw")
+
+    def write(folder, **row):
+        values = spark.range(1).select(*(F.lit(value).alias(column) for column, value in row.items()))
+        values.write.mode("append").parquet(f"{raw}/{folder}")
+
+    mapping = {"uid_field": "id", "last_modified_ts_field": "NULL", "tax_number_field": "upper(vat)"}
+    write("domains.parquet", id=3, name="SUPPLIER")
+    write("domain_attributes.parquet", id=1, domain_id=3, name="tax_number", data_type="string")
+    write("match_rules.parquet", id=1, domain_id=3, name="tax", key_columns="tax_number")
+    write("supplier_sources.parquet", id=1, name="ledger", enabled=True, root_view_name="view_vendor", **mapping)
+    for table in ("table_links", "metadata_config"):
+        write(f"{table}.parquet", id=1, domain_id=1)
+    arguments = ["--from-config", "--domain", "supplier", "--input", raw]
+    # Made-up tax numbers.
+    for key, vat in ((1, "xx1"), (2, "XX1")):
+        for folder in ("vendor", "vendor.parquet"):
+            write(folder, id=key, vat=vat, extract_ts=key)
+        main(["stream", "--once", *arguments, "--output", f"{output}/live"])
+    main(["run", *arguments, "--output", f"{output}/daily", "--database", "suppliers"])
+    expose_tables(TableStore(spark, f"{output}/live").snapshot(), "live_suppliers")
+
+    for database in ("suppliers", "live_suppliers"):
+        sql = f"SELECT uid, tax_number FROM {database}.links JOIN {database}.master AS m ON master_id = m.id"
+        assert bag(spark.newSession().sql(sql)) == bag([("1", "XX1"), ("2", "XX1")])
+
+
 def test_faulty_configuration_is_reported_without_a_traceback(raw, output, capsys):
     with pytest.raises(SystemExit):
         main(["run", "--domain", "supplier", "--input", raw, "--output", output])

@@ -55,6 +55,34 @@ def test_fields_can_have_a_table_of_their_own(edited):
     assert load_domain(flat.with_views(normalized), 1) == load_domain(flat, 1)
 
 
+@pytest.mark.parametrize(
+    ("field_ids", "domain_ids", "complaint"),
+    [
+        ("if(id = 3, 99, id)", "domain_id", "metadata_config row 3: there is no field 99"),
+        ("if(id = 3, 4, id)", "domain_id", "metadata_field row 3: no source calculates"),
+        ("id", "if(id = 3, NULL, domain_id)", "metadata_field row 3: domain_id is missing"),
+    ],
+)
+def test_fields_and_calculations_must_refer_to_each_other(edited, field_ids, domain_ids, complaint):
+    flat = edited().table("metadata_config")
+    normalized = {
+        "metadata_field": flat.selectExpr("id", f"{domain_ids} AS domain_id", "field_name", "aggregation_method"),
+        "metadata_config": flat.selectExpr("id", f"{field_ids} AS metadata_field_id", "source_id", "calculation"),
+    }
+    with pytest.raises(ConfigError, match=complaint):
+        load_domain(edited().with_views(normalized), 1)
+
+
+def test_a_further_field_is_staged_once_it_is_declared(spark, edited):
+    sources = edited().table("patient_sources").withColumn("PHONE_FIELD", F.expr("if(id = 2, 'email', NULL)"))
+    catalog = edited().with_views({"patient_sources": sources})
+    with pytest.raises(ConfigError, match=r"patient_sources row 2: \['phone'\] are not attributes"):
+        load_domain(catalog, 1)
+    declared = spark.sql("SELECT 1 AS id, 1 AS domain_id, 'phone' AS name, 'string' AS data_type, 'DEFAULT' AS tag")
+    domain = load_domain(catalog.with_views({"domain_attributes": declared}), 1)
+    assert (domain.source("clinic").mapping["phone"], domain.tags["phone"]) == ("email", "DEFAULT")
+
+
 def test_null_settings(edited):
     changes = {1: {"priority": None, "enabled": None}, 2: {"post_code_field": None}, 3: {"priority": 2}}
     domain = load_domain(edited(patient_sources=changes), 1)
@@ -75,6 +103,8 @@ def test_null_settings(edited):
         ("table_links", 1, {"sort_order": 1}, "before its parent"),
         ("table_links", 3, {"fk_column_name": "code"}, "code"),
         ("table_links", 2, {"source_id": 9}, "no source 9"),
+        ("table_links", 2, {"domain_id": None}, "domain_id is missing"),
+        ("metadata_config", 3, {"domain_id": None}, "domain_id is missing"),
         ("metadata_config", 3, {"calculation": "max(root.died)"}, "died"),
         ("metadata_config", 3, {"aggregation_method": "year"}, "MISSING_AGGREGATION"),
         ("metadata_config", 3, {"field_name": "shoe_size"}, "not a derived column"),

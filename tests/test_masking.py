@@ -76,7 +76,8 @@ def test_an_export_replaces_the_last_and_its_files_hold_masked_values_only(spark
     for year in (2023, 2024):
         visit = {"id": 1, "patient_id": 123, "notes": "made-up note", "actual_date": date(year, 5, 6)}
         appointments = catalog_of(spark, appointment=[visit]).view("view_appointment")
-        export = export_activity(appointments, HOSPITAL, state, store)
+        export = export_activity(appointments, HOSPITAL, state, store, database="shared")
+    assert bag(spark.newSession().sql("SELECT * FROM shared.activity")) == bag(export)
     assert bag(export) == bag([(1, 9, 2024, 103, None, HIDDEN, date(1900, 1, 1), None)])
     [path] = export.inputFiles()
     assert "actual_year=2024" in path
