@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.frames import literal_rows
@@ -49,8 +49,16 @@ class MatchModel:
     @classmethod
     def fit(cls, compared: DataFrame, comparison: Comparison) -> MatchModel:
         """Train on those rows of :func:`with_closeness` that have a ``label``."""
-        per_pattern = compared.where("label IS NOT NULL").groupBy("label", *comparison.attributes)
-        counts = sorted(per_pattern.agg(F.count("*").alias("pairs")).collect())
+        return cls._fitted(_pattern_counts(compared, comparison), comparison)
+
+    @classmethod
+    def fit_if_possible(cls, compared: DataFrame, comparison: Comparison) -> MatchModel | None:
+        """Like :meth:`fit`, but None unless there are both matches and non-matches to learn from."""
+        counts = _pattern_counts(compared, comparison)
+        return cls._fitted(counts, comparison) if len({row["label"] for row in counts}) == 2 else None
+
+    @classmethod
+    def _fitted(cls, counts: list[Row], comparison: Comparison) -> MatchModel:
         terms = list(product(comparison.attributes, LEVELS))
         design = np.array([[True, *(row[name] == level for name, level in terms)] for row in counts], dtype=float)
         coefficients = _logistic_regression(
@@ -78,6 +86,11 @@ class MatchModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
+def _pattern_counts(compared: DataFrame, comparison: Comparison) -> list[Row]:
+    per_pattern = compared.where("label IS NOT NULL").groupBy("label", *comparison.attributes)
+    return sorted(per_pattern.agg(F.count("*").alias("pairs")).collect())
+
+
 def area_under_curve(scored: DataFrame) -> float | None:
     """The chance that a match outscores a non-match, ties counting half; None unless both labels occur.
 

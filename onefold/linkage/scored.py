@@ -18,6 +18,7 @@ from onefold.operators.matching import apply_survivorship, choose_masters, remov
 from onefold.specs import ConfigError, Domain, Rule
 
 SCORED_STEP = 0
+DECISION_SCHEMA = "uid string, candidate_id bigint, score double, is_sure boolean"
 SAME_MASTER = Rule("same_master", ("id",))
 
 

@@ -19,10 +19,18 @@ from onefold.linkage.weights import fit_unsupervised, match_probabilities, match
 from onefold.operators.components import connected_components
 from onefold.operators.staging import conform_sources
 from onefold.plans.extracts import update_key_sketches
-from onefold.plans.scoring import MODEL, MODEL_QUALITY, train_match_model
+from onefold.plans.scoring import (
+    DECISIONS,
+    MODEL,
+    MODEL_QUALITY,
+    STEWARD_QUEUE,
+    close_reviews,
+    run_scored_resolution,
+    train_match_model,
+)
 from onefold.reports.sketches import estimate_overlap
 from tests import brute_force
-from tests.helpers import bag, day, master_frame, random_person, records_frame, state_of
+from tests.helpers import bag, catalog_of, day, master_frame, random_person, records_frame, state_of
 
 COMPARISON = Comparison()
 ADA = {"first_name": "Ada", "last_name": "Okoro", "dob": date(1980, 1, 1), "post_code": "P1 1AA"}
@@ -159,6 +167,34 @@ def test_scores_link_sure_matches_hold_doubtful_ones_and_let_the_rest_found_mast
     assert dict(outcome.master.select("id", "first_name").collect()) == {1: "Adda", 2: "Ada", 3: "Ada", 4: "Benedict"}
 
 
+def test_an_open_review_survives_further_runs_until_it_is_closed(spark, tmp_path):
+    store, domain = TableStore(spark, str(tmp_path)), PATIENT.only("clinic")
+    client = {"client_id": "a", "forename": "Adda", "surname": "Okoro", "dob": ADA["dob"], "post_code": "P1 1AA"}
+    state = state_of(spark, [{"id": 1, **ADA}], [])
+    for clients in ([client], []):
+        catalog = catalog_of(spark, clinic_client=clients)
+        published = run_scored_resolution(catalog, domain, state, store, MatchModel({INTERCEPT: 1.0}))
+        assert bag(published.read(STEWARD_QUEUE).select("uid", "candidate_id")) == bag([("a", 1)])
+        state = load_state(spark, store.location, domain)
+    assert close_reviews(store, state.links).isEmpty()
+
+
+def test_a_first_load_never_scores_with_a_model_that_has_learned_nothing(spark, tmp_path):
+    patient = {"id": 1, **ADA, "date_of_birth": ADA["dob"]}
+    client = {"client_id": "a", "forename": "Ben", "surname": "Okoro", "dob": ADA["dob"], "post_code": "P1 1AA"}
+    catalog = catalog_of(spark, patient=[patient], clinic_client=[client])
+    published = run_scored_resolution(catalog, PATIENT, state_of(spark, [], []), TableStore(spark, str(tmp_path)))
+    assert bag(published.read(DECISIONS).select("decision")) == bag([("founded",)] * 2) and MODEL not in published
+
+
+def test_copies_of_two_similar_texts_are_paired_in_many_tasks(spark):
+    both = master_frame(spark, [{"id": 0, **ADA}, {"id": 1000, **ADA, "post_code": "P1 1AB"}])
+    master = both.withColumn("id", F.explode(F.expr("sequence(id, id + 999)")))
+    pairs = similar_masters(master, PATIENT).withColumn("task", F.spark_partition_id())
+    sizes = dict(pairs.where("similarity < 1").groupBy("task").count().collect()).values()
+    assert sum(sizes) == 1000 * 1000 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_copies_are_scored_once(spark):
     copies = records_frame(spark, [ADA]).withColumn("id", F.explode(F.expr("sequence(1L, 50000L)")))
     records = copies.withColumn("uid", F.col("id").cast("string"))
