@@ -79,6 +79,14 @@ def rows_with(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(key_set(keys), keys.columns, "left_semi").select(*map(quoted, table.columns))
 
 
+def patched(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`upserted`, for a result that is read often: the rows are computed once, the table only scanned."""
+    rows, measured = materialize_measured(rows, {"row_count": "count(*)"})
+    keys = rows.select(key)
+    keys = F.broadcast(keys) if measured["row_count"] * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else keys
+    return table.join(keys, key, "left_anti").unionByName(rows).select(*map(quoted, table.columns))
+
+
 def is_complete(key: Sequence[str]) -> str:
     """Predicate: none of the key's SQL expressions is null."""
     return "(" + " AND ".join(f"{part} IS NOT NULL" for part in key) + ")"

@@ -10,6 +10,9 @@ from onefold.operators.joins import lookup, update_from
 from onefold.operators.numbering import assign_ids, greatest_id
 from onefold.specs import LINK_COLUMNS, RECORD_KEY, Domain
 
+IS_UNSEEN = "id IS NULL AND admitted"
+IS_BEHIND = "source_ts > last_modified_ts"
+
 
 def _audit_label(step: str, domain: Domain) -> str:
     """Expression for ``<step>:<source name>``, which says what last wrote a link."""
@@ -17,19 +20,18 @@ def _audit_label(step: str, domain: Domain) -> str:
     return f"CASE source_id {labels} END"
 
 
-def _beside_records(links: DataFrame, records: DataFrame) -> DataFrame:
-    """Links and uids side by side, with the latest change among each uid's records and its admitted ones."""
+def _beside_links(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Each uid with its link, if it has one, and the latest change among its records and its admitted ones."""
     per_uid = records.groupBy(*RECORD_KEY).agg(
         F.expr("max(last_modified_ts) AS source_ts"),
         F.expr("max(if(admitted, last_modified_ts, NULL)) AS admitted_ts"),
         F.expr("max(admitted) AS admitted"),
     )
-    return links.where("uid IS NOT NULL").join(per_uid, list(RECORD_KEY), "full")
+    return per_uid.join(links, list(RECORD_KEY), "left")
 
 
 def _discovered(compared: DataFrame, domain: Domain, after: int) -> DataFrame:
-    unseen = compared.where("id IS NULL AND admitted").select(*RECORD_KEY, "admitted_ts")
-    numbered, _ = assign_ids(unseen, RECORD_KEY, after=after)
+    numbered, _ = assign_ids(compared.where(IS_UNSEEN).select(*RECORD_KEY, "admitted_ts"), RECORD_KEY, after=after)
     return numbered.selectExpr(
         "id",
         "cast(NULL AS bigint) AS master_id",
@@ -40,15 +42,14 @@ def _discovered(compared: DataFrame, domain: Domain, after: int) -> DataFrame:
     )
 
 
-def _refreshed(compared: DataFrame, domain: Domain, awaits_time: str = "false") -> DataFrame:
-    advanced = f"coalesce(source_ts > last_modified_ts, source_ts IS NOT NULL AND {awaits_time})"
-    return compared.where("id IS NOT NULL").selectExpr(
+def _advanced(behind: DataFrame, domain: Domain) -> DataFrame:
+    return behind.selectExpr(
         "id",
         "master_id",
         *RECORD_KEY,
-        f"if({advanced}, source_ts, last_modified_ts) AS last_modified_ts",
-        f"if({advanced}, {_audit_label('links', domain)}, last_modified_by) AS last_modified_by",
-        f"if({advanced}, 'advanced', 'kept') AS action",
+        "source_ts AS last_modified_ts",
+        f"{_audit_label('links', domain)} AS last_modified_by",
+        "'advanced' AS action",
     )
 
 
@@ -57,7 +58,12 @@ def discover_links(links: DataFrame, records: DataFrame, domain: Domain) -> Data
 
     Ids continue from the greatest stored one, in order of source and uid.
     """
-    return _discovered(_beside_records(links, records), domain, greatest_id(links))
+    return _discovered(_beside_links(records, links), domain, greatest_id(links))
+
+
+def lagging_links(links: DataFrame, records: DataFrame) -> DataFrame:
+    """The links whose records have a strictly later time, with that time as ``source_ts``."""
+    return _beside_links(records, links).where(IS_BEHIND)
 
 
 def refresh_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
@@ -66,26 +72,42 @@ def refresh_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataF
     Admission plays no part here, and a null time on either side changes nothing. A link without a uid
     names no record and is dropped.
     """
-    return _refreshed(_beside_records(links, records), domain)
+    return with_link_changes(links, _advanced(lagging_links(links, records), domain))
 
 
-def create_links(
+def link_changes(
     links: DataFrame, records: DataFrame, domain: Domain, *, last_id: int | None = None, awaits_time: str = "false"
 ) -> DataFrame:
-    """:func:`refresh_links` and :func:`discover_links` from one join, materialized.
+    """Just the links that :func:`discover_links` adds and :func:`refresh_links` moves, from one join, materialized.
 
-    Each link's ``action`` is ``inserted``, ``advanced`` or ``kept``.
+    Their ``action`` is ``inserted`` or ``advanced``.
 
     Args:
         last_id: The greatest id in use; needed if ``links`` is only a part of the registry.
         awaits_time: Predicate for links that take a timestamp even though they have none.
     """
-    compared, after = concurrently(
+    due = f"({IS_UNSEEN}) OR id IS NOT NULL AND coalesce({IS_BEHIND}, source_ts IS NOT NULL AND {awaits_time})"
+    changed, after = concurrently(
         links.sparkSession,
-        lambda: materialize(_beside_records(links, records)),
+        lambda: materialize(_beside_links(records, links).where(due)),
         lambda: greatest_id(links) if last_id is None else last_id,
     )
-    return _refreshed(compared, domain, awaits_time).unionByName(_discovered(compared, domain, after))
+    return _advanced(changed.where("id IS NOT NULL"), domain).unionByName(_discovered(changed, domain, after))
+
+
+def as_kept(links: DataFrame) -> DataFrame:
+    """The stored links that name a record, with the ``action`` ``kept``."""
+    return links.where("uid IS NOT NULL").selectExpr(*LINK_COLUMNS, "'kept' AS action")
+
+
+def with_link_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole registry after :func:`link_changes`; each ``action`` is ``inserted``, ``advanced`` or ``kept``."""
+    return as_kept(links).join(changes, list(RECORD_KEY), "left_anti").select(*changes.columns).union(changes)
+
+
+def create_links(links: DataFrame, records: DataFrame, domain: Domain) -> DataFrame:
+    """The whole registry with unseen records added and changed ones advanced; ``action`` says which."""
+    return with_link_changes(links, link_changes(links, records, domain))
 
 
 def assign_links(links: DataFrame, assignments: DataFrame, domain: Domain) -> DataFrame:

@@ -10,11 +10,10 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.execution import materialize
 from onefold.functions.frames import literal_rows, union_all
 from onefold.operators.cascade import Resolution, resolve_batch
-from onefold.operators.joins import lookup
-from onefold.operators.links import assign_links, create_links
+from onefold.operators.joins import lookup, patched
+from onefold.operators.links import as_kept, assign_links, link_changes, with_link_changes
 from onefold.operators.migration import migrate_master
 from onefold.operators.numbering import greatest_id
 from onefold.operators.staging import (
@@ -92,34 +91,41 @@ class DomainRun:
 
     Attributes:
         records: The records of all sources.
-        registered: The links before matching, with the ``action`` of :func:`create_links`.
+        changed_links: The links that were inserted or advanced before matching.
         assignments: The links that were matched, with their masters.
     """
 
     before: State
     after: State
     records: DataFrame
-    registered: DataFrame
+    changed_links: DataFrame
     assignments: DataFrame
     sources: tuple[SourceRun, ...]
 
+    @property
+    def registered(self) -> DataFrame:
+        """All links before matching, each with its ``action``."""
+        return with_link_changes(self.before.links, self.changed_links)
+
 
 def resolve_source(
     catalog: Catalog,
     domain: Domain,
     source: Source,
     state: State,
+    changed_links: DataFrame,
     changes: Changes = Changes.WATERMARK,
     resolve: Callable[..., Resolution] = resolve_batch,
 ) -> SourceRun:
     """Stage one source's new and changed records and resolve them.
 
-    The state's links must come from :func:`create_links`.
+    The state's links are the stored ones, and ``changed_links`` come from :func:`link_changes`. The two need not be
+    merged: a change never touches a link's master, and a link that was due stays due when it advances.
     """
-    links = state.links.where(f"source_id = {source.id}")
+    links = as_kept(state.links).unionByName(changed_links).where(f"source_id = {source.id}")
     watermark = None
     if changes is Changes.WATERMARK:
-        watermark = source_watermark(state.master, links, [source]).first()["watermark"]
+        watermark = source_watermark(state.master, state.links, [source]).first()["watermark"]
         changed = changed_since(watermark)
     else:
         changed = F.expr("action = 'advanced'" if changes is Changes.LINKS else "true")
@@ -143,24 +149,26 @@ def resolve_sources(
     before: State,
     changes: Changes = Changes.WATERMARK,
     resolve: Callable[..., Resolution] = resolve_batch,
+    register: Callable[[DataFrame, DataFrame, Domain], DataFrame] = link_changes,
 ) -> DomainRun:
     """Register the records of all sources, then resolve the enabled ones in priority order.
 
     Each source sees the masters that the one before left. No source reads another's links, so the
-    registry is updated once, at the end.
+    registry is updated once, at the end. Until then only changed links and masters are written anywhere.
     """
     catalog = catalog.pinned(domain.root_views)
     records = conform_sources(catalog, domain)
-    registered = create_links(before.links, records, domain)
+    changed_links = register(before.links, records, domain)
 
-    master = before.master
+    state = before
     runs: list[SourceRun] = []
     for source in domain.enabled_sources:
-        state = replace(before, master=materialize(master) if runs else master, links=registered)
-        runs.append(resolve_source(catalog, domain, source, state, changes, resolve))
-        master = runs[-1].resolution.master
+        if runs:
+            state = replace(state, master=patched(state.master, runs[-1].resolution.changed_masters, "id"))
+        runs.append(resolve_source(catalog, domain, source, state, changed_links, changes, resolve))
 
     none = literal_rows(catalog.spark, [], ASSIGNMENT_SCHEMA)
     assignments = union_all([none, *(run.assignments for run in runs)])
-    after = replace(before, master=master, links=assign_links(registered, assignments, domain))
-    return DomainRun(before, after, records, registered, assignments, tuple(runs))
+    links = assign_links(with_link_changes(before.links, changed_links), assignments, domain)
+    after = replace(before, master=runs[-1].resolution.master if runs else before.master, links=links)
+    return DomainRun(before, after, records, changed_links, assignments, tuple(runs))

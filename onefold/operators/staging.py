@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.frames import literal_rows, union_all
-from onefold.operators.joins import broadcast_if_small, lookup
+from onefold.operators.joins import key_set, lookup
 from onefold.sources.catalog import Catalog
 from onefold.specs import RECORD_KEY, Domain, Source
 
@@ -84,11 +84,11 @@ def changed_since(watermark: datetime) -> Column:
 def select_changed(records: DataFrame, links: DataFrame, changed: Column) -> DataFrame:
     """The records whose link is unresolved or meets ``changed``, each with its ``link_id``.
 
-    The link decides, so all records of a uid are staged or none. When few links are due, the records are only
-    scanned.
+    The link decides, so all records of a uid are staged or none; a link that is given twice counts once. When few
+    links are due, the records are only scanned.
     """
     due = links.where(F.isnull("master_id") | changed).selectExpr(*RECORD_KEY, "id AS link_id")
-    return lookup(records, broadcast_if_small(due), RECORD_KEY)
+    return lookup(records, key_set(due), RECORD_KEY)
 
 
 def is_unmatchable(source: Source) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from onefold.domains import find_domain
 from onefold.execution import concurrently
 from onefold.functions.frames import literal_rows, union_all
-from onefold.operators.links import assign_links, create_links
+from onefold.operators.links import assign_links, link_changes, with_link_changes
 from onefold.operators.metadata import apply_metadata, combine_metadata, leading_metadata, source_metadata
 from onefold.operators.resolution import ASSIGNMENT_SCHEMA, Changes, State, resolve_source
 from onefold.operators.staging import conform_sources
@@ -25,6 +25,8 @@ from onefold.sources.store import Change, Replace, Snapshot, TableStore, Upsert
 from onefold.specs import ConfigError, Domain, Source
 
 PENDING = "pending/"
+CHANGED_LINKS = PENDING + "changed_links"
+UNNAMED_RUN = "first"
 
 _log = logging.getLogger(__name__)
 
@@ -35,14 +37,14 @@ class RunOptions:
 
     Attributes:
         run_id: Names the run within its output, for example by date. Starting the same id again resumes
-            that run, or does nothing if it has finished.
+            that run, or does nothing if it has finished. A run that starts from its own output needs one.
         changes: How changed records are detected.
         combine_sources: Roll metadata up over all of a master's sources, instead of taking its first.
         run_time: If given, it is stamped on masters whose metadata is written.
         stop_after: Return after this stage, leaving the run to be resumed.
     """
 
-    run_id: str = "first"
+    run_id: str | None = None
     changes: Changes = Changes.WATERMARK
     combine_sources: bool = False
     run_time: datetime | None = None
@@ -115,6 +117,7 @@ class _Run:
         self._inputs = Catalog(spark, inputs, domain.tables)
         self._store = TableStore(spark, output)
         self._stored = self._store.snapshot()
+        self._is_in_place = (previous or "").rstrip("/") == self._store.location
         self._stages: dict[str, Callable[[], Mapping[str, Change]]] = {
             "links": self._register,
             **{f"resolve:{s.name}": partial(self._resolve, s) for s in domain.enabled_sources},
@@ -124,10 +127,12 @@ class _Run:
         }
         if options.stop_after not in (None, *self._stages):
             raise ConfigError(f"cannot stop after {options.stop_after}; the stages are {list(self._stages)}")
+        if options.run_id is None and self._is_in_place:
+            raise ConfigError("a run that starts from its own output needs a run_id")
         validate_domain(self._inputs, domain)
 
     def execute(self) -> Snapshot:
-        run_id = self._options.run_id
+        run_id = self._options.run_id or UNNAMED_RUN
         steps = {stage: f"{run_id}/{stage}" for stage in self._stages}
         done = [step for step in steps.values() if step in self._stored.steps]
         if steps["publish"] in done:
@@ -152,36 +157,36 @@ class _Run:
     @property
     def _state(self) -> State:
         """The state as the finished stages left it."""
-        state = replace(self._start, links=self._stored.read(PENDING + LINKS))
-        if PENDING + MASTER in self._stored:
-            state = replace(state, master=self._stored.read(PENDING + MASTER))
-        return state
+        written = [name for name in (MASTER, LINKS) if PENDING + name in self._stored]
+        return replace(self._start, **{name: self._stored.read(PENDING + name) for name in written})
 
     def _withdraw_pending(self) -> dict[str, Change]:
         return {name: None for name in self._stored.tables if name.startswith(PENDING)}
 
     def _starts_from_own_master(self) -> bool:
         """Whether the output's published master files can serve, as they are, as the run's starting point."""
-        in_place = (self._previous or "").rstrip("/") == self._store.location and MASTER in self._stored
-        return in_place and self._stored.read(MASTER).dtypes == self._start.master.dtypes
+        has_own = self._is_in_place and MASTER in self._stored
+        return has_own and self._stored.read(MASTER).dtypes == self._start.master.dtypes
 
     def _register(self) -> dict[str, Change]:
-        links = create_links(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
+        changed = link_changes(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
         master = self._stored.tables[MASTER] if self._starts_from_own_master() else None
-        return {**self._withdraw_pending(), PENDING + LINKS: Replace(links, LINKS_LAYOUT), PENDING + MASTER: master}
+        return {**self._withdraw_pending(), CHANGED_LINKS: changed, PENDING + MASTER: master}
 
     def _resolve(self, source: Source) -> dict[str, Change]:
         """Once the store holds the masters, a source adds only those that it changed."""
-        run = resolve_source(self._catalog, self._domain, source, self._state, self._options.changes)
+        changed_links = self._stored.read(CHANGED_LINKS)
+        run = resolve_source(self._catalog, self._domain, source, self._state, changed_links, self._options.changes)
         patch = Upsert(run.resolution.changed_masters, ("id",))
         master = patch if PENDING + MASTER in self._stored else run.resolution.master
         return {PENDING + MASTER: master, _assignments_table(source): run.assignments}
 
     def _assign(self) -> dict[str, Change]:
+        """The only stage that writes the whole registry."""
         per_source = (self._stored.read(_assignments_table(s)) for s in self._domain.enabled_sources)
         assignments = union_all([literal_rows(self._spark, [], ASSIGNMENT_SCHEMA), *per_source])
-        links = assign_links(self._stored.read(PENDING + LINKS), assignments, self._domain)
-        return {PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
+        registered = with_link_changes(self._start.links, self._stored.read(CHANGED_LINKS))
+        return {PENDING + LINKS: Replace(assign_links(registered, assignments, self._domain), LINKS_LAYOUT)}
 
     def _derive_metadata(self) -> dict[str, Change]:
         state = self._state

@@ -61,13 +61,13 @@ def link_moves(run: DomainRun) -> DataFrame:
 def missed_changes(run: DomainRun) -> DataFrame:
     """Resolved links whose record changed, but not after the watermark, so that the run skipped them."""
     watermarks = literal_rows(
-        run.registered.sparkSession,
+        run.changed_links.sparkSession,
         [(part.source.id, part.watermark) for part in run.sources],
         "source_id bigint, watermark timestamp_ntz",
     )
     stored = run.before.links.selectExpr("id", "last_modified_ts AS stored_ts")
     return (
-        run.registered.where("action = 'advanced' AND master_id IS NOT NULL")
+        run.changed_links.where("action = 'advanced' AND master_id IS NOT NULL")
         .join(F.broadcast(watermarks), "source_id")
         .where("last_modified_ts <= watermark")
         .join(stored, "id")
@@ -81,7 +81,7 @@ def match_step_yield(run: DomainRun, domain: Domain) -> DataFrame:
     after_last = len(steps) + 1
     is_seed = f"step_no IN ({', '.join(str(step.number) for step in steps if step.is_seed)})"
     every_step = [(part.source.id, step.number) for part in run.sources for step in steps]
-    events = [literal_rows(run.registered.sparkSession, every_step, "source_id bigint, step_no int")]
+    events = [literal_rows(run.changed_links.sparkSession, every_step, "source_id bigint, step_no int")]
     for part in run.sources:
         source_id, outcome = f"{part.source.id}L AS source_id", part.resolution
         never_linked = outcome.unresolved.select("uid").distinct()

@@ -26,7 +26,7 @@ from onefold.plans import daily
 from onefold.plans.resolution import onboard_source
 from onefold.reports.runs import missed_changes, unresolved_worklist
 from tests import scenario
-from tests.helpers import ATTRIBUTES, bag, catalog_of, day, state_of, write_tables
+from tests.helpers import ATTRIBUTES, bag, catalog_of, day, frame, state_of, write_tables
 
 MASTER_COLUMNS = ("id", *ATTRIBUTES, "last_modified_ts", "last_modified_by")
 LINK_COLUMNS = ("source_id", "uid", "master_id")
@@ -89,6 +89,16 @@ def test_first_run_publishes_tagged_masters_with_metadata(first_run):
     )
 
 
+def test_ids_and_identifiers_stored_as_decimals_give_the_same_tables(spark, first_run, tmp_path):
+    for table in PATIENT.tables:
+        rows = frame(spark, scenario.TABLES.get(table.name, []), table.schema).coalesce(1)
+        decimals = {name: rows[name].cast("decimal(38,0)") for name, data_type in rows.dtypes if data_type == "bigint"}
+        rows.withColumns(decimals).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    run = run_domain(spark, PATIENT, str(tmp_path), f"{tmp_path}/output")
+    assert {n: bag(run.read(n)) for n in run.tables} == {n: bag(first_run.read(n)) for n in first_run.tables}
+    assert len(list(tmp_path.glob("output/tables/links/*"))) == 1
+
+
 def test_a_second_run_links_what_a_later_source_founded(spark, inputs, first_run, tmp_path):
     run_time = datetime(2024, 3, 10, 2, 30)
     options = RunOptions(combine_sources=True, run_time=run_time)
@@ -163,6 +173,11 @@ def test_faulty_arguments_are_refused_before_any_write(spark, inputs, tmp_path):
         run_domain(spark, misspelt, inputs, str(tmp_path))
     with pytest.raises(ConfigError, match="cannot stop after"):
         run_domain(spark, PATIENT, inputs, str(tmp_path), options=RunOptions(stop_after="resolve:portal"))
+    with pytest.raises(ConfigError, match="needs a run_id"):
+        run_domain(spark, PATIENT, inputs, str(tmp_path), str(tmp_path))
+    renamed = tuple(replace(t, schema=t.schema.replace("legal_hold", "on_hold")) for t in PATIENT.tables)
+    with pytest.raises(ConfigError, match="clinic_client lacks the columns.*on_hold"):
+        run_domain(spark, replace(PATIENT, tables=renamed), inputs, str(tmp_path))
     assert files_in(tmp_path) == {}
 
 
