@@ -24,15 +24,16 @@ def fit_quality_model(
     are collected. Labels that are null, have no document or contradict each other are left out, and repeated
     rows count once. With one label only, all texts get that label; with none, all score 0.5.
     """
-    sample = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(sample_rows)
     )
+    # Thinning first keeps every partition from sending a whole sample of its own to the one task that takes the limit.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    sample = usable.where(draw <= sample_rows / max(usable.count(), 1)).orderBy(draw).limit(sample_rows)
     described = annotate(
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"),
         lambda texts: zip(text_features(texts)),
