@@ -21,7 +21,8 @@ from onefold.llm.tasks import Columns, annotate, map_groups, map_texts
 from onefold.operators.joins import broadcast_if_small, lookup
 from onefold.operators.numbering import assign_ids
 
-TILE_SHINGLES = 100_000
+TILE_SHINGLES = 200_000
+SET_OVERHEAD_SHINGLES = 200
 ALLOCATION_SHINGLES = 200_000
 HAS_WORDS = r"coalesce(row.text RLIKE '[^\\x20\\x09-\\x0D]', false)"
 TEXT = "cast(row.text AS binary) AS text"
@@ -130,9 +131,13 @@ def _neighbourhoods(sets: DataFrame, partition: Partition, scratch: Scratch) ->
     users = probes.selectExpr("*", "true AS seeks").union(index.selectExpr("*", "false AS seeks"))
     pivot = F.expr("min(if(seeks, NULL, node)) AS pivot")
     lists = users.groupBy("key", "whole").agg(pivot, F.expr("any(seeks) AS used"))
-    members = lookup(users, lists.where("used"), ["key", "whole"]).where("node != pivot").groupBy("pivot", "node")
-    members = members.agg(F.expr("any(seeks) AS seeks"), F.expr("any(NOT seeks) AS is_listed"))
-    neighbourhoods = scratch.table(members.join(sets.selectExpr("node", "size AS weight"), "node"), "neighbourhoods")
+    neighbourhoods = (
+        lookup(users, lists.where("used"), ["key", "whole"])
+        .groupBy("pivot", "node")
+        .agg(F.expr("any(seeks) AS seeks"), F.expr("any(NOT seeks) AS is_listed"), F.count("*").alias("meetings"))
+        .join(sets.selectExpr("node", f"size + {SET_OVERHEAD_SHINGLES} AS weight"), "node")
+    )
+    neighbourhoods = scratch.table(neighbourhoods, "neighbourhoods")
     scratch.drop(signatures, probes)
     return neighbourhoods
 
@@ -140,40 +145,39 @@ def _neighbourhoods(sets: DataFrame, partition: Partition, scratch: Scratch) ->
 def _links(neighbourhoods: DataFrame, sets: DataFrame, partition: Partition, scratch: Scratch) -> DataFrame:
     """Verified edges ``(a, b)`` that connect all that the similar pairs connect.
 
-    First each node is compared with its pivots, which links a crowd of near copies at linear cost. Nodes that have
-    a linked pivot in common need no comparison after that. So only the strays, those outside a neighbourhood's
-    largest such clan, are compared with the rest of it.
+    First each node is compared with the pivot that it meets most often, which links a crowd of near copies at linear
+    cost. A pivot and the nodes linked to it are a clan, and need no comparison with each other. So after that only
+    the strays, those outside a neighbourhood's largest clan, are compared with the rest of it.
     """
 
     def verified(sides: DataFrame, *block: str) -> DataFrame:
-        link = partial(_verify, partition)
+        sides, link = scratch.table(sides, "sides"), partial(_verify, partition)
         edges = compare_in_tiles(sides, block, sets.select("node", "text"), link, "a bigint, b bigint", TILE_SHINGLES)
         return scratch.table(edges, "edges")
 
-    pivots = neighbourhoods.selectExpr("pivot", "pivot AS node", "1L AS weight", "true AS is_left").distinct()
-    stars = verified(pivots.union(neighbourhoods.selectExpr("pivot", "node", "weight", "false")), "pivot")
+    favourites = first_per_key(neighbourhoods.where("node != pivot"), ["node"], ["meetings DESC", "pivot"])
+    star_roles = "stack(2, pivot, 1L, true, node, weight, false) AS (node, weight, is_left)"
+    stars = verified(favourites.selectExpr("pivot", star_roles).distinct(), "pivot")
 
-    clans = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("clan"))
-    members = lookup(neighbourhoods, clans, ["node"], "left").withColumn("clan", F.coalesce("clan", "node"))
-    largest = members.groupBy("pivot", "clan").count().groupBy("pivot").agg(
-        F.expr("max(struct(count, clan)).clan AS largest"), F.expr("sum(count) AS members")
-    )
-    members = lookup(members, largest.where("members > 1"), ["pivot"])
+    members = lookup(neighbourhoods, stars.selectExpr("b AS node", "a AS clan"), ["node"], "left")
+    members = members.withColumn("clan", F.coalesce("clan", "node"))
+    clans = members.groupBy("pivot", "clan").count()
+    largest = first_per_key(clans, ["pivot"], ["count DESC", "clan"]).selectExpr("pivot", "clan AS largest")
     # Stray seekers meet all listed nodes, and stray listed nodes meet the other seekers.
     roles = """stack(4,
         0, true, seeks AND clan != largest,      0, false, is_listed,
         1, true, is_listed AND clan != largest,  1, false, seeks AND clan = largest) AS (half, is_left, applies)"""
-    sides = members.selectExpr("pivot", "node", "weight", roles).where("applies").drop("applies")
-    return stars.union(verified(scratch.table(sides, "strays"), "pivot", "half"))
+    sides = lookup(members, largest, ["pivot"]).selectExpr("pivot", "node", "weight", roles)
+    return stars.union(verified(sides.where("applies").drop("applies"), "pivot", "half"))
 
 
 def _verify(partition: Partition, left: pa.Table, right: pa.Table) -> Columns:
-    """Compare each left set with all right ones; give an edge to each linked node from the least that it reaches."""
+    """Compare each left set with all right ones; give an edge to each linked node from the first left one it reaches."""
     both = pa.concat_tables([left, right])
     shingles, bounds = numbered_sets(both["text"].to_pylist(), partition.width)
     nodes, sizes = both["node"].to_numpy(), np.diff(bounds)
     right_shingles, right_starts = shingles[bounds[len(left)] :], bounds[len(left) : -1] - bounds[len(left)]
-    least, in_set = nodes.copy(), np.zeros(shingles.max() + 1, np.int32)
+    first, in_set = np.arange(len(nodes)), np.zeros(shingles.max() + 1, np.int32)
     for row in range(len(left)):
         own = shingles[bounds[row] : bounds[row + 1]]
         in_set[own] = 1
@@ -182,6 +186,7 @@ def _verify(partition: Partition, left: pa.Table, right: pa.Table) -> Columns:
         union = sizes[row] + sizes[len(left) :] - common
         similar = common * partition.threshold.denominator >= union * partition.threshold.numerator
         if similar.any():
-            joined = np.append(least[len(left) :][similar], least[row])
-            least[np.isin(least, joined)] = joined.min()
-    return {"a": least[least != nodes], "b": nodes[least != nodes]}
+            joined = np.append(first[len(left) :][similar], first[row])
+            first[np.isin(first, joined)] = joined.min()
+    linked = nodes[first] != nodes
+    return {"a": nodes[first][linked], "b": nodes[linked]}

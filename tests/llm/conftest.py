@@ -28,7 +28,7 @@ def in_small_pieces(as_if_large, monkeypatch, settings):
     """Cut a few rows into many batches, buckets, blocks and tiles, as happens to a large corpus."""
     monkeypatch.setattr(repeats, "BUCKET_ROWS", 200)
     monkeypatch.setattr(stretches, "REGION_BYTES", 700)
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 300)
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 1000)
     monkeypatch.setattr(jaccard, "ALLOCATION_SHINGLES", 1000)
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 60)
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 400)
