@@ -50,7 +50,8 @@ class Encoder(Vocabulary):
     def _by_library(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         decoded = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(False)]
         encoding = self._library.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type), np.bincount(np.array(encoding.word_ids, int), minlength=len(chunks))
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(chunks))
+        return np.array(encoding.ids, self.id_type), sizes
 
     @cached_property
     def _tables(self) -> tuple[np.ndarray, pd.Index, np.ndarray]:

@@ -172,7 +172,7 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, partition: Partition, scr
 
 
 def _verify(partition: Partition, left: pa.Table, right: pa.Table) -> Columns:
-    """Compare each left set with all right ones; give an edge to each linked node from the first left one it reaches."""
+    """Compare each left set with all right ones; each linked node gets an edge from the first that it reaches."""
     both = pa.concat_tables([left, right])
     shingles, bounds = numbered_sets(both["text"].to_pylist(), partition.width)
     nodes, sizes = both["node"].to_numpy(), np.diff(bounds)

@@ -129,8 +129,8 @@ def _notices(text: bytes, plain: str, candidates: dict[Phrase, set[int]]) -> lis
 def _verified(plain: str, word_starts: list[int], phrase: Phrase, place: int) -> Iterator[_Match]:
     """The runs of words that match a phrase which, without edits, would start at ``place``."""
 
-    def words_near(position: int) -> range:
-        return range(bisect_left(word_starts, position - phrase.edits), bisect_right(word_starts, position + phrase.edits))
+    def words_near(spot: int) -> range:
+        return range(bisect_left(word_starts, spot - phrase.edits), bisect_right(word_starts, spot + phrase.edits))
 
     for first in words_near(place):
         for end in words_near(place + len(phrase.words) + 1):

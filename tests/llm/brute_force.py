@@ -57,7 +57,8 @@ def similar_embeddings(rows, threshold=0.93):
     for places in spaces.values():
         matrix = np.array([rows[place][1] for place in places], float)
         norms = np.linalg.norm(matrix, axis=1)
-        links += np.array(places)[np.argwhere(np.triu(matrix @ matrix.T / np.outer(norms, norms) >= threshold, 1))].tolist()
+        cosines = matrix @ matrix.T / np.outer(norms, norms)
+        links += np.array(places)[np.argwhere(np.triu(cosines >= threshold, 1))].tolist()
     ids, degrees = [row[0] for row in rows], np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     return [(i, n, least, i == least) for i, n, least in zip(ids, degrees, least_connected(ids, links), strict=True)]
 

@@ -23,7 +23,7 @@ def tangled_corpus():
         texts.append(edited(random, texts[-1], 3))
     crowd, line = prose(random, 90), prose(random, 16)
     texts += [edited(random, crowd, random.randrange(1, 5)) for _ in range(120)]
-    texts += [f"{prose(random, random.randrange(3), 3)} {line} {prose(random, random.randrange(5), 3)}" for _ in range(50)]
+    texts += [f"{prose(random, number % 3, 3)} {line} {prose(random, number % 5, 3)}" for number in range(50)]
     random.shuffle(texts)
     return [*enumerate(texts, 1000), *ODD_ROWS, (None, texts[0])]
 

@@ -31,8 +31,9 @@ def disclosing_spans(texts, strictness=1.1):
     risky = defaultdict(set)
     for numbers in holders.values():
         information, joint = log(len(texts) / len(numbers)), Counter(term for n in numbers for term in terms[n])
+        disclosing = {t for t in joint if log(joint[t] / term_docs[t]) + information >= information / strictness}
         for number in numbers:
-            risky[number] |= {t for t in joint if log(joint[t] / term_docs[t]) + information >= information / strictness}
+            risky[number] |= disclosing
     for number, text in enumerate(texts):
         hidden = {place for _, start, end in found[number] for place in range(start, end)}
         words = re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", brute_force.lowered(text) if hidden else "")
