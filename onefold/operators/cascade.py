@@ -23,13 +23,16 @@ from onefold.execution import concurrently, materialize, materialize_measured
 from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
 from onefold.operators.groups import aggregate_within
-from onefold.operators.joins import hot_keys, key_set
+from onefold.operators.joins import fits_one_task, hot_keys, key_set
 from onefold.operators.masking import with_domain_tags
 from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
 from onefold.specs import Domain, Rule
 
 ASSIGNMENT_COLUMNS = ("uid", "master_id", "last_modified_ts", "step_no")
 
+# What a row of the pool belongs to: a record to its uid, and a master to itself.
+OWNER = "struct(uid, id)"
+
 # Stand-ins for a step number: before the first step, and not at all.
 STORED = 0
 NEVER = -1
@@ -174,7 +177,8 @@ class _Pool:
         self._rows = records.selectExpr("*", "int(NULL) AS step_no")
         self._linked = [self._rows.limit(0).withColumnRenamed("id", "master_id").selectExpr(*ASSIGNMENT_COLUMNS)]
         self._versions = [self._rows.limit(0).drop("uid")]
-        self._hot_uids = None if one_record_per_uid else hot_keys(records, ["uid"], counts["row_count"])
+        self._hot_uids = None if one_record_per_uid else hot_keys(records, [OWNER], counts["row_count"])
+        self._outcome_rows = 0
         self._last_change = NEVER
         self._last_pass = dict.fromkeys(domain.rules, NEVER)
 
@@ -197,9 +201,9 @@ class _Pool:
         return masters
 
     def seed(self, step: Step) -> None:
-        if self._counts[f"seedable_{step.rule.name}"]:
+        if seedable := self._counts[f"seedable_{step.rule.name}"]:
             before = self._last_id
-            founded, self._last_id = seed_masters(self.records(), step.rule, self._domain, before)
+            founded, self._last_id = seed_masters(self.records(), step.rule, self._domain, before, seedable)
             self._versions.append(self.add_masters(founded, self._last_id - before, step.number))
 
     def run_pass(self, step: Step, ahead: Sequence[Step]) -> None:
@@ -217,6 +221,7 @@ class _Pool:
             f"{stamp} AS step_no",
         )
         counts = {**_open_counts(self._domain, "_stays"), "updates": "count_if(updated)"}
+        self._outcome_rows = self._counts["row_count"]
         outcome, self._counts = materialize_measured(outcome, counts)
 
         self._rows = outcome.where("_stays").drop("_stays", "updated", "master_id")
@@ -225,11 +230,15 @@ class _Pool:
             self._versions.append(outcome.where("updated").selectExpr("id", *self._domain.record_values, "step_no"))
             self._last_change = step.number
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A small pool needs no shuffle, unless it has to be picked out of a large outcome of the last pass."""
+        return rows.coalesce(1) if fits_one_task(max(self._counts["row_count"], self._outcome_rows)) else rows
+
     def _match(self, rule: Rule) -> DataFrame:
         """Give each record its lowest matching ``master_id``, and each master its surviving values."""
         hot = hot_keys(self._rows, rule.key, self._counts["row_count"])
         aggregates = {"_lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
-        met = aggregate_within(self._rows, rule.key, aggregates, hot=hot)
+        met = aggregate_within(self._gathered(self._rows), rule.key, aggregates, hot=hot)
         outdated = f"uid IS NULL AND {IS_OUTDATED}"
         return met.selectExpr(
             "id",
@@ -245,9 +254,10 @@ class _Pool:
         if self._one_record_per_uid:
             return matched
         matched = matched if self._hot_uids is None else materialize(matched)
-        shared = aggregate_within(matched, ["uid"], {"_best": BEST_MATCH}, hot=self._hot_uids)
+        owned = self._gathered(matched).withColumn("_owner", F.expr(OWNER))
+        shared = aggregate_within(owned, ["_owner"], {"_best": BEST_MATCH}, hot=self._hot_uids)
         return shared.selectExpr(
-            "* EXCEPT (master_id, last_modified_ts, _best)",
+            "* EXCEPT (master_id, last_modified_ts, _owner, _best)",
             "-_best.negated_id AS master_id",
             "if(_best IS NULL, last_modified_ts, _best.last_modified_ts) AS last_modified_ts",
         )

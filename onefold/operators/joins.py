@@ -92,6 +92,11 @@ def is_complete(key: Sequence[str]) -> str:
     return "(" + " AND ".join(f"{part} IS NOT NULL" for part in key) + ")"
 
 
+def fits_one_task(at_most_rows: int | None) -> bool:
+    """Whether rows are known to be fewer than a single key may bring to a task. Then they need no shuffle."""
+    return at_most_rows is not None and at_most_rows < HOT_KEY_ROWS
+
+
 def hot_keys(df: DataFrame, key: Sequence[str], at_most_rows: int | None = None) -> DataFrame | None:
     """The hashes of the complete keys that have ``HOT_KEY_ROWS`` rows or more, or None if there are none.
 
@@ -99,7 +104,7 @@ def hot_keys(df: DataFrame, key: Sequence[str], at_most_rows: int | None = None)
     somewhat under it may be listed too. The list only steers how work is spread, and no result depends on it.
     A known bound ``at_most_rows`` can spare the scan.
     """
-    if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
+    if fits_one_task(at_most_rows):
         return None
     share = min(1.0, SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
     expected = share * HOT_KEY_ROWS

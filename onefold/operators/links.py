@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.execution import concurrently, materialize
+from onefold.execution import concurrently, materialize_measured
 from onefold.operators.joins import lookup, update_from
 from onefold.operators.numbering import assign_ids, greatest_id
 from onefold.specs import LINK_COLUMNS, RECORD_KEY, Domain
@@ -30,8 +30,9 @@ def _beside_links(records: DataFrame, links: DataFrame) -> DataFrame:
     return per_uid.join(links, list(RECORD_KEY), "left")
 
 
-def _discovered(compared: DataFrame, domain: Domain, after: int) -> DataFrame:
-    numbered, _ = assign_ids(compared.where(IS_UNSEEN).select(*RECORD_KEY, "admitted_ts"), RECORD_KEY, after=after)
+def _discovered(compared: DataFrame, domain: Domain, after: int, at_most_rows: int | None = None) -> DataFrame:
+    unseen = compared.where(IS_UNSEEN).select(*RECORD_KEY, "admitted_ts")
+    numbered, _ = assign_ids(unseen, RECORD_KEY, after=after, at_most_rows=at_most_rows)
     return numbered.selectExpr(
         "id",
         "cast(NULL AS bigint) AS master_id",
@@ -87,12 +88,13 @@ def link_changes(
         awaits_time: Predicate for links that take a timestamp even though they have none.
     """
     due = f"({IS_UNSEEN}) OR id IS NOT NULL AND coalesce({IS_BEHIND}, source_ts IS NOT NULL AND {awaits_time})"
-    changed, after = concurrently(
+    (changed, measured), after = concurrently(
         links.sparkSession,
-        lambda: materialize(_beside_links(records, links).where(due)),
+        lambda: materialize_measured(_beside_links(records, links).where(due), {"row_count": "count(*)"}),
         lambda: greatest_id(links) if last_id is None else last_id,
     )
-    return _advanced(changed.where("id IS NOT NULL"), domain).unionByName(_discovered(changed, domain, after))
+    discovered = _discovered(changed, domain, after, measured["row_count"])
+    return _advanced(changed.where("id IS NOT NULL"), domain).unionByName(discovered)
 
 
 def as_kept(links: DataFrame) -> DataFrame:

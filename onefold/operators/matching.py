@@ -86,13 +86,15 @@ def apply_survivorship(master: DataFrame, records: DataFrame, rule: Rule, domain
     )
 
 
-def seed_masters(records: DataFrame, rule: Rule, domain: Domain, after: int) -> tuple[DataFrame, int]:
+def seed_masters(
+    records: DataFrame, rule: Rule, domain: Domain, after: int, at_most_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """Found a master per key value among the records that the rule may seed; also return the last id used.
 
     Each copies its newest record, nulls included. Ids continue from ``after`` in ascending key order.
     """
     founders = newest_per_key(records.where(rule.seeds_when), rule, domain).select("newest.*")
-    return assign_ids(with_domain_tags(founders, domain), rule.key, after=after)
+    return assign_ids(with_domain_tags(founders, domain), rule.key, after=after, at_most_rows=at_most_rows)
 
 
 def match_rules(records: DataFrame, master: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Handing data to other readers, including those who may not see personal details. Masking always comes after any join."""
+"""Handing data to other readers, who may not all see personal details. Masking always comes after any join."""
 
 from __future__ import annotations
 
