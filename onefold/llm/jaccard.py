@@ -114,7 +114,7 @@ def _neighbourhoods(sets: DataFrame, partition: Partition, scratch: Scratch) ->
 
     The pivot of an index list is its least node. Every similar pair is a seeker and a listed node of some pivot.
     """
-    schema = "key bigint, whole boolean, placement bigint, segment int, depths int"
+    schema = "key bigint, whole boolean, empty boolean, placement bigint, segment int, depths int"
     signatures = map_texts(sets.select("node", "open", "text"), partition.signatures, schema)
     wholes = signatures.where("whole")
     # A deletion matters only where it gives another set's whole segment.

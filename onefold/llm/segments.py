@@ -29,6 +29,8 @@ from onefold.llm.tasks import Columns, Rows, numpy_columns
 
 BAND_RATIO = Fraction(8, 5)
 SEGMENTS_PER_DIFFERENCE = Fraction(5, 4)
+# Sets that share an empty segment have nothing in common and must all be compared, unlike a crowd of near copies.
+EMPTY_LIST_COST = 1 << 20
 LARGEST_SET = 1 << 31
 HALF = np.uint64(32)
 
@@ -110,10 +112,11 @@ class Partition:
         keys[len(cut.keys) :] -= cut.shingles
         placed = owners_of(cut.bounds)[segment]
         rows = np.flatnonzero((open_bits >> cut.visiting & 1)[placed])
-        placed = placed[rows]
+        placed, whole = placed[rows], rows < len(cut.keys)
         return {
             "key": keys[rows],
-            "whole": rows < len(cut.keys),
+            "whole": whole,
+            "empty": cut.filling[segment[rows]] == np.where(whole, 0, 1),
             "placement": (2 * node + cut.visiting)[placed],
             "segment": segment[rows] - cut.bounds[placed],
             "depths": (self._differences(cut.size, cut.visiting, cut.size) + 1)[placed],
@@ -121,18 +124,19 @@ class Partition:
 
 
 def allocate(signatures: pa.Table) -> Columns:
-    """The index lists (``key``, ``whole``) that each ``node`` looks up: the shortest that add up to its ``depths``.
+    """The index lists (``key``, ``whole``) that each ``node`` looks up: the cheapest that add up to its ``depths``.
 
     Each signature comes with the number of indexed sets that have it as a whole segment (``wholes``) and as a
     deletion (``deletions``). Depth is added greedily where it costs least; a segment's second follows its first.
     """
     signatures = signatures.sort_by([("placement", "ascending"), ("segment", "ascending"), ("whole", "descending")])
-    key, whole, placement, depths, wholes, deletions = numpy_columns(
-        signatures, "key", "whole", "placement", "depths", "wholes", "deletions"
+    key, whole, empty, placement, depths, wholes, deletions = numpy_columns(
+        signatures, "key", "whole", "empty", "placement", "depths", "wholes", "deletions"
     )
     others = wholes - (whole & (placement % 2 == 0))
     segment_bounds = np.append(np.flatnonzero(whole), len(whole))
-    first, second = others[whole], sums(np.where(whole, deletions, others), segment_bounds)
+    price = np.where(empty, EMPTY_LIST_COST, 1)
+    first, second = (price * others)[whole], sums(price * np.where(whole, deletions, others), segment_bounds)
 
     owner, cost = np.repeat(placement[whole], 2), np.column_stack([first, np.maximum(first, second)]).ravel()
     turn = ranges(0, np.diff(np.flatnonzero(opens_run(owner)), append=len(owner)))

@@ -43,9 +43,10 @@ def test_one_row_of_each_group_stays_and_so_do_texts_without_words(spark):
     assert bag(drop_near_duplicates(docs_frame(spark, rows, "digest"))) == bag((*row, "kept", "kept") for row in kept)
 
 
-def test_depth_goes_where_lists_are_shortest():
-    names = ["segment", "whole", "key", "wholes", "deletions"]
-    signatures = [(0, True, 10, 900, 0), (1, True, 11, 1, 2), (1, False, 21, 3, 0), (2, True, 12, 2, 500)]
+def test_depth_goes_where_lists_are_shortest_and_to_empty_segments_last():
+    names = ["segment", "whole", "key", "wholes", "deletions", "empty"]
+    filled = [(0, True, 10, 900, 0), (1, True, 11, 1, 2), (1, False, 21, 3, 0), (2, True, 12, 2, 500)]
+    signatures = [*((*row, False) for row in filled), (3, True, 13, 2, 0, True)]
     table = pa.Table.from_pylist([dict(zip(names, row, strict=True), placement=8, depths=3) for row in signatures])
     probes = allocate(table)
     assert set(zip(probes["key"], probes["whole"], strict=True)) == {(11, False), (21, True), (12, True)}
