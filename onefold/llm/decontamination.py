@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.execution import materialize
+from onefold.functions.frames import union_all
 from onefold.llm.arrays import merged, owners_of, ranges
-from onefold.llm.rows import unwrapped, wrapped
+from onefold.llm.rows import text_digest, unwrapped, wrapped
+from onefold.llm.scratch import Scratch
 from onefold.llm.suffix_array import BREAK, SuffixArray
 from onefold.llm.tasks import annotate, text_bytes
 from onefold.llm.words import ALPHANUMERIC, Words
+from onefold.operators.joins import broadcast_if_small, lookup
 
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -33,8 +35,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A match counts if it has
     ``window`` words or is a whole shorter item. Each task builds a suffix array for one shard of documents after
-    another and binary-searches every suffix of every item in it, so the corpus is never shuffled. The benchmark is
-    broadcast in blocks of ``BENCHMARK_BLOCK_BYTES``, with one pass over the corpus for each.
+    another and binary-searches every suffix of every item in it. The benchmark is broadcast in blocks of
+    ``BENCHMARK_BLOCK_BYTES``, with one pass over the corpus for each, and only hits are kept between passes. So the
+    corpus is never written, and is shuffled, once, only if earlier blocks have too many hits to broadcast.
 
     The new columns replace any of the same names; positions count words from 0:
 
@@ -49,8 +52,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     if window < 1:
         raise ValueError("window must be positive")
     found = docs.withColumns({name: F.lit(None).cast(data_type) for name, data_type in FINDINGS.items()})
-    for number, items in enumerate(_blocks(benchmark)):
-        found = _searched(materialize(found) if number else found, _Block.of(items, window))
+    blocks = (_Block.of(items, window) for items in _blocks(benchmark))
+    with Scratch(docs.sparkSession) as scratch:
+        block, hits = next(blocks), []
+        for following in blocks:
+            hits.append(scratch.table(_hits(found, block), "hits"))
+            block = following
+        found = _searched(_with_hits(found, hits) if hits else found, block)
     n_hit = F.expr("aggregate(hit_spans, 0L, (words, span) -> words + span.end - span.start)")
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {least_percent} * n_words")
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
@@ -87,6 +95,26 @@ def _searched(docs: DataFrame, block: _Block) -> DataFrame:
     )
 
 
+def _hits(docs: DataFrame, block: _Block) -> DataFrame:
+    """The ``digest`` and findings of each distinct text that matches an item of the block."""
+    found = _searched(docs.select("text", *FINDINGS), block)
+    return found.where("longest_match IS NOT NULL").select(text_digest(), *FINDINGS).distinct()
+
+
+def _with_hits(docs: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """Fill in the findings of earlier blocks. A text has at most one row per block; its spans may still overlap."""
+    numbered = union_all(rows.withColumn("block", F.lit(number)) for number, rows in enumerate(hits))
+    per_text = numbered.groupBy("digest").agg(
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")),
+        F.expr("min_by(longest_match, struct(-longest_match.length, longest_match.start, block)) AS longest_match"),
+    )
+    rows = lookup(wrapped(docs, digest=text_digest()), broadcast_if_small(per_text), ["digest"], "left")
+    row = F.col("row")
+    for name in FINDINGS:
+        row = row.withField(name, F.col(name))
+    return unwrapped(rows.select(row.alias("row")))
+
+
 def _symbols(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts as numbers, and their bounds. A break follows each text, and stands for any word that no item has."""
     known = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy() + 1
@@ -140,8 +168,10 @@ def _search_shard(block: _Block, texts: list[bytes], *earlier: list) -> Iterator
         if new_items:
             lengths = longest[first:last]
             starts, start = np.flatnonzero(lengths), lengths.argmax()
-            spans = list(zip(*merged(*np.vstack([np.c_[starts, starts + lengths[starts]], *spans]).T), strict=True))
+            spans = np.vstack([np.c_[starts, starts + lengths[starts]], *spans])
             item = block.item_of[source[first + start]]
             match = (lengths[start], start, block.item_ids[item], source[first + start] - block.bounds[item])
             best = max(best or match, match, key=lambda candidate: (candidate[0], -candidate[1]))
+        if len(spans):
+            spans = list(zip(*merged(*np.transpose(spans)), strict=True))
         yield last - first - 1, spans, sorted(new_items.union(old_items or ()) - {None}), best

@@ -61,6 +61,21 @@ def test_odd_rows_against_a_benchmark_in_several_blocks(spark, in_small_pieces):
         assert length == longest and words[start:][:length] in sources
 
 
+def test_further_blocks_change_no_finding_and_neither_copy_nor_shuffle_the_corpus(spark, tmp_path, monkeypatch):
+    random = Random(11)
+    benchmark = benchmark_frame(spark, [(number, prose(random, 12, vocabulary=4)) for number in range(8)])
+    rows = [*ODD_ROWS, *[(number, prose(random, 60, vocabulary=5)) for number in range(50)] * 2]
+    docs_frame(spark, rows, "items", "digest", "row").write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    at_once = find_contamination(docs, benchmark, window=4)
+    monkeypatch.setattr("onefold.llm.decontamination.BENCHMARK_BLOCK_BYTES", 150)
+    in_blocks = find_contamination(docs, benchmark, window=4)
+
+    assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, at_once.collect()))
+    assert sorted(in_blocks.inputFiles()) == sorted(docs.inputFiles())
+    assert "BroadcastHashJoin" in executed_plan(in_blocks) and "Exchange hash" not in executed_plan(in_blocks)
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_does_not_condemn_it(spark):
     passage = " ".join("abcdefghijklmn")
     benchmark = benchmark_frame(spark, [(1, f"so {passage}")])
