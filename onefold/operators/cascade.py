@@ -13,7 +13,7 @@ rewrote, so the steps cannot be merged into one join. Two facts keep them small:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from onefold.execution import concurrently, materialize, materialize_measured
 from onefold.functions.frames import union_all
 from onefold.functions.keys import explode_keys
-from onefold.operators.groups import aggregate_within
+from onefold.operators.groups import aggregate_in_one_task, aggregate_within
 from onefold.operators.joins import fits_one_task, hot_keys, key_set
 from onefold.operators.masking import with_domain_tags
 from onefold.operators.matching import BEST_MATCH, IS_OUTDATED, newest_record, seed_masters, surviving_values
@@ -230,15 +230,19 @@ class _Pool:
             self._versions.append(outcome.where("updated").selectExpr("id", *self._domain.record_values, "step_no"))
             self._last_change = step.number
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _aggregated(
+        self, rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, str], hot: DataFrame | None
+    ) -> DataFrame:
         """A small pool needs no shuffle, unless it has to be picked out of a large outcome of the last pass."""
-        return rows.coalesce(1) if fits_one_task(max(self._counts["row_count"], self._outcome_rows)) else rows
+        if fits_one_task(max(self._counts["row_count"], self._outcome_rows)):
+            return aggregate_in_one_task(rows, key, aggregates)
+        return aggregate_within(rows, key, aggregates, hot=hot)
 
     def _match(self, rule: Rule) -> DataFrame:
         """Give each record its lowest matching ``master_id``, and each master its surviving values."""
         hot = hot_keys(self._rows, rule.key, self._counts["row_count"])
         aggregates = {"_lowest_id": "min(if(uid IS NULL, id, NULL))", "newest": newest_record(self._domain)}
-        met = aggregate_within(self._gathered(self._rows), rule.key, aggregates, hot=hot)
+        met = self._aggregated(self._rows, rule.key, aggregates, hot)
         outdated = f"uid IS NULL AND {IS_OUTDATED}"
         return met.selectExpr(
             "id",
@@ -254,8 +258,8 @@ class _Pool:
         if self._one_record_per_uid:
             return matched
         matched = matched if self._hot_uids is None else materialize(matched)
-        owned = self._gathered(matched).withColumn("_owner", F.expr(OWNER))
-        shared = aggregate_within(owned, ["_owner"], {"_best": BEST_MATCH}, hot=self._hot_uids)
+        owned = matched.withColumn("_owner", F.expr(OWNER))
+        shared = self._aggregated(owned, ["_owner"], {"_best": BEST_MATCH}, self._hot_uids)
         return shared.selectExpr(
             "* EXCEPT (master_id, last_modified_ts, _owner, _best)",
             "-_best.negated_id AS master_id",
