@@ -63,10 +63,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     A much larger table that is joined to it is then only scanned. Beyond that size the join shuffles as usual.
     """
-    text = ", ".join(f"cast({quoted(column)} AS string)" for column in df.columns)
-    size = f"coalesce(sum(octet_length(concat_ws('', {text})) + {ROW_OVERHEAD_BYTES}), 0)"
-    rows, measured = materialize_measured(df, {"size": size})
-    return F.broadcast(rows) if measured["size"] <= BROADCAST_BYTES else rows
+    rows, measured = materialize_measured(df, {"size": f"coalesce(sum({row_bytes(df.columns)}), 0)"})
+    return broadcast_within_budget(rows, measured["size"])
+
+
+def broadcast_within_budget(df: DataFrame, size: int) -> DataFrame:
+    """Mark ``df`` for broadcast if its ``size`` in bytes, which the caller has measured, allows."""
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def row_bytes(columns: Sequence[str]) -> str:
+    """Expression for about the bytes that a row of these columns takes in a broadcast."""
+    text = ", ".join(f"cast({quoted(column)} AS string)" for column in columns)
+    return f"octet_length(concat_ws('', {text})) + {ROW_OVERHEAD_BYTES}"
 
 
 def key_set(keys: DataFrame) -> DataFrame:
@@ -82,8 +91,7 @@ def rows_with(table: DataFrame, keys: DataFrame) -> DataFrame:
 def patched(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Like :func:`upserted`, for a result that is read often: the rows are computed once, the table only scanned."""
     rows, measured = materialize_measured(rows, {"row_count": "count(*)"})
-    keys = rows.select(key)
-    keys = F.broadcast(keys) if measured["row_count"] * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else keys
+    keys = broadcast_within_budget(rows.select(key), measured["row_count"] * ROW_OVERHEAD_BYTES)
     return table.join(keys, key, "left_anti").unionByName(rows).select(*map(quoted, table.columns))
 
 
@@ -112,9 +120,7 @@ def hot_keys(df: DataFrame, key: Sequence[str], at_most_rows: int | None = None)
     counts = df.where(is_complete(key)).sample(share, seed=0).groupBy(F.expr(_hot_hash(key))).count()
     found = counts.where(F.col("count") >= expected - four_standard_errors).selectExpr("_hot_hash", "true AS _hot")
     found, measured = materialize_measured(found, {"keys": "count(*)"})
-    if not measured["keys"]:
-        return None
-    return F.broadcast(found) if measured["keys"] * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else found
+    return broadcast_within_budget(found, measured["keys"] * ROW_OVERHEAD_BYTES) if measured["keys"] else None
 
 
 def mark_hot(rows: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:

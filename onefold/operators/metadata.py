@@ -104,10 +104,24 @@ def _narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str])
     sql = " ".join([*calculations.values(), *(f"{edge.parent_column} {edge.column}" for edge in source.joins)]).lower()
     if "*" in sql.replace("count(*)", ""):
         return catalog
-    views = {}
-    for name in {edge.view for edge in source.joins}:
-        views[name] = catalog.view(name, [column for column in catalog.table(name).columns if column.lower() in sql])
-    return catalog.with_views(views)
+
+    def narrow_view(name: str) -> DataFrame:
+        return catalog.view(name, [column for column in catalog.table(name).columns if column.lower() in sql])
+
+    names = sorted({edge.view for edge in source.joins})
+    views = concurrently(catalog.spark, *(partial(narrow_view, name) for name in names))
+    return catalog.with_views(dict(zip(names, views, strict=True)))
+
+
+def _ready_to_join(
+    catalog: Catalog, source: Source, calculations: Mapping[str, str]
+) -> tuple[Catalog, dict[Edge, DataFrame | None]]:
+    """The :func:`_narrowed` catalog and the :func:`hot_edge_keys`, worked out side by side."""
+    catalog.open(source.views.values())
+    narrow, hot = concurrently(
+        catalog.spark, partial(_narrowed, catalog, source, calculations), partial(hot_edge_keys, catalog, source)
+    )
+    return narrow, hot
 
 
 def source_metadata(
@@ -117,9 +131,7 @@ def source_metadata(
     calculations = source.calculations if calculations is None else calculations
     root = catalog.root(source)
     spine = entity_spine(state, root, source)
-    hot, catalog = concurrently(
-        catalog.spark, partial(hot_edge_keys, catalog, source), partial(_narrowed, catalog, source, calculations)
-    )
+    catalog, hot = _ready_to_join(catalog, source, calculations)
 
     # Records that share a join value, such as namesakes, share all its children. Unless a calculation
     # needs more of the record than that value, it is evaluated once per value instead of once per pair.
@@ -135,6 +147,11 @@ def source_metadata(
     return calculate(join_graph(spine, catalog, source, hot), RECORD_GRAIN, calculations)
 
 
+def sources_metadata(catalog: Catalog, sources: Iterable[Source], state: State) -> list[DataFrame]:
+    """:func:`source_metadata` of several sources, prepared side by side."""
+    return concurrently(catalog.spark, *(partial(source_metadata, catalog, source, state) for source in sources))
+
+
 def edge_counts(catalog: Catalog, source: Source, state: State) -> DataFrame:
     """How many joined rows each edge supplies per linked record, which shows whether the edges are right."""
     return source_metadata(catalog, source, state, count_calculations(source))
@@ -145,7 +162,8 @@ def source_totals(
 ) -> DataFrame:
     """A preview: ``joined_rows``, the calculations and the edge counts over all linked records together."""
     calculations = source.calculations if calculations is None else calculations
-    joined = join_graph(entity_spine(state, catalog.root(source), source), catalog, source)
+    narrow, hot = _ready_to_join(catalog, source, calculations)
+    joined = join_graph(entity_spine(state, catalog.root(source), source), narrow, source, hot)
     totals = calculate(joined, {}, {"joined_rows": "count(*)", **calculations, **count_calculations(source)})
     return totals.selectExpr(f"{source.id}L AS source_id", "*")
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from onefold.execution import materialize
+from onefold.execution import materialize, materialize_measured
 from onefold.functions.frames import first_per_key, quoted
 from onefold.operators.groups import sequence_within
-from onefold.operators.joins import hot_keys, key_set
+from onefold.operators.joins import broadcast_within_budget, hot_keys, key_set, row_bytes
 from onefold.specs import Table
 
 WIDE_TYPES = (StringType, BinaryType, ArrayType, StructType)
@@ -60,9 +60,13 @@ def latest_columns(extract: DataFrame, table: Table, wanted: Collection[str]) ->
         F.expr(f"max(struct({times}, {variant} AS _variant, struct({values}) AS _row)) AS _high"),
         F.expr(f"max(struct({times}, ~{variant} AS _variant)) AS _low"),
     )
-    best = materialize(extremes.selectExpr("_high._row.*", "_high._variant != ~_low._variant AS _tied"))
+    best = extremes.selectExpr("_high._row.*", "_high._variant != ~_low._variant AS _tied")
+    best, measured = materialize_measured(best, {"tied_bytes": f"sum(if(_tied, {row_bytes(table.key)}, 0))"})
+    if not measured["tied_bytes"]:
+        return best.drop("_tied")
     whole_key = F.struct(*table.key)
-    tied = rows.join(key_set(best.where("_tied").select(whole_key.alias("_key"))), whole_key == F.col("_key"), "semi")
+    tied_keys = broadcast_within_budget(best.where("_tied").select(whole_key.alias("_key")), measured["tied_bytes"])
+    tied = rows.join(tied_keys, whole_key == F.col("_key"), "semi")
     return best.where("NOT _tied").drop("_tied").union(latest_versions(tied, table).select(*map(quoted, kept)))
 
 

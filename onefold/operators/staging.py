@@ -49,6 +49,7 @@ def conform_source(root: DataFrame, source: Source, domain: Domain) -> DataFrame
 
 def conform_sources(catalog: Catalog, domain: Domain) -> DataFrame:
     """The records of all of a domain's sources, enabled or not."""
+    catalog.open(domain.root_views)
     return union_all(conform_source(catalog.root(source), source, domain) for source in domain.sources)
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onefold.execution import concurrently
 from onefold.operators.metadata import RECORD_GRAIN, calculate, entity_spine, join_graph
 from onefold.operators.resolution import State
 from onefold.operators.staging import conform_source, is_unmatchable
@@ -54,9 +56,12 @@ def validate_domain(catalog: Catalog, domain: Domain) -> None:
     for rule in domain.rules:
         with blaming(f"rule {rule.name}"):
             state.master.where(rule.seedable)
-    for source in domain.sources:
-        with blaming(f"source {source.name}"):
-            check_mapping(catalog, domain, source)
-            if source.edges or source.calculations:
-                joined = check_edges(catalog, source, state)
-                check_calculations(joined, domain, source.calculations, domain.rollups)
+    same_commit = catalog.with_views({})
+    concurrently(catalog.spark, *(partial(_check_source, same_commit, domain, s, state) for s in domain.sources))
+
+
+def _check_source(catalog: Catalog, domain: Domain, source: Source, state: State) -> None:
+    with blaming(f"source {source.name}"):
+        check_mapping(catalog, domain, source)
+        if source.edges or source.calculations:
+            check_calculations(check_edges(catalog, source, state), domain, source.calculations, domain.rollups)

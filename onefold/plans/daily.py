@@ -14,7 +14,7 @@ from onefold.domains import find_domain
 from onefold.execution import concurrently
 from onefold.functions.frames import literal_rows, union_all
 from onefold.operators.links import assign_links, link_changes, with_link_changes
-from onefold.operators.metadata import apply_metadata, combine_metadata, leading_metadata, source_metadata
+from onefold.operators.metadata import apply_metadata, combine_metadata, leading_metadata, sources_metadata
 from onefold.operators.resolution import ASSIGNMENT_SCHEMA, Changes, State, resolve_source
 from onefold.operators.staging import conform_sources
 from onefold.operators.validation import validate_domain
@@ -189,11 +189,9 @@ class _Run:
         return {PENDING + LINKS: Replace(assign_links(registered, assignments, self._domain), LINKS_LAYOUT)}
 
     def _derive_metadata(self) -> dict[str, Change]:
-        state = self._state
-        return {
-            PENDING + metadata_table(source): source_metadata(self._catalog, source, state)
-            for source in self._domain.metadata_sources
-        }
+        sources = self._domain.metadata_sources
+        tables = sources_metadata(self._catalog, sources, self._state)
+        return {PENDING + metadata_table(source): table for source, table in zip(sources, tables, strict=True)}
 
     def _publish(self) -> dict[str, Change]:
         domain, master = self._domain, self._state.master

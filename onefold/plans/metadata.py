@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from onefold.operators.metadata import apply_metadata, edge_counts, source_metadata, union_metadata
+from onefold.operators.metadata import apply_metadata, edge_counts, sources_metadata, union_metadata
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog
 from onefold.sources.state import MASTER, counts_table, metadata_table
@@ -20,7 +20,7 @@ def write_source_metadata(
 ) -> list[DataFrame]:
     """Replace the per-record metadata tables of the named sources, by default of all with calculations."""
     sources = [domain.source(name) for name in source_names] or domain.metadata_sources
-    tables = {metadata_table(source): source_metadata(catalog, source, state) for source in sources}
+    tables = dict(zip(map(metadata_table, sources), sources_metadata(catalog, sources, state), strict=True))
     stored = store.commit(tables)
     return [stored.read(name) for name in tables]
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from onefold.execution import materialize_all
+from onefold.execution import concurrently, materialize_all
 from onefold.functions.frames import literal_rows, quoted, union_all
 from onefold.operators.snapshot import latest_columns, latest_snapshot
 from onefold.sources.files import Folder
@@ -110,6 +110,13 @@ class Catalog:
             raise ConfigError(f"cannot see {table.name} as it was before {self.before}: merged rows have no history")
         return rows.where(F.col(table.arrival) < F.lit(self.before.isoformat()).cast("timestamp_ntz"))
 
+    def open(self, names: Iterable[str]) -> None:
+        """List the files and check the columns of several tables side by side, instead of each at its first use."""
+        tables = {table.name: table for table in map(self.describe, sorted(set(names) - set(self.views)))}
+        if unopened := [table for name, table in tables.items() if name not in self._scans]:
+            same_commit = self.with_views({})
+            concurrently(self.spark, *(partial(same_commit._parts, table) for table in unopened))
+
     def has(self, name: str) -> bool:
         """Whether there is a table or view of this name."""
         if name in self.views:

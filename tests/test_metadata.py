@@ -94,6 +94,13 @@ def test_write_back_refuses_a_field_that_was_not_calculated(catalog, state):
         apply_metadata(state.master, clinic_only, PATIENT)
 
 
+def test_totals_carry_no_notes_through_their_joins(spark, catalog, state, tmp_path):
+    stored = Catalog(spark, write_tables(spark, tmp_path, **scenario.TABLES), PATIENT.tables)
+    totals = source_totals(stored, HOSPITAL, state)
+    assert bag(totals) == bag(source_totals(catalog, HOSPITAL, state))
+    assert "notes#" not in executed_plan(totals)
+
+
 def test_notes_are_shuffled_only_for_the_ties_that_they_decide(spark, state, tmp_path):
     tied = [{**scenario.APPOINTMENTS[2], "notes": "ba"[n - 1], "actual_date": date(2024, 1, n)} for n in (1, 2)]
     tables = {**scenario.TABLES, "appointment": [*scenario.APPOINTMENTS, *tied]}
