@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
+from onefold.execution import concurrently
 from onefold.operators.migration import migrate_master
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog, read_extract
@@ -33,6 +37,12 @@ def published_state(snapshot: Snapshot, domain: Domain) -> State:
     return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS), retired)
 
 
+def following_state(store: TableStore, domain: Domain) -> Callable[[], State]:
+    """A function that gives the store's latest state, and the same object until there is a further commit."""
+    state_at = lru_cache(maxsize=1)(lambda number: published_state(store.snapshot(number), domain))
+    return lambda: state_at(store.snapshot().number)
+
+
 def load_state(spark: SparkSession, location: str | None, domain: Domain) -> State:
     """The state to start from; empty without a location.
 
@@ -44,8 +54,11 @@ def load_state(spark: SparkSession, location: str | None, domain: Domain) -> Sta
     snapshot = TableStore(spark, location).snapshot()
     if snapshot.number:
         return published_state(snapshot, domain)
-    master = Catalog(spark, location, domain.tables).table(HANDED_OVER_MASTER)
-    links = read_extract(spark, location, Table(f"{domain.name}_links", LINK_SCHEMA))
+    master, links = concurrently(
+        spark,
+        lambda: Catalog(spark, location, domain.tables).table(HANDED_OVER_MASTER),
+        lambda: read_extract(spark, location, Table(f"{domain.name}_links", LINK_SCHEMA)),
+    )
     return State(migrate_master(master, domain), links)
 
 
