@@ -14,9 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from onefold.domains import find_domain
 from onefold.operators.resolution import Changes
 from onefold.plans.daily import RunOptions, run_domain
+from onefold.plans.publication import publish_domain
 from onefold.plans.resolution import onboard_source
 from onefold.plans.sharing import expose_tables
-from onefold.queries import activity, audit, extracts, linkage, masking, matching, metadata, quality, runs, staging
+from onefold.plans.stewardship import SET_ASIDE, apply_decisions
+from onefold.queries import (
+    activity,
+    audit,
+    extracts,
+    linkage,
+    masking,
+    matching,
+    metadata,
+    publication,
+    quality,
+    runs,
+    staging,
+)
 from onefold.reports.state import link_summary
 from onefold.session import build_session
 from onefold.sources.catalog import Catalog, LandingCatalog
@@ -24,11 +38,13 @@ from onefold.sources.config import load_domain
 from onefold.sources.csv_extracts import load_extract_files
 from onefold.sources.state import LINKS, load_state
 from onefold.sources.store import TableStore
+from onefold.sources.widths import fit_number_widths, widened
 from onefold.specs import ConfigError, Domain
 from onefold.streaming.deliveries import DEFAULT_INTERVAL, StreamJob
 from onefold.streaming.domain import stream_domain
+from onefold.streaming.linked import stream_linked_metadata
 
-QUERY_MODULES = (runs, extracts, staging, matching, metadata, masking, activity, audit, quality, linkage)
+QUERY_MODULES = (runs, extracts, staging, matching, metadata, masking, publication, activity, audit, quality, linkage)
 
 
 def named_queries(modules: Iterable[ModuleType] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -53,7 +69,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _domain(inputs: Catalog, args: argparse.Namespace) -> Domain:
-    return load_domain(inputs, args.domain) if args.from_config else find_domain(args.domain)
+    configured = args.from_config or args.config
+    domain = load_domain(inputs, args.domain, config=args.config) if configured else find_domain(args.domain)
+    return widened(domain) if args.wide_numbers else domain
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace, state: str | None) -> tuple[Catalog, Domain]:
+    domain = _domain(Catalog(spark, args.input), args)
+    domain = fit_number_widths(Catalog(spark, args.input, domain.tables), domain, state)
+    return Catalog(spark, args.input, domain.tables), domain
+
+
+def _name_or_id(text: str) -> str | int:
+    return int(text) if text.isdecimal() else text
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,12 +97,32 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resolve every record of one source against the existing masters."""
-    domain = _domain(Catalog(spark, args.input), args)
-    catalog, before = Catalog(spark, args.input, domain.tables), load_state(spark, args.previous, domain)
+    catalog, domain = _inputs(spark, args, args.previous)
+    before = load_state(spark, args.previous, domain)
     run = onboard_source(catalog, domain, args.source, before, TableStore(spark, args.output))
     link_summary(run.after.links, domain).show(truncate=False)
 
 
+def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a Parquet table of data stewards' decisions and resolve; show how many were set aside, and why."""
+    catalog, domain = _inputs(spark, args, args.previous)
+    before, decisions = load_state(spark, args.previous, domain), spark.read.parquet(args.decisions)
+    published = apply_decisions(catalog, domain, before, decisions, TableStore(spark, args.output))
+    published.read(SET_ASIDE).groupBy("reason").count().show()
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the output's finished run, with its metadata view and masked tables, lasting names for plain SQL."""
+    catalog, domain = _inputs(spark, args, args.output)
+    print(*publish_domain(catalog, domain, TableStore(spark, args.output), args.database), sep="\n")
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the configured metadata and counts current while versioned links and masters land."""
+    job = StreamJob(spark, args.landing, args.output, None if args.once else args.interval)
+    stream_linked_metadata(job, args.domain, args.input, args.config).awaitTermination()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a domain current while Parquet files land in a subfolder of the input per table."""
     domain = _domain(LandingCatalog(spark, args.input), args)
@@ -106,21 +154,30 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--input", required=True, help="location of the input")
         subparser.add_argument("--output", required=command is not _query, help="location to publish in")
         if command is not _query:
-            subparser.add_argument("--domain", default="patient")
+            subparser.add_argument("--domain", type=_name_or_id, default="patient", help="its name or id")
         return subparser
 
     run, onboard, stream = add("run", _run), add("onboard", _onboard), add("stream", _stream)
-    for subparser in (run, onboard, stream):
-        subparser.add_argument("--previous", required=subparser is onboard, help="state to start from")
+    decide, publish, follow = add("decide", _decide), add("publish", _publish), add("follow", _follow)
+    for subparser in (run, onboard, stream, decide):
+        subparser.add_argument("--previous", required=subparser in (onboard, decide), help="state to start from")
+    for subparser in (run, onboard, stream, decide, publish):
         subparser.add_argument("--from-config", action="store_true", help="use the input's configuration tables")
+        subparser.add_argument("--wide-numbers", action="store_true", help="ids and identifiers have 38 digits")
+    for subparser in (run, onboard, stream, decide, publish, follow):
+        subparser.add_argument("--config", help="use the configuration tables at this location")
+    for subparser in (stream, follow):
+        subparser.add_argument("--interval", default=DEFAULT_INTERVAL)
+        subparser.add_argument("--once", action="store_true", help="take what has landed, then stop")
     run.add_argument("--run-id", default=date.today().isoformat(), help="give it again to resume; default today")
     run.add_argument("--changes", choices=[mode.value for mode in Changes], default=Changes.WATERMARK.value)
     run.add_argument("--combine-sources", action="store_true", help="roll metadata up across sources")
     run.add_argument("--database", help="make the published tables readable by name in this database")
     run.add_argument("--stop-after", metavar="STAGE")
     onboard.add_argument("source")
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL)
-    stream.add_argument("--once", action="store_true", help="take what has landed, then stop")
+    decide.add_argument("decisions", help="location of the decisions")
+    publish.add_argument("--database", help="default <domain>_domain")
+    follow.add_argument("landing", help="holds the folders links and master")
     add("load", _load).add_argument("table")
     add("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     return parser

@@ -18,6 +18,7 @@ from onefold.functions.frames import quoted
 from onefold.specs import ConfigError, Domain
 
 TAG_KEY = "personal_data"
+MASKABLE_TYPES = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # The values that a personal-data tag may take.
 ALLOWED_TAGS = (

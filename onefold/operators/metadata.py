@@ -99,7 +99,7 @@ def count_calculations(source: Source) -> dict[str, str]:
     return {f"{edge.name}${edge.column}": f"count({edge.name}.{edge.column})" for edge in source.joins}
 
 
-def _narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str]) -> Catalog:
+def narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str]) -> Catalog:
     """The catalog with the joined views cut down to the columns that an edge or a calculation might name."""
     sql = " ".join([*calculations.values(), *(f"{edge.parent_column} {edge.column}" for edge in source.joins)]).lower()
     if "*" in sql.replace("count(*)", ""):
@@ -116,10 +116,10 @@ def _narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str])
 def _ready_to_join(
     catalog: Catalog, source: Source, calculations: Mapping[str, str]
 ) -> tuple[Catalog, dict[Edge, DataFrame | None]]:
-    """The :func:`_narrowed` catalog and the :func:`hot_edge_keys`, worked out side by side."""
+    """The :func:`narrowed` catalog and the :func:`hot_edge_keys`, worked out side by side."""
     catalog.open(source.views.values())
     narrow, hot = concurrently(
-        catalog.spark, partial(_narrowed, catalog, source, calculations), partial(hot_edge_keys, catalog, source)
+        catalog.spark, partial(narrowed, catalog, source, calculations), partial(hot_edge_keys, catalog, source)
     )
     return narrow, hot
 

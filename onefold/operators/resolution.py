@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from onefold.operators.staging import (
     select_changed,
     source_watermark,
 )
+from onefold.operators.stewardship import resolve_assigned_first
 from onefold.sources.catalog import Catalog
 from onefold.specs import LINK_SCHEMA, Domain, Source
 
@@ -50,11 +52,14 @@ class State:
     Attributes:
         retired: The ``id`` of each master that was purged or merged away, with its ``survivor_id`` if it has
             one. These ids are never given to another subject.
+        assigned: ``source_id``, ``uid`` and ``master_id`` of the links that data stewards have tied to a master.
+            No rule moves them.
     """
 
     master: DataFrame
     links: DataFrame
     retired: DataFrame | None = None
+    assigned: DataFrame | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession, domain: Domain) -> State:
@@ -132,6 +137,8 @@ def resolve_source(
 
     staged = select_changed(conform_source(catalog.root(source), source, domain), links, changed)
     matchable, _ = drop_unmatchable(staged, source)
+    if state.assigned is not None:
+        resolve = partial(resolve_assigned_first, state.assigned.where(f"source_id = {source.id}"), resolve)
     resolution = resolve(
         matchable,
         state.master,

@@ -20,8 +20,9 @@ from onefold.operators.staging import conform_sources
 from onefold.operators.validation import validate_domain
 from onefold.sources.catalog import Catalog
 from onefold.sources.config import load_domain
-from onefold.sources.state import LINKS, LINKS_LAYOUT, MASTER, RETIRED_IDS, load_state, metadata_table
+from onefold.sources.state import ASSIGNED_LINKS, LINKS, LINKS_LAYOUT, MASTER, RETIRED_IDS, load_state, metadata_table
 from onefold.sources.store import Change, Replace, Snapshot, TableStore, Upsert
+from onefold.sources.widths import fit_number_widths
 from onefold.specs import ConfigError, Domain, Source
 
 PENDING = "pending/"
@@ -63,7 +64,7 @@ def run_domain(
 
     That is ``master``, ``links`` and a ``metadata_<source>`` table per source with calculations. Without
     ``previous`` this is a first load or full rebuild. An output serves as the next run's ``previous``, and
-    both may be the same location.
+    both may be the same location. If the inputs store whole numbers with up to 38 digits, so does the master.
 
     The stages are ``links``, ``resolve:<source>`` per enabled source, ``assign``, ``metadata`` and
     ``publish``. Each is recorded with its results, so a restart repeats at most one. Only the last touches
@@ -95,9 +96,11 @@ def run_from_config(
     output: str,
     previous: str | None = None,
     options: RunOptions = RunOptions(),
+    config: str | None = None,
 ) -> tuple[Domain, Snapshot]:
-    """:func:`run_domain` with the settings in the input's configuration tables; also returns those."""
-    domain = load_domain(Catalog(spark, inputs), domain_id)
+    """:func:`run_domain` as the tables in ``config``, by default in ``inputs``, define it; also returns the domain."""
+    domain = load_domain(Catalog(spark, inputs), domain_id, config=config)
+    domain = fit_number_widths(Catalog(spark, inputs, domain.tables), domain, previous)
     return domain, run_domain(spark, domain, inputs, output, previous, options)
 
 
@@ -130,6 +133,9 @@ class _Run:
         if options.run_id is None and self._is_in_place:
             raise ConfigError("a run that starts from its own output needs a run_id")
         validate_domain(self._inputs, domain)
+        self._domain = fit_number_widths(self._inputs, domain, previous)
+        if self._domain is not domain:
+            self._inputs = Catalog(spark, inputs, self._domain.tables)
 
     def execute(self) -> Snapshot:
         run_id = self._options.run_id or UNNAMED_RUN
@@ -202,7 +208,8 @@ class _Run:
             master = apply_metadata(master, metadata, domain, self._options.run_time)
         finished = {name: self._stored.tables[PENDING + name] for name in (LINKS, *metadata_tables)}
         outdated = {**self._withdraw_pending(), **dict.fromkeys(map(metadata_table, domain.sources))}
-        return {**outdated, **finished, MASTER: master, RETIRED_IDS: self._start.retired}
+        handed_on = {RETIRED_IDS: self._start.retired, ASSIGNED_LINKS: self._start.assigned}
+        return {**outdated, **finished, **handed_on, MASTER: master}
 
 
 def _assignments_table(source: Source) -> str:

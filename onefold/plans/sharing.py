@@ -38,7 +38,10 @@ def expose_tables(snapshot: Snapshot, database: str) -> None:
 def _select(snapshot: Snapshot, name: str) -> str:
     """SQL for a stored table: its folders, and each patch in place of the earlier rows with its keys."""
     table, rows, root = snapshot.tables[name], snapshot.read(name), Folder(snapshot.spark, snapshot.location).uri
-    columns, files = ", ".join(map(quoted, rows.columns)), rows.inputFiles()
+    # Spark guesses the type of a partition column from the folder names.
+    typed = {c: f"cast({quoted(c)} AS {data_type}) AS {quoted(c)}" for c, data_type in rows.dtypes}
+    columns = ", ".join(typed[column] if column in table.partition_by else quoted(column) for column in typed)
+    files = rows.inputFiles()
 
     def scan(folder: str) -> str:
         return f"SELECT {columns} FROM parquet.{quoted(f'{root}/{folder}')}"
@@ -60,13 +63,8 @@ def publish_masked_master(
     return master.sparkSession.table(view)
 
 
-def export_activity(
-    appointments: DataFrame, source: Source, state: State, store: TableStore, database: str | None = None
-) -> DataFrame:
-    """Publish current appointments by master, with personal data masked, in one folder per year.
-
-    With a ``database``, outside readers find the latest export, and nothing else of the store, as its ``activity``.
-    """
+def masked_activity(appointments: DataFrame, source: Source, state: State) -> Replace:
+    """Current appointments by master, with personal data masked, to be written in one folder per year."""
     activity = with_masters(appointments, "patient_id", source, state).select(
         F.col("id").alias("appointment_id"),
         "master_id",
@@ -74,8 +72,17 @@ def export_activity(
         *ACTIVITY_TAGS,
         "cancelled",
     )
-    evenly_by_year = masked_view(activity, ACTIVITY_TAGS).hint("rebalance", "actual_year")
-    stored = store.commit({ACTIVITY: Replace(evenly_by_year, ("actual_year",))})
+    return Replace(masked_view(activity, ACTIVITY_TAGS).hint("rebalance", "actual_year"), ("actual_year",))
+
+
+def export_activity(
+    appointments: DataFrame, source: Source, state: State, store: TableStore, database: str | None = None
+) -> DataFrame:
+    """Publish the :func:`masked_activity`.
+
+    With a ``database``, outside readers find the latest export, and nothing else of the store, as its ``activity``.
+    """
+    stored = store.commit({ACTIVITY: masked_activity(appointments, source, state)})
     if database:
         expose_tables(replace(stored, tables={ACTIVITY: stored.tables[ACTIVITY]}), database)
     return stored.read(ACTIVITY)

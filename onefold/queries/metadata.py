@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains.patient import CLINIC, HOSPITAL, PATIENT
-from onefold.execution import materialize
+from onefold.execution import fresh_location, materialize
 from onefold.functions.frames import union_all
 from onefold.operators import metadata
+from onefold.plans import erasure, upkeep
 from onefold.plans import metadata as metadata_jobs
-from onefold.plans import upkeep
 from onefold.queries.workspace import Workspace
 from onefold.specs import RECORD_KEY
 
@@ -125,3 +125,9 @@ def purge_expired(spark: SparkSession, data_dir: str, run_date: date = date(2025
     """Publish the state without masters whose retention has ended; lists those purged and those held."""
     work = Workspace(spark, data_dir)
     return upkeep.purge_expired(work.catalog, WITH_LEGAL_HOLD, work.state, work.store, run_date)
+
+
+def erase_purged_sources(spark: SparkSession, data_dir: str, run_date: date = date(2025, 1, 1)) -> DataFrame:
+    """Purge, and copy the sources without the purged people's rows: how many rows of each id were erased."""
+    work, new_inputs = Workspace(spark, data_dir), fresh_location(spark, "inputs")
+    return erasure.purge_and_erase(work.catalog, WITH_LEGAL_HOLD, work.state, work.store, new_inputs, run_date)

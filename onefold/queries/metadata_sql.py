@@ -108,3 +108,25 @@ PURGE_EXPIRED = f"""{_STORED}
     WHERE category != 'unknown' AND adult_retention_date < DATE '2025-01-01'
         AND (child_retention_date IS NULL OR child_retention_date < DATE '2025-01-01')
 """
+
+ERASE_PURGED_SOURCES = f"""{INPUTS},
+    purged AS MATERIALIZED (
+        SELECT * FROM patient_links WHERE master_id IN (SELECT master_id FROM ({PURGE_EXPIRED}) WHERE action = 'purged')),
+    erased_appointments AS (
+        SELECT a.id, p.master_id FROM appointment a LEFT JOIN current_appointment c ON c.id = a.id
+        JOIN purged p ON source_id = 1 AND uid = if(a.id IS NULL, a.patient_id, c.patient_id)::VARCHAR)
+    SELECT table_name, row_id, master_id, count(*) AS erased_rows FROM (
+        SELECT 'patient' AS table_name, uid AS row_id, master_id
+        FROM patient r JOIN purged ON source_id = 1 AND uid = r.id::VARCHAR
+        UNION ALL
+        SELECT 'clinic_client', uid, master_id FROM clinic_client JOIN purged ON source_id = 2 AND uid = client_id
+        UNION ALL
+        SELECT 'portal_account', uid, master_id FROM portal_account JOIN purged ON source_id = 3 AND uid = account_ref
+        UNION ALL
+        SELECT 'appointment', id::VARCHAR, master_id FROM erased_appointments
+        UNION ALL
+        SELECT 'assessment', s.id::VARCHAR, master_id FROM assessment s LEFT JOIN current_assessment c ON c.id = s.id
+        JOIN (SELECT DISTINCT * FROM erased_appointments) a
+            ON a.id = if(s.id IS NULL, s.appointment_id, c.appointment_id))
+    GROUP BY ALL
+"""

@@ -19,7 +19,7 @@ from onefold.queries.workspace_sql import (
 )
 
 
-def _run(
+def run_tables(
     name: str,
     records: str,
     masters: str,
@@ -52,7 +52,7 @@ def _run(
     return ", ".join([*tables, f"{name}_masters AS (FROM {masters})", f"{name}_links AS (FROM {links})"])
 
 
-def _links_beside_masters(name: str) -> str:
+def links_beside_masters(name: str) -> str:
     return f"""
         SELECT source_id, uid, master_id, l.last_modified_ts AS link_ts, {of("m")},
             m.last_modified_ts AS master_ts
@@ -67,11 +67,11 @@ def _with_metadata(old_dates: str) -> str:
         final AS (SELECT * FROM run_masters m JOIN written_back w ON w.master_id = m.id)"""
 
 
-_EMPTY = f"""{INPUTS},
+NO_STATE = f"""{INPUTS},
     no_masters AS (SELECT * FROM stored_masters WHERE false), no_links AS (FROM patient_links WHERE false)"""
-INCREMENTAL_RUN = f"{INPUTS}, {_run('run', 'records', 'stored_masters', 'patient_links')}"
-FIRST_RUN = f"{_EMPTY}, {_run('run', 'records', 'no_masters', 'no_links')}"
-_DAILY = f"{INCREMENTAL_RUN}, {_with_metadata('master_previous')}"
+INCREMENTAL_RUN = f"{INPUTS}, {run_tables('run', 'records', 'stored_masters', 'patient_links')}"
+FIRST_RUN = f"{NO_STATE}, {run_tables('run', 'records', 'no_masters', 'no_links')}"
+DAILY_RUN = f"{INCREMENTAL_RUN}, {_with_metadata('master_previous')}"
 
 MIGRATE_MASTER = """
     SELECT * EXCLUDE (last_modified_ts, last_modified_by), NULL::BIGINT AS age_at_treatment_start,
@@ -81,7 +81,7 @@ MIGRATE_MASTER = """
     FROM master_previous
 """
 
-DAILY_PATIENT_RUN = f"""{_DAILY}
+DAILY_PATIENT_RUN = f"""{DAILY_RUN}
     SELECT master_id, {SIX}, last_modified_ts, last_modified_by, {FIELDS}, coalesce(links, 0) AS link_count
     FROM final LEFT JOIN (SELECT master_id, count(*) AS links FROM run_links GROUP BY 1) USING (master_id)
 """
@@ -90,12 +90,12 @@ RUN_DOMAIN = f"{INCREMENTAL_RUN} SELECT * FROM run_links"
 
 INITIAL_PATIENT_LOAD = f"""{FIRST_RUN}, {_with_metadata("(FROM master_previous WHERE false)")}
     SELECT source_id, uid, master_id, {SIX}, master_ts, treatment_start_date, latest_discharge_date
-    FROM ({_links_beside_masters("run")}) LEFT JOIN written_back USING (master_id)
+    FROM ({links_beside_masters("run")}) LEFT JOIN written_back USING (master_id)
 """
 
-DAILY_RUN_RESTART = f"""{_DAILY}
+DAILY_RUN_RESTART = f"""{DAILY_RUN}
     SELECT source_id, uid, master_id, link_ts, nhs_number, master_ts, treatment_start_date
-    FROM ({_links_beside_masters("run")}) LEFT JOIN written_back USING (master_id)
+    FROM ({links_beside_masters("run")}) LEFT JOIN written_back USING (master_id)
 """
 
 _FIELD_NAMES = (*ATTRIBUTES, *FIELDS.split(", "))
@@ -104,24 +104,24 @@ _MAPPED = ", ".join(f"CASE WHEN {name}_field IS NOT NULL THEN {name} END AS {nam
 # SQL cannot evaluate the configured expressions. It takes them for the usual ones, or for absent where they are null.
 RUN_FROM_CONFIG = f"""{INPUTS},
     configured AS (SELECT r.* REPLACE ({_MAPPED}) FROM records r JOIN patient_sources s ON s.id = r.source_id),
-    {_run("run", "configured", "stored_masters", "patient_links")}, {_with_metadata("master_previous")}
+    {run_tables("run", "configured", "stored_masters", "patient_links")}, {_with_metadata("master_previous")}
     SELECT master_id, unnest({list(_FIELD_NAMES)}) AS field_name,
         unnest([{", ".join(f"{name}::VARCHAR" for name in _FIELD_NAMES)}]) AS field_value
     FROM final
 """
 
-RESOLVE_SOURCES = f"{INCREMENTAL_RUN} {_links_beside_masters('run')}"
+RESOLVE_SOURCES = f"{INCREMENTAL_RUN} {links_beside_masters('run')}"
 
 _ADVANCED = "uid IN (SELECT uid FROM registry g WHERE g.source_id = l.source_id AND action = 'advanced')"
 RESOLVE_CHANGED_LINKS = f"""{INPUTS},
-    {_run("run", "records", "stored_masters", "patient_links", changed=_ADVANCED)},
+    {run_tables("run", "records", "stored_masters", "patient_links", changed=_ADVANCED)},
     picked AS (
         SELECT DISTINCT source_id, uid, true AS seen FROM (FROM run_hospital_staged UNION FROM run_clinic_staged))
     SELECT source_id, uid, seen IS NOT NULL AS staged, master_id, link_ts, {SIX}, master_ts
-    FROM ({_links_beside_masters("run")}) LEFT JOIN picked USING (source_id, uid)
+    FROM ({links_beside_masters("run")}) LEFT JOIN picked USING (source_id, uid)
 """
 
-_ONBOARDING = _run(
+_ONBOARDING = run_tables(
     "run",
     "records",
     "stored_masters",
@@ -135,7 +135,7 @@ ONBOARD_SOURCE = f"""{INPUTS}, {_ONBOARDING}
         CASE WHEN uid NOT IN (SELECT uid FROM run_portal_linked) THEN 'unmatched'
             WHEN master_id IN (SELECT id FROM master_previous) THEN 'existing' ELSE 'new' END AS outcome,
         master_id, {SIX}, master_ts
-    FROM ({_links_beside_masters("run")}) WHERE source_id = 3
+    FROM ({links_beside_masters("run")}) WHERE source_id = 3
 """
 
 
@@ -148,10 +148,10 @@ def _replayed(number: int, before: str | None) -> str:
         records{number} AS MATERIALIZED (
             {hospital_records(f"({newest_extract(seen('patient', 'extract_ts'), PATIENT_VALUES)})")}
             UNION ALL {clinic_records(seen("clinic_client", "lmd"))}),
-        {_run(f"run{number}", f"records{number}", f"{earlier}_masters", f"{earlier}_links")}"""
+        {run_tables(f"run{number}", f"records{number}", f"{earlier}_masters", f"{earlier}_links")}"""
 
 
-THREE_RUNS = f"{_EMPTY}, {_replayed(1, '2024-05-01')}, {_replayed(2, '2024-09-01')}, {_replayed(3, None)}"
+THREE_RUNS = f"{NO_STATE}, {_replayed(1, '2024-05-01')}, {_replayed(2, '2024-09-01')}, {_replayed(3, None)}"
 REPLAY_RUNS = THREE_RUNS + " UNION ALL ".join(
     f"""
     SELECT {number} AS run_no, id AS master_id, {SIX}, last_modified_ts, coalesce(links, 0) AS link_count
@@ -187,17 +187,17 @@ _STAFF_RUN = f"""
     no_staff AS (
         SELECT id, {", ".join(_STAFF)}, last_modified AS last_modified_ts, '' AS last_modified_by
         FROM employee WHERE false),
-""" + _run(
+""" + run_tables(
     "staff", "staff_records", "no_staff", "no_links", sources=_STAFF_SOURCES, matchable="true", cascade=_STAFF_CASCADE
 )
 
-RESOLVE_EMPLOYEES = f"""{_EMPTY}, {_STAFF_RUN}
+RESOLVE_EMPLOYEES = f"""{NO_STATE}, {_STAFF_RUN}
     SELECT ['hr', 'rota'][source_id] AS system_name, uid, master_id, {of("m", _STAFF)},
         m.last_modified_ts AS master_ts
     FROM staff_links l LEFT JOIN staff_masters m ON m.id = l.master_id
 """
 
-EMPLOYEE_METADATA = f"""{_EMPTY}, {_STAFF_RUN}
+EMPLOYEE_METADATA = f"""{NO_STATE}, {_STAFF_RUN}
     SELECT m.id AS master_id, count(DISTINCT hr.uid) AS hr_records, max(a.actual_date) AS last_appointment_date
     FROM staff_masters m
     LEFT JOIN (FROM staff_links JOIN staff_records USING (source_id, uid) WHERE source_id = 1) hr

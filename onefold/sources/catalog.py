@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from onefold.execution import concurrently, materialize_all
+from onefold.functions.casts import exact_cast
 from onefold.functions.frames import literal_rows, quoted, union_all
 from onefold.operators.snapshot import latest_columns, latest_snapshot
 from onefold.sources.files import Folder
@@ -33,14 +36,17 @@ def read_extract(spark: SparkSession, location: str | None, table: Table) -> Dat
 
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's declared columns in their declared types; without a schema, the rows as they are."""
+    """The table's declared columns in their declared types; without a schema, the rows as they are.
+
+    A missing column is refused at once, and a value that does not fit its type when it is read.
+    """
     if not table.schema:
         return rows
-    declared, present = StructType.fromDDL(table.schema), {name.lower() for name in rows.columns}
+    declared, present = StructType.fromDDL(table.schema), {column.name.lower(): column for column in rows.schema}
     if missing := [name for name in declared.names if name.lower() not in present]:
         raise ConfigError(f"table {table.name} lacks the columns {missing}")
     return rows.selectExpr(
-        *(f"cast({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in declared)
+        *(f"{exact_cast(present[c.name.lower()], c.dataType, table.name)} AS {quoted(c.name)}" for c in declared)
     )
 
 
@@ -59,11 +65,21 @@ def view_name(table: Table) -> str:
     return namespace + dot + VIEW_PREFIX + own_name if table.key else table.name
 
 
+def is_in_scope(source: Source) -> Column:
+    """Predicate over a table that several sources may share: the row belongs to ``source``."""
+    return reduce(and_, (F.col(column) == value for column, value in source.scope.items()), F.lit(True))
+
+
 def in_scope(rows: DataFrame, source: Source) -> DataFrame:
     """The rows that belong to ``source`` in a table that several sources share."""
-    for column, value in source.scope.items():
-        rows = rows.where(F.col(column) == value)
-    return rows
+    return rows.where(is_in_scope(source)) if source.scope else rows
+
+
+class _Scan(NamedTuple):
+    """A part of a table, as it is stored and as it is declared."""
+
+    stored: DataFrame
+    declared: DataFrame
 
 
 @dataclass(frozen=True)
@@ -88,7 +104,7 @@ class Catalog:
         return TableStore(self.spark, self.location).snapshot() if self.location else Snapshot(self.spark, "")
 
     @cached_property
-    def _scans(self) -> dict[str, dict[str, DataFrame]]:
+    def _scans(self) -> dict[str, dict[str, _Scan]]:
         return {}
 
     def describe(self, name: str) -> Table:
@@ -103,13 +119,17 @@ class Catalog:
         if name in self.views:
             return self.views[name]
         table = self.describe(name)
-        rows = union_all(self._parts(table).values())
+        rows = union_all(scan.declared for scan in self._parts(table).values())
         if self.before is None:
             return rows
         if current_table(table) in self._published:
             raise ConfigError(f"cannot see {table.name} as it was before {self.before}: merged rows have no history")
         return rows.where(F.col(table.arrival) < F.lit(self.before.isoformat()).cast("timestamp_ntz"))
 
+    def stored_schemas(self, name: str) -> list[StructType]:
+        """The schema of each stored part of a table, before any cast."""
+        return [] if name in self.views else [scan.stored.schema for scan in self._parts(self.describe(name)).values()]
+
     def open(self, names: Iterable[str]) -> None:
         """List the files and check the columns of several tables side by side, instead of each at its first use."""
         tables = {table.name: table for table in map(self.describe, sorted(set(names) - set(self.views)))}
@@ -140,16 +160,16 @@ class Catalog:
         return Folder(self.spark, self.location).contains(_file_name(table))
 
     def _read_plain(self, table: Table) -> DataFrame:
-        return read_extract(self.spark, self.location, table)
+        return read_extract(self.spark, self.location, replace(table, schema=None))
 
-    def _parts(self, table: Table) -> dict[str, DataFrame]:
+    def _parts(self, table: Table) -> dict[str, _Scan]:
         """A table's rows are all that the location has of it: loaded rows, merged rows and plain Parquet files."""
         if table.name not in self._scans:
             names = [name for name in (table.name, current_table(table)) if name in self._published]
-            parts = {name: as_declared(self._published.read(name), table) for name in names}
+            parts = {name: self._published.read(name) for name in names}
             if not parts or self._has_plain(table):
                 parts[_file_name(table)] = self._read_plain(table)
-            self._scans[table.name] = parts
+            self._scans[table.name] = {name: _Scan(rows, as_declared(rows, table)) for name, rows in parts.items()}
         return self._scans[table.name]
 
     def _holds_old_versions(self, name: str) -> bool:

@@ -12,6 +12,8 @@
     ``id``, ``source_name``, ``enabled``, ``priority``, ``root_view_name``, ``root_table_filter``,
     ``unmatchable_logic``, and an expression ``<name>_field`` for ``uid``, ``last_modified_ts`` and each
     attribute. An optional ``root_table_schema`` is the namespace of all the source's views.
+    In a domain that is not ready-made, each ``<name>_field`` column that ``domain_attributes`` does not declare becomes
+    an attribute too: in column order, with the type of its expressions, and tagged as personal data.
 ``table_links``
     ``id``, ``domain_id``, ``source_id``; ``pk_view_name`` and ``pk_column_name`` for the side already
     joined; ``fk_view_name``, ``fk_column_name`` and ``view_alias`` for the side being added; ``sort_order``.
@@ -26,15 +28,16 @@ namespaces that are written in capitals are read in lower case.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, NullType, StringType
 
 from onefold.domains import DOMAINS, find_domain
 from onefold.execution import concurrently
-from onefold.operators.masking import masked_view
+from onefold.operators.masking import MASKABLE_TYPES, masked_view
 from onefold.operators.resolution import State
 from onefold.operators.validation import blaming, check_calculations, check_edges, check_mapping
 from onefold.sources.catalog import Catalog
@@ -52,19 +55,22 @@ FIELD_SUFFIX = "_field"
 ConfigRow = dict[str, Any]
 
 
-def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: bool = False) -> Domain:
-    """A domain as the catalog's configuration tables give it.
+def load_domain(
+    catalog: Catalog, domain: Domain | str | int, *, keep_sources: bool = False, config: str | None = None
+) -> Domain:
+    """A domain as the configuration tables give it. They lie at the location ``config``, by default in the catalog.
 
     ``domain`` is a spec, or the name or id of a ready-made or configured one. With ``keep_sources`` its sources stay,
     and only their edges and calculations are read. Tables that it does not declare are declared as they are found.
     Each row is checked against the data, and a :class:`ConfigError` names the faulty one.
     """
-    domain, source_rows = _outline(catalog, domain, keep_sources)
+    settings = Catalog(catalog.spark, config) if config else catalog
+    domain, source_rows = _outline(catalog, settings, domain, keep_sources)
     catalog = replace(catalog, tables=(*catalog.tables, *domain.tables))
     edge_rows, calculation_rows = concurrently(
         catalog.spark,
-        lambda: _of_domain(_read_rows(catalog, EDGES_TABLE), EDGES_TABLE, domain.id),
-        lambda: _calculation_rows(catalog, domain.id),
+        lambda: _of_domain(_read_rows(settings, EDGES_TABLE), EDGES_TABLE, domain.id),
+        lambda: _calculation_rows(settings, domain.id),
     )
 
     sources = {source.id: source for source in domain.sources}
@@ -102,12 +108,15 @@ def load_domain(catalog: Catalog, domain: Domain | str | int, *, keep_sources: b
     return replace(domain, sources=tuple(sources.values()), tables=tuple(declared.values()), rollups=rollups)
 
 
-def _outline(catalog: Catalog, wanted: Domain | str | int, keep_sources: bool) -> tuple[Domain, list[ConfigRow]]:
+def _outline(
+    catalog: Catalog, settings: Catalog, wanted: Domain | str | int, keep_sources: bool
+) -> tuple[Domain, list[ConfigRow]]:
     """The domain with its columns, rules and sources, but without edges and calculations; and its sources' rows."""
-    parts = _starting_point(catalog, wanted)
+    parts = _starting_point(settings, wanted)
+    is_ready_made = bool(parts["sources"])
 
     def optional_rows(table: str) -> list[ConfigRow]:
-        return _of_domain(_read_rows(catalog, table), table, parts["id"]) if catalog.has(table) else []
+        return _of_domain(_read_rows(settings, table), table, parts["id"]) if settings.has(table) else []
 
     for row in optional_rows(ATTRIBUTES_TABLE):
         with blaming(f"{ATTRIBUTES_TABLE} row {row['id']}"):
@@ -116,25 +125,48 @@ def _outline(catalog: Catalog, wanted: Domain | str | int, keep_sources: bool) -
             if attribute.tag:
                 masked_view(column, {attribute.name: attribute.tag})
             parts["derived" if row.get("derived") else "attributes"] += (attribute,)
-    for row in optional_rows(RULES_TABLE):
-        with blaming(f"{RULES_TABLE} row {row['id']}"):
-            key = tuple(column.strip().lower() for column in _required(row, "key_columns").split(","))
-            _require_attributes(key, parts["attributes"])
-            parts["rules"] += (Rule(_required(row, "name"), key, row.get("seeds_when") or "true"),)
 
     sources_table = f"{parts['name']}_sources"
-    source_rows = [] if keep_sources else _read_rows(catalog, sources_table)
+    source_rows = [] if keep_sources else _read_rows(settings, sources_table)
     sources = [replace(source, edges=(), calculations={}) for source in parts["sources"] if keep_sources]
+    declared, found_types = {attribute.name for attribute in parts["attributes"]}, {}
     for row in source_rows:
         with blaming(f"{sources_table} row {row['id']}"):
             source = _source_from(row)
-            _require_attributes(source.mapping, parts["attributes"])
+            if is_ready_made:
+                _require_attributes(source.mapping, parts["attributes"])
+            for name, data_type in _mapped_types(catalog, source, source.mapping.keys() - declared):
+                if found_types.setdefault(name, data_type) != data_type:
+                    raise ConfigError(f"sources disagree on the type of {name}; declare it in {ATTRIBUTES_TABLE}")
             if any(source.name == other.name for other in sources):
                 raise ConfigError(f"source name {source.name} is taken")
             sources.append(source)
+    further = dict.fromkeys(name for row in source_rows for name in _attribute_fields(row) if name not in declared)
+    parts["attributes"] += tuple(_found_attribute(name, found_types.get(name, StringType())) for name in further)
+
+    mapped = {name for source in sources for name in source.mapping}
+    for row in optional_rows(RULES_TABLE):
+        with blaming(f"{RULES_TABLE} row {row['id']}"):
+            key = tuple(column.strip().lower() for column in _required(row, "key_columns").split(","))
+            if unmapped := sorted(set(key) - mapped):
+                raise ConfigError(f"{unmapped} are not attributes that any source maps")
+            parts["rules"] += (Rule(_required(row, "name"), key, row.get("seeds_when") or "true"),)
     return Domain(**parts | {"sources": tuple(sources), "rollups": {}}), source_rows
 
 
+def _mapped_types(catalog: Catalog, source: Source, names: Iterable[str]) -> Iterator[tuple[str, DataType]]:
+    """The type that the source's expression gives each of the named attributes, unless it is a bare null."""
+    for name in sorted(names):
+        [column] = catalog.table(source.view).selectExpr(source.mapping[name]).schema
+        if column.dataType != NullType():
+            yield name, column.dataType
+
+
+def _found_attribute(name: str, data_type: DataType) -> Attribute:
+    """Nobody has said that an undeclared attribute is harmless, so it is masked if its type has a mask."""
+    return Attribute(name, data_type.simpleString(), "DEFAULT" if isinstance(data_type, MASKABLE_TYPES) else None)
+
+
 def _starting_point(catalog: Catalog, wanted: Domain | str | int) -> dict[str, Any]:
     """The settings of a spec or ready-made domain, or those of an empty one that the domains table lists."""
     if not isinstance(wanted, Domain) and catalog.has(DOMAINS_TABLE):
@@ -202,8 +234,13 @@ def _view_name(namespace: str | None, name: str) -> str:
     return ".".join(part.lower() if part.isupper() else part for part in (namespace, name) if part)
 
 
+def _attribute_fields(row: ConfigRow) -> dict[str, str | None]:
+    """A source's expression for each attribute that its table has a column for."""
+    fields = {name.removesuffix(FIELD_SUFFIX): sql for name, sql in row.items() if name.endswith(FIELD_SUFFIX)}
+    return {name: sql for name, sql in fields.items() if name not in ("uid", "last_modified_ts")}
+
+
 def _source_from(row: ConfigRow) -> Source:
-    fields = {name.removesuffix(FIELD_SUFFIX): sql for name, sql in row.items() if name.endswith(FIELD_SUFFIX) and sql}
     admits = re.sub(r"^\s*AND\b", "", row.get("root_table_filter") or "", flags=re.IGNORECASE).strip()
     return Source(
         id=int(row["id"]),
@@ -211,7 +248,7 @@ def _source_from(row: ConfigRow) -> Source:
         view=_view_name(row.get("root_table_schema"), _required(row, "root_view_name")),
         uid=_required(row, "uid_field"),
         modified=_required(row, "last_modified_ts_field"),
-        mapping={name: sql for name, sql in fields.items() if name not in ("uid", "last_modified_ts")},
+        mapping={name: sql for name, sql in _attribute_fields(row).items() if sql},
         priority=row.get("priority"),
         enabled=row.get("enabled") is True,
         admits=admits or None,

@@ -17,6 +17,7 @@ from onefold.specs import LINK_COLUMNS, LINK_SCHEMA, Domain, Source, Table
 MASTER = "master"
 LINKS = "links"
 RETIRED_IDS = "retired_ids"
+ASSIGNED_LINKS = "assigned_links"
 HANDED_OVER_MASTER = "master_previous"
 
 # Jobs read the links of one source at a time.
@@ -33,8 +34,8 @@ def counts_table(source: Source) -> str:
 
 def published_state(snapshot: Snapshot, domain: Domain) -> State:
     """The masters and links of one commit."""
-    retired = snapshot.read(RETIRED_IDS) if RETIRED_IDS in snapshot else None
-    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS), retired)
+    optional = (snapshot.read(name) if name in snapshot else None for name in (RETIRED_IDS, ASSIGNED_LINKS))
+    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS), *optional)
 
 
 def following_state(store: TableStore, domain: Domain) -> Callable[[], State]:
@@ -68,6 +69,7 @@ def state_tables(state: State, domain: Domain) -> dict[str, Change]:
         MASTER: migrate_master(state.master, domain),
         LINKS: Replace(state.links.select(*LINK_COLUMNS), LINKS_LAYOUT),
         RETIRED_IDS: state.retired,
+        ASSIGNED_LINKS: state.assigned,
     }
 
 
