@@ -4,7 +4,10 @@ from onefold.domains import EMPLOYEE, PATIENT
 from onefold.operators.masking import Exemption, MaskPolicy, Reader, masked_view
 from onefold.operators.resolution import Changes, State
 from onefold.plans.daily import RunOptions, run_domain, run_domains, run_from_config
+from onefold.plans.erasure import purge_and_erase
+from onefold.plans.publication import publish_domain
 from onefold.plans.sharing import expose_tables
+from onefold.plans.stewardship import apply_decisions
 from onefold.session import build_session
 from onefold.sources.catalog import Catalog
 from onefold.sources.state import load_state
@@ -29,10 +32,13 @@ __all__ = [
     "State",
     "Table",
     "TableStore",
+    "apply_decisions",
     "build_session",
     "expose_tables",
     "load_state",
     "masked_view",
+    "publish_domain",
+    "purge_and_erase",
     "run_domain",
     "run_domains",
     "run_from_config",

@@ -32,12 +32,11 @@ def review_decisions(decisions: DataFrame, links: DataFrame, master: DataFrame)
     that disagree about one link. The ``master_id`` of a release is ignored. ``moves`` says whether the link points
     elsewhere now. As long as the decisions are few, links and masters are only scanned.
     """
-    given = materialize(
-        decisions.selectExpr(*RECORD_KEY, "decision", "if(decision = 'release', NULL, master_id) AS master_id").distinct()
-    )
+    target = "if(decision = 'release', NULL, master_id) AS master_id"
+    given = materialize(decisions.selectExpr(*RECORD_KEY, "decision", target).distinct())
     named_links = rows_with(links, given.select(*RECORD_KEY)).selectExpr(*RECORD_KEY, "struct(master_id) AS _link")
-    named_masters = rows_with(master, given.selectExpr("master_id AS id")).selectExpr("id AS master_id", "id AS _master")
-    found = lookup(lookup(given, named_links, RECORD_KEY, "left"), named_masters, ["master_id"], "left")
+    masters = rows_with(master, given.selectExpr("master_id AS id")).selectExpr("id AS master_id", "id AS _master")
+    found = lookup(lookup(given, named_links, RECORD_KEY, "left"), masters, ["master_id"], "left")
     fault = """CASE WHEN (decision IN ('assign', 'release')) IS NOT TRUE THEN 'unknown_decision'
         WHEN _link IS NULL THEN 'no_link' WHEN decision = 'assign' AND _master IS NULL THEN 'no_master' END"""
     judged = materialize(

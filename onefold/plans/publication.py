@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from onefold.operators.masking import masked_view
-from onefold.operators.metadata import union_metadata
+from onefold.operators.metadata import source_metadata, union_metadata
 from onefold.operators.resolution import State
 from onefold.plans.daily import PENDING
 from onefold.plans.sharing import ACTIVITY, expose_tables, masked_activity
 from onefold.sources.catalog import Catalog
 from onefold.sources.state import LINKS, MASTER, metadata_table
 from onefold.sources.store import Change, TableStore
-from onefold.specs import ConfigError, Domain
+from onefold.specs import ConfigError, Domain, Source
 
 METADATA = "metadata"
 MASKED_MASTER = "masked_master"
@@ -41,7 +43,7 @@ def publish_domain(
 
     The names are ``master``, with its tags, and ``links``; ``metadata`` if the domain has calculations;
     ``masked_master`` if it has tags; and one per export. The masked tables have files of their own, so their readers
-    need no access to unmasked ones.
+    need no access to unmasked ones. Metadata that the store lacks is worked out from the catalog.
 
     A store whose last run has not finished is refused, and the names stay as they were. Otherwise all tables are
     written first, and the names then switch one right after another.
@@ -52,9 +54,13 @@ def publish_domain(
     state = State(finished.read(MASTER), finished.read(LINKS))
     exports = EXPORTS.get(domain.name, {}) if exports is None else exports
 
+    def per_record(source: Source) -> DataFrame:
+        name = metadata_table(source)
+        return finished.read(name) if name in finished else source_metadata(catalog, source, state)
+
     derived = {name: export(catalog, domain, state) for name, export in exports.items()}
     if domain.metadata_sources:
-        derived[METADATA] = union_metadata((finished.read(metadata_table(s)) for s in domain.metadata_sources), domain)
+        derived[METADATA] = union_metadata(map(per_record, domain.metadata_sources), domain)
     if domain.tags:
         derived[MASKED_MASTER] = masked_view(state.master, domain.tags)
     written = store.commit({PUBLISHED + name: table for name, table in derived.items()})

@@ -111,7 +111,8 @@ PURGE_EXPIRED = f"""{_STORED}
 
 ERASE_PURGED_SOURCES = f"""{INPUTS},
     purged AS MATERIALIZED (
-        SELECT * FROM patient_links WHERE master_id IN (SELECT master_id FROM ({PURGE_EXPIRED}) WHERE action = 'purged')),
+        SELECT * FROM patient_links
+        WHERE master_id IN (SELECT master_id FROM ({PURGE_EXPIRED}) WHERE action = 'purged')),
     erased_appointments AS (
         SELECT a.id, p.master_id FROM appointment a LEFT JOIN current_appointment c ON c.id = a.id
         JOIN purged p ON source_id = 1 AND uid = if(a.id IS NULL, a.patient_id, c.patient_id)::VARCHAR)

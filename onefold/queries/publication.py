@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains import PATIENT
 from onefold.plans import daily, publication
-from onefold.plans.metadata import write_source_metadata
 from onefold.queries.workspace import Workspace
 from onefold.sources.state import publish_state
 
@@ -29,7 +28,7 @@ PUBLISHED_MASTERS = """
 def publish_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored state and then a daily run under the same names: each master, as another session reads it."""
     work = Workspace(spark, data_dir)
-    write_source_metadata(work.catalog, PATIENT, publish_state(work.store, work.state, PATIENT), work.store)
+    publish_state(work.store, work.state, PATIENT)
     publication.publish_domain(work.catalog, PATIENT, work.store)
     daily.run_domain(spark, PATIENT, data_dir, work.output, previous=data_dir)
     publication.publish_domain(work.catalog, PATIENT, work.store)
