@@ -8,6 +8,7 @@ sanitization", 2016. The probabilities here are shares of the corpus's own docum
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -53,7 +54,8 @@ def sanitize(
     if strictness < 1:
         raise ValueError("strictness must be at least 1")
     detectors = (*IDENTIFIERS, named_entities(protected))
-    disclosing = _disclosing_terms(docs.select(text_bytes()), detectors, strictness, least_texts)
+    disclosure = _Disclosure(docs.count(), strictness, least_texts)
+    disclosing = _disclosing_terms(docs.select(text_bytes()), detectors, disclosure)
     rows = annotate(
         wrapped(docs, text=F.col("text")),
         lambda texts: ((bool(find_entities(_decoded(text), detectors)),) for text in texts),
@@ -76,47 +78,93 @@ def replace_personal_data(docs: DataFrame, **options: object) -> DataFrame:
     return unwrapped(rows.select(F.col("row").withField("text", F.col("sanitized_text")).alias("row")))
 
 
-def _disclosing_terms(
-    texts: DataFrame, detectors: Sequence[Detector], strictness: float, least_texts: int
-) -> DataFrame:
-    """The ``digest`` of each text that has disclosing ``terms``, with those terms and stems."""
-    information = F.ln(texts.count() / F.col("entity_docs"))
-    attested = F.col("texts") >= least_texts
+@dataclass(frozen=True)
+class _Disclosure:
+    """The test of whether a term, found in column ``term_docs`` documents, says too much about an entity."""
+
+    documents: int
+    strictness: float
+    least_texts: int
 
-    def discloses(joint_docs: Column) -> Column:
+    def holds(self, joint_docs: Column, entity_docs: str = "entity_docs") -> Column:
+        information = F.ln(self.documents / F.col(entity_docs))
         mutual_information = F.ln(joint_docs / F.col("term_docs")) + information
-        return (mutual_information > ROUNDING) & (mutual_information >= information / strictness - ROUNDING)
+        return (mutual_information > ROUNDING) & (mutual_information >= information / self.strictness - ROUNDING)
 
+    def is_within_reach(self, entity_docs: str) -> Column:
+        """False for a term that is too common to disclose this entity or any rarer one, even if it is always there."""
+        margin = F.ln(self.documents / F.col(entity_docs)) * (1 - 1 / self.strictness)
+        return F.ln(F.col("term_docs") / F.col(entity_docs)) <= margin + 2 * ROUNDING
+
+
+def _disclosing_terms(texts: DataFrame, detectors: Sequence[Detector], disclosure: _Disclosure) -> DataFrame:
+    """The ``digest`` of each text that has disclosing ``terms``, with those terms and stems."""
     with Scratch(texts.sparkSession) as scratch:
         found = map_texts(texts, partial(_exposed, detectors), EXPOSED)
         distinct = found.groupBy(text_digest()).agg(
             F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("entities", "terms"))
         )
         exposed = scratch.table(distinct, "exposed")
-
-        # Entities that occur in just the same texts have the same statistics, and are handled as one cohort.
-        mentions = exposed.select("digest", "copies", F.explode("entities").alias("entity"))
-        entities = mentions.groupBy("entity").agg(
-            F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("texts"),
-            F.bit_xor(F.xxhash64("digest")).alias("cohort"),
+        members = scratch.table(_cohort_members(exposed, disclosure.least_texts), "cohorts")
+        extremes = members.groupBy("digest").agg(
+            F.min("entity_docs").alias("rarest"), F.max("entity_docs").alias("commonest")
         )
-        mentions = lookup(mentions, entities.where(attested), ["entity"])
-        cohorts = mentions.groupBy("digest").agg(F.collect_set(F.struct("cohort", "entity_docs")).alias("cohorts"))
+        described = scratch.table(exposed.drop("entities").join(extremes, "digest"), "described")
+        scratch.drop(exposed)
 
         counted = map_texts(texts, _term_counts, "term string, docs bigint", COUNTING_BATCH_BYTES)
-        terms = counted.groupBy("term").agg(F.sum("docs").alias("term_docs"))
-        uses = lookup(exposed.select("digest", "copies", F.explode("terms").alias("term")), terms, ["term"])
-        meetings = lookup(uses, cohorts, ["digest"]).select(*uses.columns, F.inline("cohorts"))
-        # A term that is much commoner than an entity cannot disclose it, even if it is there every time.
-        meetings = scratch.table(meetings.where(discloses(F.least("entity_docs", "term_docs"))), "meetings")
-
-        pairs = meetings.groupBy("cohort", "term", "entity_docs", "term_docs").agg(
-            F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
-        )
-        risky = pairs.where(attested & discloses(F.col("joint_docs"))).select("cohort", "term")
-        per_text = lookup(meetings, risky, risky.columns).groupBy("digest").agg(F.collect_set("term").alias("terms"))
-        return scratch.keep(per_text, "disclosing-terms")
+        terms = scratch.table(counted.groupBy("term").agg(F.sum("docs").alias("term_docs")), "terms")
+        uses = lookup(described.withColumn("term", F.explode("terms")).drop("terms"), terms, ["term"])
+        uses = scratch.table(uses.where(disclosure.is_within_reach("commonest")).drop("commonest"), "uses")
+        scratch.drop(described, terms)
+
+        disclosing = _disclosed_across_texts(uses.drop("rarest"), members, disclosure, scratch)
+        if disclosure.least_texts <= 1:
+            # On the evidence of one text alone, a term says most about that text's rarest entity.
+            alone = uses.where(disclosure.holds(F.col("copies"), "rarest"))
+            disclosing = disclosing.union(alone.select("digest", "term"))
+        return scratch.keep(disclosing.groupBy("digest").agg(F.collect_set("term").alias("terms")), "disclosing-terms")
+
+
+def _cohort_members(exposed: DataFrame, least_texts: int) -> DataFrame:
+    """Each text's cohorts: entities that occur in just the same texts, and so have the same statistics.
+
+    A cohort's ``host`` is its text with the most terms.
+    """
+    mentions = exposed.select("digest", "copies", F.size("terms").alias("size"), F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("digest")).alias("cohort"),
+        F.max(F.struct("size", "digest"))["digest"].alias("host"),
+    )
+    attested = lookup(mentions, entities.where(F.col("texts") >= least_texts), ["entity"])
+    return attested.select("digest", "cohort", "entity_docs", "host").distinct()
+
+
+def _disclosed_across_texts(
+    uses: DataFrame, members: DataFrame, disclosure: _Disclosure, scratch: Scratch
+) -> DataFrame:
+    """The uses (``digest``, ``term``) of the terms that disclose a cohort and meet it somewhere outside its host.
+
+    Pairs of cohort and term are listed from the other texts only, and then looked up in the host. So a long directory
+    of addresses that each recur in shorter texts is never multiplied by its own terms.
+    """
+    cohort = ["cohort", "entity_docs", "host"]
+    guests = members.where("digest != host").groupBy("digest").agg(F.collect_list(F.struct(*cohort)).alias("cohorts"))
+    meetings = lookup(uses, guests, ["digest"]).select(*uses.columns, F.inline("cohorts"))
+    meetings = scratch.table(meetings.where(disclosure.holds(F.least("entity_docs", "term_docs"))), "meetings")
+
+    pairs = meetings.groupBy(*cohort, "term", "term_docs").agg(
+        F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
+    )
+    in_hosts = uses.selectExpr("digest AS host", "term", "copies AS host_docs")
+    pairs = lookup(pairs, in_hosts, ["host", "term"], "left").fillna(0, "host_docs")
+    attested = F.expr("texts + least(host_docs, 1)") >= disclosure.least_texts
+    risky = pairs.where(attested & disclosure.holds(F.expr("joint_docs + host_docs")))
+    risky = scratch.table(risky.select("cohort", "term", "host", "host_docs"), "risky-pairs")
+    in_guests = lookup(meetings, risky.select("cohort", "term"), ["cohort", "term"]).select("digest", "term")
+    return in_guests.union(risky.where("host_docs > 0").select("host", "term"))
 
 
 def _decoded(text: bytes) -> str:

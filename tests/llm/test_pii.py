@@ -7,15 +7,18 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from math import log
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from onefold.llm import queries, replace_personal_data, sanitize
 from onefold.llm.identifiers import IDENTIFIERS, Span, entity_of, find_entities
+from onefold.llm.scratch import Scratch
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_frame
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_frame, prose
 
 FRAGMENTS = [*"a_@.+- ()é0", "@b.c", ".255", ".256", "1.2.3.4", "+1 (555) 010", "-0199", "4111 1111 1111 1111", "0" * 7]
 
@@ -68,6 +71,37 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, in_small_
     assert bag(replace_personal_data(docs, **options)) == bag(expected)
 
 
+def assert_terms_equal_brute_force(spark, texts, strictness=1.1):
+    result = sanitize(docs_frame(spark, enumerate(texts)), strictness=strictness).collect()
+    found = {row.doc_id: [tuple(span) for span in row.spans if span.kind == "term"] for row in result}
+    assert any(found.values()) and found == dict(enumerate(disclosing_spans(texts, strictness)))
+
+
+@pytest.mark.parametrize("strictness", [1.13, 1.7])
+def test_entities_that_share_texts_and_copies_equal_brute_force(spark, in_small_pieces, strictness):
+    random = Random(8)
+
+    def addresses():
+        return " ".join(f"u{int(60 * random.random() ** 3)}@mail.example" for _ in range(random.randrange(4)))
+
+    texts = [f"{prose(random, random.randrange(40), random.choice([300, 900]))} {addresses()}" for _ in range(150)]
+    assert_terms_equal_brute_force(spark, texts + random.choices(texts[:30], k=40), strictness)
+
+
+def test_a_directory_of_addresses_is_not_multiplied_by_its_terms(spark, monkeypatch):
+    addresses = [f"name{number}@mail.example" for number in range(400)]
+    sizes, table = [], Scratch.table
+
+    def counted_table(*arguments):
+        written = table(*arguments)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(Scratch, "table", counted_table)
+    assert_terms_equal_brute_force(spark, [" ".join(["staff", *addresses]), *(f"ask {one}" for one in addresses)])
+    assert max(sizes) < 10 * len(addresses)
+
+
 def test_spans_replace_a_column_of_that_name_and_an_empty_table_stays_empty(spark):
     result = sanitize(docs_frame(spark, [], "spans"))
     assert result.columns == ["doc_id", "text", "odd.name", "spans", "sanitized_text"] and result.collect() == []
