@@ -102,9 +102,11 @@ _FIELD_NAMES = (*ATTRIBUTES, *FIELDS.split(", "))
 _MAPPED = ", ".join(f"CASE WHEN {name}_field IS NOT NULL THEN {name} END AS {name}" for name in ATTRIBUTES)
 
 # SQL cannot evaluate the configured expressions. It takes them for the usual ones, or for absent where they are null.
-RUN_FROM_CONFIG = f"""{INPUTS},
+CONFIGURED_RUN = f"""{INPUTS},
     configured AS (SELECT r.* REPLACE ({_MAPPED}) FROM records r JOIN patient_sources s ON s.id = r.source_id),
-    {run_tables("run", "configured", "stored_masters", "patient_links")}, {_with_metadata("master_previous")}
+    {run_tables("run", "configured", "stored_masters", "patient_links")}, {_with_metadata("master_previous")}"""
+
+RUN_FROM_CONFIG = f"""{CONFIGURED_RUN}
     SELECT master_id, unnest({list(_FIELD_NAMES)}) AS field_name,
         unnest([{", ".join(f"{name}::VARCHAR" for name in _FIELD_NAMES)}]) AS field_value
     FROM final
