@@ -23,10 +23,11 @@ def _folding(separators: bytes) -> bytes:
 
 ALPHANUMERIC = _folding(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 NON_BLANK = _folding(rb"[\x20\x09-\x0D]")
+VERBATIM = re.sub(rb"[\x09-\x0D]", b" ", bytes(range(256)))
 
 
 class Words:
-    """UTF-8 texts, lower-cased and split by ``ALPHANUMERIC`` or ``NON_BLANK``.
+    """UTF-8 texts, lower-cased and split by ``ALPHANUMERIC`` or ``NON_BLANK``, or only split by ``VERBATIM``.
 
     Attributes:
         data: The folded texts, with a space before each and padding after the last.
