@@ -5,19 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onefold.execution import fresh_location
 from onefold.llm import decontamination, licenses, packing, pii, quality, sharding
 from onefold.llm.additive_model import AdditiveModel
 from onefold.llm.embedding_dedup import group_similar_embeddings
+from onefold.llm.filter_audit import audit_filters, mark_copies, text_statistics
 from onefold.llm.identifiers import IDENTIFIERS
 from onefold.llm.jaccard import group_near_duplicates
+from onefold.llm.scratch import Scratch
 from onefold.llm.substring_dedup import remove_repeated_passages
 from onefold.llm.tasks import text_bytes
 from onefold.llm.token_counts import count_tokens
+from onefold.llm.token_files import read_token_files, write_token_files
+from onefold.operators.joins import lookup
 
 TOKEN_LIMIT = 512
 SEQUENCE_LENGTH = 1024
 SHARDS = 16
 BASE_PHRASES = ("mit license", "apache license", "general public license")
+END_OF_DOCUMENT = 1
+
+# When a document fails: it is short, repetitive, shouting, marked up, or a copy.
+FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_chars",
+    "D": "has_markup",
+    "E": "is_copy",
+}
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -142,3 +157,24 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of distinct five-word shingles, and its group at a Jaccard similarity of 0.8."""
     grouped = group_near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' ids to binary files, and read back each one's place in the stream and its checksum."""
+    location = fresh_location(spark, "tokens")
+    write_token_files(read_table(spark, sf_dir, "documents"), location, end_id=END_OF_DOCUMENT)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return read_token_files(spark, location).select("doc_id", "start", "n_tokens", checksum)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five simple filters remove of each language, and of its good and its toxic documents, in all 120 orders."""
+    statistics = Scratch(spark).keep(text_statistics(read_table(spark, sf_dir, "documents"), "lang"), "statistics")
+    kinds = (F.expr("max(quality = 1) AS good"), F.expr("max(toxic = 1) AS toxic"))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*kinds)
+    return audit_filters(
+        lookup(mark_copies(statistics), labels, ["doc_id"], "left"),
+        {name: F.expr(fails) for name, fails in FILTERS.items()},
+        part=F.col("lang"),
+        watched={"good": F.col("good"), "toxic": F.col("toxic")},
+    )

@@ -53,3 +53,37 @@ reach(doc_id, reached) AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+applied AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS failing,
+           translate(fails, left(filter_order, step - 1), '') != fails AS gone
+    FROM judged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, letter, count(*) FILTER (NOT gone AND NOT failing) AS kept,
+           count(*) FILTER (failing AND NOT gone) AS removed, count(*) FILTER (failing AND gone) AS redundant,
+           count(*) FILTER (fails = letter) AS unique_fails,
+           count(*) FILTER (failing AND NOT gone AND good) AS good_lost,
+           count(*) FILTER (failing AND NOT gone AND toxic) AS toxic_lost
+    FROM applied GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""

@@ -136,3 +136,19 @@ def notices(text, phrases):
                 taken.update(range(first, end))
                 found.append((first, phrase.words, edits))
     return sorted(found)
+
+
+def periodic_runs(words, least_words=6, least_repeats=4):
+    """Sorted ``(start, length, period)``: the maximal stretches of every period, each under its smallest."""
+    periods = {}
+    for period in range(1, len(words) // least_repeats + 1):
+        repeats = bytes(a == b for a, b in zip(words, words[period:], strict=False))
+        for stretch in re.finditer(b"\x01{%d,}" % period, repeats):
+            periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    runs = sorted((start, period, length) for (start, length), period in periods.items())
+    return [(start, size, period) for start, period, size in runs if size >= max(least_words, least_repeats * period)]
+
+
+def collapsed_words(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
