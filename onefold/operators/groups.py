@@ -34,13 +34,6 @@ def aggregate_within(
     return result.unionByName(lookup(crowded, broadcast_if_small(per_key), key))
 
 
-def aggregate_in_one_task(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """:func:`aggregate_within` in a single scan and without a shuffle, for rows that are known to be few."""
-    window = f"PARTITION BY {', '.join(key)}"
-    added = (f"if({is_complete(key)}, {sql} OVER ({window}), NULL) AS {name}" for name, sql in aggregates.items())
-    return rows.coalesce(1).selectExpr("*", *added)
-
-
 def sequence_within(
     rows: DataFrame,
     key: Sequence[str],

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.execution import materialize_measured
-from onefold.operators.joins import fits_one_task
 
 # monotonically_increasing_id() holds the partition above this many bits and the row within it below.
 ROW_BITS = 33
@@ -20,19 +19,16 @@ def greatest_id(table: DataFrame) -> int:
     return table.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-def assign_ids(
-    rows: DataFrame, order: Sequence[str], *, after: int = 0, column: str = "id", at_most_rows: int | None = None
-) -> tuple[DataFrame, int]:
+def assign_ids(rows: DataFrame, order: Sequence[str], *, after: int = 0, column: str = "id") -> tuple[DataFrame, int]:
     """Number rows from ``after + 1`` without gaps; return them and the last number used.
 
     The ``order`` columns must identify a row. Rows are sorted into ranges and numbered within each, and
     each range is then shifted by the size of those before it. The ranges are checkpointed first, so ids
-    depend neither on the input's layout nor on tasks being run again. With a small bound ``at_most_rows``
-    there is only one range.
+    depend neither on the input's layout nor on tasks being run again.
     """
-    ranges = rows.coalesce(1) if fits_one_task(at_most_rows) else rows.repartitionByRange(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed, measured = materialize_measured(
-        ranges.sortWithinPartitions(*order).selectExpr("*", "monotonically_increasing_id() AS _place"),
+        ranges.selectExpr("*", "monotonically_increasing_id() AS _place"),
         {"row_count": "count(*)", "last_place": "coalesce(max(_place), 0)"},
     )
     position = "_place"
