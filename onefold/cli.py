@@ -12,10 +12,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains import find_domain
+from onefold.operators.masking import Reader
 from onefold.operators.resolution import Changes
 from onefold.plans.daily import RunOptions, run_domain
-from onefold.plans.publication import publish_domain
+from onefold.plans.publication import publish_domain, publish_reader_views
 from onefold.plans.resolution import onboard_source
+from onefold.plans.retirement import LEGAL_HOLD, retire_source
 from onefold.plans.sharing import expose_tables
 from onefold.plans.stewardship import SET_ASIDE, apply_decisions
 from onefold.queries import (
@@ -36,6 +38,7 @@ from onefold.session import build_session
 from onefold.sources.catalog import Catalog, LandingCatalog
 from onefold.sources.config import load_domain
 from onefold.sources.csv_extracts import load_extract_files
+from onefold.sources.parquet_extracts import load_parquet_files
 from onefold.sources.state import LINKS, load_state
 from onefold.sources.store import TableStore
 from onefold.sources.widths import fit_number_widths, widened
@@ -103,6 +106,15 @@ def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
     link_summary(run.after.links, domain).show(truncate=False)
 
 
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw a source and rebuild the masters that it fed; show how many were kept, held, rebuilt and deleted."""
+    catalog, domain = _inputs(spark, args, args.previous)
+    for source, calculation in args.legal_hold:
+        domain = domain.with_calculation(source, LEGAL_HOLD, calculation, "max")
+    before, store = load_state(spark, args.previous, domain), TableStore(spark, args.output)
+    retire_source(catalog, domain, args.source, before, store).groupBy("action").count().show()
+
+
 def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet table of data stewards' decisions and resolve; show how many were set aside, and why."""
     catalog, domain = _inputs(spark, args, args.previous)
@@ -114,7 +126,10 @@ def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give the output's finished run, with its metadata view and masked tables, lasting names for plain SQL."""
     catalog, domain = _inputs(spark, args, args.output)
-    print(*publish_domain(catalog, domain, TableStore(spark, args.output), args.database), sep="\n")
+    store, readers = TableStore(spark, args.output), {role: Reader(role) for role in args.reader}
+    print(*publish_domain(catalog, domain, store, args.database), sep="\n")
+    if readers:
+        print(*publish_reader_views(store, domain, readers, database=args.database).values(), sep="\n")
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,8 +146,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the new CSV files of the input folder to a raw table."""
-    load_extract_files(TableStore(spark, args.output), args.input, find_domain(args.domain).table(args.table))
+    """Append the new CSV or Parquet files of the input folder to a raw table."""
+    load = load_parquet_files if args.parquet else load_extract_files
+    load(TableStore(spark, args.output), args.input, find_domain(args.domain).table(args.table))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,12 +175,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run, onboard, stream = add("run", _run), add("onboard", _onboard), add("stream", _stream)
     decide, publish, follow = add("decide", _decide), add("publish", _publish), add("follow", _follow)
-    for subparser in (run, onboard, stream, decide):
-        subparser.add_argument("--previous", required=subparser in (onboard, decide), help="state to start from")
-    for subparser in (run, onboard, stream, decide, publish):
+    retire, load = add("retire", _retire), add("load", _load)
+    for subparser in (run, onboard, stream, decide, retire):
+        subparser.add_argument("--previous", required=subparser not in (run, stream), help="state to start from")
+    for subparser in (run, onboard, stream, decide, retire, publish):
         subparser.add_argument("--from-config", action="store_true", help="use the input's configuration tables")
         subparser.add_argument("--wide-numbers", action="store_true", help="ids and identifiers have 38 digits")
-    for subparser in (run, onboard, stream, decide, publish, follow):
+    for subparser in (run, onboard, stream, decide, retire, publish, follow):
         subparser.add_argument("--config", help="use the configuration tables at this location")
     for subparser in (stream, follow):
         subparser.add_argument("--interval", default=DEFAULT_INTERVAL)
@@ -177,7 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     onboard.add_argument("source")
     decide.add_argument("decisions", help="location of the decisions")
     publish.add_argument("--database", help="default <domain>_domain")
+    publish.add_argument("--reader", action="append", default=[], metavar="ROLE", help="give it a view of the master")
     follow.add_argument("landing", help="holds the folders links and master")
-    add("load", _load).add_argument("table")
+    retire.add_argument("source")
+    retire.add_argument(
+        "--legal-hold", nargs=2, action="append", default=[], metavar=("SOURCE", "SQL"), help="how a source tells a hold"
+    )
+    load.add_argument("table")
+    load.add_argument("--parquet", action="store_true", help="the files are Parquet, whose columns may drift")
     add("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     return parser

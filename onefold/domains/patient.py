@@ -181,3 +181,6 @@ PATIENT = Domain(
         "is_deceased": "max",
     },
 )
+
+# For the jobs that remove masters, which must know of the clinic's legal holds.
+WITH_LEGAL_HOLD = PATIENT.with_calculation(CLINIC.name, "legal_hold", "max(root.legal_hold)", "max")

@@ -1,4 +1,4 @@
-"""Cutting lineage, and running independent Spark actions side by side."""
+"""Cutting lineage, running independent Spark actions side by side, and getting code to the executors."""
 
 from __future__ import annotations
 
@@ -7,16 +7,21 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
+from pathlib import Path
 from threading import Lock
 from typing import Any
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.specs import ConfigError
 
+PACKAGE = Path(__file__).parent
+
 _CHECKPOINT_SETUP = Lock()
+_SHIPPING = Lock()
 
 
 @cache
@@ -92,3 +97,16 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     spark = df.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(partitions, *key)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed there."""
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{PACKAGE.name}-tasks.zip")
+    with _SHIPPING:
+        if archive.exists() or not PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w") as modules:
+            for module in PACKAGE.rglob("*.py"):
+                modules.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))

@@ -1,4 +1,4 @@
-"""Casts that lose nothing."""
+"""Casts that never round, cut or guess, whatever the session's ANSI setting."""
 
 from __future__ import annotations
 
@@ -6,31 +6,62 @@ from pyspark.sql import types as T
 
 from onefold.functions.frames import quoted
 
-WHOLE_NUMBER_TEXT = r"\A\s*[+-]?\d+(\.0*)?\s*\z"
 WIDE_NUMBER = T.DecimalType(38, 0)
+TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 # Each of these holds every value of those before it.
 WHOLE_NUMBER_TYPES = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_NUMBER)
 
+# A value can pass between the types of one family, if it comes back unchanged.
+FAMILIES = ((T.NumericType, T.BooleanType), TIME_TYPES, *NESTED_TYPES)
 
-def exact_cast(column: T.StructField, target: T.DataType, table: str) -> str:
-    """Expression for a column in the ``target`` type. It fails on a value that would be rounded or become null.
+# How a value must be written as text.
+DATE_TEXT = r"\d{4}-\d{2}-\d{2}"
+TIME_TEXT = DATE_TEXT + r"([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6}0*)?)?)?"
+TEXT_FORMS = {
+    T.BooleanType: r"(?i:true|false|1|0)",
+    T.DateType: DATE_TEXT + r"([ T]00:00(:00(\.0+)?)?)?",
+    T.TimestampNTZType: TIME_TEXT,
+    T.TimestampType: TIME_TEXT + r"(Z|[+-]\d{2}:\d{2})?",
+}
+
+
+def exact_value(column: T.StructField, target: T.DataType) -> str:
+    """Expression for a column in the ``target`` type; null for a value that does not fit it exactly.
 
-    That holds whatever the session's ANSI setting. The error names table and column, but not the value, which may be
-    personal data.
+    Text must spell the whole value out, so neither ``1980`` nor ``2024-01-01 junk`` is a date. Of other types, a number
+    fits only another kind of number and a time only another kind of time.
     """
     name, source, sql_type = quoted(column.name), column.dataType, target.simpleString()
-    if source.simpleString() == sql_type or _widens(source, target):
+    if _always_fits(source, target):
         return f"cast({name} AS {sql_type})"
-    value = f"try_cast({name} AS {sql_type})"
-    fits = f"{value} IS NOT NULL"
-    if isinstance(target, (T.IntegralType, T.DecimalType)):
-        if isinstance(source, T.NumericType):
-            fits = f"try_cast({value} AS {source.simpleString()}) = {name}"
-        elif isinstance(source, T.StringType) and not getattr(target, "scale", 0):
-            fits += f" AND {name} RLIKE r'{WHOLE_NUMBER_TEXT}'"
-    complaint = f"table {table}, column {column.name}: a value does not fit {sql_type}".replace("'", "")
-    return f"CASE WHEN {name} IS NULL OR {fits} THEN {value} ELSE raise_error(r'{complaint}') END"
+    value, fits = f"try_cast({name} AS {sql_type})", None
+    if isinstance(source, T.StringType):
+        if isinstance(target, T.IntegralType):
+            value = f"try_cast(try_cast({name} AS {WIDE_NUMBER.simpleString()}) AS {sql_type})"
+        if isinstance(target, (T.FloatType, T.DoubleType)):
+            fits = f"cast(cast({value} AS string) AS double) = try_cast({name} AS double)"
+        elif form := _text_form(target):
+            fits = rf"{name} RLIKE r'\A *{form} *\z'"
+    elif isinstance(target, T.StringType):
+        fits = f"is_valid_utf8({value})" if isinstance(source, T.BinaryType) else None
+    elif any(isinstance(source, family) and isinstance(target, family) for family in FAMILIES):
+        back = f"try_cast({value} AS {source.simpleString()})"
+        fits = f"to_json({back}) = to_json({name})" if isinstance(source, NESTED_TYPES) else f"{back} = {name}"
+    return f"if({fits}, {value}, NULL)" if fits else f"cast(NULL AS {sql_type})"
+
+
+def exact_cast(column: T.StructField, target: T.DataType, table: str) -> str:
+    """Like :func:`exact_value`, but a value that does not fit fails the job.
+
+    The error names table and column, but not the value, which may be personal data.
+    """
+    value = exact_value(column, target)
+    if _always_fits(column.dataType, target):
+        return value
+    complaint = f"table {table}, column {column.name}: a value does not fit {target.simpleString()}".replace("'", "")
+    return f"if({quoted(column.name)} IS NULL, NULL, coalesce({value}, raise_error(r'{complaint}')))"
 
 
 def exceeds_64_bits(data_type: T.DataType) -> bool:
@@ -38,5 +69,17 @@ def exceeds_64_bits(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.DecimalType) and data_type.precision - data_type.scale > 18
 
 
-def _widens(source: T.DataType, target: T.DataType) -> bool:
+def _always_fits(source: T.DataType, target: T.DataType) -> bool:
+    if source.simpleString() == target.simpleString() or isinstance(source, T.NullType):
+        return True
+    if isinstance(target, T.StringType):
+        return not isinstance(source, (T.BinaryType, *NESTED_TYPES))
+    if isinstance(target, T.BinaryType):
+        return isinstance(source, T.StringType)
     return source in WHOLE_NUMBER_TYPES and target in WHOLE_NUMBER_TYPES[WHOLE_NUMBER_TYPES.index(source) :]
+
+
+def _text_form(target: T.DataType) -> str | None:
+    if isinstance(target, (T.IntegralType, T.DecimalType)):
+        return rf"[+-]?\d*(\.\d{{0,{getattr(target, 'scale', 0)}}}0*)?"
+    return TEXT_FORMS.get(type(target))

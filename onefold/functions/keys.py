@@ -26,3 +26,8 @@ def explode_keys(df: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
         .where("key_no IS NOT NULL")
         .selectExpr(*keep, "key_no", f"struct({fields}) AS key")
     )
+
+
+def key_hashes(df: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
+    """The ``keep`` columns and a ``key_hash`` per complete key, for finding rows that may share one."""
+    return explode_keys(df, rules, *keep).selectExpr(*keep, "xxhash64(key) AS key_hash")

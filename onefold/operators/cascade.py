@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from onefold.execution import concurrently, materialize, materialize_measured
 from onefold.functions.frames import union_all
-from onefold.functions.keys import explode_keys
+from onefold.functions.keys import key_hashes
 from onefold.operators.groups import aggregate_within
 from onefold.operators.joins import hot_keys, key_set
 from onefold.operators.masking import with_domain_tags
@@ -131,8 +131,7 @@ def resolve_batch(
 
 def _candidate_ids(master: DataFrame, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ids of the masters that share a key with some record. A hash collision only adds an idle candidate."""
-    wanted = key_set(explode_keys(records, rules).selectExpr("xxhash64(key) AS key_hash"))
-    offered = explode_keys(master, rules, "id").selectExpr("id", "xxhash64(key) AS key_hash")
+    wanted, offered = key_set(key_hashes(records, rules)), key_hashes(master, rules, "id")
     return key_set(offered.join(wanted, "key_hash", "left_semi").select("id"))
 
 

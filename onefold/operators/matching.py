@@ -26,15 +26,19 @@ BEST_MATCH = "max(if(master_id IS NULL, NULL, struct(-master_id AS negated_id, l
 IS_OUTDATED = "((newest.last_modified_ts > last_modified_ts) IS TRUE)"
 
 
-def newest_record(domain: Domain) -> str:
-    """Aggregate over the rows that have a uid: the attributes and timestamp of the newest.
+def record_order(domain: Domain, *ties: str) -> str:
+    """Expression that is least for the newest record.
 
-    Ties go to the lowest uid and then to the lowest attributes; nulls come last throughout.
+    Ties go to the lowest of the ``ties`` columns and then to the lowest attributes; nulls come last throughout.
     """
     age = "TIMESTAMP_NTZ '1970-01-01' - last_modified_ts"
-    attributes = ", ".join(f"{name} IS NULL, {name}" for name in domain.attribute_names)
-    order = f"struct(last_modified_ts IS NULL, {age}, uid, {attributes})"
-    return f"min_by(struct({', '.join(domain.record_values)}), if(uid IS NULL, NULL, {order}))"
+    attributes = (f"{name} IS NULL, {name}" for name in domain.attribute_names)
+    return f"struct({', '.join(['last_modified_ts IS NULL', age, *ties, *attributes])})"
+
+
+def newest_record(domain: Domain) -> str:
+    """Aggregate over the rows that have a uid: the attributes and timestamp of the newest, ties by uid."""
+    return f"min_by(struct({', '.join(domain.record_values)}), if(uid IS NULL, NULL, {record_order(domain, 'uid')}))"
 
 
 def surviving_values(domain: Domain, outdated: str = IS_OUTDATED) -> list[str]:

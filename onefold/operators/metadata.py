@@ -6,7 +6,8 @@ name the root view as ``root``, the link as ``pl``, its master as ``pm``, and ea
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
@@ -16,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.execution import concurrently
+from onefold.functions.analysis import Usage, usage_of
 from onefold.functions.frames import first_per_key, quoted, union_all
+from onefold.operators.fanout import (
+    count_joined,
+    counted_view,
+    edge_key_type,
+    edges_to,
+    fanning_edges,
+    has_sibling_edges,
+)
 from onefold.operators.joins import hot_keys, join_children, lookup, splittable, update_from
 from onefold.operators.migration import migrate_master
 from onefold.operators.resolution import State
@@ -26,6 +36,8 @@ from onefold.specs import ROOT, ConfigError, Domain, Edge, Source
 
 RECORD_GRAIN = {"master_id": "pl.master_id", "source_id": "pl.source_id", "uid": "pl.uid"}
 
+HotKeys = Mapping[Edge, DataFrame | None]
+
 
 def entity_spine(state: State, root: DataFrame, source: Source) -> DataFrame:
     """A source's root rows beside their links and masters. Rows that have no master drop out."""
@@ -37,32 +49,28 @@ def entity_spine(state: State, root: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def edge_key_type(catalog: Catalog, source: Source, edge: Edge) -> str:
-    """The type in which an edge's columns are compared: text, unless they have the same type anyway."""
-    [(_, parent_type)] = catalog.table(source.views[edge.parent]).select(edge.parent_column).dtypes
-    [(_, child_type)] = catalog.table(edge.view).select(edge.column).dtypes
-    return parent_type if parent_type == child_type else "string"
-
-
-def hot_edge_keys(catalog: Catalog, source: Source) -> dict[Edge, DataFrame | None]:
+def hot_edge_keys(catalog: Catalog, source: Source) -> HotKeys:
     """For each edge that can fan out, the keys with very many children."""
 
     def find(edge: Edge) -> DataFrame | None:
         key = f"cast({edge.column} AS {edge_key_type(catalog, source, edge)})"
         return hot_keys(catalog.table(edge.view), [key])
 
-    edges = [edge for edge in source.joins if catalog.describe(edge.view).key != (edge.column,)]
+    edges = fanning_edges(catalog, source.joins)
     found = concurrently(catalog.spark, *(partial(find, edge) for edge in edges))
     return dict(zip(edges, found, strict=True))
 
 
 def join_graph(
-    spine: DataFrame, catalog: Catalog, source: Source, hot: Mapping[Edge, DataFrame | None] | None = None
+    spine: DataFrame, catalog: Catalog, source: Source, hot: HotKeys | None = None, edges: Sequence[Edge] | None = None
 ) -> DataFrame:
-    """Left join the source's related views to its root rows, edge by edge. Rows fan out."""
+    """Left join the source's related views to its root rows, along all its edges or the given ones. Rows fan out.
+
+    Any column of an extract can decide which version is current, so all are shuffled. :func:`select_joined` avoids that.
+    """
     hot = hot_edge_keys(catalog, source) if hot is None else hot
     joined = spine
-    for edge in source.joins:
+    for edge in source.joins if edges is None else edges:
         children = catalog.view(edge.view)
         key_type = edge_key_type(catalog, source, edge)
         identity = catalog.describe(edge.view).key or children.columns
@@ -77,20 +85,36 @@ def join_graph(
     return joined
 
 
-def _aggregating(rows: DataFrame, calculations: Mapping[str, str]) -> set[str]:
-    """The names of the calculations that hold an aggregate: only those give a row when there is no input."""
-    nothing = rows.limit(0)
-    probes = [nothing.selectExpr(sql).select(F.lit(name).alias("name")) for name, sql in calculations.items()]
-    return {row.name for row in union_all(probes).collect()} if probes else set()
+def select_joined(spine: DataFrame, catalog: Catalog, source: Source, *expressions: str) -> DataFrame:
+    """SQL expressions over the :func:`join_graph`. Only the columns that they read pass through its shuffles."""
+    usages = usages_of(spine, catalog, source, dict(zip(expressions, expressions, strict=True)))
+    narrow, hot = _ready_to_join(catalog, source, usages.values())
+    return join_graph(spine, narrow, source, hot).selectExpr(*expressions)
+
 
+def usages_of(spine: DataFrame, catalog: Catalog, source: Source, calculations: Mapping[str, str]) -> dict[str, Usage]:
+    """How each calculation uses the source's joined rows, as Spark resolves it. Nothing is read."""
+    catalog.open(source.views.values())
+    shape = spine
+    for edge in source.joins:
+        table = catalog.describe(edge.view)
+        columns = catalog.table(edge.view).drop(*([table.arrival] if table.key else []))
+        shape = shape.join(columns.alias(edge.name), F.lit(False), "left")
+    return {name: usage_of(shape, sql) for name, sql in calculations.items()}
 
-def calculate(joined: DataFrame, grain: Mapping[str, str], calculations: Mapping[str, str]) -> DataFrame:
+
+def calculate(
+    joined: DataFrame,
+    grain: Mapping[str, str],
+    calculations: Mapping[str, str],
+    usages: Mapping[str, Usage] | None = None,
+) -> DataFrame:
     """Evaluate calculations per ``grain``. One without an aggregate is a further grouping value."""
-    aggregating = _aggregating(joined, calculations)
     grouping = [F.expr(sql).alias(name) for name, sql in grain.items()]
     aggregates = [F.count("*").alias("_rows")]
     for name, sql in calculations.items():
-        (aggregates if name in aggregating else grouping).append(F.expr(sql).alias(name))
+        usage = usages[name] if usages else usage_of(joined, sql)
+        (aggregates if usage.aggregates else grouping).append(F.expr(sql).alias(name))
     return joined.groupBy(*grouping).agg(*aggregates).select(*map(quoted, (*grain, *calculations)))
 
 
@@ -99,27 +123,26 @@ def count_calculations(source: Source) -> dict[str, str]:
     return {f"{edge.name}${edge.column}": f"count({edge.name}.{edge.column})" for edge in source.joins}
 
 
-def narrowed(catalog: Catalog, source: Source, calculations: Mapping[str, str]) -> Catalog:
-    """The catalog with the joined views cut down to the columns that an edge or a calculation might name."""
-    sql = " ".join([*calculations.values(), *(f"{edge.parent_column} {edge.column}" for edge in source.joins)]).lower()
-    if "*" in sql.replace("count(*)", ""):
-        return catalog
+def columns_read(catalog: Catalog, source: Source, view: str, usages: Iterable[Usage]) -> list[str]:
+    """The columns of a joined view that an edge or one of the calculations reads."""
+    read = {column for usage in usages for column in usage.columns}
+    for edge in source.joins:
+        read |= {(edge.parent.lower(), edge.parent_column.lower()), (edge.name.lower(), edge.column.lower())}
+    aliases = [alias.lower() for alias, name in source.views.items() if name == view]
+    return [name for name in catalog.table(view).columns if any((alias, name.lower()) in read for alias in aliases)]
 
-    def narrow_view(name: str) -> DataFrame:
-        return catalog.view(name, [column for column in catalog.table(name).columns if column.lower() in sql])
 
-    names = sorted({edge.view for edge in source.joins})
-    views = concurrently(catalog.spark, *(partial(narrow_view, name) for name in names))
-    return catalog.with_views(dict(zip(names, views, strict=True)))
+def narrowed(catalog: Catalog, source: Source, usages: Iterable[Usage]) -> Catalog:
+    """The catalog with the joined views cut down to the :func:`columns_read`."""
+    usages, names = list(usages), sorted({edge.view for edge in source.joins})
+    views = (partial(catalog.view, name, columns_read(catalog, source, name, usages)) for name in names)
+    return catalog.with_views(dict(zip(names, concurrently(catalog.spark, *views), strict=True)))
 
 
-def _ready_to_join(
-    catalog: Catalog, source: Source, calculations: Mapping[str, str]
-) -> tuple[Catalog, dict[Edge, DataFrame | None]]:
+def _ready_to_join(catalog: Catalog, source: Source, usages: Iterable[Usage]) -> tuple[Catalog, HotKeys]:
     """The :func:`narrowed` catalog and the :func:`hot_edge_keys`, worked out side by side."""
-    catalog.open(source.views.values())
     narrow, hot = concurrently(
-        catalog.spark, partial(narrowed, catalog, source, calculations), partial(hot_edge_keys, catalog, source)
+        catalog.spark, partial(narrowed, catalog, source, usages), partial(hot_edge_keys, catalog, source)
     )
     return narrow, hot
 
@@ -127,24 +150,66 @@ def _ready_to_join(
 def source_metadata(
     catalog: Catalog, source: Source, state: State, calculations: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The source's calculations, or the given ones, per ``master_id``, ``source_id`` and ``uid``."""
+    """The source's calculations, or the given ones, per ``master_id``, ``source_id`` and ``uid``.
+
+    The result is always that of the whole join graph, but sibling edges are not multiplied out where that can be
+    avoided: plain counts come from sums per key, and an aggregate that is blind to repeats, such as ``max`` or one over
+    distinct values, is given only the edges that it reads.
+    """
     calculations = source.calculations if calculations is None else calculations
-    root = catalog.root(source)
-    spine = entity_spine(state, root, source)
-    catalog, hot = _ready_to_join(catalog, source, calculations)
+    return _evaluate(catalog, source, state, RECORD_GRAIN, calculations)
+
+
+def _evaluate(
+    catalog: Catalog, source: Source, state: State, grain: Mapping[str, str], calculations: Mapping[str, str]
+) -> DataFrame:
+    spine = entity_spine(state, catalog.root(source), source)
+    usages = usages_of(spine, catalog, source, calculations)
+    if calculations and all(counted_view(source, sql) for sql in calculations.values()):
+        return count_joined(spine, narrowed(catalog, source, usages.values()), source, grain, calculations)
+
+    catalog, hot = _ready_to_join(catalog, source, usages.values())
+    grouping = [usage for usage in usages.values() if not usage.aggregates]
+    groups_by_children = any(edges_to(source, usage.aliases) for usage in grouping)
+    if has_sibling_edges(catalog, source) and len(grouping) < len(usages) and not groups_by_children:
+        return _by_branch(spine, catalog, source, hot, grain, calculations, usages)
 
     # Records that share a join value, such as namesakes, share all its children. Unless a calculation
     # needs more of the record than that value, it is evaluated once per value instead of once per pair.
     shared = list(dict.fromkeys(edge.parent_column for edge in source.joins if edge.parent == ROOT))
-    if shared and source.uid not in shared and catalog.has_one_row_per_uid(source):
+    if grain and shared and source.uid not in shared and catalog.has_one_row_per_uid(source):
         value = {"_shared": f"struct({', '.join(f'{ROOT}.{column}' for column in shared)})"}
-        joined_values = join_graph(root.select(*shared).distinct().alias(ROOT), catalog, source, hot)
+        joined_values = join_graph(catalog.root(source).select(*shared).distinct().alias(ROOT), catalog, source, hot)
         with suppress(AnalysisException):
-            per_value = calculate(joined_values, value, calculations)
-            records = spine.selectExpr(*(f"{sql} AS {name}" for name, sql in (RECORD_GRAIN | value).items()))
+            per_value = calculate(joined_values, value, calculations, usages)
+            records = spine.selectExpr(*(f"{sql} AS {name}" for name, sql in {**grain, **value}.items()))
             return lookup(records, per_value, ["_shared"]).drop("_shared")
 
-    return calculate(join_graph(spine, catalog, source, hot), RECORD_GRAIN, calculations)
+    return calculate(join_graph(spine, catalog, source, hot), grain, calculations, usages)
+
+
+def _by_branch(
+    spine: DataFrame,
+    catalog: Catalog,
+    source: Source,
+    hot: HotKeys,
+    grain: Mapping[str, str],
+    calculations: Mapping[str, str],
+    usages: Mapping[str, Usage],
+) -> DataFrame:
+    """Evaluate each aggregate over as few edges as give the same value, and put the results side by side."""
+    aggregates = {name: sql for name, sql in calculations.items() if usages[name].aggregates}
+    groups = {**grain, **{name: sql for name, sql in calculations.items() if name not in aggregates}}
+    counts, branches = {}, defaultdict(dict)
+    for name, sql in aggregates.items():
+        edges = source.joins if usages[name].counts_repeats else edges_to(source, usages[name].aliases)
+        (counts if counted_view(source, sql) else branches[edges])[name] = sql
+
+    parts = [count_joined(spine, catalog, source, groups, counts)] if counts else []
+    for edges, own in branches.items():
+        parts.append(calculate(join_graph(spine, catalog, source, hot, edges), groups, own, usages))
+    values = (F.first(quoted(name), ignorenulls=True).alias(name) for name in aggregates)
+    return union_all(parts).groupBy(*map(quoted, groups)).agg(*values).select(*map(quoted, (*grain, *calculations)))
 
 
 def sources_metadata(catalog: Catalog, sources: Iterable[Source], state: State) -> list[DataFrame]:
@@ -162,10 +227,8 @@ def source_totals(
 ) -> DataFrame:
     """A preview: ``joined_rows``, the calculations and the edge counts over all linked records together."""
     calculations = source.calculations if calculations is None else calculations
-    narrow, hot = _ready_to_join(catalog, source, calculations)
-    joined = join_graph(entity_spine(state, catalog.root(source), source), narrow, source, hot)
-    totals = calculate(joined, {}, {"joined_rows": "count(*)", **calculations, **count_calculations(source)})
-    return totals.selectExpr(f"{source.id}L AS source_id", "*")
+    totals = {"joined_rows": "count(*)", **calculations, **count_calculations(source)}
+    return _evaluate(catalog, source, state, {}, totals).selectExpr(f"{source.id}L AS source_id", "*")
 
 
 def rollup_metadata(per_record: DataFrame, domain: Domain, *, across_sources: bool = False) -> DataFrame:
@@ -183,10 +246,14 @@ def rollup_metadata(per_record: DataFrame, domain: Domain, *, across_sources: bo
     return per_record.groupBy(*grain).agg(*fields, *counts)
 
 
-def union_metadata(per_source: Iterable[DataFrame], domain: Domain) -> DataFrame:
-    """The distinct roll-ups of all sources, up to one row per master and source; missing fields are null."""
+def union_metadata(per_source: Iterable[DataFrame], domain: Domain, fields: Sequence[str] | None = None) -> DataFrame:
+    """The distinct roll-ups of all sources, up to one row per master and source; missing fields are null.
+
+    With ``fields``, other fields are left out.
+    """
     rollups = union_all(rollup_metadata(table, domain) for table in per_source)
-    return rollups.select("master_id", *domain.rollups).distinct()
+    wanted = domain.rollups if fields is None else [name for name in fields if name in rollups.columns]
+    return rollups.select("master_id", *wanted).distinct()
 
 
 def combine_metadata(per_source: Iterable[DataFrame], domain: Domain) -> DataFrame:
@@ -213,7 +280,12 @@ def apply_metadata(
     if missing:
         raise ConfigError(f"fields that no source calculates: {missing}")
     values = [F.col(c.name).cast(c.data_type) for c in domain.derived if c.name in domain.rollups]
-    if run_time is not None:
-        values.append(F.lit(run_time.isoformat()).cast("timestamp_ntz").alias("metadata_last_modified_ts"))
-    changes = metadata.select(F.col("master_id").alias("id"), *values)
+    changes = stamped(metadata.select(F.col("master_id").alias("id"), *values), run_time)
     return migrate_master(update_from(master, changes, ["id"]), domain)
+
+
+def stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The rows with ``run_time``, if there is one, as their ``metadata_last_modified_ts``."""
+    if run_time is None:
+        return rows
+    return rows.withColumn("metadata_last_modified_ts", F.lit(run_time.isoformat()).cast("timestamp_ntz"))

@@ -54,12 +54,14 @@ class State:
             one. These ids are never given to another subject.
         assigned: ``source_id``, ``uid`` and ``master_id`` of the links that data stewards have tied to a master.
             No rule moves them.
+        retired_sources: The ids of the sources that have been withdrawn. No run reads them again.
     """
 
     master: DataFrame
     links: DataFrame
     retired: DataFrame | None = None
     assigned: DataFrame | None = None
+    retired_sources: frozenset[int] = frozenset()
 
     @classmethod
     def empty(cls, spark: SparkSession, domain: Domain) -> State:
@@ -121,6 +123,7 @@ def resolve_source(
     changed_links: DataFrame,
     changes: Changes = Changes.WATERMARK,
     resolve: Callable[..., Resolution] = resolve_batch,
+    records: DataFrame | None = None,
 ) -> SourceRun:
     """Stage one source's new and changed records and resolve them.
 
@@ -135,7 +138,8 @@ def resolve_source(
     else:
         changed = F.expr("action = 'advanced'" if changes is Changes.LINKS else "true")
 
-    staged = select_changed(conform_source(catalog.root(source), source, domain), links, changed)
+    records = conform_source(catalog.root(source), source, domain) if records is None else records
+    staged = select_changed(records.where(f"source_id = {source.id}"), links, changed)
     matchable, _ = drop_unmatchable(staged, source)
     if state.assigned is not None:
         resolve = partial(resolve_assigned_first, state.assigned.where(f"source_id = {source.id}"), resolve)
@@ -157,14 +161,17 @@ def resolve_sources(
     changes: Changes = Changes.WATERMARK,
     resolve: Callable[..., Resolution] = resolve_batch,
     register: Callable[[DataFrame, DataFrame, Domain], DataFrame] = link_changes,
+    records: DataFrame | None = None,
 ) -> DomainRun:
     """Register the records of all sources, then resolve the enabled ones in priority order.
 
     Each source sees the masters that the one before left. No source reads another's links, so the
     registry is updated once, at the end. Until then only changed links and masters are written anywhere.
+    With ``records``, which must be all of their uids', the run leaves other uids alone.
     """
+    domain = domain.without(before.retired_sources)
     catalog = catalog.pinned(domain.root_views)
-    records = conform_sources(catalog, domain)
+    records = conform_sources(catalog, domain) if records is None else records
     changed_links = register(before.links, records, domain)
 
     state = before
@@ -172,7 +179,7 @@ def resolve_sources(
     for source in domain.enabled_sources:
         if runs:
             state = replace(state, master=patched(state.master, runs[-1].resolution.changed_masters, "id"))
-        runs.append(resolve_source(catalog, domain, source, state, changed_links, changes, resolve))
+        runs.append(resolve_source(catalog, domain, source, state, changed_links, changes, resolve, records))
 
     none = literal_rows(catalog.spark, [], ASSIGNMENT_SCHEMA)
     assignments = union_all([none, *(run.assignments for run in runs)])

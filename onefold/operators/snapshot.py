@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 from onefold.execution import materialize, materialize_measured
 from onefold.functions.frames import first_per_key, quoted
 from onefold.operators.groups import sequence_within
-from onefold.operators.joins import broadcast_within_budget, hot_keys, key_set, row_bytes
+from onefold.operators.joins import broadcast_within_budget, hot_keys, row_bytes
+from onefold.operators.picking import Wanted
 from onefold.specs import Table
 
 WIDE_TYPES = (StringType, BinaryType, ArrayType, StructType)
@@ -22,8 +23,13 @@ def _ranking_columns(columns: Sequence[str], table: Table) -> tuple[list[str], l
     return leading, [column for column in columns if column not in (*leading, *table.key)]
 
 
+def version_order(columns: Sequence[str], table: Table) -> list[str]:
+    """The columns, as expressions, by which the greatest of a key's versions is its current one."""
+    return [quoted(column) for part in _ranking_columns(columns, table) for column in part]
+
+
 def _best_version_first(columns: Sequence[str], table: Table) -> list[str]:
-    return [f"{quoted(column)} DESC NULLS LAST" for part in _ranking_columns(columns, table) for column in part]
+    return [f"{column} DESC NULLS LAST" for column in version_order(columns, table)]
 
 
 def latest_versions(extract: DataFrame, table: Table) -> DataFrame:
@@ -77,10 +83,7 @@ def compare_delivery(current: DataFrame, delivery: DataFrame, table: Table) -> t
     any order.
     """
     delivered = materialize(latest_versions(delivery, table))
-    whole_key = F.struct(*table.key)
-    contested = current.join(
-        key_set(delivered.select(whole_key.alias("_key"))), whole_key == F.col("_key"), "left_semi"
-    )
+    contested = Wanted(delivered.select(*table.key)).pick(current)
     order = ", ".join([*_best_version_first(current.columns, table), "_stored DESC"])
     window = f"PARTITION BY {', '.join(map(quoted, table.key))} ORDER BY {order}"
     changes = materialize(
@@ -92,6 +95,12 @@ def compare_delivery(current: DataFrame, delivery: DataFrame, table: Table) -> t
     return changes.where("_wins").select(*current.columns), changes.where("_stored").select(*current.columns)
 
 
+def compare_with_history(history: DataFrame, delivery: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """:func:`compare_delivery` against all earlier versions, of which only the delivered keys' are shuffled."""
+    contested = Wanted(delivery.select(*table.key)).pick(history)
+    return compare_delivery(latest_versions(contested, table), delivery, table)
+
+
 def version_history(extract: DataFrame, table: Table) -> DataFrame:
     """One row per period in which a key's values stood still, from ``valid_from`` until ``valid_to``.
 

@@ -14,7 +14,7 @@ from onefold.sources.catalog import Catalog
 from onefold.specs import RECORD_KEY, Domain, Source
 
 # The watermark of a source that has no masters yet.
-NO_WATERMARK = "1900-01-01 00:00:00"
+NO_WATERMARK = datetime(1900, 1, 1)
 
 
 def uid_of(source: Source) -> Column:
@@ -77,6 +77,17 @@ def source_watermark(master: DataFrame, links: DataFrame, sources: Iterable[Sour
     )
 
 
+def watermark_holders(master: DataFrame, links: DataFrame, sources: Iterable[Source]) -> DataFrame:
+    """Per ``source_id`` that links to a dated master: its ``watermark``, and the ``link_id`` of a link that holds it.
+
+    Masters only get newer, so as long as that link stays, only masters that change can move the mark.
+    """
+    own = links.where(F.col("source_id").isin([source.id for source in sources])).where("uid IS NOT NULL")
+    times = master.where("last_modified_ts IS NOT NULL").selectExpr("id AS master_id", "last_modified_ts AS watermark")
+    linked = lookup(own.selectExpr("source_id", "master_id", "id AS link_id"), times, ["master_id"])
+    return linked.groupBy("source_id").agg(F.expr("max(struct(watermark, link_id)) AS top")).select("source_id", "top.*")
+
+
 def changed_since(watermark: datetime) -> Column:
     """Predicate over links: the record changed strictly after the watermark."""
     return F.expr(f"last_modified_ts > TIMESTAMP_NTZ '{watermark.isoformat()}'")

@@ -8,25 +8,51 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains import find_domain
-from onefold.execution import concurrently
+from onefold.execution import concurrently, materialize
 from onefold.functions.frames import literal_rows, union_all
+from onefold.operators.changes import Revision, metadata_of, revise, touched_uids
+from onefold.operators.joins import rows_with
 from onefold.operators.links import assign_links, link_changes, with_link_changes
-from onefold.operators.metadata import apply_metadata, combine_metadata, leading_metadata, sources_metadata
+from onefold.operators.masking import column_tags
+from onefold.operators.metadata import (
+    apply_metadata,
+    combine_metadata,
+    entity_spine,
+    leading_metadata,
+    source_metadata,
+    sources_metadata,
+    stamped,
+    usages_of,
+)
+from onefold.operators.numbering import greatest_id
+from onefold.operators.picking import Wanted
 from onefold.operators.resolution import ASSIGNMENT_SCHEMA, Changes, State, resolve_source
 from onefold.operators.staging import conform_sources
 from onefold.operators.validation import validate_domain
+from onefold.plans.publication import follow_state
+from onefold.sources.arrivals import SEEN_FILES, Arrivals, seen_files
 from onefold.sources.catalog import Catalog
 from onefold.sources.config import load_domain
-from onefold.sources.state import ASSIGNED_LINKS, LINKS, LINKS_LAYOUT, MASTER, RETIRED_IDS, load_state, metadata_table
+from onefold.sources.state import (
+    LINKS,
+    LINKS_LAYOUT,
+    MASTER,
+    PENDING,
+    load_state,
+    metadata_table,
+    retired_sources,
+    state_tables,
+)
 from onefold.sources.store import Change, Replace, Snapshot, TableStore, Upsert
-from onefold.sources.widths import fit_number_widths
-from onefold.specs import ConfigError, Domain, Source
+from onefold.sources.widths import fit_number_widths, widened
+from onefold.specs import RECORD_KEY, ConfigError, Domain, Source
 
-PENDING = "pending/"
 CHANGED_LINKS = PENDING + "changed_links"
+WRITTEN_LINKS = PENDING + "written_links"
+REVISED_MASTERS = PENDING + "revised_masters"
 UNNAMED_RUN = "first"
 
 _log = logging.getLogger(__name__)
@@ -41,7 +67,7 @@ class RunOptions:
             that run, or does nothing if it has finished. A run that starts from its own output needs one.
         changes: How changed records are detected.
         combine_sources: Roll metadata up over all of a master's sources, instead of taking its first.
-        run_time: If given, it is stamped on masters whose metadata is written.
+        run_time: If given, it is stamped on masters whose metadata is written; in place, on those whose changes.
         stop_after: Return after this stage, leaving the run to be resumed.
     """
 
@@ -66,9 +92,15 @@ def run_domain(
     ``previous`` this is a first load or full rebuild. An output serves as the next run's ``previous``, and
     both may be the same location. If the inputs store whole numbers with up to 38 digits, so does the master.
 
-    The stages are ``links``, ``resolve:<source>`` per enabled source, ``assign``, ``metadata`` and
+    A run *in place*, from its own output, follows the day's changes. It finds the new input files itself, works out
+    metadata only for the records that their rows or a changed link concern, and writes only the rows that differ. The
+    result is that of a full refresh. Where that could not be guaranteed, a source's metadata is worked out whole and
+    then compared: if a file that was seen has changed or gone, the configuration has changed, another job has changed
+    the state, or a calculation depends on the clock, on chance, on a subquery or on written-back metadata.
+
+    The stages are ``links``, ``resolve:<source>`` per enabled source, ``assign``, ``metadata``, ``write_back`` and
     ``publish``. Each is recorded with its results, so a restart repeats at most one. Only the last touches
-    the published tables.
+    the published tables, and any names that have been published for them.
     """
     return _Run(spark, find_domain(domain), inputs, output, previous, options).execute()
 
@@ -116,6 +148,8 @@ class _Run:
         previous: str | None,
         options: RunOptions,
     ) -> None:
+        retired = retired_sources(TableStore(spark, previous).snapshot()) if previous else ()
+        self._configured, domain = domain, domain.without(retired)
         self._spark, self._domain, self._previous, self._options = spark, domain, previous, options
         self._inputs = Catalog(spark, inputs, domain.tables)
         self._store = TableStore(spark, output)
@@ -126,6 +160,7 @@ class _Run:
             **{f"resolve:{s.name}": partial(self._resolve, s) for s in domain.enabled_sources},
             "assign": self._assign,
             "metadata": self._derive_metadata,
+            "write_back": self._write_back,
             "publish": self._publish,
         }
         if options.stop_after not in (None, *self._stages):
@@ -135,7 +170,7 @@ class _Run:
         validate_domain(self._inputs, domain)
         self._domain = fit_number_widths(self._inputs, domain, previous)
         if self._domain is not domain:
-            self._inputs = Catalog(spark, inputs, self._domain.tables)
+            self._configured, self._inputs = widened(self._configured), Catalog(spark, inputs, self._domain.tables)
 
     def execute(self) -> Snapshot:
         run_id = self._options.run_id or UNNAMED_RUN
@@ -148,9 +183,9 @@ class _Run:
         for stage, step in steps.items():
             if step not in done:
                 self._stored = self._store.commit(self._stages[stage](), step)
-            if stage == self._options.stop_after:
-                break
-        return self._stored
+            if stage == self._options.stop_after != "publish":
+                return self._stored
+        return follow_state(self._store, self._configured, self._inputs)
 
     @cached_property
     def _catalog(self) -> Catalog:
@@ -169,48 +204,117 @@ class _Run:
     def _withdraw_pending(self) -> dict[str, Change]:
         return {name: None for name in self._stored.tables if name.startswith(PENDING)}
 
-    def _starts_from_own_master(self) -> bool:
-        """Whether the output's published master files can serve, as they are, as the run's starting point."""
-        has_own = self._is_in_place and MASTER in self._stored
-        return has_own and self._stored.read(MASTER).dtypes == self._start.master.dtypes
+    @property
+    def _metadata_tables(self) -> list[str]:
+        return list(map(metadata_table, self._domain.metadata_sources))
+
+    @property
+    def _tables(self) -> list[str]:
+        return [MASTER, LINKS, *self._metadata_tables]
+
+    @cached_property
+    def _patches(self) -> bool:
+        """Whether the output's published files can serve, as they are, as the run's starting point."""
+        if not (self._is_in_place and MASTER in self._stored):
+            return False
+        has_same_columns = all(self._stored.read(n).dtypes == vars(self._start)[n].dtypes for n in (MASTER, LINKS))
+        has_same_tags = column_tags(self._stored.read(MASTER)) == self._domain.tags
+        return has_same_columns and has_same_tags and self._start.links.where("uid IS NULL").isEmpty()
 
     def _register(self) -> dict[str, Change]:
         changed = link_changes(self._start.links, conform_sources(self._catalog, self._domain), self._domain)
-        master = self._stored.tables[MASTER] if self._starts_from_own_master() else None
-        return {**self._withdraw_pending(), CHANGED_LINKS: changed, PENDING + MASTER: master}
+        to_patch = {PENDING + name: self._stored.tables.get(name) for name in self._tables if self._patches}
+        return {**self._withdraw_pending(), **to_patch, CHANGED_LINKS: changed}
 
     def _resolve(self, source: Source) -> dict[str, Change]:
         """Once the store holds the masters, a source adds only those that it changed."""
         changed_links = self._stored.read(CHANGED_LINKS)
         run = resolve_source(self._catalog, self._domain, source, self._state, changed_links, self._options.changes)
-        patch = Upsert(run.resolution.changed_masters, ("id",))
-        master = patch if PENDING + MASTER in self._stored else run.resolution.master
-        return {PENDING + MASTER: master, _assignments_table(source): run.assignments}
+        changed, results = run.resolution.changed_masters, {_assignments_table(source): run.assignments}
+        if self._patches:
+            results[_master_ids_table(source)] = run.resolution.versions.select("id")
+        master = Upsert(changed, ("id",)) if PENDING + MASTER in self._stored else run.resolution.master
+        return {**results, PENDING + MASTER: master}
+
+    def _per_source(self, table: Callable[[Source], str], schema: str) -> DataFrame:
+        tables = (self._stored.read(table(source)) for source in self._domain.enabled_sources)
+        return union_all([literal_rows(self._spark, [], schema), *tables])
 
     def _assign(self) -> dict[str, Change]:
-        """The only stage that writes the whole registry."""
-        per_source = (self._stored.read(_assignments_table(s)) for s in self._domain.enabled_sources)
-        assignments = union_all([literal_rows(self._spark, [], ASSIGNMENT_SCHEMA), *per_source])
-        registered = with_link_changes(self._start.links, self._stored.read(CHANGED_LINKS))
-        return {PENDING + LINKS: Replace(assign_links(registered, assignments, self._domain), LINKS_LAYOUT)}
+        """The only stage that writes links."""
+        assignments, changed = self._per_source(_assignments_table, ASSIGNMENT_SCHEMA), self._stored.read(CHANGED_LINKS)
+        before = self._start.links
+        if self._patches:
+            before = materialize(rows_with(before, assignments.select(*RECORD_KEY).union(changed.select(*RECORD_KEY))))
+        links = assign_links(with_link_changes(before, changed), assignments, self._domain)
+        if not self._patches:
+            return {PENDING + LINKS: Replace(links, LINKS_LAYOUT)}
+        links = materialize(links.subtract(before))
+        return {PENDING + LINKS: Upsert(links, ("id",)), WRITTEN_LINKS: links.select(*RECORD_KEY)}
 
     def _derive_metadata(self) -> dict[str, Change]:
-        sources = self._domain.metadata_sources
-        tables = sources_metadata(self._catalog, sources, self._state)
-        return {PENDING + metadata_table(source): table for source, table in zip(sources, tables, strict=True)}
+        sources, names = self._domain.metadata_sources, self._metadata_tables
+        views = [view for source in sources for view in source.views.values()]
+        seen = seen_files(self._inputs, views, (self._domain, self._options.combine_sources))
+        changes = {PENDING + SEEN_FILES: seen}
+        if not self._patches:
+            tables = sources_metadata(self._catalog, sources, self._state)
+            return changes | {PENDING + name: table for name, table in zip(names, tables, strict=True)}
+
+        is_as_left = self._store.unchanged_since(SEEN_FILES, self._tables)
+        arrivals = Arrivals(self._inputs, self._stored.read(SEEN_FILES) if is_as_left else seen.limit(0), seen)
+        revisions = concurrently(self._spark, *(partial(self._revise, self._catalog, s, arrivals) for s in sources))
+        changes |= {PENDING + name: revision.change for name, revision in zip(names, revisions, strict=True)}
+        if sources and arrivals.only_grew(views):
+            changes[REVISED_MASTERS] = union_all(revision.master_ids for revision in revisions)
+        return changes
+
+    def _revise(self, catalog: Catalog, source: Source, arrivals: Arrivals) -> Revision:
+        state, name = self._state, PENDING + metadata_table(source)
+        usages = usages_of(entity_spine(state, catalog.root(source), source), catalog, source, source.calculations)
+        of_master = {column for usage in usages.values() for alias, column in usage.columns if alias == "pm"}
+        is_circular = of_master & {*map(str.lower, self._domain.rollups), "metadata_last_modified_ts"}
+        is_volatile = is_circular or any(usage.is_volatile for usage in usages.values())
+        if is_volatile or not arrivals.only_grew(source.views.values()):
+            _log.info("working out all metadata of %s", source.name)
+            fresh = source_metadata(catalog, source, state)
+            if name in self._stored and self._stored.read(name).dtypes == fresh.dtypes:
+                return revise(self._stored.read(name), fresh)
+            return Revision(fresh, state.master.selectExpr("id AS master_id"))
+
+        # A link may have pointed to a master before it was founded.
+        masters = self._per_source(_master_ids_table, "id bigint").toDF("master_id")
+        masters = masters if of_master else masters.where(f"master_id > {greatest_id(self._start.master)}")
+        links = self._stored.read(WRITTEN_LINKS).union(Wanted(masters).pick(state.links).select(*RECORD_KEY))
+        relinked = links.where(f"source_id = {source.id}").select("uid")
+        uids = Wanted(union_all([relinked, *touched_uids(catalog, source, arrivals.touched)]))
+        _log.info("working out the metadata of %d records of %s", len(uids), source.name)
+        return revise(self._stored.read(name), metadata_of(uids, catalog, source, state, source.calculations), uids)
+
+    def _write_back(self) -> dict[str, Change]:
+        domain, master, run_time = self._domain, self._state.master, self._options.run_time
+        tables = [self._stored.read(PENDING + name) for name in self._metadata_tables]
+        if not tables:
+            return {} if self._patches else {PENDING + MASTER: master}
+        if REVISED_MASTERS in self._stored:
+            revised = Wanted(self._stored.read(REVISED_MASTERS))
+            master, tables = materialize(revised.pick(master, "id")), list(map(revised.pick, tables))
+        metadata = (combine_metadata if self._options.combine_sources else leading_metadata)(tables, domain)
+        if not self._patches:
+            return {PENDING + MASTER: apply_metadata(master, metadata, domain, run_time)}
+        differing = apply_metadata(master, metadata, domain).subtract(master)
+        return {PENDING + MASTER: Upsert(stamped(differing, run_time), ("id",))}
 
     def _publish(self) -> dict[str, Change]:
-        domain, master = self._domain, self._state.master
-        metadata_tables = [metadata_table(source) for source in domain.metadata_sources]
-        if metadata_tables:
-            per_master = combine_metadata if self._options.combine_sources else leading_metadata
-            metadata = per_master([self._stored.read(PENDING + name) for name in metadata_tables], domain)
-            master = apply_metadata(master, metadata, domain, self._options.run_time)
-        finished = {name: self._stored.tables[PENDING + name] for name in (LINKS, *metadata_tables)}
-        outdated = {**self._withdraw_pending(), **dict.fromkeys(map(metadata_table, domain.sources))}
-        handed_on = {RETIRED_IDS: self._start.retired, ASSIGNED_LINKS: self._start.assigned}
-        return {**outdated, **finished, **handed_on, MASTER: master}
+        outdated = {**self._withdraw_pending(), **dict.fromkeys(map(metadata_table, self._domain.sources))}
+        handed_on = {} if self._patches else state_tables(self._start, self._domain)
+        finished = {name: self._stored.tables[PENDING + name] for name in (*self._tables, SEEN_FILES)}
+        return {**outdated, **handed_on, **finished}
 
 
 def _assignments_table(source: Source) -> str:
     return f"{PENDING}assignments_{source.name}"
+
+
+def _master_ids_table(source: Source) -> str:
+    return f"{PENDING}masters_{source.name}"

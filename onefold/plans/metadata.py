@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from onefold.operators.metadata import apply_metadata, edge_counts, sources_metadata, union_metadata
 from onefold.operators.resolution import State
+from onefold.plans.publication import follow_state
 from onefold.sources.catalog import Catalog
 from onefold.sources.state import MASTER, counts_table, metadata_table
 from onefold.sources.store import TableStore
@@ -21,7 +22,8 @@ def write_source_metadata(
     """Replace the per-record metadata tables of the named sources, by default of all with calculations."""
     sources = [domain.source(name) for name in source_names] or domain.metadata_sources
     tables = dict(zip(map(metadata_table, sources), sources_metadata(catalog, sources, state), strict=True))
-    stored = store.commit(tables)
+    store.commit(tables)
+    stored = follow_state(store, domain, catalog)
     return [stored.read(name) for name in tables]
 
 
@@ -44,4 +46,5 @@ def write_back_metadata(
     metadata: DataFrame, domain: Domain, state: State, store: TableStore, run_time: datetime | None = None
 ) -> DataFrame:
     """Publish the master table with per-master ``metadata`` applied."""
-    return store.publish(MASTER, apply_metadata(state.master, metadata, domain, run_time))
+    store.commit({MASTER: apply_metadata(state.master, metadata, domain, run_time)})
+    return follow_state(store, domain).read(MASTER)

@@ -1,35 +1,55 @@
-"""A domain's latest finished run under lasting names, for readers who have only Spark SQL."""
+"""A domain's latest finished state under lasting names, for readers who have only Spark SQL.
+
+A store remembers what has been published from it. Every job that changes its state ends in :func:`follow_state`, so
+the names are published once and then stay current.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Mapping
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from onefold.operators.masking import masked_view
+from onefold.functions.analysis import projection_sql
+from onefold.functions.frames import literal_rows, quoted
+from onefold.operators.changes import caught_up
+from onefold.operators.masking import Exemption, MaskPolicy, Reader, masked_view
 from onefold.operators.metadata import source_metadata, union_metadata
 from onefold.operators.resolution import State
-from onefold.plans.daily import PENDING
-from onefold.plans.sharing import ACTIVITY, expose_tables, masked_activity
-from onefold.sources.catalog import Catalog
-from onefold.sources.state import LINKS, MASTER, metadata_table
-from onefold.sources.store import Change, TableStore
-from onefold.specs import ConfigError, Domain, Source
+from onefold.plans.sharing import ACTIVITY, expose_tables, expose_views, masked_activity, table_sql
+from onefold.sources.catalog import Catalog, current_table
+from onefold.sources.state import (
+    LINKS,
+    MASTER,
+    PENDING,
+    PUBLISHED,
+    metadata_table,
+    published_state,
+    retired_sources,
+    state_tables,
+)
+from onefold.sources.store import Change, Snapshot, TableStore
+from onefold.specs import ConfigError, Domain, Source, require_name
 
 METADATA = "metadata"
 MASKED_MASTER = "masked_master"
-PUBLISHED = "published/"
+NAME_SETTINGS = "settings/names"
+READER_SETTINGS = "settings/readers"
 
 Export = Callable[[Catalog, Domain, State], Change]
 
+_log = logging.getLogger(__name__)
+
 
 def _patient_activity(catalog: Catalog, domain: Domain, state: State) -> Change:
     return masked_activity(catalog.view("view_appointment"), domain.source("hospital"), state)
 
 
-# What the ready-made domains hand to outside readers.
-EXPORTS: Mapping[str, Mapping[str, Export]] = {"patient": {ACTIVITY: _patient_activity}}
+# What each domain hands to outside readers, by name. Add your own here, so that every job can renew them.
+EXPORTS: dict[str, dict[str, Export]] = {"patient": {ACTIVITY: _patient_activity}}
 
 
 def publish_domain(
@@ -43,7 +63,9 @@ def publish_domain(
 
     The names are ``master``, with its tags, and ``links``; ``metadata`` if the domain has calculations;
     ``masked_master`` if it has tags; and one per export. The masked tables have files of their own, so their readers
-    need no access to unmasked ones. Metadata that the store lacks is worked out from the catalog.
+    need no access to unmasked ones. Metadata that the store lacks, or that is behind its links, is worked out from the
+    catalog. From now on the names follow every job, with the same metadata fields; an export that is not in ``EXPORTS``
+    is withdrawn by the next.
 
     A store whose last run has not finished is refused, and the names stay as they were. Otherwise all tables are
     written first, and the names then switch one right after another.
@@ -51,22 +73,147 @@ def publish_domain(
     finished = store.snapshot()
     if MASTER not in finished or any(name.startswith(PENDING) for name in finished.tables):
         raise ConfigError(f"{store.location} does not end with a finished run; nothing was published")
-    state = State(finished.read(MASTER), finished.read(LINKS))
     exports = EXPORTS.get(domain.name, {}) if exports is None else exports
+    settings = {"database": database or _database(domain), "inputs": catalog.location, "fields": list(domain.rollups)}
+    return _expose_names(_derive(catalog, domain, store, settings, exports), settings["database"])
+
+
+def publish_reader_views(
+    store: TableStore,
+    domain: Domain,
+    readers: Mapping[str, Reader],
+    policy: MaskPolicy = MaskPolicy(),
+    tags: Mapping[str, str] | None = None,
+    database: str | None = None,
+) -> dict[str, str]:
+    """Give each kind of reader the lasting name ``<database>.master_for_<reader>``; return the names by reader.
+
+    Each is a view that masks the latest finished master as it is read, by the master's own tags, further or other
+    ``tags``, and what the ``policy`` exempts that reader from. Nothing is copied, so to change the policy, call this
+    again: it replaces the views, and drops those of readers who are no longer listed. Faulty settings are refused
+    before any name changes. Granting each reader its own view, and no other, is up to the platform.
+    """
+    stored = store.snapshot()
+    if MASTER not in stored:
+        raise ConfigError(f"{store.location} holds no finished run; nothing was published")
+    for name in readers:
+        require_name(name, "a reader's name")
+    settings = {"database": database or _database(domain), "policy": asdict(policy), "tags": dict(tags or {})}
+    settings["readers"] = {name: asdict(reader) for name, reader in readers.items()}
+    views = _reader_views(stored, domain, settings)
+
+    earlier = _settings(stored, READER_SETTINGS) or settings
+    kept = readers if earlier["database"] == settings["database"] else ()
+    _drop_views(stored, earlier["database"], [_reader_view(name) for name in earlier["readers"] if name not in kept])
+    store.commit({READER_SETTINGS: _settings_table(stored, settings)})
+    expose_views(store.spark, settings["database"], views)
+    return {name: f"{settings['database']}.{_reader_view(name)}" for name in readers}
+
+
+def follow_state(store: TableStore, domain: Domain, catalog: Catalog | None = None) -> Snapshot:
+    """Bring whatever has been published from the store up to its latest finished state, and return that.
+
+    Exports are derived from ``catalog``; without one, from the source tables that a stream keeps in the store, and
+    otherwise from the inputs that were used last. Nothing is written if the state is the same, so after a crash it is
+    enough to call this again.
+    """
+    stored = store.snapshot()
+    if names := _settings(stored, NAME_SETTINGS):
+        if names["state"] != _state_files(stored, domain):
+            known = EXPORTS.get(domain.name, {})
+            if unknown := [name for name in names["exports"] if name not in known]:
+                _log.warning("withdrawing the exports %s, which are not in EXPORTS and would go stale", unknown)
+                _drop_views(stored, names["database"], unknown)
+            catalog = catalog or _remembered_inputs(stored, domain, names["inputs"])
+            exports = {name: known[name] for name in names["exports"] if name in known}
+            stored = _derive(catalog, domain, store, {**names, "inputs": catalog.location}, exports)
+        _expose_names(stored, names["database"])
+    if readers := _settings(stored, READER_SETTINGS):
+        expose_views(store.spark, readers["database"], _reader_views(stored, domain, readers))
+    return stored
+
+
+def commit_state(
+    store: TableStore, state: State, domain: Domain, catalog: Catalog | None = None, /, **beside: Change
+) -> State:
+    """Store a job's resulting state with any further tables, let the names follow, and return it as read back."""
+    store.commit({**beside, **state_tables(state, domain)})
+    return published_state(follow_state(store, domain, catalog), domain)
+
+
+def _derive(
+    catalog: Catalog, domain: Domain, store: TableStore, settings: dict, exports: Mapping[str, Export]
+) -> Snapshot:
+    finished = store.snapshot()
+    state, active = State(finished.read(MASTER), finished.read(LINKS)), domain.without(retired_sources(finished))
 
     def per_record(source: Source) -> DataFrame:
-        name = metadata_table(source)
-        return finished.read(name) if name in finished else source_metadata(catalog, source, state)
+        if metadata_table(source) in finished:
+            return caught_up(finished.read(metadata_table(source)), catalog, source, state)
+        return source_metadata(catalog, source, state)
 
     derived = {name: export(catalog, domain, state) for name, export in exports.items()}
-    if domain.metadata_sources:
-        derived[METADATA] = union_metadata(map(per_record, domain.metadata_sources), domain)
+    if active.metadata_sources:
+        derived[METADATA] = union_metadata(map(per_record, active.metadata_sources), active, settings["fields"])
     if domain.tags:
         derived[MASKED_MASTER] = masked_view(state.master, domain.tags)
-    written = store.commit({PUBLISHED + name: table for name, table in derived.items()})
+    outdated = [name for name in _published_tables(finished) if name not in (MASTER, LINKS, *derived)]
+    _drop_views(finished, settings["database"], outdated)
+    settings = {**settings, "exports": list(exports), "state": _state_files(finished, domain)}
+    tables = {PUBLISHED + name: table for name, table in (dict.fromkeys(outdated) | derived).items()}
+    return store.commit({**tables, NAME_SETTINGS: _settings_table(finished, settings)})
+
 
-    stored_names = (MASTER, LINKS, *(PUBLISHED + name for name in derived))
-    tables = {name.removeprefix(PUBLISHED): written.tables[name] for name in stored_names}
-    database = database or f"{domain.name}_domain"
-    expose_tables(replace(written, tables=tables), database)
+def _published_tables(stored: Snapshot) -> dict:
+    names = [MASTER, LINKS, *(name for name in stored.tables if name.startswith(PUBLISHED))]
+    return {name.removeprefix(PUBLISHED): stored.tables[name] for name in names}
+
+
+def _expose_names(stored: Snapshot, database: str) -> list[str]:
+    tables = _published_tables(stored)
+    expose_tables(replace(stored, tables=tables), database)
     return [f"{database}.{name}" for name in tables]
+
+
+def _state_files(stored: Snapshot, domain: Domain) -> list[str]:
+    """Folders are never written twice, so the same folders mean the same state."""
+    tables = (stored.tables.get(name) for name in (MASTER, LINKS, *map(metadata_table, domain.sources)))
+    return [folder for table in tables if table for folder in table.folders + table.patches]
+
+
+def _remembered_inputs(stored: Snapshot, domain: Domain, location: str | None) -> Catalog:
+    own = Catalog(stored.spark, stored.location, domain.tables)
+    tables = {view: own.describe(view) for view in domain.views}
+    kept = [view for view, table in tables.items() if table.name in stored or current_table(table) in stored]
+    return Catalog(stored.spark, location, domain.tables, {view: own.view(view) for view in kept})
+
+
+def _reader_views(stored: Snapshot, domain: Domain, settings: dict) -> dict[str, str]:
+    exempt = {name: Exemption(**roles) for name, roles in settings["policy"].items() if isinstance(roles, dict)}
+    policy, tags = MaskPolicy(**settings["policy"] | exempt), domain.tags | settings["tags"]
+    master, views = stored.read(MASTER), {}
+    for name, reader in settings["readers"].items():
+        masked = masked_view(master, tags, reader=Reader(**reader), policy=policy)
+        views[_reader_view(name)] = f"SELECT {projection_sql(masked)} FROM ({table_sql(stored, MASTER)})"
+    return views
+
+
+def _reader_view(reader: str) -> str:
+    return f"{MASTER}_for_{reader}"
+
+
+def _database(domain: Domain) -> str:
+    return f"{domain.name}_domain"
+
+
+def _drop_views(stored: Snapshot, database: str, names: list[str]) -> None:
+    for name in names:
+        stored.spark.sql(f"DROP VIEW IF EXISTS {quoted(database)}.{quoted(name)}")
+
+
+def _settings(stored: Snapshot, name: str) -> dict | None:
+    return json.loads(stored.read(name).first()[0]) if name in stored else None
+
+
+def _settings_table(stored: Snapshot, settings: dict) -> DataFrame:
+    return literal_rows(stored.spark, [[json.dumps(settings, default=sorted)]], "settings string")

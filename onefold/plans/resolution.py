@@ -12,8 +12,9 @@ from onefold.functions.frames import union_all
 from onefold.operators.links import create_links
 from onefold.operators.resolution import Changes, DomainRun, State, resolve_sources
 from onefold.operators.staging import conform_sources
+from onefold.plans.publication import commit_state, follow_state
 from onefold.sources.catalog import Catalog
-from onefold.sources.state import LINKS, LINKS_LAYOUT, publish_state
+from onefold.sources.state import LINKS, LINKS_LAYOUT, retired_sources
 from onefold.sources.store import Append, TableStore
 from onefold.specs import RECORD_KEY, Domain
 
@@ -22,8 +23,9 @@ FIRST_RESOLVED = "first_resolved"
 
 def register_links(catalog: Catalog, domain: Domain, links: DataFrame, store: TableStore) -> DataFrame:
     """Publish the registry with unseen records added and changed ones advanced; ``action`` says which."""
-    registry = create_links(links, conform_sources(catalog, domain), domain)
-    return store.publish(LINKS, registry, partition_by=LINKS_LAYOUT)
+    active = domain.without(retired_sources(store.snapshot()))
+    store.publish(LINKS, create_links(links, conform_sources(catalog, active), active), partition_by=LINKS_LAYOUT)
+    return follow_state(store, domain, catalog).read(LINKS)
 
 
 def run_resolution(
@@ -31,7 +33,7 @@ def run_resolution(
 ) -> DomainRun:
     """Register and resolve all sources and publish masters and links, leaving metadata as it is."""
     run = resolve_sources(catalog, domain, before, changes)
-    return replace(run, after=publish_state(store, run.after, domain))
+    return replace(run, after=commit_state(store, run.after, domain, catalog))
 
 
 def onboard_source(
@@ -40,13 +42,14 @@ def onboard_source(
     """Resolve every record of one source, enabled or not, and publish. Other sources' links stay as they are.
 
     Run this when switching a source on: its links were kept up to date while it was off, so an ordinary
-    run would not see what changed meanwhile.
+    run would not see what changed meanwhile. It also brings back a source that has been retired.
     """
     source = replace(domain.source(source_name), enabled=True)
+    before = replace(before, retired_sources=before.retired_sources - {source.id})
     run = resolve_sources(catalog, replace(domain.only(source_name), sources=(source,)), before, Changes.ALL)
     own = f"source_id = {source.id}"
     links = union_all([run.after.links.where(own), before.links.where(f"NOT {own}")])
-    return replace(run, after=publish_state(store, replace(run.after, links=links), domain))
+    return replace(run, after=commit_state(store, replace(run.after, links=links), domain, catalog))
 
 
 def replay_runs(
@@ -82,7 +85,7 @@ def resolve_until_stable(
             .selectExpr(*RECORD_KEY, f"{run_no} AS resolved_in_run")
         )
         log = Append(newly_resolved) if run_no > 1 else newly_resolved
-        state = publish_state(store, run.after, domain, **{FIRST_RESOLVED: log})
+        state = commit_state(store, run.after, domain, catalog, **{FIRST_RESOLVED: log})
         first_resolved = store.snapshot().read(FIRST_RESOLVED)
         resolved_before, resolved = resolved, first_resolved.count()
         if resolved == resolved_before:

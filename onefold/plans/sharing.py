@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.frames import quoted
@@ -30,12 +31,18 @@ def expose_tables(snapshot: Snapshot, database: str) -> None:
     These are lasting views over the files of one commit, so call this again after each run. Each view switches at
     once, but one after another. They show what is stored: grant access to unmasked tables accordingly.
     """
-    snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name in (name for name in snapshot.tables if "/" not in name):
-        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {_select(snapshot, name)}")
+    names = [name for name in snapshot.tables if "/" not in name]
+    expose_views(snapshot.spark, database, {name: table_sql(snapshot, name) for name in names})
 
 
-def _select(snapshot: Snapshot, name: str) -> str:
+def expose_views(spark: SparkSession, database: str, views: Mapping[str, str]) -> None:
+    """Create or replace lasting views from their SQL, by name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for name, sql in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {sql}")
+
+
+def table_sql(snapshot: Snapshot, name: str) -> str:
     """SQL for a stored table: its folders, and each patch in place of the earlier rows with its keys."""
     table, rows, root = snapshot.tables[name], snapshot.read(name), Folder(snapshot.spark, snapshot.location).uri
     # Spark guesses the type of a partition column from the folder names.

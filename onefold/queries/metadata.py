@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.domains.patient import CLINIC, HOSPITAL, PATIENT
+from onefold.domains.patient import CLINIC, HOSPITAL, PATIENT, WITH_LEGAL_HOLD
 from onefold.execution import fresh_location, materialize
 from onefold.functions.frames import union_all
 from onefold.operators import metadata
-from onefold.plans import erasure, upkeep
+from onefold.plans import erasure, retirement, upkeep
 from onefold.plans import metadata as metadata_jobs
 from onefold.queries.workspace import Workspace
+from onefold.sources.state import MASTER
 from onefold.specs import RECORD_KEY
 
 CARE_DATES = ("treatment_start_date", "latest_discharge_date")
@@ -21,7 +22,6 @@ COUNT_NAMES = {
     "view_assessment$appointment_id": "assessment_rows",
     "kind$id": "type_rows",
 }
-WITH_LEGAL_HOLD = PATIENT.with_calculation(CLINIC.name, "legal_hold", "max(root.legal_hold)", "max")
 
 
 def _per_source(work: Workspace) -> list[DataFrame]:
@@ -39,7 +39,10 @@ def join_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked hospital patients joined to their appointments, assessments and assessment types."""
     work = Workspace(spark, data_dir)
     spine = metadata.entity_spine(work.state, work.catalog.root(HOSPITAL), HOSPITAL)
-    return metadata.join_graph(spine, work.catalog, HOSPITAL).selectExpr(
+    return metadata.select_joined(
+        spine,
+        work.catalog,
+        HOSPITAL,
         "pl.master_id",
         "pl.uid",
         "view_appointment.id AS appointment_id",
@@ -131,3 +134,13 @@ def erase_purged_sources(spark: SparkSession, data_dir: str, run_date: date = da
     """Purge, and copy the sources without the purged people's rows: how many rows of each id were erased."""
     work, new_inputs = Workspace(spark, data_dir), fresh_location(spark, "inputs")
     return erasure.purge_and_erase(work.catalog, WITH_LEGAL_HOLD, work.state, work.store, new_inputs, run_date)
+
+
+def retire_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the clinic: whether each master was kept, held, rebuilt or deleted, with its values afterwards."""
+    work = Workspace(spark, data_dir)
+    outcomes = retirement.retire_source(work.catalog, WITH_LEGAL_HOLD, CLINIC.name, work.state, work.store)
+    master = work.store.snapshot().read(MASTER).withColumnRenamed("id", "master_id")
+    return outcomes.join(master, "master_id", "left").select(
+        "master_id", "action", *PATIENT.record_values, *CARE_DATES, "links_removed", "links_left"
+    )

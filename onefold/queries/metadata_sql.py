@@ -1,6 +1,6 @@
 """DuckDB SQL for metadata and retention."""
 
-from onefold.queries.workspace_sql import INPUTS
+from onefold.queries.workspace_sql import ATTRIBUTES, INPUTS
 
 FIELDS = "treatment_start_date, latest_discharge_date, date_of_death, is_deceased"
 _ROLLED_UP = """
@@ -131,3 +131,25 @@ ERASE_PURGED_SOURCES = f"""{INPUTS},
             ON a.id = if(s.id IS NULL, s.appointment_id, c.appointment_id))
     GROUP BY ALL
 """
+
+_NEWEST_FIRST = "r.last_modified_ts DESC NULLS LAST, source_id, uid, " + ", ".join(f"{a} NULLS LAST" for a in ATTRIBUTES)
+_NEWEST_VALUES = ", ".join(f"first({a} ORDER BY {_NEWEST_FIRST}) FILTER ({a} IS NOT NULL) AS {a}" for a in ATTRIBUTES)
+_VALUES_AFTERWARDS = ", ".join(
+    f"CASE WHEN action IN ('kept', 'held') THEN m.{name} WHEN action = 'rebuilt' THEN r.{name} END AS {name}"
+    for name in (*ATTRIBUTES, "last_modified_ts", "treatment_start_date", "latest_discharge_date")
+)
+RETIRE_SOURCE = f"""{_STORED},
+    remaining AS (
+        SELECT master_id, {_NEWEST_VALUES}, max(r.last_modified_ts) AS last_modified_ts
+        FROM records r JOIN attached USING (source_id, uid) WHERE source_id != 2 GROUP BY master_id),
+    judged AS (
+        SELECT master_id, count(l.id) AS all_links, count(*) FILTER (source_id = 2) AS own_links,
+            CASE WHEN own_links = 0 THEN 'kept' WHEN legal_hold THEN 'held'
+                WHEN master_id IN (SELECT master_id FROM remaining) THEN 'rebuilt' ELSE 'deleted' END AS action
+        FROM schedule LEFT JOIN patient_links l USING (master_id) GROUP BY master_id, legal_hold)
+    SELECT master_id, action, {_VALUES_AFTERWARDS},
+        CASE action WHEN 'rebuilt' THEN own_links WHEN 'deleted' THEN all_links ELSE 0 END AS links_removed,
+        all_links - links_removed AS links_left
+    FROM judged JOIN master_previous m ON m.id = master_id
+    LEFT JOIN (FROM remaining LEFT JOIN (FROM rollups WHERE source_id = 1) USING (master_id)) r USING (master_id)
+"""

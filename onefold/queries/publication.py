@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.domains import PATIENT
+from onefold.execution import fresh_location
+from onefold.operators.masking import MaskPolicy
 from onefold.plans import daily, publication
+from onefold.queries.masking import READERS
 from onefold.queries.workspace import Workspace
 from onefold.sources.state import publish_state
 
@@ -33,3 +38,24 @@ def publish_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.run_domain(spark, PATIENT, data_dir, work.output, previous=data_dir)
     publication.publish_domain(work.catalog, PATIENT, work.store)
     return spark.newSession().sql(PUBLISHED_MASTERS)
+
+
+def publish_reader_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four kinds of reader see under their own names: at first, and after a daily run and a stricter policy."""
+    work, elsewhere, seen = Workspace(spark, data_dir), spark.newSession(), fresh_location(spark, "seen")
+
+    def read_all(stage_no: int, names: dict[str, str]) -> None:
+        columns = ", ".join(("id AS master_id", *PATIENT.record_values))
+        selects = (f"SELECT {stage_no} AS stage_no, '{who}' AS reader, {columns} FROM {names[who]}" for who in names)
+        elsewhere.sql(" UNION ALL ".join(selects)).write.mode("append").parquet(seen)
+
+    publish_state(work.store, work.state, PATIENT)
+    names = publication.publish_reader_views(work.store, PATIENT, READERS)
+    read_all(1, names)
+
+    daily.run_domain(spark, PATIENT, data_dir, work.output, previous=data_dir)
+    stricter = MaskPolicy(number=replace(MaskPolicy().number, roles=()))
+    tags = {"last_name": "DEFAULT_INITIAL", "last_modified_ts": "DEFAULT"}
+    publication.publish_reader_views(work.store, PATIENT, READERS, stricter, tags)
+    read_all(2, names)
+    return spark.read.parquet(seen)

@@ -1,6 +1,6 @@
 """DuckDB SQL for what a domain's published names hold."""
 
-from onefold.queries.masking_sql import DATE, TEXT, ends_only
+from onefold.queries.masking_sql import DATE, TEXT, TIME, ends_only, initials
 from onefold.queries.metadata_sql import FIELDS
 from onefold.queries.runs_sql import DAILY_RUN
 
@@ -14,3 +14,19 @@ PUBLISH_DOMAIN = f"""{DAILY_RUN}, metadata_view AS (SELECT DISTINCT master_id, {
         (SELECT min(treatment_start_date) FROM metadata_view WHERE master_id = m.id) AS first_treatment_date
     FROM run_masters m
 """
+
+PUBLISH_READER_VIEWS = f"""{DAILY_RUN},
+    exempt (stage_no, reader, texts, numbers, dates, times) AS (VALUES
+        (1, 'ordinary', false, false, false, false), (2, 'ordinary', false, false, false, false),
+        (1, 'admin', true, false, false, false), (2, 'admin', true, false, false, false),
+        (1, 'engineer', false, true, true, true), (2, 'engineer', false, false, true, true),
+        (1, 'session_loader', false, true, true, false), (2, 'session_loader', false, true, true, false))
+    SELECT stage_no, reader, id AS master_id, if(numbers, nhs_number, {ends_only("nhs_number")}) AS nhs_number,
+        if(texts, first_name, {TEXT}) AS first_name,
+        CASE WHEN texts THEN last_name WHEN stage_no = 1 THEN {TEXT} ELSE {initials("last_name")} END AS last_name,
+        if(dates, dob, {DATE}) AS dob, if(texts, post_code, {TEXT}) AS post_code,
+        if(texts, email_address, {TEXT}) AS email_address,
+        if(times OR stage_no = 1, last_modified_ts, {TIME}) AS last_modified_ts
+    FROM (SELECT 1 AS stage_no, * FROM stored_masters UNION ALL BY NAME SELECT 2 AS stage_no, * FROM run_masters)
+    JOIN exempt USING (stage_no)
+"""

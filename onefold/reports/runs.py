@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from onefold.operators.joins import lookup
 from onefold.operators.links import link_counts
 from onefold.operators.numbering import greatest_id
 from onefold.operators.resolution import DomainRun
+from onefold.sources.state import LINKS, MASTER, metadata_table
+from onefold.sources.store import Snapshot
 from onefold.specs import RECORD_KEY, Domain, lacks_every_key
 
 
@@ -37,6 +41,44 @@ def master_change_feed(before: DataFrame, after: DataFrame, domain: Domain) -> D
     )
 
 
+def value_changes(before: DataFrame, after: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per value that differs between two states of a table that has one row per ``key``, values as text.
+
+    ``row_key`` is the key's parts with colons between them. ``change_type`` is ``insert``, ``update`` or ``delete``; an
+    absent row counts as all null, and null equals null.
+    """
+    row_key = F.concat_ws(":", *(F.col(name).cast("string") for name in key)).alias("row_key")
+    values = F.struct(*(F.col(name).cast("string").alias(name) for name in columns))
+    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in columns)
+    return (
+        before.select(row_key, values.alias("old"))
+        .join(after.select(row_key, values.alias("new")), "row_key", "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            "row_key",
+            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
+            f"stack({len(columns)}, {pairs}) AS (column_name, old_value, new_value)",
+        )
+        .where("old_value IS DISTINCT FROM new_value")
+        .select("row_key", "column_name", "change_type", "old_value", "new_value")
+    )
+
+
+def state_changes(before: Snapshot, after: Snapshot, domain: Domain) -> DataFrame:
+    """The :func:`value_changes` between two runs, by ``table_name``: ``master``, ``links`` or ``metadata``."""
+    tables = {
+        MASTER: ([MASTER], ("id",), (*domain.record_values, *domain.rollups)),
+        LINKS: ([LINKS], RECORD_KEY, ("master_id", "last_modified_ts")),
+        "metadata": (list(map(metadata_table, domain.metadata_sources)), RECORD_KEY, ("master_id", *domain.rollups)),
+    }
+    changes = []
+    for label, (names, key, columns) in tables.items():
+        if names:
+            old, new = (union_all(map(state.read, names)) for state in (before, after))
+            changes.append(value_changes(old, new, key, columns).select(F.lit(label).alias("table_name"), "*"))
+    return union_all(changes)
+
+
 def link_moves(run: DomainRun) -> DataFrame:
     """Links that the run moved from one master to another, so that data filed under the old can follow.
 

@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A run repeats a few hundred small stages; the default cache would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Keyed streaming state has a row per child, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",

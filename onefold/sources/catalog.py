@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property, partial, reduce
@@ -17,39 +17,91 @@ from onefold.execution import concurrently, materialize_all
 from onefold.functions.casts import exact_cast
 from onefold.functions.frames import literal_rows, quoted, union_all
 from onefold.operators.snapshot import latest_columns, latest_snapshot
-from onefold.sources.files import Folder
+from onefold.sources.files import Folder, listed_files, path_of, verbatim
+from onefold.sources.footers import Layouts
 from onefold.sources.store import Snapshot, TableStore
 from onefold.specs import ConfigError, Source, Table
 
 VIEW_PREFIX = "view_"
 DEFAULT_EXTRACT_KEY = ("id",)
+FILES_NAMED = 5
 
 
 def read_extract(spark: SparkSession, location: str | None, table: Table) -> DataFrame:
-    """Scan a table, cast to its declared columns and types. A table that lacks one of those columns is refused.
+    """Scan a table, cast to its declared columns and types.
 
     It is read from ``<location>/<name>.parquet``, or without a location from the session's own catalog.
     A namespace in the name stands for a subfolder or a database.
+
+    Every file's footer is checked at once, and one that lacks a declared column is refused by name. Files may differ
+    in the order and types of their columns, and in further columns; each kind is cast on its own, as in
+    :func:`as_declared`. Without a declared schema, all files must have the same columns and types.
     """
-    rows = spark.table(table.name) if location is None else spark.read.parquet(f"{location}/{_file_name(table)}")
-    return as_declared(rows, table)
+    return union_all(scan.declared for scan in _plain_scans(spark, location, table))
+
+
+def missing_columns(rows: DataFrame, table: Table) -> list[str]:
+    """The declared columns that the rows lack, in any case."""
+    present = {name.lower() for name in rows.columns}
+    return [name for name in StructType.fromDDL(table.schema).names if name.lower() not in present]
 
 
-def as_declared(rows: DataFrame, table: Table) -> DataFrame:
+def as_declared(rows: DataFrame, table: Table, files: Sequence[str] = ()) -> DataFrame:
     """The table's declared columns in their declared types; without a schema, the rows as they are.
 
-    A missing column is refused at once, and a value that does not fit its type when it is read.
+    A missing column is refused at once, with the names of the rows' ``files``. A value that does not fit its type
+    exactly is refused when it is read.
     """
     if not table.schema:
         return rows
+    if missing := missing_columns(rows, table):
+        raise ConfigError(f"table {table.name} lacks the columns {missing}{_in_files(files or rows.inputFiles())}")
     declared, present = StructType.fromDDL(table.schema), {column.name.lower(): column for column in rows.schema}
-    if missing := [name for name in declared.names if name.lower() not in present]:
-        raise ConfigError(f"table {table.name} lacks the columns {missing}")
     return rows.selectExpr(
         *(f"{exact_cast(present[c.name.lower()], c.dataType, table.name)} AS {quoted(c.name)}" for c in declared)
     )
 
 
+class _Scan(NamedTuple):
+    """A part of a table, as it is stored and as it is declared; for plain files, also their table's ``folder``."""
+
+    stored: DataFrame
+    declared: DataFrame
+    folder: str | None = None
+
+    def paths(self) -> set[str]:
+        return set(map(path_of, self.stored.inputFiles()))
+
+
+def _plain_scans(spark: SparkSession, location: str | None, table: Table) -> list[_Scan]:
+    if location is None:
+        rows = spark.table(table.name)
+        return [_Scan(rows, as_declared(rows, table))]
+    folder, home = f"{location}/{_file_name(table)}", Folder(spark, location)
+    rows = spark.read.parquet(folder)
+    if not home.is_folder(_file_name(table)):
+        return [_Scan(rows, as_declared(rows, table))]
+    # The schema of a single file is its footer.
+    if len(rows._jdf.inputFiles()) < 2 or (layouts := Layouts(listed_files(spark, [folder]))).agree:
+        return [_Scan(rows, as_declared(rows, table), folder)]
+
+    groups, unreadable = layouts.groups()
+    if unreadable:
+        raise ConfigError(f"table {table.name} has no Parquet footer{_in_files(unreadable)}")
+    scans = []
+    for paths in groups:
+        own = spark.read.option("basePath", folder).parquet(*map(verbatim, paths))
+        if not table.schema and (differing := sorted(set(own.dtypes) ^ set(rows.dtypes))):
+            raise ConfigError(f"table {table.name} has no declared schema, and differs by {differing}{_in_files(paths)}")
+        scans.append(_Scan(own, as_declared(own, table, paths), folder))
+    return scans
+
+
+def _in_files(paths: Sequence[str]) -> str:
+    more = f" and {len(paths) - FILES_NAMED} more files" if len(paths) > FILES_NAMED else ""
+    return f" in {', '.join(paths[:FILES_NAMED])}{more}" if paths else ""
+
+
 def _file_name(table: Table) -> str:
     return f"{table.name.replace('.', '/')}.parquet"
 
@@ -75,13 +127,6 @@ def in_scope(rows: DataFrame, source: Source) -> DataFrame:
     return rows.where(is_in_scope(source)) if source.scope else rows
 
 
-class _Scan(NamedTuple):
-    """A part of a table, as it is stored and as it is declared."""
-
-    stored: DataFrame
-    declared: DataFrame
-
-
 @dataclass(frozen=True)
 class Catalog:
     """The inputs of a job.
@@ -144,35 +189,62 @@ class Catalog:
         table = self.describe(name)
         return self._has_plain(table) or table.name in self._published or current_table(table) in self._published
 
-    def view(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
+    def view(self, name: str, columns: Collection[str] | None = None, versions: DataFrame | None = None) -> DataFrame:
         """The current rows of extract ``x`` for ``view_x``; any other table as it is.
 
-        If the ``columns`` that will be read are given, others may be left out.
+        If the ``columns`` that will be read are given, others may be left out. To get only some keys, give all their
+        ``versions`` from :meth:`table`.
         """
-        table, rows = self.describe(name), self.table(name)
-        if self._holds_old_versions(name):
+        table, rows = self.describe(name), self.table(name) if versions is None else versions
+        if self.holds_old_versions(name):
             return latest_snapshot(rows, table) if columns is None else latest_columns(rows, table, columns)
         return rows.drop(table.arrival) if table.key else rows
 
+    def paths(self, name: str) -> set[str] | None:
+        """The files behind a table or view name, or None if its rows depend on more than a list of files."""
+        if self.location is None or self.before or name in self.views:
+            return None
+        return {path for scan in self._parts(self.describe(name)).values() for path in scan.paths()}
+
+    def rows_in(self, name: str, paths: set[str]) -> DataFrame:
+        """All rows, as declared, in some of the table's :meth:`paths`."""
+        table, parts = self.describe(name), [self.table(name).limit(0)]
+        for scan in self._parts(table).values():
+            if own := sorted(scan.paths() & paths):
+                reader = self.spark.read.schema(scan.stored.schema)
+                reader = reader.option("basePath", scan.folder) if scan.folder else reader
+                parts.append(as_declared(reader.parquet(*map(verbatim, own)), table))
+        return union_all(parts)
+
+    def as_stored(self) -> Catalog:
+        """This catalog with every table that has been opened in its stored columns and types."""
+        catalog = self.with_views({})
+        vars(catalog)["_scans"] = {
+            table: {name: scan._replace(declared=scan.stored) for name, scan in parts.items()}
+            for table, parts in self._scans.items()
+        }
+        return catalog
+
     def _has_plain(self, table: Table) -> bool:
         if self.location is None:
             return self.spark.catalog.tableExists(table.name)
         return Folder(self.spark, self.location).contains(_file_name(table))
 
-    def _read_plain(self, table: Table) -> DataFrame:
-        return read_extract(self.spark, self.location, replace(table, schema=None))
+    def _read_plain(self, table: Table) -> list[_Scan]:
+        return _plain_scans(self.spark, self.location, table)
 
     def _parts(self, table: Table) -> dict[str, _Scan]:
         """A table's rows are all that the location has of it: loaded rows, merged rows and plain Parquet files."""
         if table.name not in self._scans:
             names = [name for name in (table.name, current_table(table)) if name in self._published]
-            parts = {name: self._published.read(name) for name in names}
+            published = {name: self._published.read(name) for name in names}
+            parts = {name: _Scan(rows, as_declared(rows, table)) for name, rows in published.items()}
             if not parts or self._has_plain(table):
-                parts[_file_name(table)] = self._read_plain(table)
-            self._scans[table.name] = {name: _Scan(rows, as_declared(rows, table)) for name, rows in parts.items()}
+                parts |= {f"{_file_name(table)}/{number}": scan for number, scan in enumerate(self._read_plain(table))}
+            self._scans[table.name] = parts
         return self._scans[table.name]
 
-    def _holds_old_versions(self, name: str) -> bool:
+    def holds_old_versions(self, name: str) -> bool:
         """An extract that consists of merged deliveries alone is current as stored, and needs no shuffle to read."""
         table = self.describe(name)
         if not table.key or name in self.views:
@@ -197,7 +269,7 @@ class Catalog:
 
     def pinned(self, names: Iterable[str]) -> Catalog:
         """This catalog with the named current-row views computed once, for jobs that read them often."""
-        due = sorted({name for name in names if self._holds_old_versions(name)})
+        due = sorted({name for name in names if self.holds_old_versions(name)})
         return self.with_views(dict(zip(due, materialize_all(*map(self.view, due)), strict=True)))
 
 
@@ -207,9 +279,11 @@ class LandingCatalog(Catalog):
     A declared table need not have arrived yet. Any other takes its schema from the files that have.
     """
 
-    def _read_plain(self, table: Table) -> DataFrame:
+    def _read_plain(self, table: Table) -> list[_Scan]:
         if table.schema:
-            return literal_rows(self.spark, [], table.schema)
-        if self._has_plain(table):
+            rows = literal_rows(self.spark, [], table.schema)
+        elif self._has_plain(table):
             return super()._read_plain(table)
-        return self.spark.read.parquet(f"{self.location}/{table.name}")
+        else:
+            rows = self.spark.read.parquet(f"{self.location}/{table.name}")
+        return [_Scan(rows, rows)]

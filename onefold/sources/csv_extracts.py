@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-import re
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from onefold.execution import materialize
-from onefold.sources.store import Append, Snapshot, TableStore
+from onefold.functions.frames import quoted, union_all
+from onefold.sources.files import path_of, verbatim
+from onefold.sources.intake import UNPARSED, load_new_files, sorted_out, with_faults
+from onefold.sources.store import Change, Snapshot, TableStore
 from onefold.specs import Table
 
 # The delivery format. A field with nothing in it is null; a quoted empty field is empty text.
@@ -22,76 +24,67 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 CSV_NAME = r"\.(?i:csv)(\.(gz|bz2|deflate|lz4|snappy|zst))?\z"
-UNPARSED = "unparsed_row"
-FILES_PER_COMMIT = 100_000
-IGNORED_FILES_NAMED = 10
 
-_log = logging.getLogger(__name__)
 
+def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **options: str) -> DataFrame:
+    """Parse files under the declared schema, and give each row a ``status`` and its faults.
 
-def quarantine_table(table: Table) -> str:
-    return f"{table.name}_quarantine"
+    The status is ``loaded``, or else the first reason that applies: ``malformed``, ``null_<column>`` for a missing key
+    or extraction time, or ``too_long``. A malformed row has a field that does not spell out a value of its type, or
+    the wrong number of fields; its text is then in ``unparsed_row``. Reading fails on a file whose header is not the
+    declared columns. Fields may hold line breaks, which stay as delivered, so each file is read by one task: deliver
+    a large extract as many files. A file's lines end as its header does, in LF or CRLF. ``options`` override the format.
+    """
+    names = StructType.fromDDL(table.schema).names
+    with_crlf, by_line_end = _files_with_crlf(spark, paths, names), defaultdict(list)
+    for path in paths:
+        by_line_end[path.removeprefix("file:") in with_crlf].append(path)
+    scans = (_fields(spark, own, names, crlf, options) for crlf, own in by_line_end.items())
+    return union_all(with_faults(scan, table) for scan in scans).withColumn("status", _status(table))
 
 
-def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **options: str) -> DataFrame:
-    """Parse files under the declared schema, and give each row a ``status``.
+def load_extract_files(store: TableStore, folder: str, table: Table, **options: str) -> Snapshot:
+    """Append the folder's new CSV files to the raw table, and their unusable rows to its quarantine.
 
-    It is ``loaded``, or else the first reason that applies: ``malformed`` (the row's text is then in
-    ``unparsed_row``), ``null_<column>`` for a missing key or extraction time, or ``too_long``. Reading fails
-    on a file whose header is not the declared columns. Fields may hold line breaks, so each file is read
-    by one task: deliver a large extract as many files. A file's lines end as its header does, in LF or CRLF,
-    and that line end is read as LF inside a field too. ``options`` override the format.
+    Their names end in ``.csv``, in any case and perhaps compressed. Each is taken once, as in
+    :func:`~onefold.sources.intake.load_new_files`.
     """
+
+    def load(paths: list[str]) -> dict[str, Change]:
+        return sorted_out(read_extract_files(store.spark, paths, table, **options), table)
+
+    return load_new_files(store, folder, table, CSV_NAME, load)
+
+
+def _files_with_crlf(spark: SparkSession, paths: list[str], names: list[str]) -> set[str]:
+    header = r"(?i)\A\W*" + r"\W+".join(rf"\Q{name}\E" for name in names) + r"\W*\r\z"
+    lines = spark.read.text(list(map(verbatim, paths)), lineSep="\n")
+    found = lines.where(F.endswith("value", F.lit("\r")) & F.col("value").rlike(header)).select("_metadata.file_path")
+    return {path_of(uri).removeprefix("file:") for (uri,) in found.distinct().collect()}
+
+
+def _fields(spark: SparkSession, paths: list[str], names: list[str], crlf: bool, options: dict[str, str]) -> DataFrame:
+    """Every field as text.
+
+    Spark's parser would turn the file's line end into LF inside quotes too. So lines always end at LF, and a CR before
+    it is taken off the last field.
+    """
+    last = names[-1] + "\r" * crlf
     rows = (
-        spark.read.schema(f"{table.schema}, {UNPARSED} string")
-        .options(**CSV_FORMAT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNPARSED)
+        spark.read.schema(StructType([StructField(name, StringType()) for name in (*names[:-1], last, UNPARSED)]))
+        .options(**CSV_FORMAT, multiLine=True, lineSep="\n", enforceSchema=crlf, columnNameOfCorruptRecord=UNPARSED)
         # Spark also reads quoted text as null if it equals this option, so it must equal no real value.
         .option("nullValue", uuid.uuid4().hex)
         .options(**options)
-        .csv([_verbatim(path) for path in paths])
+        .csv(list(map(verbatim, paths)))
     )
-    return rows.withColumn("status", _status(table))
-
-
-def load_extract_files(store: TableStore, folder: str, table: Table, **options: str) -> Snapshot:
-    """Append the folder's new CSV files to the raw table, and their unusable rows to its quarantine.
-
-    A file is known by its path, length and time of change, which are recorded in the same commit as its rows. So it
-    loads exactly once, and a new delivery under an old name loads too. Files whose names do not end in ``.csv``,
-    in any case and perhaps compressed, are left alone and reported. A commit takes up to ``FILES_PER_COMMIT``.
-    """
-    spark, stored, ledger = store.spark, store.snapshot(), f"{table.name}_files"
-    files = spark.read.format("binaryFile").load(_verbatim(folder)).drop("content")
-    is_csv = F.col("path").rlike(CSV_NAME)
-    if ignored := [file.path for file in files.where(~is_csv).take(IGNORED_FILES_NAMED)]:
-        _log.warning("ignoring %d files that are not CSV, such as %s", files.where(~is_csv).count(), ignored)
-
-    while True:
-        new = files.join(stored.read(ledger), files.columns, "left_anti") if ledger in stored else files
-        batch = materialize(new.where(is_csv).limit(FILES_PER_COMMIT))
-        paths = [file.path for file in batch.collect()]
-        if paths:
-            rows = materialize(read_extract_files(spark, paths, table, **options))
-            stored = store.commit(
-                {
-                    table.name: Append(rows.where("status = 'loaded'").drop("status", UNPARSED)),
-                    quarantine_table(table): Append(rows.where("status != 'loaded'")),
-                    ledger: Append(batch),
-                }
-            )
-        if len(paths) < FILES_PER_COMMIT:
-            return stored
-
-
-def _verbatim(path: str) -> str:
-    """Escape what Spark's readers would take for a file pattern."""
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+    if not crlf:
+        return rows
+    return rows.withColumn(names[-1], F.regexp_replace(F.nullif(quoted(last), F.lit("\r")), r"\r\z", ""))
 
 
 def _status(table: Table) -> Column:
-    status = F.when(F.isnotnull(UNPARSED), "malformed")
+    status = F.when(F.isnotnull(UNPARSED) | F.array_contains("faults.too_long", False), "malformed")
     for column in (*table.key, table.arrival):
         status = status.when(F.isnull(column), f"null_{column}")
-    for column, width in table.widths.items():
-        status = status.when(F.length(column) > width, "too_long")
-    return status.otherwise("loaded")
+    return status.when(F.isnotnull("faulty_column"), "too_long").otherwise("loaded")

@@ -1,10 +1,43 @@
-"""Small text files on any file system that Spark is configured for."""
+"""Listings and small text files on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+FILE_IDENTITY = ("path", "modificationTime", "length")
+
+
+def verbatim(path: str) -> str:
+    """Escape what Spark's readers would take for a file pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def path_of(uri: str) -> str:
+    """A file that a scan has named, in the spelling of :func:`listed_files`."""
+    return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
+
+
+def whole_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """One row per file, with its ``content``, for the given files and folders."""
+    return spark.read.format("binaryFile").load(list(map(verbatim, paths)))
+
+
+def listed_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """What a file is known by: its ``path``, ``modificationTime`` and ``length``. No file is opened."""
+    return whole_files(spark, paths).select(*FILE_IDENTITY)
+
+
+def arrow_file_system(path: str) -> tuple[FileSystem, str]:
+    """For Python tasks: Arrow's way to a file or folder that Hadoop has named."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
 
 
 class Folder:
@@ -26,6 +59,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._files.isDirectory(self._new_path(self._path, name))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._new_path(self._path, name)).getLength()

@@ -8,6 +8,7 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 from onefold.execution import concurrently
+from onefold.functions.frames import literal_rows
 from onefold.operators.migration import migrate_master
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog, read_extract
@@ -18,8 +19,16 @@ MASTER = "master"
 LINKS = "links"
 RETIRED_IDS = "retired_ids"
 ASSIGNED_LINKS = "assigned_links"
+RETIRED_SOURCES = "retired_sources"
+STATE_TABLES = (MASTER, LINKS, RETIRED_IDS, ASSIGNED_LINKS, RETIRED_SOURCES)
+ERASURE_LOG = "erasure_log"
 HANDED_OVER_MASTER = "master_previous"
 
+# Names that begin so belong to an unfinished run, are derived for readers, or speed up a stream.
+PENDING = "pending/"
+PUBLISHED = "published/"
+WORKING = "working/"
+
 # Jobs read the links of one source at a time.
 LINKS_LAYOUT = ("source_id",)
 
@@ -32,10 +41,17 @@ def counts_table(source: Source) -> str:
     return f"counts_{source.name}"
 
 
+def retired_sources(snapshot: Snapshot) -> frozenset[int]:
+    """The ids of the sources that had been withdrawn by one commit."""
+    rows = snapshot.read(RETIRED_SOURCES).collect() if RETIRED_SOURCES in snapshot else ()
+    return frozenset(row.source_id for row in rows)
+
+
 def published_state(snapshot: Snapshot, domain: Domain) -> State:
     """The masters and links of one commit."""
     optional = (snapshot.read(name) if name in snapshot else None for name in (RETIRED_IDS, ASSIGNED_LINKS))
-    return State(migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS), *optional)
+    master, links = migrate_master(snapshot.read(MASTER), domain), snapshot.read(LINKS).select(*LINK_COLUMNS)
+    return State(master, links, *optional, retired_sources(snapshot))
 
 
 def following_state(store: TableStore, domain: Domain) -> Callable[[], State]:
@@ -65,11 +81,13 @@ def load_state(spark: SparkSession, location: str | None, domain: Domain) -> Sta
 
 def state_tables(state: State, domain: Domain) -> dict[str, Change]:
     """The changes that publish a state."""
+    spark, withdrawn = state.master.sparkSession, sorted(state.retired_sources)
     return {
         MASTER: migrate_master(state.master, domain),
         LINKS: Replace(state.links.select(*LINK_COLUMNS), LINKS_LAYOUT),
         RETIRED_IDS: state.retired,
         ASSIGNED_LINKS: state.assigned,
+        RETIRED_SOURCES: literal_rows(spark, zip(withdrawn), "source_id bigint") if withdrawn else None,
     }
 
 

@@ -53,11 +53,16 @@ class Append:
 class Upsert:
     """These rows take the place of all stored rows with the same key; null equals null.
 
-    Only they are written, as a patch that reads apply. Once in a while the patches are folded in.
+    Only they are written, as a patch that reads apply. Once in a while the patches are folded in. Whenever the whole
+    table is written, it is sorted by the ``order`` expressions, so that Parquet can skip most of it in a lookup.
     """
 
     rows: DataFrame
     key: tuple[str, ...]
+    order: tuple[str, ...] = ()
+
+    def in_order(self, table: DataFrame) -> DataFrame:
+        return table.orderBy(*map(F.expr, dict.fromkeys((*self.order, *self.key)))) if self.order else table
 
 
 @dataclass(frozen=True)
@@ -157,6 +162,16 @@ class TableStore:
         """Replace one table, and return it as read back."""
         return self.commit({name: Replace(rows, partition_by)}).read(name)
 
+    def unchanged_since(self, marker: str, names: Sequence[str]) -> bool:
+        """Whether the named tables are still as they were when the table ``marker`` was last written."""
+        latest = self.snapshot()
+        for earlier in map(self.snapshot, range(latest.number - 1, 0, -1) if marker in latest else ()):
+            if earlier.tables.get(marker) != latest.tables[marker]:
+                break
+            if any(earlier.tables.get(name) != latest.tables.get(name) for name in names):
+                return False
+        return marker in latest
+
     def unlisted_folders(self, keep_commits: int = 1) -> list[str]:
         """The data folders that the latest commits do not use, and that may be deleted while no job is writing."""
         kept = map(self.snapshot, range(self._latest_commit(), 0, -1)[: max(keep_commits, 1)])
@@ -189,7 +204,7 @@ class TableStore:
         if isinstance(change, Append):
             added = self._write(name, change.rows)
             return replace(stored, folders=stored.folders + added.folders) if stored else added
-        table = self._write(name, change.rows) if stored is None else self._patch(before, name, change)
+        table = self._patch(before, name, change) if stored else self._write(name, change.in_order(change.rows))
         return replace(table, key=list(change.key))
 
     def _patch(self, before: Snapshot, name: str, change: Upsert) -> StoredTable:
@@ -204,7 +219,7 @@ class TableStore:
         after, size = replace(before, tables={name: table}), Folder(self.spark, self.location).size
         if sum(map(size, table.patches)) < REWRITE_SHARE * sum(map(size, table.folders)):
             return replace(table, patches=self._write(name, after.patched_rows(name)).folders)
-        return self._write(name, after.read(name), table.partition_by)
+        return self._write(name, change.in_order(after.read(name)), table.partition_by)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
         folder = f"tables/{name.rpartition('/')[2]}/{uuid.uuid4().hex}"

@@ -44,7 +44,7 @@ def _widened_table(table: Table) -> Table:
 
 def _schemas(catalog: Catalog, domain: Domain, previous: str | None) -> Iterator[tuple[str, StructType]]:
     """The declared and the stored schema of all that a run reads."""
-    for view in dict.fromkeys(view for source in domain.sources for view in source.views.values()):
+    for view in domain.views:
         if declared := catalog.describe(view).schema:
             yield from ((declared, stored) for stored in catalog.stored_schemas(view))
     if previous and MASTER in (earlier := TableStore(catalog.spark, previous).snapshot()):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 ROOT = "root"
@@ -297,6 +297,11 @@ class Domain:
     def root_views(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(source.view for source in self.sources))
 
+    @property
+    def views(self) -> tuple[str, ...]:
+        """All that the sources read: their root views and the views joined to them."""
+        return tuple(dict.fromkeys(view for source in self.sources for view in source.views.values()))
+
     def source(self, name: str) -> Source:
         by_name = {source.name: source for source in self.sources}
         _require_known([name], by_name, f"domain {self.name} has no such source")
@@ -314,6 +319,10 @@ class Domain:
         rollups = {name: method for name, method in self.rollups.items() if name in calculated}
         return replace(self, sources=sources, rollups=rollups)
 
+    def without(self, source_ids: Collection[int]) -> Domain:
+        """This domain without the sources of the given ids."""
+        return self.only(*(source.name for source in self.sources if source.id not in source_ids)) if source_ids else self
+
     def with_calculation(self, source_name: str, field_name: str, calculation: str, method: str) -> Domain:
         """This domain with one more metadata calculation."""
         source = self.source(source_name)

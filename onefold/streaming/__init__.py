@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as Parquet deliveries land.
 
-State lives in published tables, not in Spark's state store: the match rules use different keys, and no row
-may be dropped for being late. Each job returns its running ``StreamingQuery``.
+Masters and links live in published tables, because the match rules use different keys and other jobs change them too.
+No row is dropped for being late. Each job returns its running ``StreamingQuery``.
 """

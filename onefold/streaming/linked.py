@@ -9,20 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from onefold.execution import concurrently, materialize, materialize_all, materialize_measured
+from onefold.execution import concurrently, materialize, materialize_all
 from onefold.functions.frames import quoted, union_all
-from onefold.operators.joins import key_set, rows_with
-from onefold.operators.metadata import RECORD_GRAIN, count_calculations, narrowed, source_metadata
+from onefold.operators.changes import metadata_of, revise
+from onefold.operators.joins import rows_with
+from onefold.operators.metadata import (
+    RECORD_GRAIN,
+    count_calculations,
+    entity_spine,
+    narrowed,
+    source_metadata,
+    usages_of,
+)
+from onefold.operators.picking import Wanted
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog, view_name
 from onefold.sources.config import load_domain
 from onefold.sources.state import LINKS, MASTER, counts_table, metadata_table
-from onefold.sources.store import Change, Snapshot, Upsert
+from onefold.sources.store import Change, Snapshot
 from onefold.sources.widths import fit_number_widths
 from onefold.specs import LINK_SCHEMA, RECORD_KEY, Domain, Source, Table
 from onefold.streaming.deliveries import StreamJob
 from onefold.streaming.feeds import absorb
-from onefold.streaming.metadata import metadata_of
 
 VERSION = "version"
 
@@ -44,7 +52,7 @@ def stream_linked_metadata(
     domain = fit_number_widths(Catalog(job.spark, inputs, domain.tables), domain)
     catalog = Catalog(job.spark, inputs, domain.tables)
     links, master = _feed(LINKS, LINK_SCHEMA, RECORD_KEY), _feed(MASTER, domain.master_schema, ("id",))
-    followers = [_Follower(catalog, source) for source in domain.sources if source.calculations or source.joins]
+    followers = [_Follower(catalog, domain, source) for source in domain.sources if source.calculations or source.joins]
 
     def apply(delivery: Mapping[str, DataFrame], stored: Snapshot) -> Mapping[str, Change]:
         feeds = absorb(delivery, stored, [links, master])
@@ -67,8 +75,8 @@ def _feed(name: str, schema: str, key: tuple[str, ...]) -> Table:
 class _Follower:
     """One source's metadata and counts tables, which come from a single join of its views."""
 
-    def __init__(self, catalog: Catalog, source: Source) -> None:
-        self._inputs, self._source = catalog, source
+    def __init__(self, catalog: Catalog, domain: Domain, source: Source) -> None:
+        self._inputs, self._domain, self._source = catalog, domain, source
         self._counts = count_calculations(source)
         self._fields = {**source.calculations, **self._counts}
         columns = {metadata_table(source): source.calculations, counts_table(source): self._counts}
@@ -79,24 +87,18 @@ class _Follower:
         if any(name not in stored or stored.read(name).columns != columns for name, columns in self._columns.items()):
             return self._tables(materialize(source_metadata(self._catalog, self._source, state, self._fields)))
 
-        own = touched_links.where(f"source_id = {self._source.id}").select("uid")
-        uids, measured = materialize_measured(own, {"uids": "count(uid)"})
-        if not measured["uids"]:
+        uids = Wanted(touched_links.where(f"source_id = {self._source.id}").select("uid").dropna())
+        if not uids:
             return {}
         rows = materialize(metadata_of(uids, self._catalog, self._source, state, self._fields))
-        without_master = key_set(uids.join(rows, "uid", "left_anti"))
-
-        def change(before: DataFrame, fresh: DataFrame) -> Change:
-            if before.join(without_master, "uid", "left_semi").isEmpty():
-                return Upsert(fresh, ("uid",))
-            return fresh.unionByName(before.join(key_set(uids), "uid", "left_anti"))
-
-        return {name: change(stored.read(name), fresh) for name, fresh in self._tables(rows).items()}
+        return {name: revise(stored.read(name), fresh, uids).change for name, fresh in self._tables(rows).items()}
 
     @cached_property
     def _catalog(self) -> Catalog:
         """The current rows of the source's extracts, computed once and in just the columns that are needed."""
-        narrow = narrowed(self._inputs, self._source, self._fields)
+        inputs, source = self._inputs, self._source
+        spine = entity_spine(State.empty(inputs.spark, self._domain), inputs.root(source), source)
+        narrow = narrowed(inputs, source, usages_of(spine, inputs, source, self._fields).values())
         extracts = sorted({view for view in self._source.views.values() if narrow.describe(view).key})
         return narrow.with_views(dict(zip(extracts, materialize_all(*map(narrow.view, extracts)), strict=True)))
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from onefold.linkage import blocks, candidates
-from onefold.operators import cascade, joins
+from onefold.operators import cascade, joins, picking
 from onefold.session import build_session
 
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "America/New_York",
+        # Hadoop does not count the bytes of vectored reads.
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -47,12 +49,14 @@ def settings(spark):
 
     def change(values):
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -61,6 +65,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(cascade, "FEW_MASTERS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(picking, "PUSHED_KEYS", 0)
     monkeypatch.setattr(blocks, "TILE_ROWS", 3)
     monkeypatch.setattr(candidates, "LISTED_BLOCK_ROWS", 2)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql.types import StructType
@@ -103,3 +104,15 @@ def executed_plan(df):
     """The physical plan after running the DataFrame, with adaptive execution's changes."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def bytes_read(spark):
+    """Gives a function that tells afterwards how much Spark read from files in the block, checkpoints included."""
+
+    def so_far():
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    counts = [so_far()]
+    yield lambda: counts[1] - counts[0]
+    counts.append(so_far())

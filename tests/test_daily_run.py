@@ -73,7 +73,7 @@ def test_first_run_founds_masters_and_links(first_run):
 
 
 def test_first_run_publishes_tagged_masters_with_metadata(first_run):
-    assert set(first_run.tables) == {"master", "links", "metadata_hospital", "metadata_clinic"}
+    assert set(first_run.tables) == {"master", "links", "metadata_hospital", "metadata_clinic", "seen_files"}
     unlisted = TableStore(first_run.spark, first_run.location).unlisted_folders()
     in_use = [path for name in first_run.tables for path in first_run.read(name).inputFiles()]
     assert unlisted and not any(folder in path for folder in unlisted for path in in_use)
@@ -95,7 +95,8 @@ def test_ids_and_identifiers_stored_as_decimals_give_the_same_tables(spark, firs
         decimals = {name: rows[name].cast("decimal(38,0)") for name, data_type in rows.dtypes if data_type == "bigint"}
         rows.withColumns(decimals).write.parquet(f"{tmp_path}/{table.name}.parquet")
     run = run_domain(spark, PATIENT, str(tmp_path), f"{tmp_path}/output")
-    assert {n: bag(run.read(n)) for n in run.tables} == {n: bag(first_run.read(n)) for n in first_run.tables}
+    assert set(run.tables) == set(first_run.tables)
+    assert [name for name in run.tables if bag(run.read(name)) != bag(first_run.read(name))] == ["seen_files"]
     assert len(list(tmp_path.glob("output/tables/links/*"))) == 1
 
 

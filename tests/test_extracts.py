@@ -14,7 +14,7 @@ from onefold.operators.constraints import ForeignKey, UniqueKey, check_constrain
 from onefold.operators.joins import upserted
 from onefold.operators.snapshot import compare_delivery, latest_versions, version_history
 from onefold.plans.extracts import merge_delivery
-from onefold.sources import csv_extracts
+from onefold.sources import intake
 from onefold.sources.csv_extracts import CSV_FORMAT, load_extract_files
 from tests.helpers import bag, day, executed_plan
 
@@ -156,7 +156,7 @@ def test_plain_loaded_and_merged_rows_are_one_table(spark, tmp_path, order):
 
 
 def test_files_are_chosen_by_exact_suffix_and_known_by_more_than_their_name(spark, tmp_path, caplog, monkeypatch):
-    monkeypatch.setattr(csv_extracts, "FILES_PER_COMMIT", 2)
+    monkeypatch.setattr(intake, "FILES_PER_COMMIT", 2)
     store = TableStore(spark, str(tmp_path / "raw"))
     (tmp_path / "UP.CSV").write_text(HEADER + "1,upper,,2024-01-01\n")
     (tmp_path / "crlf.csv").write_text(HEADER + '2,"two\nlines",,2024-01-01\n', newline="\r\n")
@@ -165,7 +165,7 @@ def test_files_are_chosen_by_exact_suffix_and_known_by_more_than_their_name(spar
     load_extract_files(store, str(tmp_path), NOTES)
     (tmp_path / "daily.csv").write_text(HEADER + "3,tuesday,,2024-01-02\n")
     loaded = load_extract_files(store, str(tmp_path), NOTES).read("notes")
-    assert bag(loaded.select("text")) == bag(zip(["upper", "two\nlines", "monday", "tuesday"]))
+    assert bag(loaded.select("text")) == bag(zip(["upper", "two\r\nlines", "monday", "tuesday"]))
     assert "z.csv.part" in caplog.text
 
 
@@ -177,3 +177,16 @@ def test_files_are_cast_to_the_declared_types_and_must_have_the_declared_columns
     assert (read.dtypes, bag(read)) == (rows.dtypes, bag(rows))
     with pytest.raises(ConfigError, match=r"notes lacks the columns \['text'\]"):
         Catalog(spark, f"{tmp_path}/b", (NOTES,)).table("notes")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_fields_are_never_rounded_or_guessed_and_keep_their_line_breaks(spark, tmp_path, line_end):
+    # Deliberately unfit fields, made up for this test.
+    unfit = ["1.5,a,,2024-01-01", '"1,2",a,,2024-01-01', "3,a,1980,2024-01-01", "4,a,,2024-01-01 junk"]
+    sound = ['5,"a\r\nb\nc\r",,"2024-01-01"', '6.0,"",,2024-01-01 00:00:00', "7,,,"]
+    (tmp_path / "my notes.csv").write_bytes(line_end.join([HEADER.strip(), *unfit, "", *sound, ""]).encode())
+    stored = load_extract_files(TableStore(spark, str(tmp_path / "raw")), str(tmp_path), NOTES)
+    assert bag(stored.read("notes")) == bag([(5, "a\r\nb\nc\r", None, day(1)), (6, "", None, day(1))])
+    set_aside = stored.read("notes_quarantine").selectExpr("status", "faulty_column", "get(faults, 0).value")
+    faults = [("id", "1.5"), ("id", "1,2"), ("last_modified", "1980"), ("extract_ts", "2024-01-01 junk")]
+    assert bag(set_aside) == bag([*(("malformed", *fault) for fault in faults), ("null_extract_ts", None, None)])

@@ -2,22 +2,41 @@
 
 from dataclasses import replace
 from datetime import date
+from random import Random
 
 import pytest
 
 from onefold import EMPLOYEE, PATIENT, Catalog, ConfigError, Edge
 from onefold.domains.employee import HR
 from onefold.domains.patient import CLINIC, HOSPITAL
+from onefold.functions.analysis import usage_of
+from onefold.functions.frames import literal_rows
 from onefold.operators.metadata import (
+    RECORD_GRAIN,
     apply_metadata,
+    calculate,
+    count_calculations,
     edge_counts,
+    entity_spine,
+    join_graph,
     leading_metadata,
+    select_joined,
     source_metadata,
     source_totals,
 )
 from tests import scenario
 from tests.helpers import bag, catalog_of, executed_plan, state_of, write_tables
 
+WITH_SIBLINGS = replace(
+    CLINIC,
+    edges=(
+        Edge("clinic_client", "client_id", "visit", "parent"),
+        Edge("clinic_client", "client_id", "letter", "parent"),
+        Edge("visit", "id", "dose", "parent"),
+        Edge("visit", "id", "letter", "parent", alias="report"),
+    ),
+)
+
 
 @pytest.fixture(scope="module")
 def catalog(spark):
@@ -46,9 +65,11 @@ def test_salting_hot_parents_changes_no_count(spark, state, as_if_large):
     appointments = [{"id": number, "patient_id": 1 if number < 40 else 2} for number in range(42)]
     assessments = [{"id": number, "appointment_id": 0} for number in range(30)]
     catalog = catalog_of(spark, patient=scenario.PATIENTS, appointment=appointments, assessment=assessments)
-    assert bag(edge_counts(catalog, HOSPITAL, state).drop("master_id", "source_id")) == bag(
-        [("1", 69, 30, 0), ("2", 2, 0, 0), ("3", 0, 0, 0), ("4", 0, 0, 0)]
-    )
+    joined = join_graph(entity_spine(state, catalog.root(HOSPITAL), HOSPITAL), catalog, HOSPITAL)
+    for counts in (edge_counts(catalog, HOSPITAL, state), calculate(joined, RECORD_GRAIN, count_calculations(HOSPITAL))):
+        assert bag(counts.drop("master_id", "source_id")) == bag(
+            [("1", 69, 30, 0), ("2", 2, 0, 0), ("3", 0, 0, 0), ("4", 0, 0, 0)]
+        )
 
 
 def test_columns_of_different_types_join_as_text(spark):
@@ -112,3 +133,65 @@ def test_notes_are_shuffled_only_for_the_ties_that_they_decide(spark, state, tmp
     [wide_scan] = [number for number, line in enumerate(plan) if "FileScan" in line and "notes#" in line]
     above = [line for line in plan[:wide_scan] if "Exchange" in line or "Join" in line]
     assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
+
+
+@pytest.mark.parametrize(
+    ("sql", "columns", "aggregates", "counts_repeats", "is_volatile"),
+    [
+        ("max(2 * A.x) /* y */", {"x"}, True, False, False),
+        ("count(DISTINCT y) FILTER (WHERE 'x' != '*')", {"y"}, True, False, False),
+        ("max(x) + sum(1)", {"x"}, True, True, False),
+        ("max(hash(a.*))", {"x", "y"}, True, False, False),
+        ("x > year(now())", {"x"}, False, False, True),
+        ("x IN (SELECT id FROM range(3))", {"x"}, False, False, True),
+    ],
+)
+def test_usage_comes_from_the_resolved_expression(spark, sql, columns, aggregates, counts_repeats, is_volatile):
+    usage = usage_of(literal_rows(spark, [], "x int, y int").alias("a"), sql)
+    assert usage.columns == {("a", column) for column in columns}
+    assert (usage.aggregates, usage.counts_repeats, usage.is_volatile) == (aggregates, counts_repeats, is_volatile)
+
+
+def test_joins_carry_only_the_columns_that_expressions_resolve_to(spark, catalog, state, tmp_path):
+    stored = Catalog(spark, write_tables(spark, tmp_path, **scenario.TABLES), PATIENT.tables)
+    spine, wanted = entity_spine(state, stored.root(HOSPITAL), HOSPITAL), ("2 * view_appointment.id", "kind.*", "'notes'")
+    selected = select_joined(spine, stored, HOSPITAL, "view_appointment.actual_date", *wanted)
+    assert bag(selected) == bag(join_graph(spine, catalog, HOSPITAL).selectExpr("view_appointment.actual_date", *wanted))
+    calculated = source_metadata(stored, HOSPITAL, state, {"late": "max(2 * year(view_appointment.actual_date))"})
+    assert "notes#" not in executed_plan(selected.drop("notes")) + executed_plan(calculated)
+    assert "notes" in select_joined(spine, stored, HOSPITAL, "view_appointment.*").columns
+
+
+@pytest.mark.parametrize(
+    "more",
+    [
+        {"rows": "count(*)", "names": "COUNT( Root.surname )", "sizes": "count(dose.size)"},
+        {"high": "max(dose.size)", "kinds": "count(DISTINCT letter.size)", "name": "root.surname"},
+        {"total": "sum(visit.size)", "both": "min(letter.size + report.size)"},
+        {"by_child": "letter.size"},
+    ],
+)
+def test_sibling_edges_give_the_results_of_their_whole_product(spark, more):
+    random = Random(7)
+
+    def children():
+        rows = [(number, random.choice([None, 0, 1, 1, 2, 5]), random.choice([None, 1, 2, 3])) for number in range(12)]
+        return literal_rows(spark, rows + rows[:2], "id int, parent int, size int")
+
+    clients = [{"client_id": uid, "surname": random.choice([None, "a", "b"])} for uid in "0111223"]
+    catalog = catalog_of(spark, clinic_client=clients).with_views({n: children() for n in ("visit", "letter", "dose")})
+    state = state_of(spark, [{"id": 1}], [(2, uid, 1) for uid in "0123"])
+    calculations = count_calculations(WITH_SIBLINGS) | more
+    product = join_graph(entity_spine(state, catalog.root(CLINIC), CLINIC), catalog, WITH_SIBLINGS)
+    expected, result = calculate(product, RECORD_GRAIN, calculations), source_metadata(catalog, WITH_SIBLINGS, state, calculations)
+    assert (result.dtypes, bag(result)) == (expected.dtypes, bag(expected))
+
+
+def test_sibling_edges_are_counted_without_their_product(spark):
+    many, state = spark.range(100_000).selectExpr("id", "1L AS parent"), state_of(spark, [{"id": 1}], [(2, "1", 1)])
+    catalog = catalog_of(spark, clinic_client=[{"client_id": "1"}])
+    catalog = catalog.with_views(dict.fromkeys(("visit", "letter", "dose"), many))
+    rows, of_first_visit = 10**5 * (10**10 + 10**5 - 1), 10**15
+    assert bag(edge_counts(catalog, WITH_SIBLINGS, state)) == bag([(1, 2, "1", rows, rows, *[of_first_visit] * 2)])
+    totals = source_totals(catalog, WITH_SIBLINGS, state, {"last": "max(letter.id)", "first": "min(dose.id)"})
+    assert bag(totals) == bag([(2, rows, 99_999, 0, rows, rows, *[of_first_visit] * 2)])

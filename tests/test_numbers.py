@@ -8,7 +8,7 @@ from onefold import PATIENT, State, Table, TableStore, masked_view, run_domain
 from onefold.sources.catalog import as_declared
 from onefold.sources.state import publish_state
 from onefold.sources.widths import fit_number_widths, widened
-from tests.helpers import bag, catalog_of, write_tables
+from tests.helpers import bag, catalog_of, day, write_tables
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -22,6 +22,22 @@ from tests.helpers import bag, catalog_of, write_tables
         ("'1.5'", "decimal(38,0)"),
         (f"'{10**38}'", "decimal(38,0)"),
         ("'2023-02-29'", "date"),
+        ("'1980'", "date"),
+        ("'2024-01-01 junk'", "date"),
+        ("'2024-01-01 12:00:00'", "date"),
+        ("TIMESTAMP_NTZ '2024-01-01 12:00:00'", "date"),
+        ("'2024-01-01 12:00:00+02:00'", "timestamp_ntz"),
+        ("'2024-01-01 12:00:00.1234567'", "timestamp_ntz"),
+        ("20240101", "timestamp"),
+        ("DATE '2024-01-01'", "bigint"),
+        ("'1.555'", "decimal(9,2)"),
+        ("1.555", "decimal(9,2)"),
+        ("'0.123456789'", "float"),
+        (f"{2**53 + 1}", "double"),
+        ("2", "boolean"),
+        ("'y'", "boolean"),
+        ("X'FF'", "string"),
+        ("array(1.5)", "array<int>"),
     ],
 )
 def test_a_value_that_does_not_fit_is_refused(spark, settings, ansi, value, declared):
@@ -34,6 +50,9 @@ def test_values_that_fit_are_read_exactly(spark):
     rows = spark.sql(f"SELECT 2.00 AS a, '{10**38 - 1}' AS b, cast(NULL AS double) AS c, NULL AS d, 7 AS e")
     declared = Table("visits", "a bigint, b decimal(38,0), c bigint, d date, e string")
     assert bag(as_declared(rows, declared)) == bag([(2, 10**38 - 1, None, None, "7")])
+    rows = spark.sql("SELECT '1.50' a, ' -7.0' b, TIMESTAMP_NTZ '2024-01-02' c, '2024-01-03T00:00' d, 'TRUE' e, '0.5' f")
+    declared = Table("visits", "a decimal(2,1), b int, c date, d timestamp_ntz, e boolean, f float")
+    assert bag(as_declared(rows, declared)) == bag([(Decimal("1.5"), -7, day(2).date(), day(3), True, 0.5)])
 
 
 def test_numbers_that_differ_in_the_last_of_38_digits_stay_apart(spark, tmp_path):

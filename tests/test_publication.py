@@ -1,15 +1,37 @@
 """Lasting names for a domain's tables, on the made-up records of the scenario."""
 
+from datetime import date
+
 import pytest
 
-from onefold import PATIENT, Catalog, ConfigError, RunOptions, TableStore, run_domain
+from onefold import (
+    PATIENT,
+    Catalog,
+    ConfigError,
+    Exemption,
+    MaskPolicy,
+    Reader,
+    RunOptions,
+    TableStore,
+    masked_view,
+    publish_domain,
+    publish_reader_views,
+    purge_and_erase,
+    record_decisions,
+    run_domain,
+)
 from onefold.cli import main
+from onefold.domains.patient import WITH_LEGAL_HOLD
+from onefold.functions.frames import literal_rows
 from onefold.operators.masking import column_tags
-from onefold.plans.publication import publish_domain
-from onefold.sources.state import publish_state
+from onefold.operators.stewardship import DECISION_SCHEMA
+from onefold.plans.publication import commit_state, follow_state
+from onefold.sources.state import publish_state, published_state
 from onefold.specs import LINK_COLUMNS
+from onefold.streaming.deliveries import StreamJob
+from onefold.streaming.domain import stream_domain
 from tests import scenario
-from tests.helpers import bag, state_of, write_tables
+from tests.helpers import bag, catalog_of, day, frame, state_of, write_tables
 
 
 def test_names_switch_only_to_a_finished_run(spark, tmp_path):
@@ -32,3 +54,82 @@ def test_names_switch_only_to_a_finished_run(spark, tmp_path):
     assert column_tags(reader.table("ward.master")) == PATIENT.tags
     assert dict(reader.table("ward.links").dtypes) == LINK_COLUMNS
     assert bag(reader.sql("SELECT DISTINCT master_id FROM ward.activity")) == bag([(1,)])
+
+
+def test_streams_decisions_and_erasure_share_one_state_and_the_names_follow(spark, tmp_path):
+    job, reader = StreamJob(spark, f"{tmp_path}/landing", f"{tmp_path}/output", interval=None), spark.newSession()
+    expired = {"dob": date(1950, 1, 1), "admitted_on": date(2001, 1, 1), "discharged_on": date(2001, 2, 2)}
+    clients = [{"client_id": "a", "nnn": 11, "lmd": day(1)}, {"client_id": "b", "nnn": 22, "lmd": day(1)}]
+    clients.append({"client_id": "gone", "nnn": 33, "surname": "Gone", "lmd": day(1), **expired})
+    catalog = Catalog(spark, write_tables(spark, tmp_path / "raw", clinic_client=clients), PATIENT.tables)
+
+    def deliver(rows):
+        rows = frame(spark, rows, PATIENT.table("clinic_client").schema)
+        rows.write.mode("append").parquet(f"{job.landing}/clinic_client")
+        stream_domain(job, PATIENT).awaitTermination()
+
+    def state():
+        return published_state(job.store.snapshot(), PATIENT)
+
+    def assert_names_show(links, master_ids):
+        assert dict(reader.sql("SELECT uid, master_id FROM live.links").collect()) == links
+        assert {row.master_id for row in reader.table("live.metadata").collect()} == set(links.values())
+        for name in ("master", "masked_master", "master_for_admin"):
+            assert sorted(row.id for row in reader.table(f"live.{name}").collect()) == master_ids
+
+    deliver(clients)
+    publish_domain(catalog, PATIENT, job.store, "live")
+    publish_reader_views(job.store, PATIENT, {"admin": Reader("admin")}, database="live")
+    decisions = literal_rows(spark, [(2, "a", "assign", 2), (2, "gone", "assign", 3)], DECISION_SCHEMA)
+    record_decisions(PATIENT, state(), decisions, job.store)
+    assert_names_show({"a": 2, "b": 2, "gone": 3}, [1, 2, 3])
+
+    purge_and_erase(catalog, WITH_LEGAL_HOLD, state(), job.store, f"{tmp_path}/kept", date(2025, 1, 1))
+    assert_names_show({"a": 2, "b": 2}, [1, 2])
+    stored = job.store.snapshot()
+    assert [name for name in stored.tables if "gone" in str(stored.read(name).collect()).lower()] == ["erasure_log"]
+    assert "legal_hold" not in reader.table("live.metadata").columns
+
+    deliver([{**clients[0], "lmd": day(2)}, {"client_id": "new", "nnn": 44}])
+    deliver([{**clients[0], "lmd": day(3)}, {"client_id": "newer", "nnn": 55}])
+    assert_names_show({"a": 2, "b": 2, "new": 4, "newer": 5}, [1, 2, 4, 5])
+
+
+def test_names_catch_up_after_a_crash_and_never_show_an_export_that_cannot_follow(spark, tmp_path):
+    store, domain = TableStore(spark, str(tmp_path)), PATIENT.only("portal")
+    publish_state(store, state_of(spark, [{"id": 1}], []), domain)
+    publish_domain(catalog_of(spark), domain, store, "lagging", {"own": lambda _, __, state: state.master.select("id")})
+    publish_state(store, state_of(spark, [{"id": 2}], []), domain)
+    assert spark.table("lagging.masked_master").first().id == 1
+    followed = follow_state(store, domain)
+    assert spark.table("lagging.masked_master").first().id == 2 and not spark.catalog.tableExists("lagging.own")
+    assert follow_state(store, domain).number == followed.number
+
+
+def test_reader_views_mask_as_they_are_read_and_follow_runs_and_policies(spark, tmp_path):
+    store, elsewhere = TableStore(spark, str(tmp_path)), spark.newSession()
+    readers = {"clerk": Reader(), "admin": Reader("admin"), "loader": Reader(session_roles={"loader"})}
+    ann = {"id": 1, "nhs_number": 52345678917, "last_name": "o'lee Müller", "dob": scenario.ANN}
+
+    def assert_views_equal_masked_reads(names, tags=None, policy=MaskPolicy()):
+        for who, name in names.items():
+            expected = masked_view(store.snapshot().read("master"), tags, reader=readers[who], policy=policy)
+            assert (elsewhere.table(name).dtypes, bag(elsewhere.table(name))) == (expected.dtypes, bag(expected))
+
+    publish_state(store, state_of(spark, [], []), PATIENT)
+    names = publish_reader_views(store, PATIENT, readers, database="views")
+    commit_state(store, state_of(spark, [ann, {"id": 2}], []), PATIENT)
+    assert names["clerk"] == "views.master_for_clerk" and elsewhere.table(names["clerk"]).count() == 2
+    assert_views_equal_masked_reads(names)
+
+    before = store.snapshot()
+    with pytest.raises(ConfigError, match="SECRET"):
+        publish_reader_views(store, PATIENT, {"clerk": Reader("admin")}, tags={"dob": "SECRET"}, database="views")
+    assert store.snapshot().number == before.number
+    assert_views_equal_masked_reads(names)
+
+    tags = {"last_name": "DEFAULT_INITIAL", "last_modified_ts": "DEFAULT"}
+    policy = MaskPolicy(text=Exemption(), hidden_characters=r"[\p{Ll}']")
+    fewer = publish_reader_views(store, PATIENT, {"admin": readers["admin"]}, policy, tags, "views")
+    assert_views_equal_masked_reads(fewer, tags, policy)
+    assert not spark.catalog.tableExists(names["loader"]) and store.snapshot().tables["master"] == before.tables["master"]
