@@ -4,43 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 from typing import Any
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from onefold.execution import ship_package
 from onefold.llm.arrays import bounds_of, opens_run
 
 BATCH_BYTES = 1 << 20
-PACKAGE = Path(__file__).parents[1]
 
 Columns = Mapping[str, Any]
 Rows = Iterable[tuple]
 
-_SHIPPING = Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{PACKAGE.name}-tasks.zip")
-    with _SHIPPING:
-        if archive.exists() or not PACKAGE.is_dir():
-            return
-        archive.parent.mkdir(exist_ok=True)
-        with ZipFile(archive, "w") as modules:
-            for module in PACKAGE.rglob("*.py"):
-                modules.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(str(archive))
-
 
 def text_bytes() -> Column:
     """Column ``text`` as UTF-8; a null text is an empty one."""

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.execution import spread
+from onefold.execution import ship_package, spread
 from onefold.llm.arrays import binary_array
 from onefold.llm.prefix_sums import with_prefix_sums
 from onefold.llm.scratch import Scratch
-from onefold.llm.tasks import ship_package, text_bytes, text_slices
+from onefold.llm.tasks import text_bytes, text_slices
 from onefold.llm.token_format import TokenFile, file_bytes
 from onefold.llm.word_encoder import WordEncoder
-from onefold.sources.files import Folder
+from onefold.sources.files import Folder, arrow_file_system
 
 FILE_IDS = 4 << 20
 ENCODING_BATCH_BYTES = 2 << 20
@@ -81,7 +79,7 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 def _write_range(
     encoder: Broadcast[WordEncoder], folder: str, file_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _file_system(folder)
+    files, path = arrow_file_system(folder)
     for number, parts in enumerate(_filled(_encoded(encoder.value, batches), file_ids)):
         doc_ids, ids, lengths = zip(*parts, strict=True)
         doc_ids, ids = pa.concat_arrays(doc_ids), np.concatenate(ids)
@@ -116,7 +114,7 @@ def _filled(encoded: Iterator[Encoded], file_ids: int) -> Iterator[list[Encoded]
 
 
 def _read_files(folder: str, listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, path = _file_system(folder)
+    files, path = arrow_file_system(folder)
     for entry in (entry for batch in listed for entry in batch.to_pylist()):
         with files.open_input_file(f"{path}/{entry['file']}") as stream:
             try:
@@ -127,10 +125,3 @@ def _read_files(folder: str, listed: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         places = {"start": entry["start"] + offsets[:-1], "n_tokens": np.diff(offsets)}
         token_ids = binary_array(file.ids(), offsets).cast(pa.binary())
         yield pa.record_batch({"doc_id": file.doc_ids, **places, "token_ids": token_ids})
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's way to a folder that Hadoop has named."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
