@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain
@@ -19,15 +20,19 @@ from onefold.llm.words import VERBATIM, Words
 DEFAULT_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 500
+STOPS = ".,;:!?"
+LETTER, STOP = 1, 2
+BYTE_ROLES = bytes(LETTER * (chr(byte) in string.ascii_letters) + STOP * (chr(byte) in STOPS) for byte in range(256))
 
-# Steps of a tokenizer file that look at no more than one word, and first splits that drop all white space.
+# Steps of a tokenizer file that look at no more than one word, and first splits that drop all white space and part
+# letters from stops.
 WORDWISE_NORMALIZERS = [
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 WORD_SPLITS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+    {"type": "BertPreTokenizer"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -73,8 +78,8 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(ids), self._id_type), bounds_of(list(map(len, ids)))
 
     def _word_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts, VERBATIM)
-        numbered = words.strings().dictionary_encode()
+        words, text_bounds = _words_and_stops(texts)
+        numbered = words.dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
@@ -84,7 +89,7 @@ class WordEncoder:
         packed[unknown] = np.fromiter(self._packed_ids(new_words), object, len(new_words))
         self._known.update(zip(new_words, packed[unknown], strict=True))
         data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
-        return data.view(self._id_type), bounds[words.bounds] // self._id_type.itemsize
+        return data.view(self._id_type), bounds[text_bounds] // self._id_type.itemsize
 
     def _packed_ids(self, words: Sequence[bytes]) -> Iterator[bytes]:
         for start in range(0, len(words), WORDS_PER_CALL):
@@ -94,18 +99,28 @@ class WordEncoder:
             yield from binary_array(np.array(encoding.ids, self._id_type), bounds).to_numpy(zero_copy_only=False)
 
 
+def _words_and_stops(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words, cut again between a letter and a stop so that fewer are distinct; and each text's bounds."""
+    words = Words(texts, VERBATIM)
+    data, word_bounds = flat_bytes(words.strings())
+    roles, cut = np.frombuffer(data.tobytes().translate(BYTE_ROLES), np.uint8), np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (roles[:-1] == LETTER) & (roles[1:] == STOP)
+    cut[word_bounds] = True
+    edges = np.flatnonzero(cut)
+    return binary_array(data, edges), edges.searchsorted(word_bounds[words.bounds])
+
+
 def _ignores_white_space(settings: dict) -> bool:
     """Whether the ids of a text are certain to be those of its words, one after another."""
 
-    def steps(name: str) -> list[dict]:
-        step = settings[name]
-        return step.get(f"{name}s", [step]) if step else []
+    def steps(step: dict | None, sequence: str) -> list[dict]:
+        return step.get(sequence, [step]) if step else []
 
-    first, *later = steps("pre_tokenizer") or [None]
+    first, *later = steps(settings["pre_tokenizer"], "pretokenizers") or [None]
     return (
         first in WORD_SPLITS
         and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(step in WORDWISE_NORMALIZERS for step in steps("normalizer"))
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(step in WORDWISE_NORMALIZERS for step in steps(settings["normalizer"], "normalizers"))
+        and all(set(token["content"]).isdisjoint(string.whitespace + STOPS) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )

@@ -61,6 +61,7 @@ def test_words_are_as_full_as_their_ids_allow_and_a_rare_wide_id_escapes():
 
 def test_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(word_encoder, "REMEMBERED_WORDS", 500)
+    monkeypatch.delattr(WordEncoder, "_text_by_text")
     random, encoder, ids_of = Random(3), WordEncoder(None, 1), library()
     pieces = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 \x00aJΣİ'.7中😀́̌가", "'s", "The", "<|endoftext|>"]
     for _ in range(10):
