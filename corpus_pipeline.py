@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables, and works
 on all that the stage before it kept. All but the last return the columns of ``documents``.
+
+In every stage an empty table gives an empty one, and a text of any length is taken whole, so it must fit in a task's
+memory. Further columns pass through the first four unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ from onefold.llm.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted to the labelled documents rejects. A null text is judged as an empty one."""
+    """Drop what a classifier fitted to the labelled documents rejects.
+
+    A null text is judged as an empty one. Repeated rows all stay or all go.
+    """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
 
 
@@ -29,17 +35,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Texts without words stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null texts and texts without words stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it, and count the characters anew. Every row stays."""
+    """Replace personal data and the terms that disclose it, and count the characters anew.
+
+    Every row stays, repeated or not. A null text stays null, with a null count.
+    """
     return replace_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give its pieces with their ids and their places in the sequences."""
+    """Tokenize every row, and give its pieces with their ids and their places in the sequences.
+
+    A null or empty text is just the end id. Repeated rows are each packed, and further columns are ignored.
+    """
     return pack_documents(docs, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("landing", help="holds the folders links and master")
     retire.add_argument("source")
     retire.add_argument(
-        "--legal-hold", nargs=2, action="append", default=[], metavar=("SOURCE", "SQL"), help="how a source tells a hold"
+        "--legal-hold", nargs=2, action="append", default=[], metavar=("SOURCE", "SQL"), help="how it tells a hold"
     )
     load.add_argument("table")
     load.add_argument("--parquet", action="store_true", help="the files are Parquet, whose columns may drift")

@@ -33,7 +33,9 @@ FEW_RECORDS_SHARE = 0.1
 Touched = Callable[[str], Sequence[DataFrame]]
 
 
-def current_rows_with(catalog: Catalog, view: str, value: Column, wanted: Wanted, columns: Collection[str]) -> DataFrame:
+def current_rows_with(
+    catalog: Catalog, view: str, value: Column, wanted: Wanted, columns: Collection[str]
+) -> DataFrame:
     """The rows of a view whose ``value`` is wanted. Of an extract, only the keys that ever had one are shuffled."""
     versions = None
     if catalog.holds_old_versions(view):
@@ -65,7 +67,9 @@ def stale_uids(table: DataFrame, catalog: Catalog, source: Source, state: State)
     return both.where("NOT master_id <=> linked_to").select("uid")
 
 
-def metadata_of(uids: Wanted, catalog: Catalog, source: Source, state: State, calculations: Mapping[str, str]) -> DataFrame:
+def metadata_of(
+    uids: Wanted, catalog: Catalog, source: Source, state: State, calculations: Mapping[str, str]
+) -> DataFrame:
     """:func:`~onefold.operators.metadata.source_metadata` for the given uids only.
 
     If they are few, the masters and each view are first cut down to the rows that they reach, so that large tables are
@@ -104,7 +108,8 @@ def revise(table: DataFrame, fresh: DataFrame, uids: Wanted | None = None) -> Re
 
     Only the uids that differ are written. But if one of them has no rows any more, the whole table is.
     """
-    sides = fresh.withColumn("_side", F.lit(1)), (table if uids is None else uids.pick(table)).withColumn("_side", F.lit(-1))
+    stored = table if uids is None else uids.pick(table)
+    sides = fresh.withColumn("_side", F.lit(1)), stored.withColumn("_side", F.lit(-1))
     balance = materialize(union_all(sides).groupBy(*map(quoted, fresh.columns)).agg(F.sum("_side").alias("_balance")))
     per_uid = balance.groupBy("uid").agg(F.expr("max(_balance != 0) AS differs"), F.expr("max(_balance) < 0 AS gone"))
     measures = {"gone": "count_if(gone)", "size": f"coalesce(sum({row_bytes(['uid'])}), 0)"}

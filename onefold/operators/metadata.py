@@ -66,7 +66,7 @@ def join_graph(
 ) -> DataFrame:
     """Left join the source's related views to its root rows, along all its edges or the given ones. Rows fan out.
 
-    Any column of an extract can decide which version is current, so all are shuffled. :func:`select_joined` avoids that.
+    Any column of an extract can decide which version is current, so all are shuffled; see :func:`select_joined`.
     """
     hot = hot_edge_keys(catalog, source) if hot is None else hot
     joined = spine

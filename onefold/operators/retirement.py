@@ -30,9 +30,11 @@ def retirement_outcomes(
     """The fate of each ``master_id`` that the source fed, given all the ``links`` of those masters.
 
     The ``action`` is ``held`` for the ``held`` masters, ``deleted`` for one that none of the ``remaining`` records
-    supports, and else ``rebuilt``, with the :func:`rebuilt_values`. ``links_removed`` and ``links_left`` count its links.
+    supports, and else ``rebuilt``, with the :func:`rebuilt_values`. Its links are counted as ``links_removed``
+    and ``links_left``.
     """
-    counts = links.groupBy("master_id").agg(F.expr("count(*) AS _all"), F.expr(f"count_if(source_id = {source.id}) _own"))
+    own = F.count_if(F.col("source_id") == source.id).alias("_own")
+    counts = links.groupBy("master_id").agg(F.count("*").alias("_all"), own)
     values = rebuilt_values(remaining, links, domain).withColumn("_supported", F.lit(True))
     return (
         counts.join(values, "master_id", "left")

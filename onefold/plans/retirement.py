@@ -32,7 +32,13 @@ LEGAL_HOLD = "legal_hold"
 
 
 def retire_source(
-    catalog: Catalog, domain: Domain, source_name: str, state: State, store: TableStore, *, combine_sources: bool = False
+    catalog: Catalog,
+    domain: Domain,
+    source_name: str,
+    state: State,
+    store: TableStore,
+    *,
+    combine_sources: bool = False,
 ) -> DataFrame:
     """Remove a source's links, and rebuild the masters that it fed from the records of the other sources.
 

@@ -132,7 +132,7 @@ ERASE_PURGED_SOURCES = f"""{INPUTS},
     GROUP BY ALL
 """
 
-_NEWEST_FIRST = "r.last_modified_ts DESC NULLS LAST, source_id, uid, " + ", ".join(f"{a} NULLS LAST" for a in ATTRIBUTES)
+_NEWEST_FIRST = f"r.last_modified_ts DESC NULLS LAST, source_id, uid, {' NULLS LAST, '.join(ATTRIBUTES)} NULLS LAST"
 _NEWEST_VALUES = ", ".join(f"first({a} ORDER BY {_NEWEST_FIRST}) FILTER ({a} IS NOT NULL) AS {a}" for a in ATTRIBUTES)
 _VALUES_AFTERWARDS = ", ".join(
     f"CASE WHEN action IN ('kept', 'held') THEN m.{name} WHEN action = 'rebuilt' THEN r.{name} END AS {name}"

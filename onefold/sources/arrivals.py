@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from onefold.functions.frames import literal_rows, union_all
 from onefold.operators.snapshot import compare_with_history
 from onefold.sources.catalog import Catalog
-from onefold.sources.files import listed_files
+from onefold.sources.files import LISTING, listed_files
 
 SEEN_FILES = "seen_files"
 
@@ -27,8 +27,9 @@ def seen_files(catalog: Catalog, views: Iterable[str], settings: object) -> Data
     Each view also has a row without a path, unless its rows depend on more than files.
     """
     listed = {view: paths for view in dict.fromkeys(views) if (paths := catalog.paths(view)) is not None}
-    rows = [literal_rows(catalog.spark, zip(listed), "view string"), listed_files(catalog.spark, [])]
-    rows += [listed_files(catalog.spark, paths).withColumn("view", F.lit(view)) for view, paths in listed.items()]
+    rows = [literal_rows(catalog.spark, [(view, None, None, None) for view in listed], f"view string, {LISTING}")]
+    for view in filter(listed.get, listed):
+        rows.append(listed_files(catalog.spark, listed[view]).withColumn("view", F.lit(view)))
     return union_all(rows).withColumn("settings", F.lit(sha256(repr(settings).encode()).hexdigest()))
 
 

@@ -92,7 +92,7 @@ def _plain_scans(spark: SparkSession, location: str | None, table: Table) -> lis
     for paths in groups:
         own = spark.read.option("basePath", folder).parquet(*map(verbatim, paths))
         if not table.schema and (differing := sorted(set(own.dtypes) ^ set(rows.dtypes))):
-            raise ConfigError(f"table {table.name} has no declared schema, and differs by {differing}{_in_files(paths)}")
+            raise ConfigError(f"table {table.name} is not declared, and differs by {differing}{_in_files(paths)}")
         scans.append(_Scan(own, as_declared(own, table, paths), folder))
     return scans
 

@@ -33,7 +33,9 @@ def read_extract_files(spark: SparkSession, paths: list[str], table: Table, **op
     or extraction time, or ``too_long``. A malformed row has a field that does not spell out a value of its type, or
     the wrong number of fields; its text is then in ``unparsed_row``. Reading fails on a file whose header is not the
     declared columns. Fields may hold line breaks, which stay as delivered, so each file is read by one task: deliver
-    a large extract as many files. A file's lines end as its header does, in LF or CRLF. ``options`` override the format.
+    a large extract as many files. A file's lines end as its header does, in LF or CRLF.
+
+    ``options`` override the format.
     """
     names = StructType.fromDDL(table.schema).names
     with_crlf, by_line_end = _files_with_crlf(spark, paths, names), defaultdict(list)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-FILE_IDENTITY = ("path", "modificationTime", "length")
+LISTING = "path string, modificationTime timestamp, length bigint"
 
 
 def verbatim(path: str) -> str:
@@ -29,8 +29,8 @@ def whole_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 
 def listed_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """What a file is known by: its ``path``, ``modificationTime`` and ``length``. No file is opened."""
-    return whole_files(spark, paths).select(*FILE_IDENTITY)
+    """What each file is known by, in the columns of ``LISTING``. No file is opened."""
+    return whole_files(spark, paths).select("path", "modificationTime", "length")
 
 
 def arrow_file_system(path: str) -> tuple[FileSystem, str]:

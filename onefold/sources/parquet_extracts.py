@@ -72,4 +72,4 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return with_faults(spark.read.schema(table.schema).parquet(), table)
+    return with_faults(literal_rows(spark, [], "_metadata struct<file_path: string>"), table)

@@ -321,7 +321,8 @@ class Domain:
 
     def without(self, source_ids: Collection[int]) -> Domain:
         """This domain without the sources of the given ids."""
-        return self.only(*(source.name for source in self.sources if source.id not in source_ids)) if source_ids else self
+        kept = [source.name for source in self.sources if source.id not in source_ids]
+        return self if len(kept) == len(self.sources) else self.only(*kept)
 
     def with_calculation(self, source_name: str, field_name: str, calculation: str, method: str) -> Domain:
         """This domain with one more metadata calculation."""

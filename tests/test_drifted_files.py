@@ -38,7 +38,7 @@ SOUND_ROWS = [(1, "A", MAY), (2, "𠌜" * 4, MAY), (3, "7", MAY), (3, "7", MAY)]
 
 def test_each_layout_is_cast_on_its_own(spark, folder):
     assert bag(read_extract(spark, str(folder.parent), VISITS)) == bag(SOUND_ROWS)
-    with pytest.raises(ConfigError, match="no declared schema, and differs"):
+    with pytest.raises(ConfigError, match="not declared, and differs"):
         read_extract(spark, str(folder.parent), Table("visits"))
 
 
@@ -78,7 +78,8 @@ def test_files_that_agree_are_one_scan_with_their_partition_columns(spark, tmp_p
 
 
 def test_loading_sorts_files_and_rows_out_and_takes_each_file_once(spark, folder, tmp_path):
-    write(folder / "d.parquet", id=["4.5", "5", "6", None], ward=["D", "Darcy", "D", None], held_on=["x", None, "1980", None])
+    unfit = {"id": ["4.5", "5", "6", None], "ward": ["D", "Darcy", "D", None], "held_on": ["x", None, "1980", None]}
+    write(folder / "d.parquet", **unfit)
     write(folder / "e.parquet", id=[7], station=["E"], held_on=[MAY])
     (folder / "f.parquet").write_text("not Parquet at all")
     store = TableStore(spark, f"{tmp_path}/store")

@@ -9,6 +9,7 @@ import pytest
 
 from onefold import PATIENT, Catalog, RunOptions, TableStore, record_decisions, run_domain
 from onefold.domains.patient import APPOINTMENT
+from onefold.execution import materialize
 from onefold.functions.frames import literal_rows
 from onefold.operators.metadata import apply_metadata, leading_metadata, source_metadata
 from onefold.operators.stewardship import DECISION_SCHEMA
@@ -44,7 +45,7 @@ class Site:
         options = RunOptions(**{"run_id": str(before.number), **options})
         after = run_domain(spark, domain, self.inputs, location, location, options)
         state, [source] = published_state(after, domain), domain.sources
-        refreshed = source_metadata(Catalog(spark, self.inputs, domain.tables), source, state).cache()
+        refreshed = materialize(source_metadata(Catalog(spark, self.inputs, domain.tables), source, state))
         assert bag(after.read("metadata_hospital")) == bag(refreshed)
         assert bag(apply_metadata(state.master, leading_metadata([refreshed], domain), domain)) == bag(state.master)
 
@@ -133,6 +134,7 @@ def test_arrivals_in_a_raw_layer_of_merged_rows(spark, tmp_path):
     catalog = merge([{**scenario.APPOINTMENTS[0], "patient_id": 4, "extract_ts": day(11)}])
     arrivals = Arrivals(catalog, earlier, seen_files(catalog, views, "settings"))
     assert arrivals.only_grew(views)
-    assert [bag(rows.select("id", "patient_id")) for rows in arrivals.touched(*views)] == [bag([(10, 4)]), bag([(10, 1)])]
-    assert not Arrivals(catalog, earlier, seen_files(catalog, views, "other settings")).only_grew(views)
-    assert not Arrivals(catalog, earlier, seen_files(replace(catalog, location=None), views, "settings")).only_grew(views)
+    entered, displaced = (bag(rows.select("id", "patient_id")) for rows in arrivals.touched(*views))
+    assert (entered, displaced) == (bag([(10, 4)]), bag([(10, 1)]))
+    for later in (seen_files(catalog, views, "others"), seen_files(replace(catalog, location=None), views, "settings")):
+        assert not Arrivals(catalog, earlier, later).only_grew(views)

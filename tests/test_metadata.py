@@ -66,7 +66,8 @@ def test_salting_hot_parents_changes_no_count(spark, state, as_if_large):
     assessments = [{"id": number, "appointment_id": 0} for number in range(30)]
     catalog = catalog_of(spark, patient=scenario.PATIENTS, appointment=appointments, assessment=assessments)
     joined = join_graph(entity_spine(state, catalog.root(HOSPITAL), HOSPITAL), catalog, HOSPITAL)
-    for counts in (edge_counts(catalog, HOSPITAL, state), calculate(joined, RECORD_GRAIN, count_calculations(HOSPITAL))):
+    of_joined_rows = calculate(joined, RECORD_GRAIN, count_calculations(HOSPITAL))
+    for counts in (edge_counts(catalog, HOSPITAL, state), of_joined_rows):
         assert bag(counts.drop("master_id", "source_id")) == bag(
             [("1", 69, 30, 0), ("2", 2, 0, 0), ("3", 0, 0, 0), ("4", 0, 0, 0)]
         )
@@ -154,11 +155,12 @@ def test_usage_comes_from_the_resolved_expression(spark, sql, columns, aggregate
 
 def test_joins_carry_only_the_columns_that_expressions_resolve_to(spark, catalog, state, tmp_path):
     stored = Catalog(spark, write_tables(spark, tmp_path, **scenario.TABLES), PATIENT.tables)
-    spine, wanted = entity_spine(state, stored.root(HOSPITAL), HOSPITAL), ("2 * view_appointment.id", "kind.*", "'notes'")
-    selected = select_joined(spine, stored, HOSPITAL, "view_appointment.actual_date", *wanted)
-    assert bag(selected) == bag(join_graph(spine, catalog, HOSPITAL).selectExpr("view_appointment.actual_date", *wanted))
+    spine = entity_spine(state, stored.root(HOSPITAL), HOSPITAL)
+    wanted = ("view_appointment.actual_date", "2 * view_appointment.id", "kind.*", "'notes' AS label")
+    selected = select_joined(spine, stored, HOSPITAL, *wanted)
+    assert bag(selected) == bag(join_graph(spine, catalog, HOSPITAL).selectExpr(*wanted))
     calculated = source_metadata(stored, HOSPITAL, state, {"late": "max(2 * year(view_appointment.actual_date))"})
-    assert "notes#" not in executed_plan(selected.drop("notes")) + executed_plan(calculated)
+    assert "notes#" not in executed_plan(selected) + executed_plan(calculated)
     assert "notes" in select_joined(spine, stored, HOSPITAL, "view_appointment.*").columns
 
 
@@ -183,7 +185,8 @@ def test_sibling_edges_give_the_results_of_their_whole_product(spark, more):
     state = state_of(spark, [{"id": 1}], [(2, uid, 1) for uid in "0123"])
     calculations = count_calculations(WITH_SIBLINGS) | more
     product = join_graph(entity_spine(state, catalog.root(CLINIC), CLINIC), catalog, WITH_SIBLINGS)
-    expected, result = calculate(product, RECORD_GRAIN, calculations), source_metadata(catalog, WITH_SIBLINGS, state, calculations)
+    expected = calculate(product, RECORD_GRAIN, calculations)
+    result = source_metadata(catalog, WITH_SIBLINGS, state, calculations)
     assert (result.dtypes, bag(result)) == (expected.dtypes, bag(expected))
 
 

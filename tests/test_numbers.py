@@ -50,7 +50,8 @@ def test_values_that_fit_are_read_exactly(spark):
     rows = spark.sql(f"SELECT 2.00 AS a, '{10**38 - 1}' AS b, cast(NULL AS double) AS c, NULL AS d, 7 AS e")
     declared = Table("visits", "a bigint, b decimal(38,0), c bigint, d date, e string")
     assert bag(as_declared(rows, declared)) == bag([(2, 10**38 - 1, None, None, "7")])
-    rows = spark.sql("SELECT '1.50' a, ' -7.0' b, TIMESTAMP_NTZ '2024-01-02' c, '2024-01-03T00:00' d, 'TRUE' e, '0.5' f")
+    values = "'1.50', ' -7.0', TIMESTAMP_NTZ '2024-01-02', '2024-01-03T00:00', 'TRUE', '0.5'"
+    rows = spark.sql(f"SELECT {values}").toDF(*"abcdef")
     declared = Table("visits", "a decimal(2,1), b int, c date, d timestamp_ntz, e boolean, f float")
     assert bag(as_declared(rows, declared)) == bag([(Decimal("1.5"), -7, day(2).date(), day(3), True, 0.5)])
 

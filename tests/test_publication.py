@@ -132,4 +132,5 @@ def test_reader_views_mask_as_they_are_read_and_follow_runs_and_policies(spark,
     policy = MaskPolicy(text=Exemption(), hidden_characters=r"[\p{Ll}']")
     fewer = publish_reader_views(store, PATIENT, {"admin": readers["admin"]}, policy, tags, "views")
     assert_views_equal_masked_reads(fewer, tags, policy)
-    assert not spark.catalog.tableExists(names["loader"]) and store.snapshot().tables["master"] == before.tables["master"]
+    assert not spark.catalog.tableExists(names["loader"])
+    assert store.snapshot().tables["master"] == before.tables["master"]

@@ -56,7 +56,7 @@ def test_masters_are_kept_held_rebuilt_or_deleted_and_the_source_stays_away(spar
     places = ["--input", inputs, "--previous", store.location, "--output", store.location]
     main(["retire", "clinic", *places, "--legal-hold", "clinic", "max(root.legal_hold)"])
     twice = store.snapshot()
-    assert {name: bag(twice.read(name)) for name in twice.tables} == {name: bag(once.read(name)) for name in once.tables}
+    assert {n: bag(twice.read(n)) for n in twice.tables} == {n: bag(once.read(n)) for n in once.tables}
 
     others = replace(PATIENT, tables=tuple(table for table in PATIENT.tables if table != CLINIC_CLIENT))
     later_inputs = write_tables(spark, tmp_path / "later", others, patient=[{"id": 8, "nhs_number": 8}])

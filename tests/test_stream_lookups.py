@@ -87,8 +87,8 @@ def test_small_tangled_deliveries_equal_runs_over_everything(spark, tmp_path):
 
 
 def test_the_kept_watermark_rises_through_other_sources_and_falls_when_its_holder_moves(spark, tmp_path):
-    def patient(number, identifier, changed, **more):
-        return {"id": number, "nhs_number": identifier, "last_modified": day(changed), "extract_ts": day(changed), **more}
+    def patient(number, identifier, changed):
+        return {"id": number, "nhs_number": identifier, "last_modified": day(changed), "extract_ts": day(changed)}
 
     undated = [{"id": 1, "nhs_number": 30}]
     deliveries = [
@@ -152,7 +152,8 @@ def test_a_one_row_delivery_reads_hardly_more_of_ten_times_the_children(spark, t
     state = state_of(spark, [{"id": 1}], [(1, "7", 1), (1, "9000", 1)])
 
     def cost(children):
-        job, columns = job_in(spark, tmp_path / str(children)), ("md5(string(id)) notes", "DATE '2024-02-01' actual_date")
+        job = job_in(spark, tmp_path / str(children))
+        columns = ("md5(string(id)) AS notes", "DATE '2024-02-01' AS actual_date")
         land(job, appointment=spark.range(children).selectExpr("id", f"id % {children // 4} AS patient_id", *columns))
         stream_metadata(job, [APPOINTMENT], static, HOSPITAL, state).awaitTermination()
 
