@@ -19,6 +19,7 @@ COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 PAYLOAD_BITS = 60
 BLOCK_IDS = 1024
+CACHED_IDS = 128 * BLOCK_IDS
 
 
 class Coded(NamedTuple):
@@ -37,7 +38,7 @@ class Coded(NamedTuple):
 def encode(ids: np.ndarray) -> Coded:
     """Code unsigned ids of up to 32 bits. Escapes keep the type of ``ids``."""
     ids = np.pad(ids, (0, -len(ids) % BLOCK_IDS))
-    best = _cheapest_selectors(ids)
+    best = np.concatenate(list(map(_cheapest_selectors, np.split(ids, range(CACHED_IDS, len(ids), CACHED_IDS)))))
     starts = _word_starts(best)
     selectors = best[starts]
     words, escaped = selectors.astype(np.uint64) << np.uint64(PAYLOAD_BITS), np.zeros(len(ids), bool)

@@ -22,7 +22,7 @@ from onefold.llm.word_encoder import WordEncoder
 from onefold.sources.files import Folder, arrow_file_system
 
 FILE_IDS = 4 << 20
-ENCODING_BATCH_BYTES = 2 << 20
+ENCODING_BATCH_BYTES = 16 << 20
 INDEX = "index.parquet"
 LISTING = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, size bigint, n_bytes bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
@@ -97,7 +97,7 @@ def _encoded(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterato
         for part in text_slices(batch["text"], ENCODING_BATCH_BYTES):
             # A slice would keep the batch's texts in memory.
             doc_ids = pa.concat_arrays([batch["doc_id"][part]])
-            yield doc_ids, *encoder.encode(batch["text"][part].to_pylist())
+            yield doc_ids, *encoder.encode(batch["text"][part])
 
 
 def _filled(encoded: Iterator[Encoded], file_ids: int) -> Iterator[list[Encoded]]:

@@ -1,52 +1,55 @@
-"""Token ids from any ``tokenizers`` file, which is asked only once per distinct word where that gives the same ids."""
+"""Token ids from any ``tokenizers`` file, worked out once per distinct word where that gives the same ids."""
 
 from __future__ import annotations
 
 import json
 import os
 import string
-from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from onefold.llm.arrays import binary_array, bounds_of, flat_bytes
+from onefold.llm.tasks import text_slices
+from onefold.llm.word_merges import WordMerges, first_symbols
 from onefold.llm.words import VERBATIM, Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 500
-STOPS = ".,;:!?"
+WORDS_PER_MATRIX = 50_000
+
+# Punctuation that is no part of a word, of a contraction, or of the usual special tokens.
+STOPS = "".join(mark for mark in string.punctuation if mark not in "_'<|>[]/")
 LETTER, STOP = 1, 2
 BYTE_ROLES = bytes(LETTER * (chr(byte) in string.ascii_letters) + STOP * (chr(byte) in STOPS) for byte in range(256))
 
-# Steps of a tokenizer file that look at no more than one word, and first splits that drop all white space and part
+# Short words of Latin, Greek and Cyrillic letters that are in composed form and have a simple lower case.
+PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-įĲ-žΑ-ΡΣ-ώЀ-џ]{1,32}\z"
+
+# Steps of a tokenizer file that look at no more than one word, and a first split that drops all white space and parts
 # letters from stops.
-WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-WORD_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "BertPreTokenizer"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+WORDWISE_NORMALIZERS = [*FOLDING, *({"type": name} for name in ("NFD", "NFKC", "NFKD", "StripAccents"))]
+WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
 class WordEncoder:
-    """A tokenizer file, by default ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``, and an end id.
+    """Gives the ids that the ``tokenizers`` library gives, by default for ``$TOKENIZER_DIR/word_bpe_49k.json``.
 
-    The file is read where the job is submitted, and this object is meant to be broadcast. Each worker remembers the
-    ids of up to ``REMEMBERED_WORDS`` words, and then starts afresh.
+    If the tokenizer ignores white space, the library sees each distinct word of a batch once. If it is also a
+    lower-casing byte-level BPE, plain words are merged in arrays by its own tables instead, which is many times faster.
+    The file is read where the job is submitted, and this object is meant to be broadcast.
     """
 
     def __init__(self, path: str | None, end_id: int) -> None:
@@ -54,11 +57,11 @@ class WordEncoder:
             raise ValueError("the end id must be an unsigned 32-bit integer")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         self._definition, self._end_id = file.read_text(encoding="utf-8"), end_id
-        self._by_word = _ignores_white_space(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(self._definition)
+        self._by_word, self._in_arrays = _ignores_white_space(settings), _is_folding_byte_level(settings)
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, in 16 bits if they fit; and how many belong to each."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts, each followed by the end id, in 16 bits if they fit; and how many belong to each."""
         ids, bounds = self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
@@ -69,58 +72,87 @@ class WordEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merges(self) -> WordMerges:
+        return WordMerges(json.loads(self._definition)["model"])
+
     @cached_property
     def _id_type(self) -> np.dtype:
         return np.dtype("<u2" if max(self._end_id, *self._library.get_vocab().values()) < 2**16 else "<u4")
 
-    def _text_by_text(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._library.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._library.encode(text, add_special_tokens=False).ids for text in _decoded(texts)]
         return np.fromiter(chain.from_iterable(ids), self._id_type), bounds_of(list(map(len, ids)))
 
-    def _word_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, text_bounds = _words_and_stops(texts)
-        numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        new_words = [distinct[number] for number in unknown.tolist()]
-        packed[unknown] = np.fromiter(self._packed_ids(new_words), object, len(new_words))
-        self._known.update(zip(new_words, packed[unknown], strict=True))
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(numbered.indices))
-        return data.view(self._id_type), bounds[text_bounds] // self._id_type.itemsize
-
-    def _packed_ids(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + WORDS_PER_CALL]]
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from binary_array(np.array(encoding.ids, self._id_type), bounds).to_numpy(zero_copy_only=False)
-
-
-def _words_and_stops(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words, cut again between a letter and a stop so that fewer are distinct; and each text's bounds."""
-    words = Words(texts, VERBATIM)
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, counts = zip(*(_words_and_stops(texts[part]) for part in text_slices(texts)), strict=True)
+        numbered = pa.concat_arrays(words).dictionary_encode()
+        distinct = numbered.dictionary
+        plain = pc.match_substring_regex(distinct.view(pa.large_string()), PLAIN_WORD).to_numpy(False) & self._in_arrays
+        packed = [
+            pack(some[start : start + size])
+            for pack, some, size in (
+                (self._by_library, distinct.filter(~plain), WORDS_PER_CALL),
+                (self._by_tables, distinct.filter(plain), WORDS_PER_MATRIX),
+            )
+            for start in range(0, len(some), size)
+        ]
+        places = np.where(plain, (~plain).sum() + np.cumsum(plain), np.cumsum(~plain)) - 1
+        data, bounds = flat_bytes(pa.concat_arrays([distinct[:0], *packed]).take(places).take(numbered.indices))
+        return data.view(self._id_type), bounds[bounds_of(np.concatenate(counts))] // self._id_type.itemsize
+
+    def _by_library(self, words: pa.Array) -> pa.Array:
+        encoding = self._library.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(encoding.ids, self._id_type), bounds)
+
+    def _by_tables(self, words: pa.Array) -> pa.Array:
+        ids, bounds = self._merges.apply(pc.utf8_lower(words.view(pa.large_string())))
+        return binary_array(ids.astype(self._id_type), bounds)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _words_and_stops(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, cut again between a letter and a stop so that fewer are distinct; and how many each text has."""
+    words = Words(texts.to_pylist(), VERBATIM)
     data, word_bounds = flat_bytes(words.strings())
     roles, cut = np.frombuffer(data.tobytes().translate(BYTE_ROLES), np.uint8), np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (roles[:-1] == LETTER) & (roles[1:] == STOP)
+    stops = np.flatnonzero(roles[2:] == STOP) + 2
+    after_accented = (data[stops - 2] == "é".encode()[0]) & ~np.isin(data[stops - 1], list("×÷".encode()))
+    cut[stops] = (roles[stops - 1] == LETTER) | after_accented
     cut[word_bounds] = True
     edges = np.flatnonzero(cut)
-    return binary_array(data, edges), edges.searchsorted(word_bounds[words.bounds])
+    return binary_array(data, edges), np.diff(edges.searchsorted(word_bounds[words.bounds]))
 
 
-def _ignores_white_space(settings: dict) -> bool:
-    """Whether the ids of a text are certain to be those of its words, one after another."""
+def _steps(settings: dict) -> tuple[list[dict], list[dict]]:
+    """The normalizers and the pre-tokenizers, in order."""
+    parts = (settings["normalizer"], "normalizers"), (settings["pre_tokenizer"], "pretokenizers")
+    return tuple(step.get(sequence, [step]) if step else [] for step, sequence in parts)
 
-    def steps(step: dict | None, sequence: str) -> list[dict]:
-        return step.get(sequence, [step]) if step else []
 
-    first, *later = steps(settings["pre_tokenizer"], "pretokenizers") or [None]
+def _ignores_white_space(settings: dict) -> bool:
+    """Whether the ids of a text are certain to be those of its words and stops, one after another."""
+    normalizers, splits = _steps(settings)
     return (
-        first in WORD_SPLITS
-        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(step in WORDWISE_NORMALIZERS for step in steps(settings["normalizer"], "normalizers"))
+        splits[:1] in ([WORD_SPLIT], [{"type": "Whitespace"}], [{"type": "BertPreTokenizer"}])
+        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in splits[1:])
+        and all(step in WORDWISE_NORMALIZERS for step in normalizers)
         and all(set(token["content"]).isdisjoint(string.whitespace + STOPS) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
+
+
+def _is_folding_byte_level(settings: dict) -> bool:
+    """Whether a plain word reaches the merges as just its lower-case bytes."""
+    model = settings["model"]
+    return (
+        _steps(settings) == (FOLDING, [WORD_SPLIT, AS_BYTES])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("ignore_merges", "continuing_subword_prefix")))
+        and set(first_symbols(model)) <= model["vocab"].keys()
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
+    )

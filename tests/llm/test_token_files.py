@@ -8,6 +8,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,13 +61,15 @@ def test_words_are_as_full_as_their_ids_allow_and_a_rare_wide_id_escapes():
 
 
 def test_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(word_encoder, "REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(word_encoder, "WORDS_PER_MATRIX", 50)
     monkeypatch.delattr(WordEncoder, "_text_by_text")
     random, encoder, ids_of = Random(3), WordEncoder(None, 1), library()
     pieces = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 \x00aJΣİ'.7中😀́̌가", "'s", "The", "<|endoftext|>"]
-    for _ in range(10):
+    pieces += "é×$=_\u0338"
+    for first in range(0, 1200, 120):
         texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(300)]
-        ids, lengths = encoder.encode([text.encode() for text in texts])
+        texts += [f"{letter} a{letter * random.randrange(35)}" for letter in map(chr, range(first, first + 120))]
+        ids, lengths = encoder.encode(pa.array(texts).cast(pa.binary()))
         assert [part.tolist() for part in np.split(ids, lengths.cumsum()[:-1])] == list(map(ids_of, texts))
 
 
