@@ -85,8 +85,8 @@ def watermark_holders(master: DataFrame, links: DataFrame, sources: Iterable[Sou
     own = links.where(F.col("source_id").isin([source.id for source in sources])).where("uid IS NOT NULL")
     times = master.where("last_modified_ts IS NOT NULL").selectExpr("id AS master_id", "last_modified_ts AS watermark")
     linked = lookup(own.selectExpr("source_id", "master_id", "id AS link_id"), times, ["master_id"])
-    holders = linked.groupBy("source_id").agg(F.expr("max(struct(watermark, link_id)) AS holder"))
-    return holders.select("source_id", "holder.*")
+    holders = linked.groupBy("source_id").agg(F.expr("max(struct(watermark, master_id, link_id)) AS holder"))
+    return holders.select("source_id", "holder.watermark", "holder.link_id")
 
 
 def changed_since(watermark: datetime) -> Column:

@@ -82,6 +82,8 @@ def _fields(spark: SparkSession, paths: list[str], names: list[str], crlf: bool,
     )
     if not crlf:
         return rows
+    is_blank_line = F.concat_ws(",", *map(quoted, rows.columns[:-1])) == "\r"
+    rows = rows.where(~is_blank_line | F.isnull(UNPARSED))
     return rows.withColumn(names[-1], F.regexp_replace(F.nullif(quoted(last), F.lit("\r")), r"\r\z", ""))
 
 

@@ -56,20 +56,31 @@ class Site:
         return after
 
 
+@pytest.fixture(scope="module")
+def first_run(spark, tmp_path_factory):
+    """The fifth patient's link points to a master that does not exist yet."""
+    inputs = write_tables(spark, tmp_path_factory.mktemp("raw"), **{**scenario.TABLES, "patient": PATIENTS})
+    site = Site(inputs, TableStore(spark, str(tmp_path_factory.mktemp("first"))))
+    publish_state(site.store, state_of(spark, MASTERS, [(1, str(n), n) for n in range(1, 6)]), DOMAIN)
+    site.run()
+    return site
+
+
 @pytest.fixture
-def site(spark, tmp_path, monkeypatch):
-    """After a first run. The fifth patient's link points to a master that does not exist yet."""
-    inputs = write_tables(spark, tmp_path / "raw", **{**scenario.TABLES, "patient": PATIENTS})
-    site, metadata_of = Site(inputs, TableStore(spark, f"{tmp_path}/output")), daily.metadata_of
+def site(spark, first_run, tmp_path, monkeypatch):
+    """A copy of the first run's output. Its inputs must stay where it saw them, and are put back afterwards."""
+    output, backup = shutil.copytree(first_run.store.location, tmp_path / "output"), tmp_path / "backup"
+    site, metadata_of = Site(first_run.inputs, TableStore(spark, str(output))), daily.metadata_of
 
     def recording(uids, *rest):
         site.computed = {row.uid for row in uids.rows.collect()}
         return metadata_of(uids, *rest)
 
     monkeypatch.setattr(daily, "metadata_of", recording)
-    publish_state(site.store, state_of(spark, MASTERS, [(1, str(n), n) for n in range(1, 6)]), DOMAIN)
-    site.run()
-    return site
+    shutil.copytree(site.inputs, backup)
+    yield site
+    shutil.rmtree(site.inputs)
+    shutil.copytree(backup, site.inputs)
 
 
 def test_new_late_undated_and_moved_rows_recompute_just_their_records(site, any_size):

@@ -34,7 +34,7 @@ LINKS = [
 ]
 
 
-def test_masters_are_kept_held_rebuilt_or_deleted_and_the_source_stays_away(spark, tmp_path, any_size):
+def test_masters_are_kept_held_rebuilt_or_deleted_and_the_source_stays_away(spark, tmp_path, as_if_large):
     inputs, store = write_tables(spark, tmp_path / "raw", **TABLES), TableStore(spark, f"{tmp_path}/output")
     catalog = Catalog(spark, inputs, PATIENT.tables)
     before = state_of(spark, [{"id": n, "nhs_number": n, "last_modified_ts": day(5)} for n in range(1, 5)], LINKS)
