@@ -28,11 +28,16 @@ NOTICE = "label: string, phrase: string, word: bigint, start: bigint, end: bigin
 
 @dataclass(frozen=True)
 class Phrase:
-    """Lower-case words with single spaces that name a license, and how many characters of them may be wrong."""
+    """Lower-case words with single spaces that name a license, and how many characters of them may be wrong.
+
+    A short name is only an edit or two from ordinary words, as in "64 bit license". With ``exact_name``, the first word
+    must therefore be right.
+    """
 
     label: str
     words: str
     edits: int
+    exact_name: bool = False
 
     def __post_init__(self) -> None:
         if Words([self.words.encode()], ALPHANUMERIC).joined() != [f"{self.words} ".encode()]:
@@ -45,8 +50,8 @@ class Phrase:
 PHRASES = (
     Phrase("agpl", "affero general public license", 3),
     Phrase("all-rights-reserved", "all rights reserved", 2),
-    Phrase("apache", "apache license", 2),
-    Phrase("bsd", "bsd license", 1),
+    Phrase("apache", "apache license", 2, exact_name=True),
+    Phrase("bsd", "bsd license", 1, exact_name=True),
     Phrase("bsd", "redistribution and use in source and binary forms", 5),
     Phrase("cc-by", "cc by 4 0", 0),
     Phrase("cc-by", "creative commons attribution 4 0", 3),
@@ -58,7 +63,7 @@ PHRASES = (
     Phrase("epl", "eclipse public license", 2),
     Phrase("gpl", "general public license", 2),
     Phrase("lgpl", "lesser general public license", 3),
-    Phrase("mit", "mit license", 1),
+    Phrase("mit", "mit license", 1, exact_name=True),
     Phrase("mit", "permission is hereby granted free of charge", 4),
     Phrase("mpl", "mozilla public license", 2),
     Phrase("unlicense", "free and unencumbered software", 3),
@@ -74,7 +79,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[Phrase] = PHRASES) -> DataF
     All exact notices are reported; an inexact one yields to a better or earlier one of its phrase that it overlaps.
 
     A null or empty text has none. Repeated rows each get their result, and other columns are kept unless
-    they have one of the new names.
+    they have one of the new names. An empty table stays empty, and a long text must fit in a task's memory.
     """
     if not phrases:
         raise ValueError("there must be a phrase to look for")
@@ -141,6 +146,8 @@ def _verified(plain: str, word_starts: list[int], phrase: Phrase, place: int) ->
 @lru_cache(maxsize=REMEMBERED_CANDIDATES)
 def _edits(phrase: Phrase, candidate: str) -> int | None:
     """The fewest insertions, deletions and substitutions between the two, if the phrase allows that many."""
+    if phrase.exact_name and candidate.partition(" ")[0] != phrase.words.partition(" ")[0]:
+        return None
     for allowed in range(phrase.edits + 1):
         if regex.fullmatch(f"(?:{regex.escape(phrase.words)}){{e<={allowed}}}", candidate):
             return allowed

@@ -130,6 +130,7 @@ def notices(text, phrases):
     for phrase in phrases:
         runs = [(first, end, " ".join(words[first:end])) for first, end in combinations(range(len(words) + 1), 2)]
         near = [(first, end, run) for first, end, run in runs if abs(len(run) - len(phrase.words)) <= phrase.edits]
+        near = [run for run in near if not phrase.exact_name or words[run[0]] == phrase.words.split()[0]]
         taken = set()
         for edits, first, end in sorted((edit_distance(run, phrase.words), first, end) for first, end, run in near):
             if edits == 0 or (edits <= phrase.edits and taken.isdisjoint(range(first, end))):

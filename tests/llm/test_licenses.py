@@ -41,6 +41,12 @@ def test_spans_are_code_points_of_whole_words_anywhere_in_the_text(spark):
     assert found == [("mit", "MIT\n  License", 1), ("apache", "Apache-Lisence", 1 - 2 / 14)]
 
 
+def test_ordinary_words_near_a_short_name_are_no_notice(spark):
+    texts = ["a 64 bit license key", "a bad license plate", "the cache license server", "mitt license", "MIT licence"]
+    found = scan_licenses(docs_frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[notice.label for notice in row.notices] for row in found] == [[], [], [], [], ["mit"]]
+
+
 def test_empty_table_and_bad_phrases(spark):
     assert scan_licenses(docs_frame(spark, [])).collect() == []
     for words, edits in (("MIT", 0), ("a  b", 0), ("", 0), ("mit", 3)):
