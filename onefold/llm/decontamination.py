@@ -48,6 +48,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     A null or empty text, in either table, has no words and matches nothing. An item with a null id hits but is
     not listed. Repeated documents get the same result each, and repeated items count once.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -38,13 +38,15 @@ def group_similar_embeddings(
 
     Equal vectors are compared once. A label's vectors are divided into cells around random directions, one for
     every ``cell_rows``, and a vector also visits the cells whose border is close enough for a partner to lie behind
-    it. Crowded cells are compared in tiles; nothing is capped. There the binary codes give an estimate for each
+    it. Crowded cells are compared in tiles; no pair is dropped. There the binary codes give an estimate for each
     pair, and the cosine is computed in double precision if the estimate's upper bound reaches the threshold. So no
-    link is false, and one is missed only beyond ``confidence`` standard errors.
+    link is false, and one is missed only beyond ``confidence`` standard errors. There are at most ``MOST_CELLS``
+    cells, so work grows quadratically in a label beyond that many times ``cell_rows``, or if vectors share a direction.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows are copies and link with each other. A null
     ``vec_id`` counts as the greatest.
+    An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -38,6 +38,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int =
     A text that is null or has no words has an empty set and links with nothing. A null ``doc_id`` counts as the
     greatest. Every row gets a result, repeated or not, and other columns are kept unless they have one of the new
     names.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     rows = wrapped(docs, digest=text_digest())
     with Scratch(docs.sparkSession) as scratch:

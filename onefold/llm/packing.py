@@ -41,6 +41,7 @@ def pack_documents(
     ``sequence_id`` and ``offset``; other input columns are ignored. A null or empty text is ``end_id`` alone.
     Every row is packed, also if it repeats or its ``doc_id`` is null. Pieces of equal length go in order of
     ``doc_id``.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -50,6 +50,7 @@ def sanitize(
     Spans have a ``kind``, ``start`` and ``end`` in code points, in order of start. Those of identifiers may overlap.
     A null text stays null and has no spans. Repeated rows all count and all get a result. Other columns are kept
     unless they have one of the new names.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     if strictness < 1:
         raise ValueError("strictness must be at least 1")

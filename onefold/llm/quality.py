@@ -48,6 +48,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the probability of good quality from the whole ``text`` alone, without a shuffle.
 
     A null text scores as an empty one, and equal texts score alike. Other columns are kept, except a ``score``.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     return annotate(docs, lambda texts: zip(model.probabilities(text_features(texts))), "score double")
 

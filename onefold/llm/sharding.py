@@ -20,6 +20,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     A null text has size 1. Null ids come first, equal ids are ordered by a hash of their texts, and repeated rows
     each get a slot. Other columns are kept unless they have one of the new names.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

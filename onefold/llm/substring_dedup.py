@@ -37,6 +37,7 @@ def remove_repeated_passages(
     A null text is empty. A null ``doc_id`` comes last, and different texts with one id are ordered by their hash.
     Repeated rows are one document, and each gets its result. Other columns are kept unless they have one of the
     new names.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     if length < 2 or first_bytes < 1 or not all(0 < share <= 1 for share in anchor_shares):
         raise ValueError("length must be at least 2, first_bytes at least 1, and anchor shares above 0 and at most 1")

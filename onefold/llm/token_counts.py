@@ -28,6 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     The count is what the ``tokenizers`` library gives without added begin or end tokens; a special string inside
     a text is one token. A null or empty text counts 0. Every row is counted, repeated or not, and other columns are
     kept unless they have one of the new names.
+    An empty table gives no rows. A very long text is taken whole, and must fit in a task's memory.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_path))
     return annotate(

@@ -82,3 +82,32 @@ def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):
     labels.where(queries.is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
     model = queries.quality_model(spark, queries.read_table(spark, data_dir, "documents"), str(tmp_path))
     assert (model.intercept, model.terms) == (0, ())
+
+
+def test_boosting_and_table_scores_equal_plain_trees_on_the_rows():
+    random = np.random.default_rng(5)
+    rows = random.integers(0, 6, (300, 2)).astype(float)
+    labels = (random.random(300) < 0.1 + 0.5 * (rows[:, 0] > 3) + 0.35 * (rows[:, 1] % 4 == 1)).astype(float)
+    settings = Boosting(pairs=0, cycles=6, learning_rate=0.3, least_gain=2.0)
+    log_odds = np.full(300, np.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def leaves(values, members, depth):
+        cuts = [(members & (values <= cut), members & (values > cut)) for cut in np.unique(values[members])[:-1]]
+        best = max(cuts, key=lambda sides: sum(map(fit, sides)), default=None)
+        if not depth or not cuts or sum(map(fit, best)) - fit(members) <= settings.least_gain:
+            return [members]
+        return [leaf for side in best for leaf in leaves(values, side, depth - 1)]
+
+    def step(members):
+        return (labels - predicted)[members].sum() / ((predicted * (1 - predicted))[members].sum() + settings.shrinkage)
+
+    def fit(members):
+        return step(members) * (labels - predicted)[members].sum()
+
+    for values in list(rows.T) * settings.cycles:
+        predicted = 1 / (1 + np.exp(-log_odds))
+        tree = leaves(values, np.ones(300, bool), depth=2)
+        for leaf in tree if len(tree) > 1 else ():
+            log_odds[leaf] += settings.learning_rate * step(leaf)
+    model = fit_additive_model(rows, labels, settings)
+    assert len(model.terms) == 2 and np.allclose(model.probabilities(rows), 1 / (1 + np.exp(-log_odds)))
