@@ -41,10 +41,15 @@ HotKeys = Mapping[Edge, DataFrame | None]
 
 def entity_spine(state: State, root: DataFrame, source: Source) -> DataFrame:
     """A source's root rows beside their links and masters. Rows that have no master drop out."""
-    links = state.links.where(f"source_id = {source.id}").alias("pl")
+    links, same_uid = state.links.where(f"source_id = {source.id}"), splittable("pl.uid", "_uid")
+    if dict(root.dtypes).get(source.uid) == "bigint":
+        # Joined on the number itself, current rows stay in the partitions or buckets in which they were chosen.
+        links = links.where("string(try_cast(uid AS bigint)) = uid")
+        same_uid = F.expr(f"try_cast(pl.uid AS bigint) = {ROOT}.{quoted(source.uid)}")
     return (
-        links.join(state.master.alias("pm"), splittable("pl.master_id", "pm.id"))
-        .join(root.withColumn("_uid", uid_of(source)).alias(ROOT), splittable("pl.uid", "_uid"))
+        links.alias("pl")
+        .join(state.master.alias("pm"), splittable("pl.master_id", "pm.id"))
+        .join(root.withColumn("_uid", uid_of(source)).alias(ROOT), same_uid)
         .drop("_uid")
     )
 
