@@ -40,6 +40,12 @@ def read_extract(spark: SparkSession, location: str | None, table: Table) -> Dat
     return union_all(scan.declared for scan in _plain_scans(spark, location, table))
 
 
+def check_files(spark: SparkSession, paths: Collection[str], table: Table) -> None:
+    """Refuse, by name, any of some files that is not Parquet or lacks a declared column."""
+    for alike in _readable(Layouts(literal_rows(spark, zip(paths), "path string")), table) if paths else ():
+        as_declared(spark.read.parquet(verbatim(alike[0])), table, alike)
+
+
 def missing_columns(rows: DataFrame, table: Table) -> list[str]:
     """The declared columns that the rows lack, in any case."""
     present = {name.lower() for name in rows.columns}
@@ -85,11 +91,8 @@ def _plain_scans(spark: SparkSession, location: str | None, table: Table) -> lis
     if len(rows._jdf.inputFiles()) < 2 or (layouts := Layouts(listed_files(spark, [folder]))).agree:
         return [_Scan(rows, as_declared(rows, table), folder)]
 
-    groups, unreadable = layouts.groups()
-    if unreadable:
-        raise ConfigError(f"table {table.name} has no Parquet footer{_in_files(unreadable)}")
     scans = []
-    for paths in groups:
+    for paths in _readable(layouts, table):
         own = spark.read.option("basePath", folder).parquet(*map(verbatim, paths))
         if not table.schema and (differing := sorted(set(own.dtypes) ^ set(rows.dtypes))):
             raise ConfigError(f"table {table.name} is not declared, and differs by {differing}{_in_files(paths)}")
@@ -97,6 +100,13 @@ def _plain_scans(spark: SparkSession, location: str | None, table: Table) -> lis
     return scans
 
 
+def _readable(layouts: Layouts, table: Table) -> list[list[str]]:
+    groups, unreadable = layouts.groups()
+    if unreadable:
+        raise ConfigError(f"table {table.name} has no Parquet footer{_in_files(unreadable)}")
+    return groups
+
+
 def _in_files(paths: Sequence[str]) -> str:
     more = f" and {len(paths) - FILES_NAMED} more files" if len(paths) > FILES_NAMED else ""
     return f" in {', '.join(paths[:FILES_NAMED])}{more}" if paths else ""

@@ -38,7 +38,7 @@ class Layouts:
         self._extremes = {counts["least"], counts["greatest"]} - {None}
         if counts["unread"]:
             _log.warning("reading %d files whole, as their footers cannot be read alone", counts["unread"])
-            paths = [file.path for file in self._files.where("layout IS NULL").toLocalIterator()]
+            paths = [file.path for file in self._files.where("layout IS NULL").collect()]
             length = ", ".join(f"substring(content, {place}, 1)" for place in range(-5, -9, -1))
             tail = f"int(least(length(content), 8 + bigint(conv(hex(concat({length})), 16, 10))))"
             others, counts = _inspected(whole_files(spark, paths).selectExpr("path", f"substring(content, -{tail})"))
@@ -54,7 +54,7 @@ class Layouts:
     def groups(self) -> tuple[list[list[str]], list[str]]:
         """The sorted paths of the files of each layout, and those of the files that are not Parquet or are damaged."""
         paths = defaultdict(list)
-        for file in self._files.toLocalIterator():
+        for file in self._files.collect():
             paths[file.layout].append(file.path)
         unreadable = sorted(paths.pop(None, []))
         return sorted(map(sorted, paths.values())), unreadable

@@ -9,10 +9,13 @@ import pytest
 
 from onefold import PATIENT, ConfigError, Table, TableStore, load_parquet_files, run_domain
 from onefold.cli import main
+from onefold.domains.patient import CLINIC_CLIENT
 from onefold.sources.catalog import read_extract
 from onefold.sources.parquet_extracts import refused_rows
+from onefold.streaming.deliveries import StreamJob
+from onefold.streaming.domain import stream_links
 from tests import scenario
-from tests.helpers import bag, bytes_read, write_tables
+from tests.helpers import bag, bytes_read, frame, state_of, write_tables
 
 VISITS = Table("visits", "id bigint, ward string, held_on date", widths={"ward": 4})
 MAY = date(2024, 5, 1)
@@ -107,3 +110,17 @@ def test_a_folder_of_refused_files_gives_empty_tables(spark, tmp_path):
     stored = load_parquet_files(TableStore(spark, f"{tmp_path}/store"), f"{tmp_path}/landing", VISITS)
     assert stored.read("visits").isEmpty() and stored.read("visits_quarantine").isEmpty()
     assert stored.read("visits_refused_files").first().missing_columns == ["ward", "held_on"]
+
+
+def test_a_stream_stops_at_a_file_that_lacks_a_column_and_goes_on_once_it_is_mended(spark, tmp_path):
+    job, links = StreamJob(spark, f"{tmp_path}/landing", f"{tmp_path}/output", None), state_of(spark, [], []).links
+    path, rows = tmp_path / "landing/clinic_client/monday.parquet", frame(spark, scenario.CLIENTS, CLINIC_CLIENT.schema)
+    path.parent.mkdir(parents=True)
+    pq.write_table(rows.withColumnRenamed("nnn", "nhs").toArrow(), path)
+    with pytest.raises(Exception, match=r"lacks the columns \['nnn'\] in \S+/monday.parquet"):
+        stream_links(job, PATIENT, links).awaitTermination()
+    assert job.store.snapshot().read("links").isEmpty()
+
+    pq.write_table(rows.selectExpr("*", "'longer now' AS remark").toArrow(), path)
+    stream_links(job, PATIENT, links).awaitTermination()
+    assert job.store.snapshot().read("links").count() == len(scenario.CLIENTS)
