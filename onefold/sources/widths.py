@@ -13,8 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from onefold.functions.casts import WIDE_NUMBER, exceeds_64_bits
 from onefold.sources.catalog import Catalog
-from onefold.sources.state import MASTER
-from onefold.sources.store import TableStore
+from onefold.sources.state import MASTER, retired_sources
+from onefold.sources.store import Snapshot, TableStore
 from onefold.specs import Domain, Table
 
 
@@ -44,8 +44,9 @@ def _widened_table(table: Table) -> Table:
 
 def _schemas(catalog: Catalog, domain: Domain, previous: str | None) -> Iterator[tuple[str, StructType]]:
     """The declared and the stored schema of all that a run reads."""
-    for view in domain.views:
+    earlier = TableStore(catalog.spark, previous).snapshot() if previous else Snapshot(catalog.spark, "")
+    for view in domain.without(retired_sources(earlier)).views:
         if declared := catalog.describe(view).schema:
             yield from ((declared, stored) for stored in catalog.stored_schemas(view))
-    if previous and MASTER in (earlier := TableStore(catalog.spark, previous).snapshot()):
+    if MASTER in earlier:
         yield domain.master_schema, StructType.fromJson(earlier.tables[MASTER].schema)
