@@ -59,6 +59,13 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def few_rows(settings):
+    """For very many jobs over a handful of rows, where compiling code and starting tasks would take all the time."""
+    settings({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Send a few rows down the paths meant for very many: hot keys, many partitions and no broadcasts."""

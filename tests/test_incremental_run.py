@@ -21,6 +21,8 @@ from onefold.sources.state import publish_state, published_state
 from tests import scenario
 from tests.helpers import bag, day, frame, state_of, write_tables
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 DOMAIN = PATIENT.only("hospital")
 PATIENTS = [{"id": n, "nhs_number": n, "last_modified": day(1), "extract_ts": day(10)} for n in range(1, 6)]
 MASTERS = [{"id": n, "nhs_number": n, "last_modified_ts": day(1)} for n in range(1, 5)]

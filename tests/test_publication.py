@@ -56,7 +56,7 @@ def test_names_switch_only_to_a_finished_run(spark, tmp_path):
     assert bag(reader.sql("SELECT DISTINCT master_id FROM ward.activity")) == bag([(1,)])
 
 
-def test_streams_decisions_and_erasure_share_one_state_and_the_names_follow(spark, tmp_path):
+def test_streams_decisions_and_erasure_share_one_state_and_the_names_follow(spark, tmp_path, few_rows):
     job, reader = StreamJob(spark, f"{tmp_path}/landing", f"{tmp_path}/output", interval=None), spark.newSession()
     expired = {"dob": date(1950, 1, 1), "admitted_on": date(2001, 1, 1), "discharged_on": date(2001, 2, 2)}
     clients = [{"client_id": "a", "nnn": 11, "lmd": day(1)}, {"client_id": "b", "nnn": 22, "lmd": day(1)}]

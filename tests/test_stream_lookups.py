@@ -68,7 +68,7 @@ def test_wanted_keys_pick_the_same_rows_whether_pushed_or_joined(spark, monkeypa
         assert bag(numbers) == bag(row for row in rows if row[0] in dict(keys))
 
 
-def test_small_tangled_deliveries_equal_runs_over_everything(spark, tmp_path):
+def test_small_tangled_deliveries_equal_runs_over_everything(spark, tmp_path, few_rows):
     random = Random(21)
 
     def people(key, columns, count, delivery):
@@ -86,7 +86,7 @@ def test_small_tangled_deliveries_equal_runs_over_everything(spark, tmp_path):
     assert_deliveries_equal_runs_by_hand(spark, tmp_path, deliveries)
 
 
-def test_the_kept_watermark_rises_through_other_sources_and_falls_when_its_holder_moves(spark, tmp_path):
+def test_the_kept_watermark_rises_through_other_sources_and_falls_when_its_holder_moves(spark, tmp_path, few_rows):
     def patient(number, identifier, changed):
         return {"id": number, "nhs_number": identifier, "last_modified": day(changed), "extract_ts": day(changed)}
 
@@ -104,7 +104,7 @@ def test_the_kept_watermark_rises_through_other_sources_and_falls_when_its_holde
     assert (links[1, "1"], links[1, "2"]) == ([4, day(5)], [1, day(10)])
 
 
-def test_an_unresolved_record_meets_a_master_that_was_founded_a_delivery_earlier(spark, tmp_path):
+def test_an_unresolved_record_meets_a_master_that_was_founded_a_delivery_earlier(spark, tmp_path, few_rows):
     born, job = date(1960, 4, 4), job_in(spark, tmp_path)
     state, landed = State.empty(spark, DOMAIN), {"patient": [], "clinic_client": []}
     for name, row in (
@@ -182,7 +182,7 @@ def test_a_one_row_delivery_reads_little_more_of_ten_times_the_children(spark, t
     assert 100_000 < few and many < 2.5 * few
 
 
-def test_a_child_that_keeps_moving_leaves_each_parent(spark, tmp_path):
+def test_a_child_that_keeps_moving_leaves_each_parent(spark, tmp_path, few_rows):
     job, landed, patients = job_in(spark, tmp_path), [], [{"id": number} for number in (1, 2, 3)]
     state = state_of(spark, [{"id": 1}], [(1, str(number), 1) for number in (1, 2, 3)])
     for versions in ([(1, 1), (3, 2), (2, 3)], [(None, 4)], [(3, 5), (1, 2)]):
