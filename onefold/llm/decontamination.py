@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onefold.functions.frames import union_all
 from onefold.llm.arrays import merged, owners_of, ranges
-from onefold.llm.rows import text_digest, unwrapped, wrapped
+from onefold.llm.rows import unwrapped, wrapped
 from onefold.llm.scratch import Scratch
-from onefold.llm.suffix_array import BREAK, SuffixArray
-from onefold.llm.tasks import annotate, text_bytes
+from onefold.llm.suffix_array import BREAK, FullMatches, SuffixArray
+from onefold.llm.tasks import Rows, annotate, text_bytes
 from onefold.llm.words import ALPHANUMERIC, Words
-from onefold.operators.joins import broadcast_if_small, lookup
+from onefold.sources.files import arrow_file_system
 
 SHARD_BYTES = 4 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 ITEM_OVERHEAD_BYTES = 32
-FINDINGS = {
-    "hit_spans": "array<struct<start: bigint, end: bigint>>",
-    "items": "array<string>",
-    "longest_match": "struct<length: bigint, start: bigint, item_id: string, item_start: bigint>",
-}
+ITEMS_PER_READ = 256
+FINDINGS = """n_words bigint, hit_spans array<struct<start: bigint, end: bigint>>, items array<string>,
+    longest_match struct<length: bigint, start: bigint, item_id: string, item_start: bigint>"""
+
+Item = tuple[str | None, bytes]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, least_percent: int = 5) -> DataFrame:
@@ -35,9 +36,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A match counts if it has
     ``window`` words or is a whole shorter item. Each task builds a suffix array for one shard of documents after
-    another and binary-searches every suffix of every item in it. The benchmark is broadcast in blocks of
-    ``BENCHMARK_BLOCK_BYTES``, with one pass over the corpus for each, and only hits are kept between passes. So the
-    corpus is never written, and is shuffled, once, only if earlier blocks have too many hits to broadcast.
+    another, binary-searches every suffix of every item in it, and follows the matches that count to their ends.
+    The corpus is read once, and neither shuffled nor written. A benchmark of up to ``BENCHMARK_BLOCK_BYTES`` is
+    broadcast. A larger one is written to the shared folder, which Arrow must then be able to open, and passes
+    each shard's array in blocks of that size.
 
     The new columns replace any of the same names; positions count words from 0:
 
@@ -52,14 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     """
     if window < 1:
         raise ValueError("window must be positive")
-    found = docs.withColumns({name: F.lit(None).cast(data_type) for name, data_type in FINDINGS.items()})
-    blocks = (_Block.of(items, window) for items in _blocks(benchmark))
-    with Scratch(docs.sparkSession) as scratch:
-        block, hits = next(blocks), []
-        for following in blocks:
-            hits.append(scratch.table(_hits(found, block), "hits"))
-            block = following
-        found = _searched(_with_hits(found, hits) if hits else found, block)
+    blocks = _benchmark_blocks(benchmark)
+    found = annotate(docs, lambda texts: _Shard(texts, window).findings(blocks()), FINDINGS, batch_bytes=SHARD_BYTES)
     n_hit = F.expr("aggregate(hit_spans, 0L, (words, span) -> words + span.end - span.start)")
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {least_percent} * n_words")
     return found.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
@@ -72,107 +68,112 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 13
     return unwrapped(found.where("NOT contaminated"))
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The distinct items in order, in at least one block; a block is over the bound by at most its last item."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct().orderBy("item_id", "text")
+def _benchmark_blocks(benchmark: DataFrame) -> Callable[[], Iterable[_Block]]:
+    """A way for tasks to go through the distinct items in order, holding one block at a time."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    size = F.sum(F.expr(f"coalesce(octet_length(item_id), 0) + octet_length(text) + {ITEM_OVERHEAD_BYTES}"))
+    in_order = items.distinct().orderBy("item_id", "text")
+    if (items.agg(size).first()[0] or 0) <= BENCHMARK_BLOCK_BYTES:
+        shared = spark.sparkContext.broadcast(list(_blocks(in_order.collect())))
+        return lambda: shared.value
+    files = sorted(map(unquote, Scratch(spark).keep(in_order, "benchmark").inputFiles()))
+    return lambda: _blocks(_stored_items(files))
+
+
+def _stored_items(files: Sequence[str]) -> Iterator[Item]:
+    for file_system, path in map(arrow_file_system, files):
+        with pq.ParquetFile(path, filesystem=file_system) as items:
+            for batch in items.iter_batches(ITEMS_PER_READ, use_threads=False):
+                yield from zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+
+
+def _blocks(items: Iterable[Item]) -> Iterator[_Block]:
+    """Runs of items that are over ``BENCHMARK_BLOCK_BYTES`` by at most their last one."""
     block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if size >= BENCHMARK_BLOCK_BYTES:
-            yield block
-            block, size = [], 0
+    for item_id, text in items:
         block.append((item_id, bytes(text)))
         size += len(item_id or "") + len(text) + ITEM_OVERHEAD_BYTES
-    yield block
-
-
-def _searched(docs: DataFrame, block: _Block) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(block)
-    return annotate(
-        docs,
-        lambda texts, *earlier: _search_shard(shared.value, texts, *earlier),
-        ", ".join(["n_words bigint", *(f"{name} {data_type}" for name, data_type in FINDINGS.items())]),
-        *map(F.col, FINDINGS),
-        batch_bytes=SHARD_BYTES,
-    )
-
-
-def _hits(docs: DataFrame, block: _Block) -> DataFrame:
-    """The ``digest`` and findings of each distinct text that matches an item of the block."""
-    found = _searched(docs.select("text", *FINDINGS), block)
-    return found.where("longest_match IS NOT NULL").select(text_digest(), *FINDINGS).distinct()
-
-
-def _with_hits(docs: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
-    """Fill in the findings of earlier blocks. A text has at most one row per block; its spans may still overlap."""
-    numbered = union_all(rows.withColumn("block", F.lit(number)) for number, rows in enumerate(hits))
-    per_text = numbered.groupBy("digest").agg(
-        *(F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "items")),
-        F.expr("min_by(longest_match, struct(-longest_match.length, longest_match.start, block)) AS longest_match"),
-    )
-    rows = lookup(wrapped(docs, digest=text_digest()), broadcast_if_small(per_text), ["digest"], "left")
-    row = F.col("row")
-    for name in FINDINGS:
-        row = row.withField(name, F.col(name))
-    return unwrapped(rows.select(row.alias("row")))
-
-
-def _symbols(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as numbers, and their bounds. A break follows each text, and stands for any word that no item has."""
-    known = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy() + 1
-    return np.insert(known, words.bounds[1:], BREAK), words.bounds + np.arange(len(words.bounds))
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Benchmark items as one sequence of symbols, with the words that a match of each must have."""
-
-    item_ids: list[str | None]
-    vocabulary: pa.Array
-    symbols: np.ndarray
-    bounds: np.ndarray
-    item_of: np.ndarray
-    windows: np.ndarray
-
-    @classmethod
-    def of(cls, items: Sequence[tuple[str | None, bytes]], window: int) -> _Block:
-        words = Words([text for _, text in items], ALPHANUMERIC)
-        vocabulary = words.strings().unique()
-        symbols, bounds = _symbols(words, vocabulary)
-        item_ids = [item_id for item_id, _ in items]
-        return cls(item_ids, vocabulary, symbols, bounds, owners_of(bounds), np.minimum(words.counts, window))
-
-
-def _matches(block: _Block, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[set]]:
-    """For each word of a shard the longest match from there and its place in the block; for each text its items."""
-    index, text_of = SuffixArray(symbols), owners_of(bounds)
-    longest, source = np.zeros((2, len(symbols)), np.int64)
-    items: list[set] = [set() for _ in bounds[1:]]
-    for length, suffixes, low, high in index.search(block.symbols):
-        item = block.item_of[suffixes]
-        counting = np.flatnonzero(block.windows[item] <= length)
-        distinct = counting[np.unique(low[counting], return_index=True)[1]]
-        occurrences = (high - low)[distinct]
-        starts = index.starts[ranges(low[distinct], occurrences)]
-        longest[starts], source[starts] = length, np.repeat(suffixes[distinct], occurrences)
-        for number, first, last in set(map(tuple, np.c_[item, low, high][block.windows[item] == length].tolist())):
-            for text in set(text_of[index.starts[first:last]].tolist()):
-                items[text].add(block.item_ids[number])
-    return longest, source, items
-
-
-def _search_shard(block: _Block, texts: list[bytes], *earlier: list) -> Iterator[tuple]:
-    """Each text's word count and findings, joined with its findings from earlier blocks."""
-    symbols, bounds = _symbols(Words(texts, ALPHANUMERIC), block.vocabulary)
-    longest, source, items = _matches(block, symbols, bounds)
-    for first, last, new_items, spans, old_items, best in zip(bounds[:-1], bounds[1:], items, *earlier, strict=True):
-        spans, best = [tuple(span.values()) for span in spans or ()], best and tuple(best.values())
-        if new_items:
-            lengths = longest[first:last]
-            starts, start = np.flatnonzero(lengths), lengths.argmax()
-            spans = np.vstack([np.c_[starts, starts + lengths[starts]], *spans])
-            item = block.item_of[source[first + start]]
-            match = (lengths[start], start, block.item_ids[item], source[first + start] - block.bounds[item])
-            best = max(best or match, match, key=lambda candidate: (candidate[0], -candidate[1]))
-        if len(spans):
-            spans = list(zip(*merged(*np.transpose(spans)), strict=True))
-        yield last - first - 1, spans, sorted(new_items.union(old_items or ()) - {None}), best
+        if size >= BENCHMARK_BLOCK_BYTES:
+            yield _Block(block)
+            block, size = [], 0
+    if block:
+        yield _Block(block)
+
+
+class _Texts:
+    """Texts as one sequence of ``symbols``, which number their ``vocabulary`` from 1. A break follows each text."""
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        words = Words(texts, ALPHANUMERIC)
+        spelled = words.strings().dictionary_encode()
+        self.vocabulary, self.counts = spelled.dictionary, words.counts
+        self.symbols = np.insert(spelled.indices.to_numpy() + 1, words.bounds[1:], BREAK)
+        self.bounds = words.bounds + np.arange(len(words.bounds))
+        self.text_of = owners_of(self.bounds)
+
+
+class _Block(_Texts):
+    """Some benchmark items."""
+
+    def __init__(self, items: Sequence[Item]) -> None:
+        self.item_ids, texts = zip(*items, strict=True)
+        super().__init__(texts)
+
+
+class _Shard(_Texts):
+    """Some training texts with their suffix array."""
+
+    def __init__(self, texts: Sequence[bytes], window: int) -> None:
+        super().__init__(texts)
+        self._window, self._index = window, SuffixArray(self.symbols, window)
+
+    def findings(self, blocks: Iterable[_Block]) -> Rows:
+        """Each text's ``FINDINGS`` against all the blocks."""
+        spans, items, best = defaultdict(list), defaultdict(set), {}
+        for block in blocks:
+            for text, lengths, item_ids, match in self._search(block):
+                starts = np.flatnonzero(lengths)
+                covered = np.vstack([np.c_[starts, starts + lengths[starts]], *spans[text]])
+                spans[text] = list(zip(*merged(*covered.T), strict=True))
+                items[text] |= item_ids - {None}
+                best[text] = max(best.get(text, match), match, key=lambda found: (found[0], -found[1]))
+        return ((count, spans[text], sorted(items[text]), best.get(text)) for text, count in enumerate(self.counts))
+
+    def _search(self, block: _Block) -> Iterator[tuple[int, np.ndarray, set, tuple]]:
+        """Each text with a match: the longest one from each of its words, its items, and the longest of all."""
+        known = pc.index_in(block.vocabulary, self.vocabulary).fill_null(-1).to_numpy() + 1
+        query = np.append(BREAK, known)[block.symbols]
+        longest, source, items, query_starts = self._windows(block, query)
+        if len(query_starts):
+            starts = np.flatnonzero(longest == self._window)
+            full = FullMatches(self.symbols, starts, query, query_starts, self._window)
+            longest[starts] = full.lengths
+        for text, item_ids in items.items():
+            lengths = longest[self.bounds[text] : self.bounds[text + 1]]
+            start = lengths.argmax()
+            length, place = lengths[start], self.bounds[text] + start
+            origin = full.first_source(place, length) if length > self._window else source[place]
+            item = block.text_of[origin]
+            yield text, lengths, item_ids, (length, start, block.item_ids[item], origin - block.bounds[item])
+
+    def _windows(self, block: _Block, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, set], np.ndarray]:
+        """The matches that count, followed for at most one window.
+
+        Gives for each word the longest from there and its place in the query, for each text its items, and the
+        query's suffixes that match for a whole window.
+        """
+        index, windows = self._index, np.minimum(block.counts, self._window)
+        longest, source = np.zeros((2, len(self.symbols)), np.int64)
+        items, suffixes = defaultdict(set), query[:0]
+        for length, suffixes, low, high in islice(index.search(query), self._window):
+            item = block.text_of[suffixes]
+            counting = np.flatnonzero(windows[item] == length)
+            distinct = counting[np.unique(low[counting], return_index=True)[1]]
+            occurrences = (high - low)[distinct]
+            starts = index.starts[ranges(low[distinct], occurrences)]
+            longest[starts], source[starts] = length, np.repeat(suffixes[distinct], occurrences)
+            for number, first, last in set(map(tuple, np.c_[item, low, high][counting].tolist())):
+                for text in set(self.text_of[index.starts[first:last]].tolist()):
+                    items[text].add(block.item_ids[number])
+        return longest, source, items, suffixes

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 
-from onefold.llm.arrays import opens_run
+from onefold.llm.arrays import merged, opens_run, ranges
 
 BREAK = 0
 
@@ -14,11 +16,13 @@ BREAK = 0
 class SuffixArray:
     """The suffixes of a sequence of positive symbols in ascending order. A ``BREAK`` ends a suffix, and comes last.
 
+    They are sorted by at least their first ``depth`` symbols, which is as far as they can be searched.
+
     Attributes:
         starts: Where each suffix starts, in sorted order.
     """
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    def __init__(self, symbols: np.ndarray, depth: float = math.inf) -> None:
         self._symbols = symbols
         self.starts = np.flatnonzero(symbols != BREAK)
         places = np.arange(len(symbols))
@@ -32,7 +36,7 @@ class SuffixArray:
             self.starts[slots] = starts = self.starts[slots][order]
             opens = opens_run(keys[order])
             ranks[starts] = np.maximum.accumulate(slots * opens) + 1
-            undecided = ~(opens & np.roll(opens, -1)) & (lengths[starts] >= span)
+            undecided = ~(opens & np.roll(opens, -1)) & (lengths[starts] >= span) & (span < depth)
             slots, starts = slots[undecided], starts[undecided]
             keys = ranks[starts] * len(symbols) + ranks[starts + span]
             span *= 2
@@ -64,3 +68,72 @@ class SuffixArray:
             high[active[~below]] = middle[~below]
             active = active[low[active] < high[active]]
         return low
+
+
+class FullMatches:
+    """How far the matches go on that a search found to have ``width`` symbols, at near linear cost.
+
+    What they cover of the shard and of the query is sorted together. The longest match of a shard's suffix is then
+    with the nearest query suffix above or below it.
+
+    Attributes:
+        lengths: The longest match at each of the ascending ``starts``.
+    """
+
+    def __init__(
+        self, symbols: np.ndarray, starts: np.ndarray, query: np.ndarray, query_starts: np.ndarray, width: int
+    ) -> None:
+        self._places, own = _covered(symbols, starts, width)
+        query_places, wanted = _covered(query, query_starts, width)
+        joint = np.concatenate([own, wanted, [BREAK]])
+        # Each stretch ends in a symbol of its own, so that no two suffixes tie.
+        ends = np.flatnonzero(joint[:-1] == BREAK)
+        joint[ends] = joint.max() + 1 + np.arange(len(ends))
+        order = SuffixArray(joint).starts
+        in_query, slots = order >= len(own), np.argsort(order)
+        self._joint, self._query_order = joint.tolist(), order[in_query]
+        self._sources = query_places[self._query_order - len(own)]
+
+        common = _common_prefixes(self._joint, order, slots)
+        above = _least_since(common, in_query)
+        below = _least_since(np.roll(common, -1)[::-1], in_query[::-1])[::-1]
+        self.lengths = np.maximum(above, below)[slots[self._places.searchsorted(starts)]]
+
+    def first_source(self, start: int, length: int) -> int:
+        """Where a match of the shard first stands in the query."""
+
+        def passage(place: int) -> list[int]:
+            return self._joint[place : place + length]
+
+        wanted = passage(self._places.searchsorted(start))
+        low, high = (find(self._query_order, wanted, key=passage) for find in (bisect_left, bisect_right))
+        return self._sources[low:high].min()
+
+
+def _covered(symbols: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and symbols that windows cover, with a break after each stretch."""
+    starts, ends = merged(starts, starts + width)
+    places = ranges(starts, ends - starts + 1)
+    covered = symbols[places]
+    covered[places.searchsorted(ends)] = BREAK
+    return places, covered
+
+
+def _common_prefixes(symbols: list[int], order: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """What each sorted suffix shares with the one before it. The next in the text shares at most one symbol less.
+
+    See Kasai, Lee, Arimura, Arikawa and Park, "Linear-time longest-common-prefix computation in suffix arrays", 2001.
+    """
+    shared, length = [], 0
+    for start, before in enumerate(np.append(len(order), order)[slots].tolist()):
+        while symbols[start + length] == symbols[before + length]:
+            length += 1
+        shared.append(length)
+        length -= length > 0
+    return np.array(shared)[order]
+
+
+def _least_since(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The running minimum of values below their own number, begun anew after each mark."""
+    shifts = (np.cumsum(marks) - marks) * len(values)
+    return np.minimum.accumulate(values - shifts) + shifts

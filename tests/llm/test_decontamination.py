@@ -1,19 +1,22 @@
 """Searching suffix arrays finds what comparing every word with every word finds."""
 
 from random import Random
+from time import process_time
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from onefold.functions.frames import literal_rows
-from onefold.llm import drop_contaminated, find_contamination, queries, queries_sql
+from onefold.llm import decontamination, drop_contaminated, find_contamination, queries, queries_sql
 from onefold.llm.suffix_array import BREAK, SuffixArray
 from tests.helpers import assert_equals_sql, bag, executed_plan
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_frame, prose
 
 SYMBOLS = st.lists(st.sampled_from([BREAK, 1, 1, 1, 2, 2]), max_size=40).map(lambda symbols: [*symbols, BREAK])
+TEXTS = st.lists(st.lists(st.sampled_from("aaabbc"), max_size=25).map(" ".join), min_size=1, max_size=4)
 
 
 def benchmark_frame(spark, items):
@@ -73,7 +76,37 @@ def test_further_blocks_change_no_finding_and_neither_copy_nor_shuffle_the_corpu
 
     assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, at_once.collect()))
     assert sorted(in_blocks.inputFiles()) == sorted(docs.inputFiles())
-    assert "BroadcastHashJoin" in executed_plan(in_blocks) and "Exchange hash" not in executed_plan(in_blocks)
+    assert "Exchange" not in executed_plan(in_blocks) and "Join" not in executed_plan(in_blocks)
+
+
+def shard_findings(texts, items, window):
+    """The findings of one shard, with each item in a block of its own."""
+    blocks = [decontamination._Block([(str(number), item.encode())]) for number, item in enumerate(items)]
+    return list(decontamination._Shard([text.encode() for text in texts], window).findings(blocks))
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, TEXTS, st.integers(1, 4))
+def test_the_longest_match_is_the_first_of_its_length_in_the_document_and_in_the_benchmark(texts, items, window):
+    for text, (_, spans, item_ids, match) in zip(texts, shard_findings(texts, items, window), strict=True):
+        *expected, length = brute_force.contamination(text, list(enumerate(items)), window)
+        words = text.split()
+        matches = [
+            (length, start, str(number), first)
+            for start in range(len(words) - length + 1)
+            for number, item in enumerate(map(str.split, items))
+            for first in range(len(item))
+            if length >= min(window, len(item)) and words[start:][:length] == item[first:][:length]
+        ]
+        assert [spans, item_ids, match] == [*expected, min(matches, default=None)]
+
+
+@pytest.mark.parametrize("vocabulary", [1, 5000])
+def test_an_item_of_very_many_words_is_followed_to_its_end_in_seconds(vocabulary):
+    item, began = prose(Random(14), 100_000, vocabulary), process_time()
+    found = shard_findings([f"before {item} after"], [f"so {item}"], 13)
+    assert found == [(100_002, [(1, 100_001)], ["0"], (100_000, 1, "0", 1))]
+    assert process_time() - began < 20
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_does_not_condemn_it(spark):
