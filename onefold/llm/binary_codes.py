@@ -29,7 +29,7 @@ def estimates(turned_queries: np.ndarray, codes: np.ndarray, factors: np.ndarray
     return turned_queries @ (signs.T / (factors * signs.shape[1] ** 0.5))
 
 
-def standard_errors(factors: np.ndarray, bits: int, inner_product: float) -> np.ndarray:
+def standard_errors(factors: np.ndarray, bits: int, inner_product: float | np.ndarray) -> np.ndarray:
     """How far the estimates from each code scatter around a true inner product. Nearer 1 they scatter less."""
     return np.sqrt(np.maximum(1 - factors**2, 0) * (1 - inner_product**2) / (bits - 1)) / factors
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm import binary_codes
-from onefold.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
+from onefold.llm.arrays import binary_array, flat_bytes
+from onefold.llm.cells import MATRIX_ENTRIES, SINGLE_PRECISION_SLACK, assign_cells
 from onefold.llm.graph import compare_in_tiles, component_leaders, least_linked
 from onefold.llm.rows import unwrapped, wrapped
 from onefold.llm.scratch import Scratch
@@ -20,11 +22,10 @@ from onefold.llm.tasks import Columns, arrow_schema, numpy_columns, ship_package
 from onefold.operators.joins import lookup
 
 TILE_ROWS = 1500
-MOST_CELLS = 1 << 14
-MATRIX_ENTRIES = 1 << 21
-SINGLE_PRECISION_SLACK = 1e-4
+HALF_PRECISION = 2.0**-11
 COMPARABLE = "label IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-CODED = "node bigint, vector array<double>, code binary, factor float, home int, cells array<int>"
+CODED = "node bigint, direction binary, code binary, factor float, radius float, home bigint, cells array<bigint>"
+SUMS = "space bigint, dimension int, total double"
 SPACE = ["label", "dimensions"]
 
 
@@ -36,12 +37,12 @@ def group_similar_embeddings(
     Adds ``n_links``, the other rows linked directly; ``component_id``, the least ``vec_id`` that links lead to; and
     ``kept``, whether that is the row's own. They replace columns of the same names.
 
-    Equal vectors are compared once. A label's vectors are divided into cells around random directions, one for
-    every ``cell_rows``, and a vector also visits the cells whose border is close enough for a partner to lie behind
-    it. Crowded cells are compared in tiles; no pair is dropped. There the binary codes give an estimate for each
-    pair, and the cosine is computed in double precision if the estimate's upper bound reaches the threshold. So no
-    link is false, and one is missed only beyond ``confidence`` standard errors. There are at most ``MOST_CELLS``
-    cells, so work grows quadratically in a label beyond that many times ``cell_rows``, or if vectors share a direction.
+    Equal vectors are compared once. A label's unit vectors are taken from their mean, so that a direction which all
+    share tells nothing, and divided into cells, one for every ``cell_rows``. A vector also visits the cells whose
+    border is close enough for a partner to lie behind it. Crowded cells are compared in tiles; no pair is dropped.
+    There the binary codes give an estimate for each pair. Only where its upper bound reaches the threshold are the
+    vectors themselves fetched, and the cosine computed in double precision. So no link is false, and one is missed
+    only beyond ``confidence`` standard errors. Vectors that nearly all link still cost quadratic work.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows are copies and link with each other. A null
@@ -59,23 +60,7 @@ def group_similar_embeddings(
         nodes = distinct.selectExpr("*", "size(vector) AS dimensions", "monotonically_increasing_id() AS node")
         nodes = scratch.table(nodes, "vectors")
 
-        spaces = nodes.groupBy(*SPACE).agg(F.expr(f"least(ceil(count(*) / {cell_rows}), {MOST_CELLS}) AS cell_count"))
-        encode = partial(search.encode, arrow_schema(CODED))
-        coded = lookup(nodes, spaces, SPACE).drop("label", "id").mapInArrow(encode, CODED)
-        coded = scratch.table(coded.join(nodes.select("node", "copies", *SPACE), "node"), "codes")
-
-        visitors = coded.selectExpr("node", *SPACE, "explode(cells) AS cell", "true AS is_left", "1 AS weight")
-        residents = coded.selectExpr("node", *SPACE, "home AS cell", "false AS is_left", "1 AS weight")
-        found = compare_in_tiles(
-            visitors.union(residents),
-            [*SPACE, "cell"],
-            coded.drop(*SPACE),
-            search.link,
-            "node bigint, links bigint, linked_to bigint",
-            TILE_ROWS,
-        )
-        found = scratch.table(found, "links")
-
+        found = _links(nodes, _coded(nodes, search, cell_rows, scratch), search, scratch)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         leaders = component_leaders(nodes, found.selectExpr("node AS a", "linked_to AS b"))
         results = nodes.join(degrees, "node", "left").join(leaders, "node", "left").selectExpr(
@@ -92,6 +77,49 @@ def group_similar_embeddings(
     return unwrapped(lookup(rows, results, ["label", "vector"], "left").withColumns(added), *added)
 
 
+def _coded(nodes: DataFrame, search: _Search, cell_rows: int, scratch: Scratch) -> DataFrame:
+    """The ``CODED`` columns of each node, and as its ``space`` a number for its label and length."""
+    spaces = nodes.groupBy(*SPACE).agg(F.min("node").alias("space"), F.count("*").alias("members"))
+    spaces = scratch.table(spaces.where("members > 1"), "spaces")
+    members = lookup(nodes, spaces, SPACE)
+    sums = members.select("space", "vector").mapInArrow(partial(_sums, arrow_schema(SUMS)), SUMS)
+    totals = sums.groupBy("space", "dimension").agg(F.sum("total").alias("total"))
+    totals = totals.groupBy("space").agg(F.expr("array_sort(collect_list(struct(dimension, total))).total AS total"))
+    # Stored, so that a task that runs again takes its vectors from the very same centre.
+    centred = lookup(members, scratch.table(totals, "centres"), ["space"]).selectExpr(
+        "node", "vector", "total", "members", "dimensions", f"ceil(members / {cell_rows}) AS cell_count"
+    )
+    coded = centred.mapInArrow(partial(search.encode, arrow_schema(CODED)), CODED)
+    return scratch.table(coded.join(members.select("node", "space"), "node"), "codes")
+
+
+def _links(nodes: DataFrame, coded: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
+    """Compare codes in every cell, and then the vectors of those nodes that have an undecided pair there."""
+    visitors = coded.selectExpr("node", "space", "explode(cells) AS cell", "true AS is_left", "1 AS weight")
+    residents = coded.selectExpr("node", "space", "home AS cell", "false AS is_left", "1 AS weight")
+    cell, schema = ["space", "cell"], "node bigint, space bigint, cell bigint, is_left boolean"
+    sides = compare_in_tiles(visitors.union(residents), cell, coded.drop("cells"), search.screen, schema, TILE_ROWS)
+    sides = scratch.table(sides.distinct().withColumn("weight", F.lit(1)), "undecided")
+
+    wanted = coded.join(sides.select("node").distinct(), "node", "left_semi")
+    wanted = scratch.table(wanted.join(nodes.select("node", "vector", "copies"), "node"), "undecided-vectors")
+    schema = "node bigint, links bigint, linked_to bigint"
+    return scratch.table(compare_in_tiles(sides, cell, wanted, search.link, schema, TILE_ROWS), "links")
+
+
+def _sums(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's sum of unit vectors per space."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            spaces, space_of = np.unique(alike["space"].to_numpy(), return_inverse=True)
+            totals = np.zeros((len(spaces), length))
+            np.add.at(totals, space_of, _unit_vectors(alike["vector"]))
+            columns = [np.repeat(spaces, length), np.tile(np.arange(length), len(spaces)), totals.ravel()]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
 @dataclass(frozen=True)
 class _Search:
     threshold: float
@@ -99,33 +127,44 @@ class _Search:
     seed: int
 
     def encode(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector with its code, its correction factor, its home cell and all cells that it visits."""
+        """The ``CODED`` columns of vectors that come with the ``total`` of their space's ``members``."""
         for batch in batches:
             shapes = np.column_stack(numpy_columns(batch, "dimensions", "cell_count"))
-            for shape in np.unique(shapes, axis=0):
-                alike, step = batch.filter((shapes == shape).all(axis=1)), MATRIX_ENTRIES // shape.max() + 1
-                for part in (alike[start : start + step] for start in range(0, len(alike), step)):
-                    units = _unit_vectors(part["vector"])
-                    codes, factors = binary_codes.quantize(binary_codes.rotated(units, self.seed))
-                    packed = binary_array(codes.ravel(), codes.shape[1] * np.arange(len(part) + 1))
-                    columns = [part["node"], part["vector"], packed, factors, *self._cells(units, shape[1])]
+            for dimensions, cell_count in np.unique(shapes, axis=0).tolist():
+                alike = batch.filter((shapes == (dimensions, cell_count)).all(axis=1))
+                step = MATRIX_ENTRIES // (dimensions * isqrt(cell_count)) + 1
+                for start in range(0, len(alike), step):
+                    columns = self._encoded(alike[start : start + step], cell_count)
                     yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    def _cells(self, units: np.ndarray, cell_count: int) -> tuple[np.ndarray, pa.Array]:
+    def _encoded(self, rows: pa.RecordBatch, cell_count: int) -> list:
+        """Seen from the centre, a vector is a radius and a rotated direction, which its code stands for."""
+        centred = _unit_vectors(rows["vector"]) - _matrix(rows["total"]) / rows["members"].to_numpy()[:, None]
+        radii = np.linalg.norm(centred, axis=1, keepdims=True)
+        # A vector right at the centre may have any direction.
+        directions = np.divide(centred, radii, out=np.full_like(centred, centred.shape[1] ** -0.5), where=radii > 0)
+        turned = binary_codes.rotated(directions, self.seed)
+        codes, factors = binary_codes.quantize(turned)
+        cells = assign_cells(centred, cell_count, self.reach(centred.shape[1]), self.seed)
+        return [rows["node"], _packed(turned.astype(np.float16)), _packed(codes), factors, radii.ravel(), *cells]
+
+    def reach(self, dimensions: int) -> float:
         """Of two linked vectors in different cells, one lies within half their distance across the border of it."""
-        directions = _directions(units.shape[1], cell_count, self.seed)
-        nearness = units.astype(np.float32) @ directions.T
-        home = nearness.argmax(axis=1)
-        across = (2 - 2 * self.threshold) ** 0.5 * min(1, self.confidence / units.shape[1] ** 0.5)
-        apart = np.sqrt(np.maximum(2 - 2 * directions[home] @ directions.T, 0))
-        visits = nearness.max(axis=1, keepdims=True) - nearness <= apart * across / 2 + SINGLE_PRECISION_SLACK
-        return home, list_array(visits.nonzero()[1], bounds_of(visits.sum(axis=1)))
+        return (2 - 2 * self.threshold) ** 0.5 * min(1, self.confidence / dimensions**0.5) / 2
+
+    def screen(self, visitors: pa.Table, residents: pa.Table) -> Columns:
+        """The nodes of a tile that are in an undecided pair."""
+        undecided = self._undecided(visitors, residents)
+        undecided &= np.not_equal.outer(visitors["node"].to_numpy(), residents["node"].to_numpy())
+        kept = pa.concat_tables([visitors.filter(undecided.any(axis=1)), residents.filter(undecided.any(axis=0))])
+        cell = pa.repeat(residents["home"][0], len(kept))
+        return {"node": kept["node"], "space": kept["space"], "cell": cell, "is_left": kept["is_left"]}
 
     def link(self, visitors: pa.Table, residents: pa.Table) -> Columns:
         """For each vector with links in a tile: the rows that they reach, and one vector that they connect it to."""
         both = pa.concat_tables([visitors, residents])
         units, (nodes, copies) = _unit_vectors(both["vector"].combine_chunks()), numpy_columns(both, "node", "copies")
-        left, right = (self._undecided(units[: len(visitors)], residents) & _due_here(visitors, residents)).nonzero()
+        left, right = (self._undecided(visitors, residents) & _due_here(visitors, residents)).nonzero()
         right += len(visitors)
 
         linked, step = np.zeros(len(left), bool), MATRIX_ENTRIES // units.shape[1] + 1
@@ -137,13 +176,19 @@ class _Search:
         linked_to, kept = nodes[least_linked(left, right, len(nodes))], links > 0
         return {"node": nodes[kept], "links": links[kept].astype(np.int64), "linked_to": linked_to[kept]}
 
-    def _undecided(self, queries: np.ndarray, residents: pa.Table) -> np.ndarray:
-        """The pairs whose estimate is too high to rule them out."""
-        codes = flat_bytes(residents["code"].combine_chunks())[0].reshape(len(residents), -1)
-        factors = residents["factor"].to_numpy()
-        errors = binary_codes.standard_errors(factors, 8 * codes.shape[1], self.threshold)
-        estimates = binary_codes.estimates(binary_codes.rotated(queries, self.seed), codes, factors)
-        return estimates >= self.threshold - self.confidence * errors - SINGLE_PRECISION_SLACK
+    def _undecided(self, visitors: pa.Table, residents: pa.Table) -> np.ndarray:
+        """The pairs whose estimate is too high to rule them out.
+
+        By the law of cosines, two vectors link if the product of their offsets from the centre is what they need.
+        """
+        codes, (factors, radii) = _unpacked(residents["code"], np.uint8), numpy_columns(residents, "factor", "radius")
+        visiting_radii = visitors["radius"].to_numpy()[:, None]
+        scales = np.maximum(visiting_radii * radii, SINGLE_PRECISION_SLACK**2)
+        needed = ((visiting_radii**2 + radii**2) / 2 - (1 - self.threshold + SINGLE_PRECISION_SLACK)) / scales
+        errors = binary_codes.standard_errors(factors, 8 * codes.shape[1], needed.clip(0, 1))
+        directions = _unpacked(visitors["direction"], np.float16).astype(np.float32)
+        estimates = binary_codes.estimates(directions, codes, factors)
+        return estimates + self.confidence * errors + HALF_PRECISION / factors >= needed
 
 
 def _due_here(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
@@ -156,14 +201,20 @@ def _due_here(visitors: pa.Table, residents: pa.Table) -> np.ndarray:
     return ~visited[home_of] | np.less.outer(visitors["node"].to_numpy(), residents["node"].to_numpy())
 
 
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to length 1 in two steps so that no square overflows or vanishes."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = _matrix(vectors)
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-@lru_cache(maxsize=2)
-def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
-    directions = np.random.default_rng([seed, dimensions, count]).standard_normal((count, dimensions), np.float32)
-    return directions / np.linalg.norm(directions, axis=1, keepdims=True)
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return flat_bytes(rows.combine_chunks())[0].view(dtype).reshape(len(rows), -1)

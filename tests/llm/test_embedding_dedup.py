@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from onefold.functions.frames import literal_rows
-from onefold.llm import binary_codes, group_similar_embeddings, queries
+from onefold.llm import binary_codes, embedding_dedup, group_similar_embeddings, queries
+from onefold.llm.cells import assign_cells
 from tests.helpers import bag
 from tests.llm import brute_force
 
@@ -53,6 +54,29 @@ def test_links_near_the_threshold_across_cells_tiles_and_odd_rows(spark, in_smal
     assert bag(grouped.select(*RESULT)) == bag(brute_force.similar_embeddings(rows))
 
 
+def with_common_direction(generator, count):
+    """Unit vectors whose mean cosine is 0.7."""
+    vectors = 0.7**0.5 * np.eye(64)[0] + (0.3 / 64) ** 0.5 * generator.normal(size=(count, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_links_among_vectors_with_a_common_direction(spark):
+    generator = np.random.default_rng(15)
+    vectors = list(with_common_direction(generator, 600))
+    vectors += [at_cosine(generator, vector, generator.uniform(0.925, 0.94)) for vector in vectors]
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    rows += [(2000, [1.0, 2.0], 2), (2001, [2.0, 4.0], 2)]
+    grouped = group_similar_embeddings(frame(spark, rows), cell_rows=20)
+    assert bag(grouped.select(*RESULT)) == bag(brute_force.similar_embeddings(rows))
+
+
+@pytest.mark.parametrize("cells", [256, 65_536])
+def test_four_times_the_vectors_cost_well_under_sixteen_times_the_pairs(cells):
+    vectors, reach = with_common_direction(np.random.default_rng(16), 300), embedding_dedup._Search(0.93, 5, 0).reach(64)
+    visits = [len(assign_cells(vectors - vectors.mean(0), n, reach, 0)[1].flatten()) for n in (cells, 4 * cells)]
+    assert 4 * visits[1] / visits[0] < 12
+
+
 def test_empty_table(spark):
     assert group_similar_embeddings(frame(spark, [])).collect() == []
 
