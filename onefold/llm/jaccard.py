@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.functions.frames import first_per_key
+from onefold.llm.crowds import BLOCK, thinned
 from onefold.llm.graph import compare_in_tiles, component_leaders
 from onefold.llm.repeats import with_repeated_keys
 from onefold.llm.rows import text_digest, unwrapped, wrapped
@@ -148,7 +149,8 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, partition: Partition, scr
 
     First each node is compared with the pivot that it meets most often, which links a crowd of near copies at linear
     cost. A pivot and the nodes linked to it are a clan, and need no comparison with each other. So after that only
-    the strays, those outside a neighbourhood's largest clan, are compared with the rest of it.
+    the strays, those outside a neighbourhood's largest clan, are compared with the rest of it, and of those only
+    the ones that :mod:`onefold.llm.crowds` cannot rule out.
     """
 
     def verified(sides: DataFrame, *block: str) -> DataFrame:
@@ -169,7 +171,7 @@ def _links(neighbourhoods: DataFrame, sets: DataFrame, partition: Partition, scr
         0, true, seeks AND clan != largest,      0, false, is_listed,
         1, true, is_listed AND clan != largest,  1, false, seeks AND clan = largest) AS (half, is_left, applies)"""
     sides = lookup(members, largest, ["pivot"]).selectExpr("pivot", "node", "weight", roles)
-    return stars.union(verified(sides.where("applies").drop("applies"), "pivot", "half"))
+    return stars.union(verified(thinned(sides.where("applies").drop("applies"), sets, partition, scratch), *BLOCK))
 
 
 def _verify(partition: Partition, left: pa.Table, right: pa.Table) -> Columns:

@@ -1,11 +1,13 @@
 """The partition join links exactly what comparing all pairs links."""
 
+from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from onefold.llm import drop_near_duplicates, group_near_duplicates, queries, queries_sql
+from onefold.llm import crowds, drop_near_duplicates, group_near_duplicates, jaccard, queries, queries_sql
 from onefold.llm.segments import allocate
 from tests.helpers import assert_equals_sql, bag
 from tests.llm import brute_force
@@ -52,6 +54,26 @@ def test_depth_goes_where_lists_are_shortest_and_to_empty_segments_last():
     assert set(zip(probes["key"], probes["whole"], strict=True)) == {(11, False), (21, True), (12, True)}
 
 
+def test_pages_of_one_template_meet_in_few_pairs_and_in_none_twice(spark, monkeypatch):
+    random, pairs = Random(17), Counter()
+    template, rows = prose(random, 200, 10_000).split(), []
+    for number in range(600):
+        filled = random.sample(range(200), 6)
+        rows.append((number, " ".join(f"x{number}y{at}" if at in filled else word for at, word in enumerate(template))))
+
+    def counted(*arguments):
+        sides, blocks = crowds.thinned(*arguments), defaultdict(lambda: ([], []))
+        for row in sides.collect():
+            blocks[row.pivot, row.half][row.is_left].append(row.node)
+        pairs.update((half, *pair) for (_, half), nodes in blocks.items() for pair in product(*nodes))
+        return sides
+
+    monkeypatch.setattr(jaccard, "thinned", counted)
+    result = group_near_duplicates(docs_frame(spark, rows)).select("doc_id", "n_shingles", "component_id")
+    assert bag(result) == bag(brute_force.near_duplicates(rows, 80, 5))
+    assert max(pairs.values()) == 1 and pairs.total() < len(rows) ** 2 / 40
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(docs_frame(spark, [])).collect() == []
 
