@@ -31,7 +31,9 @@ REMOVED = "[REDACTED]"
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 EXPOSED = "text string, entities array<string>, terms array<string>"
 COUNTING_BATCH_BYTES = 6 << 20
+LIST_COHORTS = 16
 ROUNDING = 1e-9
+COHORT = ["cohort", "entity_docs", "host", "pool", "is_pool"]
 
 
 def sanitize(
@@ -143,28 +145,54 @@ def _cohort_members(exposed: DataFrame, least_texts: int) -> DataFrame:
     return attested.select("digest", "cohort", "entity_docs", "host").distinct()
 
 
+def _guests(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``cohorts`` of each text that it is not the host of.
+
+    A text with more than ``LIST_COHORTS`` is a list. Cohorts with the same host and the same lists form a ``pool``,
+    and the lists belong to that instead, as to one cohort that is as rare as the rarest of them.
+    """
+    guests = members.where("digest != host")
+    is_list = guests.groupBy("digest").agg((F.count("*") > LIST_COHORTS).alias("is_list"))
+    guests = lookup(guests, is_list, ["digest"])
+    pool = F.xxhash64(F.bit_xor(F.xxhash64("digest")), F.first("host")).alias("pool")
+    pools = guests.where("is_list").groupBy("cohort").agg(pool)
+    guests = scratch.table(lookup(guests, pools, ["cohort"], "left"), "guests")
+
+    lists = guests.where("is_list")
+    rarest = lists.groupBy("pool").agg(F.min("entity_docs").alias("entity_docs"))
+    pooled = lookup(lists.select("digest", "host", "pool").distinct(), rarest, ["pool"])
+    pooled = pooled.withColumnRenamed("pool", "cohort").withColumn("is_pool", F.lit(True))
+    single = guests.where("NOT is_list").withColumnRenamed("is_list", "is_pool")
+    both = single.unionByName(pooled, allowMissingColumns=True)
+    return both.groupBy("digest").agg(F.collect_list(F.struct(*COHORT)).alias("cohorts"))
+
+
 def _disclosed_across_texts(
     uses: DataFrame, members: DataFrame, disclosure: _Disclosure, scratch: Scratch
 ) -> DataFrame:
     """The uses (``digest``, ``term``) of the terms that disclose a cohort and meet it somewhere outside its host.
 
-    Pairs of cohort and term are listed from the other texts only, and then looked up in the host. So a long directory
-    of addresses that each recur in shorter texts is never multiplied by its own terms.
+    Pairs of cohort and term are listed from its short texts only, and then looked up in its pool and its host. So
+    long directories of the same addresses are never multiplied by their own terms. A term that meets a cohort in no
+    short text is judged with the pool, since it discloses some cohort there just if it discloses the rarest.
     """
-    cohort = ["cohort", "entity_docs", "host"]
-    guests = members.where("digest != host").groupBy("digest").agg(F.collect_list(F.struct(*cohort)).alias("cohorts"))
-    meetings = lookup(uses, guests, ["digest"]).select(*uses.columns, F.inline("cohorts"))
-    meetings = scratch.table(meetings.where(disclosure.holds(F.least("entity_docs", "term_docs"))), "meetings")
+    meetings = lookup(uses, _guests(members, scratch), ["digest"]).select(*uses.columns, F.inline("cohorts"))
+    may_disclose = F.col("is_pool") | disclosure.holds(F.least("entity_docs", "term_docs"))
+    meetings = scratch.table(meetings.where(may_disclose), "meetings")
 
-    pairs = meetings.groupBy(*cohort, "term", "term_docs").agg(
+    pairs = meetings.groupBy(*COHORT, "term", "term_docs").agg(
         F.sum("copies").alias("joint_docs"), F.count("*").alias("texts")
     )
+    in_pools = meetings.where("is_pool").groupBy(F.col("cohort").alias("pool"), "term")
+    in_pools = in_pools.agg(F.sum("copies").alias("pool_docs"), F.count("*").alias("pool_texts"))
     in_hosts = uses.selectExpr("digest AS host", "term", "copies AS host_docs")
-    pairs = lookup(pairs, in_hosts, ["host", "term"], "left").fillna(0, "host_docs")
-    attested = F.expr("texts + least(host_docs, 1)") >= disclosure.least_texts
-    risky = pairs.where(attested & disclosure.holds(F.expr("joint_docs + host_docs")))
-    risky = scratch.table(risky.select("cohort", "term", "host", "host_docs"), "risky-pairs")
-    in_guests = lookup(meetings, risky.select("cohort", "term"), ["cohort", "term"]).select("digest", "term")
+    pairs = lookup(lookup(pairs, in_pools, ["pool", "term"], "left"), in_hosts, ["host", "term"], "left")
+    pairs = pairs.fillna(0, ["pool_docs", "pool_texts", "host_docs"])
+    attested = F.expr("texts + pool_texts + least(host_docs, 1)") >= disclosure.least_texts
+    risky = pairs.where(attested & disclosure.holds(F.expr("joint_docs + pool_docs + host_docs")))
+    risky = scratch.table(risky.select("cohort", "term", "host", "host_docs", "pool", "pool_docs"), "risky-pairs")
+    disclosed = risky.select("cohort", "term").union(risky.where("pool_docs > 0").select("pool", "term")).distinct()
+    in_guests = lookup(meetings, disclosed, ["cohort", "term"]).select("digest", "term")
     return in_guests.union(risky.where("host_docs > 0").select("host", "term"))
 
 

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from onefold.llm import queries, replace_personal_data, sanitize
+from onefold.llm import pii, queries, replace_personal_data, sanitize
 from onefold.llm.identifiers import IDENTIFIERS, Span, entity_of, find_entities
 from onefold.llm.scratch import Scratch
 from tests.helpers import bag
@@ -77,8 +77,11 @@ def assert_terms_equal_brute_force(spark, texts, strictness=1.1):
     assert any(found.values()) and found == dict(enumerate(disclosing_spans(texts, strictness)))
 
 
-@pytest.mark.parametrize("strictness", [1.13, 1.7])
-def test_entities_that_share_texts_and_copies_equal_brute_force(spark, in_small_pieces, strictness):
+@pytest.mark.parametrize(("strictness", "cohorts"), [(1.13, pii.LIST_COHORTS), (1.7, pii.LIST_COHORTS), (1.7, 1)])
+def test_entities_that_share_texts_and_copies_equal_brute_force(
+    spark, in_small_pieces, monkeypatch, strictness, cohorts
+):
+    monkeypatch.setattr(pii, "LIST_COHORTS", cohorts)
     random = Random(8)
 
     def addresses():
@@ -88,8 +91,9 @@ def test_entities_that_share_texts_and_copies_equal_brute_force(spark, in_small_
     assert_terms_equal_brute_force(spark, texts + random.choices(texts[:30], k=40), strictness)
 
 
-def test_a_directory_of_addresses_is_not_multiplied_by_its_terms(spark, monkeypatch):
-    addresses = [f"name{number}@mail.example" for number in range(400)]
+@pytest.fixture
+def sizes(monkeypatch):
+    """The rows of each intermediate table."""
     sizes, table = [], Scratch.table
 
     def counted_table(*arguments):
@@ -98,10 +102,31 @@ def test_a_directory_of_addresses_is_not_multiplied_by_its_terms(spark, monkeypa
         return written
 
     monkeypatch.setattr(Scratch, "table", counted_table)
+    return sizes
+
+
+def test_a_directory_of_addresses_is_not_multiplied_by_its_terms(spark, sizes):
+    addresses = [f"name{number}@mail.example" for number in range(400)]
     assert_terms_equal_brute_force(spark, [" ".join(["staff", *addresses]), *(f"ask {one}" for one in addresses)])
     assert max(sizes) < 10 * len(addresses)
 
 
+def two_lists(people):
+    """Two lists of the same people, each of whom is also mentioned alone."""
+    entries = [f"person{number} name{number}@mail.example" for number in range(people)]
+    return [*(" ".join(["ward", title, *entries]) for title in ("staff", "rota")), *(f"ask {one}" for one in entries)]
+
+
+def test_two_lists_of_the_same_addresses_equal_brute_force(spark):
+    assert_terms_equal_brute_force(spark, two_lists(200), 1.2)
+
+
+def test_two_long_lists_of_the_same_addresses_cost_linear_work(spark, sizes):
+    result = sanitize(docs_frame(spark, enumerate(two_lists(10_000))))
+    assert result.where("sanitized_text = 'ask per* [EMAIL]'").count() == 10_000
+    assert max(sizes) < 10 * 10_000
+
+
 def test_spans_replace_a_column_of_that_name_and_an_empty_table_stays_empty(spark):
     result = sanitize(docs_frame(spark, [], "spans"))
     assert result.columns == ["doc_id", "text", "odd.name", "spans", "sanitized_text"] and result.collect() == []
