@@ -8,6 +8,7 @@ from a position on. A stretch is a row with a ``position``, the ``size`` and ``t
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from onefold.operators.joins import lookup
 LEAST_ANCHOR_BYTES = 8
 REGION_BYTES = 2 << 20
 STRETCH = "position bigint, size bigint, text binary, runs array<bigint>"
+DIGEST = ("digest_high", "digest_low")
 SHARED, FIRST, CONTESTED = range(3)
 
 
@@ -61,18 +63,19 @@ def narrowed(stretches: DataFrame, length: int, anchor_bytes: int, scratch: Scra
 
     Each window picks some of its bytes as its anchor, by their content alone, so equal windows have equal anchors.
     Neighbouring windows mostly pick the same place, and form a piece. Of identical pieces only the first needs
-    sorting, and it needs none if no other first piece has its anchor. Pieces are told apart by 128 bits of hash.
+    sorting, and it needs none if no other first piece has its anchor. Pieces are told apart by 128 bits of SHA-256,
+    so no planted text can pass for a copy. Anchors need no such care: if they collide, more is sorted.
     """
     size = stretches.agg(F.sum("size")).first()[0] or 0
     pieces = with_repeated_keys(
         stretches,
         partial(_pieces, length, anchor_bytes),
-        "key bigint, content bigint, position bigint, windows int",
+        "key bigint, digest_high bigint, digest_low bigint, position bigint, windows int",
         expected_rows=2 * size / (length - anchor_bytes + 2),
     )
     shared = scratch.table(pieces, "pieces")
-    firsts = shared.groupBy("key", "content", "windows").agg(F.min("position").alias("position"))
-    firsts = scratch.table(firsts.drop("content"), "first-pieces")
+    firsts = shared.groupBy("key", *DIGEST, "windows").agg(F.min("position").alias("position"))
+    firsts = scratch.table(firsts.drop(*DIGEST), "first-pieces")
     contested = lookup(firsts, firsts.groupBy("key").count().where("count > 1"), ["key"])
     kinds = union_all(
         rows.selectExpr("position", "windows", f"{kind} AS kind", f"position div {REGION_BYTES} AS region")
@@ -114,7 +117,7 @@ def _pieces(length: int, anchor_bytes: int, batch: pa.RecordBatch) -> Columns:
     anchors = (lowest[starts] & place_bits).astype(np.int64)
     return {
         "key": _hashes(loads, anchors, anchors + anchor_bytes, anchor_bytes),
-        "content": _hashes(loads, starts, starts + windows - 1 + length, choices - 1 + length),
+        **dict(zip(DIGEST, _digests(stretches.data.tobytes(), starts, starts + windows - 1 + length), strict=True)),
         "position": stretches.positions(starts),
         "windows": windows,
     }
@@ -127,6 +130,12 @@ def _hashes(loads: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: in
     return hashes
 
 
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first and the second 64 bits of each slice's SHA-256."""
+    digests = [sha256(data[start:end]).digest() for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 4).T[:2].copy()
+
+
 def _runs(region: pa.Table) -> Columns:
     """The maximal runs of windows in the later copies of pieces, and in contested pieces."""
     position, windows, kind = numpy_columns(region, "position", "windows", "kind")

@@ -4,8 +4,11 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import numpy as np
+
 from onefold.functions.frames import literal_rows
 from onefold.llm import queries, remove_repeated_passages
+from onefold.llm.arrays import mix
 from onefold.llm.prefix_doubling import tied_suffixes
 from onefold.llm.scratch import Scratch
 from onefold.llm.stretches import STRETCH
@@ -53,6 +56,22 @@ def test_the_sort_alone_gives_the_same(spark):
     assert_equals_brute_force(result, rows, 11)
 
 
+def colliding_openings():
+    """Two different strings of 16 ASCII bytes after which a chain of :func:`mix` is in the same state."""
+    ascii_bits = np.uint64(0x7F7F7F7F7F7F7F7F)
+    heads = np.random.default_rng(18).integers(1 << 63, size=5000, dtype=np.uint64) & ascii_bits
+    tails = mix(heads) ^ mix(heads[:1])
+    return [(heads[at].tobytes() + tails[at].tobytes()).decode() for at in np.flatnonzero(tails & ~ascii_bits == 0)[:2]]
+
+
+def test_texts_that_are_made_to_collide_in_the_fast_hash_are_no_copies(spark):
+    # Made-up texts of one window each, in pairs that differ in their first 16 bytes.
+    random = Random(18)
+    endings = [prose(random, 40)[:84] for _ in range(10)]
+    rows = list(enumerate(opening + ending for ending in endings for opening in colliding_openings()))
+    assert_equals_brute_force(remove_repeated_passages(docs_frame(spark, rows)), rows, 100)
+
+
 def test_a_very_long_text(spark):
     rows = [(1, LONG_TEXT), (2, LONG_TEXT[5000:] + "!")]
     assert_equals_brute_force(remove_repeated_passages(docs_frame(spark, rows), anchor_shares=(0.5,)), rows, 100)
