@@ -45,9 +45,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def sanitize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that disclose it, and count the characters anew.
 
+    A term must meet an identifier in two different texts, so a word does not go merely for being rare.
     Every row stays, repeated or not. A null text stays null, with a null count.
     """
-    return replace_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return replace_personal_data(docs, least_texts=2).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
