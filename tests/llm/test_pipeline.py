@@ -13,6 +13,7 @@ from onefold.llm.scratch import Scratch
 from tests.helpers import bag
 from tests.llm.corpus import edited, prose
 
+RARE_WORD = "w77"
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, row string",
     "labels": "doc_id bigint, quality int",
@@ -33,7 +34,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, library_ids)
     clean += [(61, None), (62, ""), (None, prose(random, 100, 50))]
     # Made-up junk, benchmark item and address.
     junk = [(100 + number, prose(random, 100, 50).replace(" ", " | ")) for number in range(30)]
-    item, private = prose(random, 20, 50), prose(random, 100, 50)
+    item, private = prose(random, 20, 50), f"{prose(random, 100, 50)} {RARE_WORD}"
     planted = [clean[0], (200, clean[1][1]), (201, edited(random, clean[2][1], 1))]
     planted += [(202, f"{prose(random, 80, 50)} {item}"), (203, f"{private} 192.0.2.7")]
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in clean[:-1] + junk]
