@@ -23,6 +23,7 @@ from onefold.llm.stretches import Stretches
 from onefold.llm.tasks import Columns, map_texts
 from onefold.operators.joins import lookup
 
+EXPANDED_TASK_BYTES = 2 << 20
 SUFFIX = "position bigint, steps tinyint"
 
 
@@ -39,7 +40,10 @@ def tied_suffixes(stretches: DataFrame, length: int, first_bytes: int, scratch:
         lengths.insert(0, -(-lengths[0] // 2))
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
 
-    prefixes = map_texts(stretches, partial(_prefixes, lengths[0], offsets), f"{SUFFIX}, head binary")
+    # Nearly every byte becomes a row, so the stored files are far too few tasks.
+    tasks = (stretches.agg(F.sum("size")).first()[0] or 0) // EXPANDED_TASK_BYTES + 1
+    dealt = stretches.repartition(tasks, "position")
+    prefixes = map_texts(dealt, partial(_prefixes, lengths[0], offsets), f"{SUFFIX}, head binary")
     table, ranked = _reranked(prefixes, ["head"], scratch)
     for step, offset in enumerate(offsets, 1):
         if table.isEmpty():
