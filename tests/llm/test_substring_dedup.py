@@ -60,7 +60,7 @@ def colliding_openings():
     """Two different strings of 16 ASCII bytes after which a chain of :func:`mix` is in the same state."""
     ascii_bits = np.uint64(0x7F7F7F7F7F7F7F7F)
     heads = np.random.default_rng(18).integers(1 << 63, size=5000, dtype=np.uint64) & ascii_bits
-    tails = mix(heads) ^ mix(heads[:1])
+    tails = mix(heads) ^ mix(heads[:1]) ^ heads[-1]
     return [(heads[at].tobytes() + tails[at].tobytes()).decode() for at in np.flatnonzero(tails & ~ascii_bits == 0)[:2]]
 
 
