@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +54,21 @@ def update_from(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> Data
 
 def upserted(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table with ``rows`` in place of its rows of the same key; null equals null."""
-    whole_key = F.struct(*key)
-    kept = table.join(rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_anti")
-    return kept.unionByName(rows)
+    return filter_by_keys(table, list(map(F.col, key)), rows.select(*key), "left_anti").unionByName(rows)
+
+
+def filter_by_keys(
+    table: DataFrame, key: Sequence[Column], keys: DataFrame, how: str, *, with_nulls: bool = True
+) -> DataFrame:
+    """Semi or anti join of a table's ``key`` to the columns of ``keys``; null equals null.
+
+    Spark sorts and hashes plain columns far faster than a struct, above all if ``keys`` is known not to come
+    ``with_nulls``. The last column leads, since it tells the most rows apart.
+    """
+    names = [f"_key_{number}" for number in range(len(key))]
+    same = F.equal_null if with_nulls else eq
+    tests = [same(part, F.col(name)) for part, name in zip(key, names, strict=True)]
+    return table.join(keys.toDF(*names), tests[::-1], how)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from onefold.execution import materialize_measured
-from onefold.operators.joins import broadcast_within_budget, row_bytes
+from onefold.functions.frames import quoted
+from onefold.operators.joins import broadcast_within_budget, filter_by_keys, is_complete, row_bytes
 
 PUSHED_KEYS = 500
 PUSHED_TYPES = (T.IntegralType, T.DecimalType, T.StringType)
@@ -28,8 +29,9 @@ class Wanted:
 
     def __init__(self, keys: DataFrame) -> None:
         measures = {"keys": "count(*)", "size": f"coalesce(sum({row_bytes(keys.columns)}), 0)"}
+        measures["incomplete"] = f"count_if(NOT {is_complete(list(map(quoted, keys.columns)))})"
         self.rows, measured = materialize_measured(keys.distinct(), measures)
-        self._count, self._size = measured["keys"], measured["size"]
+        self._count, self._size, self._has_nulls = measured["keys"], measured["size"], bool(measured["incomplete"])
         self.are_listed = self._count <= PUSHED_KEYS and all(isinstance(k.dataType, PUSHED_TYPES) for k in keys.schema)
         self._listed = self.rows.collect() if self.are_listed and self._count else []
 
@@ -53,9 +55,8 @@ class Wanted:
         return [F.col(part) if isinstance(part, str) else part for part in key or self.rows.columns]
 
     def _join(self, table: DataFrame, key: Sequence[Column], how: str) -> DataFrame:
-        wanted = broadcast_within_budget(self.rows.select(F.struct("*").alias("_wanted")), self._size)
-        own = F.struct(*(part.alias(name) for part, name in zip(key, self.rows.columns, strict=True)))
-        return table.join(wanted, own == F.col("_wanted"), how)
+        wanted = broadcast_within_budget(self.rows, self._size)
+        return filter_by_keys(table, key, wanted, how, with_nulls=self._has_nulls)
 
 
 def _is_among(column: Column, values: set) -> Column:
