@@ -62,8 +62,10 @@ def candidate_pairs(
     right = _blocked(master, domain, rules, ["id", *comparison.columns, *keep], "master")
     holds = [" AND ".join(f"record.{column} = master.{column}" for column in rule.key) for rule in rules]
     label = f"int(record.{comparison.identifier} = master.{comparison.identifier}) AS label"
-    left, right = size_blocks(left, right, BLOCK)
-    pairs = join_blocks(_with_plain(left, "record", comparison), _with_plain(right, "master", comparison), BLOCK)
+    # A hash is cheaper to move and sort than the key. Rows that only collide fail the test of their values below.
+    block = ("key", "key_no")
+    left, right = size_blocks(*(rows.withColumn("key", F.xxhash64("key")) for rows in (left, right)), block)
+    pairs = join_blocks(_with_plain(left, "record", comparison), _with_plain(right, "master", comparison), block)
     return pairs.where(_in_first_block(holds)).selectExpr("record", "master", label)
 
 
