@@ -8,7 +8,10 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
+
+# Spark sorts by a prefix of the first column, which holds only this many leading digits of a decimal.
+PREFIX_DIGITS = 18
 
 
 def quoted(column: str) -> str:
@@ -28,11 +31,22 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def quick_to_sort(df: DataFrame, key: Sequence[str]) -> list[str]:
+    """SQL expressions that form the same groups as those of ``key``, for a window or an aggregate that sorts.
+
+    Wide decimals tie in their prefix and structs have none, so every comparison would decode two rows. Their hash
+    goes first instead.
+    """
+    leading = df.selectExpr(key[0]).schema[0].dataType
+    is_slow = isinstance(leading, StructType) or isinstance(leading, DecimalType) and leading.precision > PREFIX_DIGITS
+    return [f"hash({key[0]})", *key] if is_slow else list(key)
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first whole row of each key, in an order given as SQL sort expressions.
 
     Spark applies the limit of one row on both sides of the shuffle, so a hot key sends at most one
     row per input partition to its task.
     """
-    window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
+    window = f"PARTITION BY {', '.join(quick_to_sort(df, list(map(quoted, key))))} ORDER BY {', '.join(order)}"
     return df.selectExpr("*", f"row_number() OVER ({window}) AS _rank").where("_rank = 1").drop("_rank")

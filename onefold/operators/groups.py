@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onefold.functions.frames import quick_to_sort
 from onefold.operators.joins import broadcast_if_small, is_complete, lookup, mark_hot
 from onefold.operators.numbering import assign_ids
 
@@ -22,7 +23,8 @@ def aggregate_within(
 
     Such rows are not shuffled. Nor are the rows of hot keys, as long as their aggregates are few enough to broadcast.
     """
-    marked, window = mark_hot(rows.where(is_complete(key)), key, hot), f"PARTITION BY {', '.join(key)}"
+    marked = mark_hot(rows.where(is_complete(key)), key, hot)
+    window = f"PARTITION BY {', '.join(quick_to_sort(rows, key))}"
     ordinary = marked.where("NOT _hot").selectExpr(
         "* EXCEPT (_hot)", *(f"{sql} OVER ({window}) AS {name}" for name, sql in aggregates.items())
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.execution import materialize_all
+from onefold.functions.frames import quick_to_sort
 from onefold.functions.keys import explode_keys
 from onefold.operators.joins import lookup
 from onefold.operators.masking import with_domain_tags
@@ -48,7 +49,8 @@ def surviving_values(domain: Domain, outdated: str = IS_OUTDATED) -> list[str]:
 
 def newest_per_key(records: DataFrame, rule: Rule, domain: Domain) -> DataFrame:
     """Each complete key value, with its :func:`newest_record` in ``newest``."""
-    return records.where(rule.complete).groupBy(*rule.key).agg(F.expr(f"{newest_record(domain)} AS newest"))
+    groups = records.where(rule.complete).groupBy(*map(F.expr, quick_to_sort(records, rule.key)))
+    return groups.agg(F.expr(f"{newest_record(domain)} AS newest")).select(*rule.key, "newest")
 
 
 def _lowest_masters(master: DataFrame, rule: Rule, column: str) -> DataFrame:

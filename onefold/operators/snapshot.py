@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from onefold.execution import materialize, materialize_measured
-from onefold.functions.frames import first_per_key, quoted
+from onefold.functions.frames import first_per_key, quick_to_sort, quoted
 from onefold.operators.groups import sequence_within
 from onefold.operators.joins import broadcast_within_budget, hot_keys, row_bytes
 from onefold.operators.picking import Wanted
@@ -62,7 +62,7 @@ def latest_columns(extract: DataFrame, table: Table, wanted: Collection[str]) ->
 
     times, values = ", ".join(map(quoted, leading)), ", ".join(map(quoted, kept))
     variant = f"xxhash64({values}, {', '.join(f'{quoted(column)} IS NULL' for column in kept)})"
-    extremes = rows.groupBy(*table.key).agg(
+    extremes = rows.groupBy(*map(F.expr, quick_to_sort(rows, list(map(quoted, table.key))))).agg(
         F.expr(f"max(struct({times}, {variant} AS _variant, struct({values}) AS _row)) AS _high"),
         F.expr(f"max(struct({times}, ~{variant} AS _variant)) AS _low"),
     )
