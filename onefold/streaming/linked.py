@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from onefold.execution import concurrently, materialize, materialize_all
+from onefold.functions.analysis import Usage
 from onefold.functions.frames import quoted, union_all
 from onefold.operators.changes import metadata_of, revise
 from onefold.operators.joins import rows_with
@@ -47,6 +48,8 @@ def stream_linked_metadata(
 
     A link counts while its master exists. Each delivery is one commit, and computes only the uids whose link or master
     it changed. A table is written whole only at first, or when one of its uids has lost its master.
+
+    Unless a calculation reads a master's other columns, files of masters need only hold ``id`` and ``version``.
     """
     domain = load_domain(Catalog(job.spark, inputs), domain_id, config=config)
     domain = fit_number_widths(Catalog(job.spark, inputs, domain.tables), domain)
@@ -65,7 +68,8 @@ def stream_linked_metadata(
             changes |= own
         return changes
 
-    return job.commit_deliveries(f"{domain.name}_linked_metadata", [links, master], apply)
+    needed = master if any(f.reads_master for f in followers) else _feed(MASTER, "id bigint", master.key)
+    return job.commit_deliveries(f"{domain.name}_linked_metadata", [links, master], apply, required=[links, needed])
 
 
 def _feed(name: str, schema: str, key: tuple[str, ...]) -> Table:
@@ -93,12 +97,21 @@ class _Follower:
         rows = materialize(metadata_of(uids, self._catalog, self._source, state, self._fields))
         return {name: revise(stored.read(name), fresh, uids).change for name, fresh in self._tables(rows).items()}
 
+    @property
+    def reads_master(self) -> bool:
+        """Whether a calculation reads more of a master than its id."""
+        return any(alias == "pm" and name != "id" for usage in self._usages for alias, name in usage.columns)
+
     @cached_property
-    def _catalog(self) -> Catalog:
-        """The current rows of the source's extracts, computed once and in just the columns that are needed."""
+    def _usages(self) -> list[Usage]:
         inputs, source = self._inputs, self._source
         spine = entity_spine(State.empty(inputs.spark, self._domain), inputs.root(source), source)
-        narrow = narrowed(inputs, source, usages_of(spine, inputs, source, self._fields).values())
+        return list(usages_of(spine, inputs, source, self._fields).values())
+
+    @cached_property
+    def _catalog(self) -> Catalog:
+        """The current rows of the source's extracts, computed once and in just the columns that are needed."""
+        narrow = narrowed(self._inputs, self._source, self._usages)
         extracts = sorted({view for view in self._source.views.values() if narrow.describe(view).key})
         return narrow.with_views(dict(zip(extracts, materialize_all(*map(narrow.view, extracts)), strict=True)))
 
