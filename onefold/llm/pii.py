@@ -64,7 +64,8 @@ def sanitize(
         lambda texts: ((bool(find_entities(_decoded(text), detectors)),) for text in texts),
         "exposed boolean",
     )
-    exposed = lookup(rows.where("exposed").select("row", text_digest()), disclosing, ["digest"], "left")
+    # A broadcast would put both Python steps in one task, and each core would keep two workers from then on.
+    exposed = lookup(rows.where("exposed").select("row", text_digest()), disclosing.hint("merge"), ["digest"], "left")
     sanitized = annotate(
         exposed.select("row", "row.text", "terms"),
         partial(map, partial(_sanitized, detectors)),

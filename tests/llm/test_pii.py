@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from onefold.llm import pii, queries, replace_personal_data, sanitize
 from onefold.llm.identifiers import IDENTIFIERS, Span, entity_of, find_entities
 from onefold.llm.scratch import Scratch
-from tests.helpers import bag
+from tests.helpers import bag, executed_plan
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_frame, prose
 
@@ -132,6 +132,13 @@ def test_spans_replace_a_column_of_that_name_and_an_empty_table_stays_empty(spar
     assert result.columns == ["doc_id", "text", "odd.name", "spans", "sanitized_text"] and result.collect() == []
 
 
+@pytest.mark.parametrize("least_texts", [1, 2])
+def test_no_task_needs_two_python_workers(spark, least_texts):
+    result = sanitize(docs_frame(spark, [(1, "ask okoro a@b.example"), (2, "ask")]), least_texts=least_texts)
+    _, between, *earlier = executed_plan(result).split("ArrowEvalPython")
+    assert earlier and "ShuffleQueryStage" in between
+
+
 def test_sample_corpus(spark, data_dir, documents):
     def listed(spans):
         return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
