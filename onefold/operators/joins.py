@@ -85,6 +85,11 @@ def broadcast_within_budget(df: DataFrame, size: int) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
+def may_be_broadcast(rows: int) -> bool:
+    """False if so many rows are over the budget of a broadcast, however narrow they are."""
+    return rows * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES
+
+
 def row_bytes(columns: Sequence[str]) -> str:
     """Expression for about the bytes that a row of these columns takes in a broadcast."""
     text = ", ".join(f"cast({quoted(column)} AS string)" for column in columns)

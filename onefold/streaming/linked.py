@@ -13,12 +13,15 @@ from onefold.execution import concurrently, materialize, materialize_all
 from onefold.functions.analysis import Usage
 from onefold.functions.frames import quoted, union_all
 from onefold.operators.changes import metadata_of, revise
-from onefold.operators.joins import rows_with
+from onefold.operators.joins import may_be_broadcast, rows_with
 from onefold.operators.metadata import (
     RECORD_GRAIN,
     count_calculations,
     entity_spine,
+    linked_metadata,
     narrowed,
+    reads_only_source,
+    record_metadata,
     source_metadata,
     usages_of,
 )
@@ -26,6 +29,7 @@ from onefold.operators.picking import Wanted
 from onefold.operators.resolution import State
 from onefold.sources.catalog import Catalog, view_name
 from onefold.sources.config import load_domain
+from onefold.sources.prepared import InputFiles, Recipe, prepared_tables
 from onefold.sources.state import LINKS, MASTER, counts_table, metadata_table
 from onefold.sources.store import Change, Snapshot
 from onefold.sources.widths import fit_number_widths
@@ -49,6 +53,9 @@ def stream_linked_metadata(
     A link counts while its master exists. Each delivery is one commit, and computes only the uids whose link or master
     it changed. A table is written whole only at first, or when one of its uids has lost its master.
 
+    If a source's calculations read neither links, masters nor the clock, its views are joined just once, at the first
+    start. The results per uid are kept in the output until its input files or its configuration change.
+
     Unless a calculation reads a master's other columns, files of masters need only hold ``id`` and ``version``.
     """
     domain = load_domain(Catalog(job.spark, inputs), domain_id, config=config)
@@ -56,6 +63,9 @@ def stream_linked_metadata(
     catalog = Catalog(job.spark, inputs, domain.tables)
     links, master = _feed(LINKS, LINK_SCHEMA, RECORD_KEY), _feed(MASTER, domain.master_schema, ("id",))
     followers = [_Follower(catalog, domain, source) for source in domain.sources if source.calculations or source.joins]
+    recipes = {follower.name: follower.recipe for follower in followers if follower.recipe}
+    files = InputFiles(catalog, (view for recipe in recipes.values() for view in recipe.views))
+    prepared = prepared_tables(job.store, "linked_metadata", files, recipes)
 
     def apply(delivery: Mapping[str, DataFrame], stored: Snapshot) -> Mapping[str, Change]:
         feeds = absorb(delivery, stored, [links, master])
@@ -64,7 +74,8 @@ def stream_linked_metadata(
         if view_name(master) in feeds.arrived:
             touched.append(rows_with(state.links, feeds.arrived[view_name(master)].selectExpr("id AS master_id")))
         changes = dict(feeds.changes)
-        for own in concurrently(job.spark, *(partial(f.changes, stored, state, union_all(touched)) for f in followers)):
+        tasks = (partial(f.changes, stored, state, union_all(touched), prepared.get(f.name)) for f in followers)
+        for own in concurrently(job.spark, *tasks):
             changes |= own
         return changes
 
@@ -80,23 +91,36 @@ class _Follower:
     """One source's metadata and counts tables, which come from a single join of its views."""
 
     def __init__(self, catalog: Catalog, domain: Domain, source: Source) -> None:
-        self._inputs, self._domain, self._source = catalog, domain, source
+        self.name, self._inputs, self._domain, self._source = source.name, catalog, domain, source
         self._counts = count_calculations(source)
         self._fields = {**source.calculations, **self._counts}
         columns = {metadata_table(source): source.calculations, counts_table(source): self._counts}
         self._columns = {name: [*RECORD_GRAIN, *fields] for name, fields in columns.items() if fields}
 
-    def changes(self, stored: Snapshot, state: State, touched_links: DataFrame) -> dict[str, Change]:
-        """What brings the tables up to ``state``. They are rebuilt if they are missing or have other fields."""
+    def changes(
+        self, stored: Snapshot, state: State, touched_links: DataFrame, per_uid: DataFrame | None
+    ) -> dict[str, Change]:
+        """What brings the tables up to ``state``. They are rebuilt if they are missing or have other fields.
+
+        ``per_uid`` is the table of the :attr:`recipe`, if it is kept.
+        """
         if any(name not in stored or stored.read(name).columns != columns for name, columns in self._columns.items()):
-            return self._tables(materialize(source_metadata(self._catalog, self._source, state, self._fields)))
+            return self._tables(materialize(self._all_rows(state, per_uid)))
 
         uids = Wanted(touched_links.where(f"source_id = {self._source.id}").select("uid").dropna())
         if not uids:
             return {}
-        rows = materialize(metadata_of(uids, self._catalog, self._source, state, self._fields))
+        rows = materialize(self._rows_of(uids, state, per_uid))
         return {name: revise(stored.read(name), fresh, uids).change for name, fresh in self._tables(rows).items()}
 
+    @property
+    def recipe(self) -> Recipe | None:
+        """The fields of every uid, if they do not depend on the state."""
+        if not all(reads_only_source(self._source, usage) for usage in self._usages):
+            return None
+        compute = partial(record_metadata, self._inputs, self._source, self._fields)
+        return Recipe(tuple(self._source.views.values()), self._source, compute)
+
     @property
     def reads_master(self) -> bool:
         """Whether a calculation reads more of a master than its id."""
@@ -115,6 +139,19 @@ class _Follower:
         extracts = sorted({view for view in self._source.views.values() if narrow.describe(view).key})
         return narrow.with_views(dict(zip(extracts, materialize_all(*map(narrow.view, extracts)), strict=True)))
 
+    def _all_rows(self, state: State, per_uid: DataFrame | None) -> DataFrame:
+        if per_uid is None:
+            return source_metadata(self._catalog, self._source, state, self._fields)
+        return linked_metadata(per_uid, self._source, state)
+
+    def _rows_of(self, uids: Wanted, state: State, per_uid: DataFrame | None) -> DataFrame:
+        if per_uid is None:
+            return metadata_of(uids, self._catalog, self._source, state, self._fields)
+        master, links = state.master, uids.pick(state.links.where(f"source_id = {self._source.id}"))
+        if may_be_broadcast(len(uids)):
+            master, per_uid = Wanted(links.select("master_id")).pick(master, "id"), uids.pick(per_uid)
+        return linked_metadata(per_uid, self._source, State(master, links))
+
     def _tables(self, rows: DataFrame) -> dict[str, DataFrame]:
         tables = {name: rows.select(*map(quoted, columns)) for name, columns in self._columns.items()}
         if self._counts:

@@ -77,3 +77,19 @@ def test_metadata_and_counts_follow_links_and_masters(spark, inputs, tmp_path):
     relinked = bag([("a", 2, 12, 2), ("b", 2, 1, 1)])
     assert deliver(2, a=2, c=None) == relinked
     assert deliver(1, [1], a=1, b=2, c=1) == relinked
+
+
+def test_a_restarted_stream_does_not_join_the_static_tables_again(spark, inputs, tmp_path, monkeypatch, any_size):
+    landing, store = f"{tmp_path}/landing", TableStore(spark, f"{tmp_path}/output")
+
+    def deliver(version):
+        link = frame(spark, [{"source_id": 1, "uid": "a", "master_id": version}], LINK_SCHEMA)
+        for name, rows in (("links", link), ("master", link.selectExpr("master_id AS id"))):
+            rows.selectExpr("*", f"{version}L AS version").write.mode("append").parquet(f"{landing}/{name}")
+        main(["follow", landing, "--domain", "3", "--input", inputs, "--output", store.location, "--once"])
+
+    deliver(1)
+    monkeypatch.setattr("onefold.operators.metadata.join_graph", None)
+    deliver(2)
+    assert bag(store.snapshot().read("metadata_till")) == bag([(2, 1, "a", 12)])
+    assert bag(store.snapshot().read("counts_till")) == bag([(2, 1, "a", 2)])
