@@ -107,7 +107,8 @@ def publish_domain(
     is withdrawn by the next.
 
     A store whose last run has not finished is refused, and the names stay as they were. Otherwise all tables are
-    written first, and the names then switch one right after another.
+    written first, and the names then switch one right after another. Tables that are known to come from the same state,
+    input files and settings are not written again.
     """
     finished = store.snapshot()
     if MASTER not in finished or any(name.startswith(PENDING) for name in finished.tables):
@@ -187,12 +188,20 @@ def _derive(
     state, active = State(finished.read(MASTER), finished.read(LINKS)), domain.without(retired_sources(finished))
     recipes = _recipes(catalog, active, finished, state, exports)
     views = [view for recipe in recipes.values() for view in recipe.views]
-    prepared = prepared_tables(store, "publication", InputFiles(catalog, views), recipes)
+    views += [source.view for source in active.metadata_sources]
+    files = InputFiles(catalog, views)
+    basis = files.digest(views, (active, {name: recipe.settings for name, recipe in recipes.items()}))
+    settings = {**settings, "exports": list(exports), "state": _state_files(finished, domain), "basis": basis}
+    if basis and settings == _settings(finished, NAME_SETTINGS):
+        return finished
+
+    prepared = prepared_tables(store, "publication", files, recipes)
+    held = {name: finished.read(name) for name in map(metadata_table, active.metadata_sources) if name in finished}
 
     def per_record(source: Source) -> DataFrame:
         name = metadata_table(source)
-        if name in finished:
-            return caught_up(finished.read(name), catalog, source, state)
+        if name in held:
+            return caught_up(held[name], catalog, source, state)
         if name in prepared:
             return linked_metadata(prepared[name], source, state)
         return source_metadata(catalog, source, state)
@@ -203,13 +212,16 @@ def _derive(
         return exports[name](catalog, domain, state)
 
     derived = {name: exported(name) for name in exports}
-    if active.metadata_sources:
-        derived[METADATA] = union_metadata(map(per_record, active.metadata_sources), active, settings["fields"])
+    if metadata := {metadata_table(source): per_record(source) for source in active.metadata_sources}:
+        derived[METADATA] = union_metadata(metadata.values(), active, settings["fields"])
     if domain.tags:
         derived[MASKED_MASTER] = masked_view(state.master, domain.tags)
     outdated = [name for name in _published_tables(finished) if name not in (MASTER, LINKS, *derived)]
     _drop_views(finished, settings["database"], outdated)
-    settings = {**settings, "exports": list(exports), "state": _state_files(finished, domain)}
+    # The digest does not vouch for what was worked out without a recipe.
+    computed = [name for name, rows in metadata.items() if rows is not held.get(name)]
+    if not prepared.keys() >= {*computed, *(EXPORT_PREFIX + name for name in exports)}:
+        settings["basis"] = None
     tables = {PUBLISHED + name: table for name, table in (dict.fromkeys(outdated) | derived).items()}
     return store.commit({**tables, NAME_SETTINGS: _settings_table(finished, settings)})
 

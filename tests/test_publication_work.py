@@ -59,3 +59,21 @@ def test_nothing_is_kept_of_purged_records_that_the_inputs_still_hold(spark, tmp
     purge_expired(catalog, WITH_LEGAL_HOLD, state, store, date(2025, 1, 1))
     stored = store.snapshot()
     assert [name for name in stored.tables if "gone" in str(stored.read(name).collect())] == []
+
+
+def test_publishing_again_writes_only_if_something_may_have_changed(spark, tmp_path):
+    inputs, store = write_tables(spark, tmp_path / "raw", **scenario.TABLES), TableStore(spark, f"{tmp_path}/output")
+    publish_state(store, state_of(spark, MASTERS, [(1, "2", 9)]), PATIENT)
+
+    def writes(exports=None):
+        before = store.snapshot().number
+        publish_domain(Catalog(spark, inputs, PATIENT.tables), PATIENT, store, "again", exports)
+        return store.snapshot().number > before
+
+    assert writes()
+    spark.sql("DROP VIEW again.activity")
+    assert not writes() and spark.table("again.activity").count() == 3
+    add_visit(spark, inputs)
+    assert writes() and spark.table("again.activity").count() == 4
+    assert writes({"own": lambda *_: spark.range(1)})
+    assert writes({"own": lambda *_: spark.range(2)}) and spark.table("again.own").count() == 2
