@@ -104,7 +104,7 @@ def compare_versions(contested: DataFrame, delivered: DataFrame, table: Table) -
 def compare_with_history(history: DataFrame, delivery: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """:func:`compare_delivery` against all earlier versions, of which only the delivered keys' are shuffled."""
     contested = Wanted(delivery.select(*table.key)).pick(history)
-    return compare_delivery(latest_versions(contested, table), delivery, table)
+    return compare_versions(latest_versions(contested, table), materialize(latest_versions(delivery, table)), table)
 
 
 def version_history(extract: DataFrame, table: Table) -> DataFrame:
